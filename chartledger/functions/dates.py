@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 # Year-month-day from year 0001 on. A bare cast would also take "2020" or "2020-01-05T10:00".
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
-SECONDS_PER_DAY = 86_400
-
 
 def parse_date(text: Column) -> Column:
     """The day that the whole text names, or null if it is malformed or not a real day."""
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def utc_clock(instant: Column | str) -> Column:
+    """What a UTC clock shows at a timestamp, as a timestamp without a zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return utc_clock(instant).cast("date")
 
 
 def month_number(day: Column | str) -> Column:

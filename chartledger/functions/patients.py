@@ -37,11 +37,13 @@ def telecom(phone: Column, email: Column) -> Column:
 
 def telecom_members(text: Column | str) -> dict[str, Column]:
     """`phone` and `email` of a telecom text; each null unless an object holds it as a string."""
-    document = F.try_parse_json(text)
+    # Spark ignores whatever follows a JSON value, so an end marker is parsed along with the text.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
 
     def member(name: str) -> Column:
-        value = F.try_variant_get(document, f"$.{name}", "variant")
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        value = F.try_variant_get(parsed, f"$[0].{name}", "variant")
+        return F.when(is_whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
     return {"phone": member("phone"), "email": member("email")}
 

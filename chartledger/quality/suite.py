@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.arrays import literal_array
+from chartledger.functions.dates import utc_clock
 from chartledger.functions.text import is_email, null_if_empty
 from chartledger.operators.constraints import repeated_keys
 from chartledger.operators.grouping import union_all
@@ -117,12 +118,12 @@ def _describe(rules: Sequence[Rule], assets: Assets, runnable: Sequence[Rule]) -
 def _row_rules(rules: Sequence[Rule], assets: Assets) -> Iterator[tuple[DataFrame, list[Rule]]]:
     for name, rows in assets.items():
         if own := [rule for rule in rules if rule.asset == name and rule.test_name in ROW_TESTS]:
-            yield rows, own
+            yield _in_utc(rows), own
 
 
 def _values_to_be_unique(rules: Sequence[Rule], assets: Assets, *carried: Column | str) -> list[DataFrame]:
     return [
-        assets[rule.asset]
+        _in_utc(assets[rule.asset])
         .where(F.isnotnull(rule.column_name))
         .select(*carried, _rule_id(rule), _text(rule).alias("value"))
         for rule in rules
@@ -130,6 +131,12 @@ def _values_to_be_unique(rules: Sequence[Rule], assets: Assets, *carried: Column
     ]
 
 
+def _in_utc(rows: DataFrame) -> DataFrame:
+    """Make timestamps read the same as text, whatever the session's time zone."""
+    instants = {name: utc_clock(name) for name, kind in rows.dtypes if kind == "timestamp"}
+    return rows.withColumns(instants)
+
+
 def _fails(rule: Rule) -> Column:
     return ROW_TESTS[rule.test_name](F.col(rule.column_name), rule)
 

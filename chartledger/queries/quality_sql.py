@@ -51,7 +51,11 @@ def _results(days: str, cells: Iterable[str]) -> str:
         GROUP BY 1, 2, 3, 4, 5)"""
 
 
-_STORED_CELLS = [_cells(table.name, table.name, table.columns, "0") for table in (RAW, *MARTS)]
+_IN_UTC = each("make_timestamp(epoch_us(#)) AS #", ["created_at", "updated_at"])
+_STORED_CELLS = [
+    _cells(RAW.name, f"(SELECT * REPLACE ({_IN_UTC}) FROM patient_raw)", RAW.columns, "0"),
+    *(_cells(mart.name, mart.name, mart.columns, "0") for mart in MARTS),
+]
 
 _STAMPED = f"(SELECT *, now() AS created_at, now() AS updated_at FROM ({INGESTED_SNAPSHOTS}))"
 _SNAPSHOT_CELLS = [

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartledger.model import Table
 from chartledger.sources.folders import Folder, scratch_folder
@@ -27,6 +28,10 @@ class ConcurrentWriteError(RuntimeError):
     """Someone else has published since this store was opened."""
 
 
+class UnknownTableError(LookupError):
+    """The store has no table of that name."""
+
+
 @dataclass(frozen=True)
 class Part:
     """Parquet files holding some of a table's rows; `rows` is None if they were not counted."""
@@ -60,9 +65,17 @@ class Store:
         """The names of all published tables."""
         return sorted(self._state["tables"])
 
+    def table(self, name: str) -> Table:
+        """A table by name, with the columns it was published with."""
+        if name not in self._state["tables"]:
+            raise UnknownTableError(f"{self.root} has no table {name}")
+        schema = StructType.fromDDL(self._state["tables"][name]["schema"])
+        return Table(name, {field.name: field.dataType for field in schema})
+
     def parts(self, table: Table) -> list[Part]:
         """The published parts of a table, oldest first."""
-        return self._parts(table.name)
+        entry = self._state["tables"].get(table.name, {"parts": []})
+        return [Part(**part) for part in entry["parts"]]
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What a job noted with its last publication."""
@@ -72,13 +85,13 @@ class Store:
         """A table's published rows; none if it does not exist yet."""
         return self.read_parts(table, *self.parts(table))
 
-    def read_named(self, name: str) -> DataFrame:
-        """An existing table's rows, under the schema it was published with."""
-        return self._scan(self._state["tables"][name]["schema"], self._parts(name))
-
     def read_parts(self, table: Table, *parts: Part) -> DataFrame:
         """The rows of some parts, published or only staged."""
-        return self._scan(table.ddl, parts)
+        filled = [part for part in parts if part.rows != 0]
+        if not filled:
+            return small_table(self.spark, [], table.schema)
+        paths = [part.path if part.external else f"{self.root}/{part.path}" for part in filled]
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def count(self, table: Table) -> int:
         """A table's published row count, without a scan if it was taken while writing."""
@@ -133,24 +146,11 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that no published table needs, for a retention policy to remove."""
-        paths = [part.path for name in self.table_names() for part in self._parts(name)]
+        paths = [part["path"] for entry in self._state["tables"].values() for part in entry["parts"]]
         used = {path.partition("/part=")[0] for path in paths}
         written = self._folder.names("tables/*/*")
         return [f"{self.root}/{path}" for path in written if path not in used]
 
-    def _parts(self, name: str) -> list[Part]:
-        return [Part(**part) for part in self._state["tables"].get(name, {}).get("parts", [])]
-
-    def _scan(self, schema: str, parts: Sequence[Part]) -> DataFrame:
-        paths = [
-            part.path if part.external else f"{self.root}/{part.path}"
-            for part in parts
-            if part.rows != 0
-        ]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Store:
     """A new store in scratch space that starts with some tables of a data folder, uncopied."""
