@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-month-day from year 0001 on. A bare cast would also take "2020" or "2020-01-05T10:00".
-DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 
 def parse_date(text: Column) -> Column:

@@ -15,13 +15,22 @@ WHITE_SPACE = (
     "    　"
 )
 
-# The shape of an email address. It ends in \z because $ would let a final line break pass.
-EMAIL_PATTERN = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+# Text that starts and ends with visible ASCII, as nearly every value does.
+UNPADDED_PATTERN = r"(?s)\A[!-~].*[!-~]\z"
+
+# The shape of an email address: [A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}. Java matches
+# listed characters twice as fast as ranges. It ends in \z, as $ would let a final line break pass.
+EMAIL_PATTERN = (
+    rf"\A[{string.ascii_letters}{string.digits}._%+-]+"
+    rf"@[{string.ascii_letters}{string.digits}.-]+"
+    rf"\.[{string.ascii_letters}]{{2,}}\z"
+)
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without outer white space. Trimming by a long list is slow, so look first."""
+    unpadded = F.rlike(text, F.lit(UNPADDED_PATTERN))
+    return F.call_function("if", unpadded, text, F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -34,6 +43,11 @@ def cleaned(text: Column | str) -> Column:
     return null_if_empty(trimmed(text))
 
 
+def has_content(text: Column) -> Column:
+    """Whether the text holds anything but white space; false for null."""
+    return F.coalesce(text.rlike(f"[^{WHITE_SPACE}]"), F.lit(False))
+
+
 def is_email(text: Column) -> Column:
     """Whether the whole text is an email address; false for null."""
     return F.coalesce(text.rlike(EMAIL_PATTERN), F.lit(False))

@@ -38,8 +38,9 @@ def export_resources(store: Store, folder: str, today: date) -> None:
 def read_resources(spark: SparkSession, folder: str) -> DataFrame:
     """An export of `export_resources`: `id`, `conforms`, and `resource` or `problems`."""
     return (
-        spark.read.schema("value string, conforms boolean")
+        spark.read.schema("value string, conforms string")
         .text(folder)
+        .withColumn("conforms", F.col("conforms") == "true")
         .select("*", F.json_tuple("value", "id", "problems").alias("id", "problems"))
         .selectExpr("id", "conforms", "if(conforms, value, NULL) AS resource", "problems")
     )

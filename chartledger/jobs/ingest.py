@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from chartledger.model import DATE, FIELDS, FLAG, LONG, RAW, TEXT, TEXT_FIELDS, Table
 from chartledger.operators.ordering import with_row_number
 from chartledger.plans.feed import accepted, rejected, typed, validate
-from chartledger.session import cached, side_by_side
+from chartledger.session import side_by_side
 from chartledger.sources.csv import bind_fields
 from chartledger.sources.csv_folder import read_records
 from chartledger.sources.store import Part, Store
+from chartledger.sources.tables import materialized
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ def ingest_folder(store: Store, folder: str) -> IngestReport:
 
 def stage_delivery(store: Store, records: DataFrame, ids_taken: int = 0) -> dict[Table, Part]:
     """Stage the three outputs from one parse of the files. Raw ids start after `ids_taken`."""
-    with cached(validate(bind_fields(records, FIELDS))) as validated:
+    with materialized(validate(bind_fields(records, FIELDS))) as validated:
 
         def stage_raw() -> Part:
             numbered = with_row_number(accepted(validated), "id", DELIVERY_ORDER)

@@ -18,9 +18,9 @@ from chartledger.model import CURRENT, DATE, HISTORY, LONG, MERGE, RAW, TEXT, TE
 from chartledger.operators.keyed_loads import fold_batches, merge
 from chartledger.operators.ordering import with_row_number
 from chartledger.plans import marts
-from chartledger.plans.feed import accepted, rejected, validate
-from chartledger.session import cached, side_by_side
-from chartledger.sources.store import Part, Store
+from chartledger.plans.feed import accepted, clean, passing, rejected, typed, validate
+from chartledger.session import side_by_side
+from chartledger.sources.store import NO_ROWS, Part, Store
 
 log = logging.getLogger(__name__)
 
@@ -136,23 +136,21 @@ def _stage_new_snapshots(store: Store, feed: DataFrame) -> list[StagedSnapshot]:
     """Validate and number all outstanding snapshots together, however many there are."""
     if loaded := _loaded_through(store, RAW):
         feed = feed.where(F.col("snapshot_date") > loaded)
-    with cached(validate(feed)) as validated:
-        outcomes = F.count_if("accepted"), F.count_if(~F.col("accepted"))
-        counts = sorted(validated.groupBy("snapshot_date").agg(*outcomes).collect())
-        if not counts:
+        if feed.isEmpty():
             return []
 
-        def stage_raw() -> dict[date, Part]:
-            numbered = with_row_number(accepted(validated), "id", ["row_id"], ["snapshot_date"])
-            sizes = {day: kept for day, kept, _ in counts}
-            return store.stage_by_day(RAW_ARCHIVE, stamped(numbered), "snapshot_date", sizes)
+    def stage_raw() -> dict[date, Part]:
+        numbered = with_row_number(passing(feed), "id", ["row_id"], ["snapshot_date"], feed)
+        return store.stage_by_day(RAW_ARCHIVE, stamped(typed(clean(numbered))), "snapshot_date")
 
-        def stage_rejects() -> dict[date, Part]:
-            sizes = {day: set_aside for day, _, set_aside in counts}
-            return store.stage_by_day(FEED_REJECTS, rejected(validated), "snapshot_date", sizes)
+    def stage_rejects() -> dict[date, Part]:
+        return store.stage_by_day(FEED_REJECTS, rejected(validate(feed)), "snapshot_date")
 
-        raw, rejects = side_by_side(store.spark, stage_raw, stage_rejects)
-    return [StagedSnapshot(day, raw[day], rejects[day]) for day in raw]
+    raw, rejects = side_by_side(store.spark, stage_raw, stage_rejects)
+    return [
+        StagedSnapshot(day, raw.get(day, NO_ROWS), rejects.get(day, NO_ROWS))
+        for day in sorted({*raw, *rejects})
+    ]
 
 
 def _publish_snapshot(store: Store, snapshot: StagedSnapshot) -> None:

@@ -53,7 +53,7 @@ def pairs_within_two_edits(rows: DataFrame, key: str, block: str, text: str) ->
 def _close_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of different texts within reach: `block`, `text`, `other` and `distance`."""
     tiers = [F.when(F.count("*") >= size, count) for size, count in SEGMENTS_BY_BLOCK_SIZE.items()]
-    blocks = members.groupBy("block").agg(F.greatest(*tiers).alias("segments")).dropna()
+    blocks = members.groupBy("block").agg(F.coalesce(*reversed(tiers)).alias("segments")).dropna()
     patterns = small_table(texts.sparkSession, _patterns(), PATTERN_COLUMNS)
     signed = (
         salted_join(texts, blocks, ["block"], spread_by="text", skew_of=members)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.dates import month_number
 from chartledger.operators.grouping import latest_per_key
-from chartledger.operators.ordering import Chunks
+from chartledger.operators.ordering import CHUNK, Chunks
 from chartledger.operators.skew import salted_join
 
 VERSION_ORDER = ("valid_from", "id")
@@ -98,43 +98,46 @@ def merge_runs(versions: DataFrame, key: str, compared: Sequence[str]) -> DataFr
     """
     single = versions.withColumn("versions_merged", F.lit(1).cast("long"))
     keyed = single.where(F.isnotnull(key))
-    chunks, chunk = Chunks(keyed, [key], VERSION_ORDER), F.col("_chunk")
-    runs = _fuse(keyed.withColumn("_chunk", chunks.index()), chunks.window(chunk), compared)
+    chunks = Chunks(keyed, [key], VERSION_ORDER)
+    is_divided = chunks.group_comes_in() | chunks.group_goes_on()
+    runs = _fuse(chunks.assign(keyed).withColumn("_at_seam", is_divided), chunks.window(), compared)
     if chunks.cut_groups:
-        at_seam = F.col("_at_edge") & (chunks.continues_group(chunk) | chunks.continues_group(chunk + 1))
         whole_key = Window.partitionBy(key).orderBy(*VERSION_ORDER)
-        across_seam = chunk != F.lag(chunk).over(whole_key)
-        sewn = _fuse(runs.where(at_seam), whole_key, compared, across_seam)
-        runs = runs.where(~at_seam).unionByName(sewn)
+        across_seam = F.col(CHUNK) != F.lag(CHUNK).over(whole_key)
+        sewn = _fuse(runs.where("_at_seam"), whole_key, compared, across_seam)
+        runs = runs.where("NOT _at_seam").unionByName(sewn)
     return runs.select(single.columns).unionByName(single.where(F.isnull(key)))
 
 
 def _fuse(
     rows: DataFrame, window: WindowSpec, compared: Sequence[str], adjacent: Column | bool = True
 ) -> DataFrame:
-    """Keep the first row of each run; it learns the run's end from the next run's first row."""
-    values, whole = F.struct(*compared), window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Keep the first row of each run; it learns the run's end from the next run's first row.
+
+    `_at_seam` stays true only for the first and the last run of the window.
+    """
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous_end = F.lag("valid_to").over(window)
-    continues = (previous_end == F.col("valid_from")) & (F.lag(values).over(window) == values)
-    heads = rows.withColumns(
-        {
-            "_continues": continues & adjacent,
-            "_rows_before": F.sum("versions_merged").over(so_far) - F.col("versions_merged"),
-            "_end_before": previous_end,
-            "_all_rows": F.sum("versions_merged").over(whole),
-            "_last_end": F.last("valid_to").over(whole),
-        }
-    ).where("_continues IS NOT TRUE")
-    rows_through = F.lead("_rows_before").over(window)
-    is_last = rows_through.isNull()
-    return heads.withColumns(
-        {
-            "valid_to": F.when(is_last, F.col("_last_end")).otherwise(F.lead("_end_before").over(window)),
-            "versions_merged": F.coalesce(rows_through, "_all_rows") - F.col("_rows_before"),
-            "_at_edge": is_last | (F.col("_rows_before") == 0),
-        }
-    ).drop("_continues", "_rows_before", "_end_before", "_all_rows", "_last_end")
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values, end_before = F.struct(*compared), F.lag("valid_to").over(window)
+    continues = (end_before == F.col("valid_from")) & (F.lag(values).over(window) == values)
+    notes = {
+        "_continues": continues & adjacent,
+        "_rows_before": F.sum("versions_merged").over(so_far) - F.col("versions_merged"),
+        "_end_before": end_before,
+        "_all_rows": F.sum("versions_merged").over(whole),
+        "_last_end": F.last("valid_to").over(whole),
+        "_has_seam": F.bool_or("_at_seam").over(whole),
+    }
+    heads = rows.withColumns(notes).where("_continues IS NOT TRUE")
+
+    rows_through, own_end = (F.lead(name).over(window) for name in ("_rows_before", "_end_before"))
+    is_first, is_last = F.col("_rows_before") == 0, rows_through.isNull()
+    fused = {
+        "valid_to": F.when(is_last, F.col("_last_end")).otherwise(own_end),
+        "versions_merged": F.coalesce(rows_through, "_all_rows") - F.col("_rows_before"),
+        "_at_seam": F.col("_has_seam") & (is_first | is_last),
+    }
+    return heads.withColumns(fused).drop(*notes)
 
 
 def count_at_month_ends(

@@ -4,7 +4,7 @@ A plain window sends each group to one task. These operators cut every large gro
 rows, run the window on the chunks, and repair the seams. Results equal the plain window's.
 
 The `order` columns are ascending, must tell the rows of a group apart, and like the keys must be
-text, whole numbers or dates. The input is read more than once, so cache it if it is costly.
+text, whole numbers or dates. The input is read more than once, so write it down if it is costly.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from chartledger.functions.arrays import literal_array
 from chartledger.operators.skew import shuffle_tasks
 
-CHUNKS_PER_TASK = 8
+CHUNKS_PER_TASK = 32
 MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 8
 
+CHUNK = "_chunk"
+
 
 class Chunks:
-    """Cuts through the large groups of `rows`, as expressions over the same columns.
+    """Cuts through the large groups of `rows`.
 
     The cuts are about `MAX_CHUNKS` sampled rows at most, whatever the input's size. They become
     literals of the plan, so a retried task assigns every row to the same chunk again.
@@ -34,45 +36,54 @@ class Chunks:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._group = F.struct(F.lit(0).alias("_all"), *keys)
-        self._place = F.struct(self._group.alias("group"), F.struct(*order).alias("order"))
+        self._place = F.struct(self._group.alias("group"), *order)
         sampled = self._sample_cuts(rows)
         text = sampled.select(F.to_json("cuts")).first()[0]
-        self._cuts = F.from_json(F.lit(text), sampled.schema["cuts"].dataType)
+        cuts_type = sampled.schema["cuts"].dataType.toNullable()
+        self._cuts = F.from_json(F.lit(text), cuts_type)
+        self._place = self._place.cast(cuts_type.elementType)
         self.cut_groups = [json.dumps(cut["group"]) for cut in json.loads(text)]
 
-    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        chunks = min(shuffle_tasks(rows.sparkSession) * CHUNKS_PER_TASK, MAX_CHUNKS)
-        stride = rows.count() // (chunks * SAMPLES_PER_CHUNK) + 1
-        drawn = rows.where(F.pmod(F.xxhash64(*self._keys, *self._order), F.lit(stride)) == 0)
-        sample = drawn.agg(F.sort_array(F.collect_list(self._place)).alias("sample"))
-        # Every few samples make a cut, but only within a group that holds all of those samples.
-        step = SAMPLES_PER_CHUNK
-        return sample.selectExpr(
-            f"filter(sample, (s, i) -> i % {step} = 0 AND s.group = get(sample, i - {step}).group)"
-            " AS cuts"
-        )
-
-    def index(self) -> Column:
-        """A row's chunk: the number of cuts at or before it, found by bisection."""
-
-        def advance(found: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, found + step - 1) <= self._place
-            return F.when(reached, found + step).otherwise(found)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the `CHUNK` column: the number of cuts at or before the row.
 
-        steps = [2**power for power in reversed(range(len(self.cut_groups).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
+        The bisection is unrolled into one projection per step, which keeps it in generated code.
+        Do not filter on the column, or Spark inlines the steps into one huge predicate.
+        """
+        rows = rows.withColumns({"_cuts": self._cuts, "_place": self._place, CHUNK: F.lit(0)})
+        for power in reversed(range(len(self.cut_groups).bit_length())):
+            reached = f"get(_cuts, {CHUNK} | {2**power - 1}) <= _place"
+            rows = rows.withColumn(CHUNK, F.expr(f"{CHUNK} | if({reached}, {2**power}, 0)"))
+        return rows.drop("_cuts", "_place")
 
-    def is_cut(self, index: Column) -> Column:
+    def is_cut(self) -> Column:
         """Whether the row is the cut that opens its chunk."""
-        return F.get(self._cuts, index - 1).eqNullSafe(self._place)
+        return self._cut_opening(F.col(CHUNK)).eqNullSafe(self._place)
 
-    def continues_group(self, index: Column) -> Column:
-        """Whether chunk `index` opens within the row's group."""
-        return F.get(self._cuts, index - 1)["group"].eqNullSafe(self._group)
+    def group_comes_in(self) -> Column:
+        """Whether the row's chunk starts inside the row's group."""
+        return self._cut_opening(F.col(CHUNK))["group"].eqNullSafe(self._group)
 
-    def window(self, index: Column | str) -> WindowSpec:
+    def group_goes_on(self) -> Column:
+        """Whether the row's chunk ends inside the row's group."""
+        return self._cut_opening(F.col(CHUNK) + 1)["group"].eqNullSafe(self._group)
+
+    def window(self) -> WindowSpec:
         """The ordered window over one chunk of one group."""
-        return Window.partitionBy(*self._keys, index).orderBy(*self._order)
+        return Window.partitionBy(*self._keys, CHUNK).orderBy(*self._order)
+
+    def _cut_opening(self, chunk: Column) -> Column:
+        return F.get(self._cuts, chunk - 1)
+
+    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
+        chunks = min(shuffle_tasks(rows.sparkSession) * CHUNKS_PER_TASK, MAX_CHUNKS)
+        stride = rows.count() // (chunks * SAMPLES_PER_CHUNK) + 1
+        drawn = rows.where(F.xxhash64(*self._keys, *self._order) % stride == 0)
+        sample = drawn.agg(F.sort_array(F.collect_list(self._place)).alias("sample"))
+        # Every few samples make a cut, but only within a group that holds all of those samples.
+        every = SAMPLES_PER_CHUNK
+        is_cut = f"index % {every} = 0 AND place.group = get(sample, index - {every}).group"
+        return sample.selectExpr(f"filter(sample, (place, index) -> {is_cut}) AS cuts")
 
 
 def with_row_number(
@@ -80,65 +91,57 @@ def with_row_number(
     name: str,
     order: Sequence[str],
     keys: Sequence[str] = (),
-    whole: DataFrame | None = None,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group, or of the whole input, from 1 without gaps.
 
-    If `rows` are complete groups out of a frame that is cheaper to read, pass that as `whole`.
+    Cuts are sampled from `skew_of`, a cheaper frame distributed like `rows`, or else from `rows`.
     """
-    whole = rows if whole is None else whole
-    chunks, chunk = Chunks(whole, keys, order), F.col("_chunk")
-    number = F.row_number().over(chunks.window(chunk)).cast("long")
+    chunks = Chunks(rows if skew_of is None else skew_of, keys, order)
+    chunked = chunks.assign(rows)
+    number = F.row_number().over(chunks.window()).cast("long")
     if chunks.cut_groups:
-        offsets = literal_array(_rows_before_cuts(whole, chunks), "bigint")
-        number += F.when(chunks.continues_group(chunk), F.get(offsets, chunk - 1)).otherwise(0)
-    return rows.withColumn("_chunk", chunks.index()).withColumn(name, number).drop("_chunk")
-
-
-def _rows_before_cuts(rows: DataFrame, chunks: Chunks) -> list[int]:
-    """For each cut, how many rows of its group come before it."""
-    chunk = F.col("_chunk")
-    leading_to_cut = F.count_if(chunks.continues_group(chunk + 1))
-    counts = rows.withColumn("_chunk", chunks.index()).groupBy(chunk).agg(leading_to_cut)
-    sizes, passed, offsets = dict(counts.collect()), Counter(), []
-    for index, group in enumerate(chunks.cut_groups):
-        passed[group] += sizes[index]
-        offsets.append(passed[group])
-    return offsets
+        offsets = literal_array(_rows_before_cuts(chunked, chunks), "bigint")
+        number += F.when(chunks.group_comes_in(), F.get(offsets, F.col(CHUNK) - 1)).otherwise(0)
+    return chunked.withColumn(name, number).drop(CHUNK)
 
 
 def with_previous(
     rows: DataFrame, name: str, value: Column | str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add `value` of the row before in the group; null for the first."""
-    return _with_neighbour(rows, name, value, keys, order, ahead=False)
+    return _with_neighbour(rows, name, value, Chunks(rows, keys, order), ahead=False)
 
 
 def with_next(
     rows: DataFrame, name: str, value: Column | str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add `value` of the row after in the group; null for the last."""
-    return _with_neighbour(rows, name, value, keys, order, ahead=True)
+    return _with_neighbour(rows, name, value, Chunks(rows, keys, order), ahead=True)
+
+
+def _rows_before_cuts(chunked: DataFrame, chunks: Chunks) -> list[int]:
+    """For each cut, how many rows of its group come before it."""
+    sizes = dict(chunked.groupBy(CHUNK).agg(F.count_if(chunks.group_goes_on())).collect())
+    passed, offsets = Counter(), []
+    for chunk, group in enumerate(chunks.cut_groups):
+        passed[group] += sizes.get(chunk, 0)
+        offsets.append(passed[group])
+    return offsets
 
 
 def _with_neighbour(
-    rows: DataFrame,
-    name: str,
-    value: Column | str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    ahead: bool,
+    rows: DataFrame, name: str, value: Column | str, chunks: Chunks, ahead: bool
 ) -> DataFrame:
     """A cut row joins the chunks on both sides; the copy that can see its neighbour is kept."""
-    chunks = Chunks(rows, keys, order)
-    own = F.col("_own")
+    own = F.col(CHUNK)
     kept_first = F.array(own, own - 1) if ahead else F.array(own - 1, own)
-    homes = F.when(chunks.is_cut(own), kept_first).otherwise(F.array(own))
+    homes = F.when(chunks.is_cut(), kept_first).otherwise(F.array(own))
     neighbour = F.lead(value) if ahead else F.lag(value)
     return (
-        rows.withColumn("_own", chunks.index())
-        .select(*rows.columns, F.posexplode(homes).alias("_copy", "_chunk"))
-        .withColumn(name, neighbour.over(chunks.window("_chunk")))
+        chunks.assign(rows)
+        .select(*rows.columns, F.posexplode(homes).alias("_copy", CHUNK))
+        .withColumn(name, neighbour.over(chunks.window()))
         .where("_copy = 0")
-        .drop("_copy", "_chunk")
+        .drop("_copy", CHUNK)
     )

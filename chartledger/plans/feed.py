@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.dates import parse_date
-from chartledger.functions.text import cleaned, is_email, names_where, trimmed
+from chartledger.functions.text import cleaned, has_content, is_email, names_where, trimmed
 from chartledger.model import DATE_FIELDS, FIELDS
 
 # The reason that a record is rejected with for each flag that it lacks, in reporting order.
@@ -18,6 +18,7 @@ REJECT_REASONS = {
     "missing_address": "address_present",
 }
 FLAGS = ("email_valid", "birth_date_valid", "visit_date_valid", "address_present")
+ALL_RULES_PASS = " AND ".join(REJECT_REASONS.values())
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -30,14 +31,13 @@ def validate(records: DataFrame) -> DataFrame:
 
     A bad visit date is flagged but does not reject: a patient need not have a visit on record.
     """
-    flags = {
-        "email_valid": is_email(trimmed("email")),
-        "birth_date_valid": parse_date(trimmed("birth_date")).isNotNull(),
-        "visit_date_valid": parse_date(trimmed("last_visit_date")).isNotNull(),
-        "address_present": F.coalesce(trimmed("address") != "", F.lit(False)),
-    }
-    flagged = records.withColumns(flags)
-    return clean(flagged).withColumn("accepted", F.expr(" AND ".join(REJECT_REASONS.values())))
+    flagged = records.withColumns(_flags())
+    return clean(flagged).withColumn("accepted", F.expr(ALL_RULES_PASS))
+
+
+def passing(records: DataFrame) -> DataFrame:
+    """The records that `validate` would accept, still as delivered."""
+    return records.withColumns(_flags()).where(ALL_RULES_PASS).drop(*FLAGS)
 
 
 def typed(validated: DataFrame) -> DataFrame:
@@ -74,3 +74,12 @@ def snapshot_days(feed: DataFrame) -> list[date]:
 def newest_snapshot(feed: DataFrame) -> Column:
     """The feed's greatest snapshot date, as a scalar subquery."""
     return feed.select(F.max("snapshot_date")).scalar()
+
+
+def _flags() -> dict[str, Column]:
+    return {
+        "email_valid": is_email(trimmed("email")),
+        "birth_date_valid": parse_date(trimmed("birth_date")).isNotNull(),
+        "visit_date_valid": parse_date(trimmed("last_visit_date")).isNotNull(),
+        "address_present": has_content(F.col("address")),
+    }

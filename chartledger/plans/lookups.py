@@ -70,7 +70,7 @@ def histories(requests: DataFrame, history: DataFrame) -> DataFrame:
     keyed = asked.withColumn("patient_id", patient_key("insurance_number"))
     known = history.where("patient_id IS NOT NULL")
     found = salted_join(known, keyed, ["patient_id"], spread_by="id")
-    numbered = with_row_number(found, "version_no", VERSION_ORDER, ["patient_id"], whole=known)
+    numbered = with_row_number(found, "version_no", VERSION_ORDER, ["patient_id"], skew_of=known)
     return numbered.select("insurance_number", "version_no", *HISTORY.columns)
 
 

@@ -23,3 +23,5 @@ PATIENT_MEASURES = f"""
         (DATE '2025-06-30' - max(last_visit_date))::INT AS days_since_visit
     FROM {OWN_RECORDS} WHERE last_visit_date <= '2025-06-30' AND birth_date IS NOT NULL
     GROUP BY 1"""
+
+VISITS_TO_LINK = f"SELECT id FROM patient_raw EXCEPT SELECT id FROM {OWN_RECORDS}"

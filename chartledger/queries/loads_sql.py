@@ -24,7 +24,7 @@ _LOADED_BY_STRATEGY = f"""
             max(strategy) FILTER (table_name = 'patient_history') AS for_history,
             coalesce(for_current IN ('merge', 'truncate_insert')
                 AND for_history IN ('merge', 'truncate_insert'), false) AS loaded
-        FROM load_control),
+        FROM entries),
     next_current AS (
         SELECT m.* FROM patient_current m, settings WHERE NOT loaded
         UNION ALL SELECT m.* FROM new_current m, settings WHERE loaded AND for_current <> 'merge'
@@ -39,7 +39,12 @@ _LOADED_BY_STRATEGY = f"""
         WHERE for_current = 'merge' AND for_history = 'merge')"""
 
 REFRESHED_MARTS = f"""
-    WITH {_DELIVERED}, {_LOADED_BY_STRATEGY}
+    WITH entries AS (
+        SELECT table_name, strategy FROM load_control
+        UNION ALL SELECT mart, 'truncate_insert'
+        FROM (VALUES ('patient_current'), ('patient_history')) marts(mart)
+        WHERE mart NOT IN (SELECT table_name FROM load_control)),
+    {_DELIVERED}, {_LOADED_BY_STRATEGY}
     SELECT mart, id, patient_id, full_name, birth_date, gender, address, telecom, marital_status,
         insurance_number, nationality, valid_from, valid_to
     FROM (SELECT 'patient_current' AS mart, * FROM next_current
@@ -59,7 +64,8 @@ INGESTED_RECORDS = f"""
     FROM {ACCEPTED_RECORDS}"""
 
 TRANSFORM_REPORT = f"""
-    WITH new_current AS {RAW_CURRENT}, new_history AS {RAW_VERSIONS}, {_LOADED_BY_STRATEGY}
+    WITH entries AS (FROM load_control),
+    new_current AS {RAW_CURRENT}, new_history AS {RAW_VERSIONS}, {_LOADED_BY_STRATEGY}
     SELECT table_name, strategy, loaded, rows_before, rows_after,
         rows_after - rows_before AS net_change, unusable_rows
     FROM (

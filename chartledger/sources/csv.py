@@ -70,14 +70,13 @@ def bind_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     very large file does not leave all later work to the task that read it.
     """
     run = F.expr(f"record_no DIV {RECORDS_PER_RUN}")
-    values = [
-        f"""nullif(replace(get(cells, positions[{index}]), '""', '"'), '') AS `{name}`"""
-        for index, name in enumerate(fields)
-    ]
+    value = """CASE WHEN get(cells, at) != '' THEN replace(get(cells, at), '""', '"') END"""
+    named = [f"get(cells, {index}) AS `{name}`" for index, name in enumerate(fields)]
     return (
         records.repartition("file_id", "file_name", run)
-        .withColumn("cells", _cells(F.col("record")))
-        .selectExpr("file_id", "file_name", "record_no", "positions IS NOT NULL AS readable", *values)
+        .withColumns({"cells": _cells(F.col("record")), "readable": F.isnotnull("positions")})
+        .withColumn("cells", F.expr(f"transform(positions, at -> {value})"))
+        .selectExpr("file_id", "file_name", "record_no", "readable", *named)
     )
 
 

@@ -43,27 +43,32 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def make_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its URI."""
-        made = self._child(f"{label}-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
         return self._path_class(self._location, name)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach, below `spark.checkpoint.dir`.
+class ScratchFolder(Folder):
+    """A new folder below `spark.checkpoint.dir`, removed when the application ends at the latest.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    Only a local session may go without that setting; it is then given a temporary folder.
     """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="chartledger-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(label)
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chartledger-"))
+    return context.getCheckpointDir()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartledger.model import Table
-from chartledger.sources.folders import Folder, scratch_folder
+from chartledger.sources.folders import Folder, ScratchFolder
 from chartledger.sources.tables import small_table, table_path, write_counting
 
 
@@ -103,14 +103,14 @@ class Store:
         path = _new_path(table)
         return Part(path, write_counting(_conform(table, rows), f"{self.root}/{path}"))
 
-    def stage_by_day(
-        self, table: Table, rows: DataFrame, column: str, counts: Mapping[date, int]
-    ) -> dict[date, Part]:
-        """Stage one part for each day of `counts` in a single pass over `rows`."""
+    def stage_by_day(self, table: Table, rows: DataFrame, column: str) -> dict[date, Part]:
+        """Stage one part for each day in a date column, in a single pass over `rows`."""
         path = _new_path(table)
         by_day = _conform(table, rows).withColumn("part", F.col(column))
         by_day.write.partitionBy("part").parquet(f"{self.root}/{path}")
-        return {day: Part(f"{path}/part={day}", count) for day, count in counts.items()}
+        written = self.spark.read.schema(by_day.schema).parquet(f"{self.root}/{path}")
+        counts = written.groupBy("part").count().collect()
+        return {day: Part(f"{path}/part={day}", count) for day, count in counts}
 
     def adopt(self, path: str) -> Part:
         """Existing Parquet files as a part. They are read in place and never written to."""
@@ -154,7 +154,7 @@ class Store:
 
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Store:
     """A new store in scratch space that starts with some tables of a data folder, uncopied."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store = Store(spark, ScratchFolder(spark, "store").uri)
     if tables:
         store.publish({table: store.adopt(table_path(data_dir, table)) for table in tables})
     return store

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartledger.model import Table
-from chartledger.sources.folders import scratch_folder
+from chartledger.sources.folders import ScratchFolder
 
 # A stream that starts on a large backlog works through it in batches of about this size.
 BATCH_BYTES = 256 * 2**30
@@ -60,17 +61,32 @@ def write_counting(rows: DataFrame, path: str, counted: Column | None = None) ->
     return seen.get["count"]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor.
 
     This cuts the lineage, and later joins are planned on the table's true size.
     """
-    return materialize_counting(rows)[0]
+    path = _step_path(rows, folder)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, together with the count of `write_counting`."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = _step_path(rows)
     count = write_counting(rows, path, counted)
-    return spark.read.schema(rows.schema).parquet(path), count
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block, giving the space back afterwards."""
+    folder = ScratchFolder(rows.sparkSession, "step")
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _step_path(rows: DataFrame, folder: ScratchFolder | None = None) -> str:
+    return f"{(folder or ScratchFolder(rows.sparkSession, 'step')).uri}/rows"
