@@ -1,4 +1,4 @@
-"""The command line. Exit codes: 0 for success, 1 if a quality test fails, 2 if a job refuses."""
+"""The command line. Exit codes: 0 for success, 1 if a check fails, 2 if a job refuses."""
 
 from __future__ import annotations
 
@@ -11,18 +11,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.jobs import control, exports, snapshots, upkeep
+from chartledger.jobs import catch_up, control, exports, upkeep
 from chartledger.jobs.ingest import ingest_folder
 from chartledger.jobs.quality_runs import run_gate
 from chartledger.jobs.refresh import refresh_from_folder
 from chartledger.jobs.transform import transform
 from chartledger.jobs.writes import ConstraintError, compact_table
-from chartledger.model import CURRENT, FEED, HISTORY, MARTS, STRATEGIES
+from chartledger.model import CURRENT, FEED, FIELDS, HISTORY, MARTS, STRATEGIES
 from chartledger.plans import lookups
 from chartledger.quality.spec import bundled_rules, rules_from_yaml
 from chartledger.queries.catalog import all_queries
 from chartledger.session import open_session
-from chartledger.sources.csv_folder import stream_delivery
+from chartledger.sources.csv import audit_headers
+from chartledger.sources.csv_folder import read_delivery, stream_delivery
 from chartledger.sources.store import ConcurrentWriteError, Store, UnknownTableError
 from chartledger.sources.tables import read_table
 from chartledger.streaming.arrivals import ingest_files
@@ -55,6 +56,14 @@ def _setup(options: Options) -> None:
     control.set_up(options.store)
 
 
+def _check_headers(options: Options) -> int:
+    """Show the CSV files of a folder that ingestion would refuse, and why."""
+    audit = audit_headers(read_delivery(options.spark, options.folder), FIELDS)
+    refused = audit.where("NOT readable").select("file_name", "missing_columns", "extra_columns")
+    _print(refused, options)
+    return 0 if refused.isEmpty() else 1
+
+
 def _ingest(options: Options) -> None:
     """Replace the raw table by the accepted records of a folder of CSV files."""
     ingest_folder(options.store, options.folder)
@@ -87,7 +96,7 @@ def _test(options: Options) -> int:
 def _load_snapshots(options: Options) -> None:
     """Load the snapshots of a data folder's feed that the store lacks; resumes after a stop."""
     control.set_up(options.store)
-    snapshots.refresh_snapshots(options.store, read_table(options.spark, options.data_dir, FEED))
+    catch_up.refresh_snapshots(options.store, read_table(options.spark, options.data_dir, FEED))
 
 
 def _stream_ingest(options: Options) -> None:
@@ -160,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("setup", _setup, "store")
+    command("check-headers", _check_headers, "folder").set_defaults(rows=1_000)
     command("ingest", _ingest, "store", "folder")
     command("transform", _transform, "store")
     command("refresh", _refresh, "store", "folder")

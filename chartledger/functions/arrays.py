@@ -10,5 +10,5 @@ from pyspark.sql import functions as F
 
 
 def literal_array(values: Sequence, element_type: str) -> Column:
-    """Numbers or texts as one constant. `lit` would make a JVM call and a plan node for each."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """Numbers, texts or dates as one constant. `lit` would make a JVM call and a node for each."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

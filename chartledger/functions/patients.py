@@ -13,6 +13,10 @@ from chartledger.model import (
     PLACEHOLDER_PHONE_DIGITS,
 )
 
+# What `telecom` writes when nothing needs escaping; reading that takes no JSON parser.
+_PLAIN_MEMBER = r'(null|"[^"\\\x00-\x1f]*+")'
+PLAIN_TELECOM_PATTERN = rf'\A\{{"phone":{_PLAIN_MEMBER},"email":{_PLAIN_MEMBER}\}}\z'
+
 
 def patient_key(number: Column | str) -> Column:
     """A patient's stable id. It is an unsalted hash, so it identifies but does not anonymise."""
@@ -37,15 +41,13 @@ def telecom(phone: Column, email: Column) -> Column:
 
 def telecom_members(text: Column | str) -> dict[str, Column]:
     """`phone` and `email` of a telecom text; each null unless an object holds it as a string."""
-    # Spark ignores whatever follows a JSON value, so an end marker is parsed along with the text.
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
+    is_plain = F.rlike(text, F.lit(PLAIN_TELECOM_PATTERN))
 
-    def member(name: str) -> Column:
-        value = F.try_variant_get(parsed, f"$[0].{name}", "variant")
-        return F.when(is_whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    def member(name: str, group: int) -> Column:
+        quoted = F.nullif(F.regexp_extract(text, PLAIN_TELECOM_PATTERN, group), F.lit("null"))
+        return F.when(is_plain, F.btrim(quoted, F.lit('"'))).otherwise(_string_member(text, name))
 
-    return {"phone": member("phone"), "email": member("email")}
+    return {"phone": member("phone", 1), "email": member("email", 2)}
 
 
 def has_own_number() -> Column:
@@ -74,3 +76,11 @@ def comparable_fields() -> dict[str, Column]:
         "emergency_contact_phone": comparable_phone("emergency_contact_phone"),
         "insurance_number": F.when(has_own_number(), ascii_lower("insurance_number")),
     }
+
+
+def _string_member(text: Column | str, name: str) -> Column:
+    # Spark ignores whatever follows a JSON value, so an end marker is parsed along with the text.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    is_whole = F.try_variant_get(parsed, "$[1]", "string") == "end"
+    value = F.try_variant_get(parsed, f"$[0].{name}", "variant")
+    return F.when(is_whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))

@@ -40,8 +40,9 @@ def set_strategies(store: Store, strategies: Strategies) -> None:
     """Store how some marts are to be loaded from now on."""
     for mart, strategy in strategies.items():
         _require_known(mart, strategy)
-    others = store.read(CONTROL).where(~F.col("table_name").isin([mart.name for mart in strategies]))
-    store.publish(replace={CONTROL: store.stage(CONTROL, others.union(_entries(store, strategies)))})
+    is_changed = F.col("table_name").isin([mart.name for mart in strategies])
+    entries = store.read(CONTROL).where(~is_changed).union(_entries(store, strategies))
+    store.publish(replace={CONTROL: store.stage(CONTROL, entries)})
 
 
 def stored_strategies(store: Store) -> dict[Table, str | None]:
@@ -61,7 +62,7 @@ def read_strategies(store: Store) -> Strategies:
 
 def _require_known(mart: Table, strategy: str | None) -> None:
     if strategy not in STRATEGIES:
-        raise StrategyError(f"{mart.name} needs one of {STRATEGIES} as its strategy, not {strategy!r}")
+        raise StrategyError(f"the strategy of {mart.name} is {strategy!r}, not one of {STRATEGIES}")
 
 
 def _entries(store: Store, strategies: Strategies) -> DataFrame:

@@ -21,7 +21,7 @@ def export_documents(store: Store, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """An export of `export_documents`. Reading fails on a line that does not fit the schema."""
-    return spark.read.json(folder, DOCUMENT.schema, mode="FAILFAST", lineSep="\n")
+    return spark.read.json(folder, DOCUMENT, mode="FAILFAST", lineSep="\n")
 
 
 def export_resources(store: Store, folder: str, today: date) -> None:

@@ -57,8 +57,9 @@ def ingest(store: Store, records: DataFrame) -> IngestReport:
     """
     parts = stage_delivery(store, records)
     store.publish(replace=parts)
-    inserted, refused = parts[RAW].rows, store.read(FILE_LOG).where("NOT readable").count()
-    report = IngestReport(inserted + parts[FILE_REJECTS].rows, inserted, parts[FILE_REJECTS].rows, refused)
+    inserted, set_aside = parts[RAW].rows, parts[FILE_REJECTS].rows
+    refused = store.read(FILE_LOG).where("NOT readable").count()
+    report = IngestReport(inserted + set_aside, inserted, set_aside, refused)
     log.info("%s", report)
     if refused:
         log.warning("%d files were refused for their header; see %s", refused, FILE_LOG.name)

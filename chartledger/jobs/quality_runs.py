@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.jobs.snapshots import RAW_ARCHIVE, ingest_snapshots
+from chartledger.jobs import snapshots
 from chartledger.model import CURRENT, DATE, FLAG, HISTORY, LONG, MARTS, RAW, TEXT, Table
-from chartledger.plans import marts
 from chartledger.plans.feed import snapshot_days
+from chartledger.plans.marts import current_rows, versions
 from chartledger.quality.spec import Rule
 from chartledger.quality.suite import run_rules, verdict
 from chartledger.session import side_by_side
@@ -24,55 +24,72 @@ log = logging.getLogger(__name__)
 CURRENT_BY_SNAPSHOT = Table("current_by_snapshot", {**CURRENT.types, "snapshot_date": DATE})
 HISTORY_BY_SNAPSHOT = Table("history_by_snapshot", {**HISTORY.types, "snapshot_date": DATE})
 
-RESULT_TYPES = {
-    "rule_id": LONG,
-    "asset": TEXT,
-    "column_name": TEXT,
-    "test_name": TEXT,
-    "violations": LONG,
-    "passed": FLAG,
-}
-QUALITY_RESULTS = Table("quality_results", RESULT_TYPES)
-QUALITY_TREND = Table("quality_trend", {"snapshot_date": DATE, **RESULT_TYPES, "violations_change": LONG})
+QUALITY_RESULTS = Table(
+    "quality_results",
+    {
+        "rule_id": LONG,
+        "asset": TEXT,
+        "column_name": TEXT,
+        "test_name": TEXT,
+        "violations": LONG,
+        "passed": FLAG,
+    },
+)
 
+QUALITY_TREND = Table(
+    "quality_trend",
+    {"snapshot_date": DATE, **QUALITY_RESULTS.types, "violations_change": LONG},
+)
 
-def registry_assets(store: Store) -> dict[str, DataFrame]:
-    """The tables that a quality spec can name."""
-    return {table.name: store.read(table) for table in (RAW, *MARTS)}
+FAILURE_MESSAGE = "%(asset)s.%(column_name)s fails %(test_name)s: %(violations)d violations"
 
 
 def run_gate(store: Store, rules: Sequence[Rule]) -> DataFrame:
     """Test the published tables, keep the results, log each failure and return the `verdict`."""
-    results = run_rules(rules, registry_assets(store))
-    store.publish(replace={QUALITY_RESULTS: store.stage(QUALITY_RESULTS, results)})
-    for failure in sorted(store.read(QUALITY_RESULTS).where("NOT passed").collect()):
-        log.warning("%(asset)s.%(column_name)s fails %(test_name)s: %(violations)d violations", failure.asDict())
-    return verdict(store.read(QUALITY_RESULTS))
+    assets = {table.name: store.read(table) for table in (RAW, *MARTS)}
+    store.publish(replace={QUALITY_RESULTS: store.stage(QUALITY_RESULTS, run_rules(rules, assets))})
+    results = store.read(QUALITY_RESULTS)
+    for failure in sorted(results.where("NOT passed").collect()):
+        log.warning(FAILURE_MESSAGE, failure.asDict())
+    return verdict(results)
 
 
 def track_snapshot_quality(store: Store, feed: DataFrame, rules: Sequence[Rule]) -> None:
-    """Rebuild the raw table and both marts from each snapshot, and keep the results of testing them.
+    """Rebuild the raw table and both marts from each new snapshot, and test them.
 
-    All snapshots go through the same few passes. Results of snapshots that are no longer in the
-    feed stay in `quality_trend`, and `violations_change` carries on from them.
+    All new snapshots go through the same few passes. Their results are added to `quality_trend`.
     """
-    ingest_snapshots(store, feed)
-    days = snapshot_days(feed)
-    in_feed, per = F.col("snapshot_date").isin(days), ["snapshot_date"]
-    raw = store.read(RAW_ARCHIVE).where(in_feed).drop("row_id")
+    snapshots.ingest_snapshots(store, feed)
+    tested = snapshots.loaded_through(store, QUALITY_TREND)
+    raw = snapshots.newer_than(store.read(snapshots.RAW_ARCHIVE), tested).drop("row_id")
+    rejects = snapshots.newer_than(store.read(snapshots.FEED_REJECTS), tested)
+    days = snapshot_days(raw.select("snapshot_date").union(rejects.select("snapshot_date")))
+    if not days:
+        return
+
     current, history = side_by_side(
         store.spark,
-        lambda: store.stage(CURRENT_BY_SNAPSHOT, marts.current_rows(raw, per=per)),
-        lambda: store.stage(HISTORY_BY_SNAPSHOT, marts.versions(raw, per=per)),
+        lambda: store.stage(CURRENT_BY_SNAPSHOT, current_rows(raw, per=["snapshot_date"])),
+        lambda: store.stage(HISTORY_BY_SNAPSHOT, versions(raw, per=["snapshot_date"])),
     )
     assets = {
         RAW.name: raw,
         CURRENT.name: store.read_parts(CURRENT_BY_SNAPSHOT, current),
         HISTORY.name: store.read_parts(HISTORY_BY_SNAPSHOT, history),
     }
-    snapshots = small_table(store.spark, zip(days), "snapshot_date date")
-    earlier = store.read(QUALITY_TREND).where(~in_feed).drop("violations_change")
-    results = run_rules(rules, assets, snapshots).unionByName(earlier)
+    results = run_rules(rules, assets, small_table(store.spark, zip(days), "snapshot_date date"))
+    trend = snapshots.newer_than(_with_change(results, store.read(QUALITY_TREND)), tested)
+    store.publish(
+        append={
+            CURRENT_BY_SNAPSHOT: current,
+            HISTORY_BY_SNAPSHOT: history,
+            QUALITY_TREND: store.stage(QUALITY_TREND, trend),
+        },
+        progress=snapshots.reaching(days[-1], QUALITY_TREND),
+    )
+
+
+def _with_change(results: DataFrame, earlier: DataFrame) -> DataFrame:
     before = F.lag("violations").over(Window.partitionBy("rule_id").orderBy("snapshot_date"))
-    trend = store.stage(QUALITY_TREND, results.withColumn("violations_change", F.col("violations") - before))
-    store.publish(replace={CURRENT_BY_SNAPSHOT: current, HISTORY_BY_SNAPSHOT: history, QUALITY_TREND: trend})
+    series = results.unionByName(earlier.drop("violations_change"))
+    return series.withColumn("violations_change", F.col("violations") - before)

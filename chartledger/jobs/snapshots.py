@@ -1,31 +1,23 @@
-"""Jobs on a feed of full snapshots, each of which is one load."""
+"""Ingestion of a feed of full snapshots, each of which is one load."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.jobs.control import read_strategies
 from chartledger.jobs.ingest import stamped
-from chartledger.jobs.transform import mart_sources, stage_current, stage_history
-from chartledger.jobs.writes import stage_checked
-from chartledger.model import CURRENT, DATE, HISTORY, LONG, MERGE, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
-from chartledger.operators.keyed_loads import fold_batches, merge
+from chartledger.model import FEED_POSITION, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
 from chartledger.operators.ordering import with_row_number
-from chartledger.plans import marts
 from chartledger.plans.feed import accepted, clean, passing, rejected, typed, validate
 from chartledger.session import side_by_side
 from chartledger.sources.store import NO_ROWS, Part, Store
 
 log = logging.getLogger(__name__)
 
-FEED_POSITION = {"row_id": LONG, "snapshot_date": DATE}
-
 FEED_ACCEPTED = Table("feed_accepted", FEED_POSITION | TYPED_FIELDS)
 FEED_REJECTS = Table("feed_rejects", FEED_POSITION | TEXT_FIELDS | {"reject_reason": TEXT})
 
@@ -36,32 +28,7 @@ REJECT_REPORT = Table(
 )
 
 # Every load's raw rows. The raw table is the newest of these parts, not a second copy.
-RAW_ARCHIVE = Table("raw_archive", FEED_POSITION | dict(RAW.types))
-
-LOAD_LOG = Table(
-    "load_log",
-    {
-        "snapshot_date": DATE,
-        "raw_rows": LONG,
-        "rejected_rows": LONG,
-        "current_rows": LONG,
-        "history_rows": LONG,
-        "open_versions": LONG,
-    },
-)
-
-# The marts after a replay, with the snapshot behind each row. They share the marts' files.
-REPLAYED_CURRENT = Table("replayed_current", {**CURRENT.types, "last_snapshot": DATE}, "id")
-REPLAYED_HISTORY = Table("replayed_history", {**HISTORY.types, "inserted_by": DATE}, "id", HISTORY.rules)
-
-
-@dataclass(frozen=True)
-class StagedSnapshot:
-    """One snapshot's raw and rejected rows, written but not yet published."""
-
-    day: date
-    raw: Part
-    rejects: Part
+RAW_ARCHIVE = Table("raw_archive", {**FEED_POSITION, **RAW.types})
 
 
 def quarantine(store: Store, feed: DataFrame) -> None:
@@ -77,116 +44,51 @@ def quarantine(store: Store, feed: DataFrame) -> None:
 
 
 def ingest_snapshots(store: Store, feed: DataFrame) -> None:
-    """Let each snapshot that is newer than the store's replace the raw table, oldest first."""
-    for snapshot in _stage_new_snapshots(store, feed):
-        _publish_snapshot(store, snapshot)
-
+    """Run every step of `ingest_steps`, which leaves the newest snapshot as the raw table."""
+    for day in ingest_steps(store, feed):
+        log.info("snapshot %s: %d rows inserted", day, store.count(RAW))
 
-def refresh_snapshots(store: Store, feed: DataFrame) -> None:
-    """Run every outstanding step of `refresh_steps`."""
-    for day, table in refresh_steps(store, feed):
-        log.info("snapshot %s: %s written", day, table.name)
 
+def ingest_steps(store: Store, feed: DataFrame) -> Iterator[date]:
+    """Let each snapshot replace the raw table, oldest first, yielding its date once it has.
 
-def refresh_steps(store: Store, feed: DataFrame) -> Iterator[tuple[date, Table]]:
-    """Load new snapshots into the raw table and both marts, yielding after each table's write.
-
-    Each write is published together with the snapshot it came from. So the job can be stopped
-    or lost at any point, and a new one picks up from the store alone, repeating no write.
+    Snapshots that are not newer than the store's are superseded, and skipped. The others are
+    validated and numbered together, so a long backlog takes no more passes than a short one.
     """
-    if (unfinished := _loaded_through(store, RAW)) != _loaded_through(store, HISTORY):
-        yield from _load_marts(store, unfinished)
-    for snapshot in _stage_new_snapshots(store, feed):
-        _publish_snapshot(store, snapshot)
-        yield snapshot.day, RAW
-        yield from _load_marts(store, snapshot.day)
-
-
-def replay_current(store: Store, feed: DataFrame) -> None:
-    """Leave the current mart as merging the snapshots one by one would, in a single rewrite."""
-    snapshots = marts.current_rows(accepted(validate(feed)), ["row_id"], per=["snapshot_date"])
-    _replay(store, CURRENT, snapshots, REPLAYED_CURRENT)
-
-
-def replay_history(store: Store, feed: DataFrame) -> None:
-    """Leave the history as merging the snapshots one by one would, in a single rewrite."""
-    snapshots = marts.versions(accepted(validate(feed)), ["row_id"], per=["snapshot_date"])
-    _replay(store, HISTORY, snapshots, REPLAYED_HISTORY)
-
-
-def _replay(store: Store, mart: Table, snapshots: DataFrame, traced: Table) -> None:
-    update = marts.MERGED_COLUMNS[mart]
-    names = {"first_batch": "inserted_by", "last_batch": "last_snapshot"}
-    source = fold_batches(snapshots, "id", "snapshot_date", update).withColumnsRenamed(names)
-    stored = store.read(mart).withColumns(dict.fromkeys(names.values(), F.lit(None).cast("date")))
-    part = stage_checked(store, traced, merge(stored, source, "id", [*update, "last_snapshot"]))
-    store.publish(replace={mart: part, traced: part})
-
-
-def _loaded_through(store: Store, table: Table) -> date | None:
-    day = store.progress(f"snapshots/{table.name}")
-    return day and date.fromisoformat(day)
-
-
-def _reached(day: date, *tables: Table) -> dict[str, str]:
+    outstanding = newer_than(feed, loaded_through(store, RAW))
+    if outstanding.isEmpty():
+        return
+    raw, rejects = side_by_side(
+        store.spark,
+        lambda: _stage_raw(store, outstanding),
+        lambda: store.stage_by_day(FEED_REJECTS, rejected(validate(outstanding)), "snapshot_date"),
+    )
+    for day in sorted({*raw, *rejects}):
+        inserted = raw.get(day, NO_ROWS)
+        store.publish(
+            replace={RAW: inserted},
+            append={RAW_ARCHIVE: inserted, FEED_REJECTS: rejects.get(day, NO_ROWS)},
+            progress=reaching(day, RAW),
+        )
+        yield day
+
+
+def reaching(day: date, *tables: Table) -> dict[str, str]:
+    """The progress to publish with tables that now reflect the snapshot of `day`."""
     return {f"snapshots/{table.name}": day.isoformat() for table in tables}
 
 
-def _stage_new_snapshots(store: Store, feed: DataFrame) -> list[StagedSnapshot]:
-    """Validate and number all outstanding snapshots together, however many there are."""
-    if loaded := _loaded_through(store, RAW):
-        feed = feed.where(F.col("snapshot_date") > loaded)
-        if feed.isEmpty():
-            return []
-
-    def stage_raw() -> dict[date, Part]:
-        numbered = with_row_number(passing(feed), "id", ["row_id"], ["snapshot_date"], feed)
-        return store.stage_by_day(RAW_ARCHIVE, stamped(typed(clean(numbered))), "snapshot_date")
-
-    def stage_rejects() -> dict[date, Part]:
-        return store.stage_by_day(FEED_REJECTS, rejected(validate(feed)), "snapshot_date")
+def loaded_through(store: Store, table: Table) -> date | None:
+    """The newest snapshot that a table reflects, if any."""
+    day = store.progress(f"snapshots/{table.name}")
+    return date.fromisoformat(day) if day else None
 
-    raw, rejects = side_by_side(store.spark, stage_raw, stage_rejects)
-    return [
-        StagedSnapshot(day, raw.get(day, NO_ROWS), rejects.get(day, NO_ROWS))
-        for day in sorted({*raw, *rejects})
-    ]
 
+def newer_than(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows of the snapshots after `day`; all rows if it is None."""
+    return rows.where(F.col("snapshot_date") > day) if day else rows
 
-def _publish_snapshot(store: Store, snapshot: StagedSnapshot) -> None:
-    store.publish(
-        replace={RAW: snapshot.raw},
-        append={RAW_ARCHIVE: snapshot.raw, FEED_REJECTS: snapshot.rejects},
-        progress=_reached(snapshot.day, RAW) | {"snapshots/rejected_rows": snapshot.rejects.rows},
-    )
 
-
-def _load_marts(store: Store, day: date) -> Iterator[tuple[date, Table]]:
-    strategies, sources, held_back = read_strategies(store), mart_sources(store.read(RAW)), {}
-    if _loaded_through(store, CURRENT) != day:
-        written = {CURRENT: stage_current(store, sources[CURRENT], strategies)}
-        if strategies[CURRENT] == MERGE:
-            store.publish(replace=written, progress=_reached(day, CURRENT))
-            yield day, CURRENT
-        else:
-            # A rebuilt mart may lack parents of the stored history, so it waits for the new one.
-            held_back = written
-
-    current = store.read_parts(CURRENT, *(held_back.values() or store.parts(CURRENT)))
-    history = stage_history(store, sources[HISTORY], strategies, current)
-    entry = store.read_parts(HISTORY, history).agg(
-        F.count("*").alias("history_rows"), F.count_if(F.isnull("valid_to")).alias("open_versions")
-    ).withColumns(
-        {
-            "snapshot_date": F.lit(day),
-            "raw_rows": F.lit(store.count(RAW)).cast("long"),
-            "rejected_rows": F.lit(store.progress("snapshots/rejected_rows")).cast("long"),
-            "current_rows": current.select(F.count("*")).scalar(),
-        }
-    )
-    store.publish(
-        replace=held_back | {HISTORY: history},
-        append={LOAD_LOG: store.stage(LOAD_LOG, entry)},
-        progress=_reached(day, CURRENT, HISTORY),
-    )
-    yield day, HISTORY
+def _stage_raw(store: Store, feed: DataFrame) -> dict[date, Part]:
+    numbered = with_row_number(passing(feed), "id", ["row_id"], ["snapshot_date"], skew_of=feed)
+    return store.stage_by_day(RAW_ARCHIVE, stamped(typed(clean(numbered))), "snapshot_date")

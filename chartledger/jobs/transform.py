@@ -20,6 +20,7 @@ from chartledger.jobs.writes import (
 from chartledger.model import CURRENT, HISTORY, MARTS, MERGE, RAW, Table
 from chartledger.operators.keyed_loads import absent_from, merge
 from chartledger.plans import marts
+from chartledger.plans.audits import orphaned_versions
 from chartledger.sources.store import NO_ROWS, Part, Store
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,10 @@ def load_marts(store: Store, sources: Mapping[Table, DataFrame]) -> dict[Table,
     history = stage_history(store, sources[HISTORY], strategies, store.read_parts(CURRENT, current))
     store.publish(replace={CURRENT: current, HISTORY: history})
 
-    reports = {mart: MartReport(mart.name, strategies[mart], before[mart], store.count(mart)) for mart in MARTS}
+    reports = {
+        mart: MartReport(mart.name, strategies[mart], before[mart], store.count(mart))
+        for mart in MARTS
+    }
     for report in reports.values():
         log.info("%s, net change %+d", report, report.net_change)
     return reports
@@ -72,7 +76,9 @@ def stage_current(store: Store, source: DataFrame, strategies: Strategies) -> Pa
     return stage_checked(store, CURRENT, _merged(store, CURRENT, source) if merging else source)
 
 
-def stage_history(store: Store, source: DataFrame, strategies: Strategies, current: DataFrame) -> Part:
+def stage_history(
+    store: Store, source: DataFrame, strategies: Strategies, current: DataFrame
+) -> Part:
     """Stage and check the history's next state, whose new versions need a parent in `current`.
 
     Rebuilding the current mart can drop patients, so it discards the stored history whatever
@@ -110,7 +116,8 @@ def merge_history(store: Store, raw: DataFrame) -> None:
 
 def upsert_current(store: Store, raw: DataFrame) -> None:
     """Merge into the current mart, overwriting birth date and gender too."""
-    replace_table(store, CURRENT, marts.upsert_current(store.read(CURRENT), marts.current_rows(raw)))
+    upserted = marts.upsert_current(store.read(CURRENT), marts.current_rows(raw))
+    replace_table(store, CURRENT, upserted)
 
 
 def merge_delta_history(store: Store, raw: DataFrame) -> None:
@@ -120,14 +127,17 @@ def merge_delta_history(store: Store, raw: DataFrame) -> None:
 
 def append_new_versions(store: Store, raw: DataFrame) -> DataFrame:
     """Append the versions that are not stored yet, rewriting nothing, and return them."""
-    added = stage_checked(store, HISTORY, unseen_versions(store, raw))
+    unseen = absent_from(store.read(HISTORY), marts.versions(raw), "id")
+    added = stage_checked(store, HISTORY, unseen)
     store.publish(append={HISTORY: added})
     return store.read_parts(HISTORY, added)
 
 
-def unseen_versions(store: Store, raw: DataFrame) -> DataFrame:
-    """The versions of `raw` that the stored history lacks."""
-    return absent_from(store.read(HISTORY), marts.versions(raw), "id")
+def append_linked_versions(store: Store, raw: DataFrame) -> DataFrame:
+    """`append_new_versions`, refused unless every version then has its stored patient."""
+    orphans = orphaned_versions(store.read(CURRENT), store.read(HISTORY), raw)
+    enforce(HISTORY, {"parent_link": orphans})
+    return append_new_versions(store, raw)
 
 
 def _merged(store: Store, mart: Table, source: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.jobs.writes import replace_table
-from chartledger.model import CURRENT, DATE, HISTORY, LONG, RAW, TEXT, TRACKED, Table
+from chartledger.model import CURRENT, DATE, HISTORY, LONG, MARTS, RAW, TEXT, TRACKED, Table
 from chartledger.operators.intervals import merge_runs, reclose
 from chartledger.operators.skew import salted_join
 from chartledger.plans.changes import departed_patients
@@ -18,14 +18,17 @@ from chartledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-COMPACT_HISTORY = Table("compact_history", {**HISTORY.types, "versions_merged": LONG})
+COMPACT_HISTORY = HISTORY.extended("compact_history", versions_merged=LONG)
 
 PURGE_LOG = Table(
     "purge_log",
     {"id": TEXT, "insurance_number": TEXT, "versions_deleted": LONG, "last_exported": DATE},
 )
 
-NUMBER_CLUSTERS = Table("number_clusters", {"insurance_number": TEXT, "cluster_key": TEXT, "cluster_size": LONG})
+NUMBER_CLUSTERS = Table(
+    "number_clusters",
+    {"insurance_number": TEXT, "cluster_key": TEXT, "cluster_size": LONG},
+)
 
 GOLDEN_RECORDS = Table(
     "golden_records",
@@ -65,12 +68,12 @@ def purge_departed(store: Store, feed: DataFrame) -> DataFrame:
     if entries.rows:
         parents = departed.select(F.col("id").alias("patient_id"))
         versions = salted_join(history, parents, ["patient_id"], "left_anti", spread_by="id")
-        kept_current, kept_history = side_by_side(
+        kept = side_by_side(
             store.spark,
             lambda: store.stage(CURRENT, current.join(departed, "id", "left_anti")),
             lambda: store.stage(HISTORY, versions),
         )
-        store.publish(replace={CURRENT: kept_current, HISTORY: kept_history}, append={PURGE_LOG: entries})
+        store.publish(replace=dict(zip(MARTS, kept, strict=True)), append={PURGE_LOG: entries})
     return departed
 
 
@@ -78,5 +81,6 @@ def build_golden_records(store: Store) -> None:
     """Write one best record per person, and the map from each insurance number to its person."""
     raw = store.read(RAW)
     clusters = store.stage(NUMBER_CLUSTERS, identity_clusters(raw))
-    records = store.stage(GOLDEN_RECORDS, golden_records(raw, store.read_parts(NUMBER_CLUSTERS, clusters)))
+    best = golden_records(raw, store.read_parts(NUMBER_CLUSTERS, clusters))
+    records = store.stage(GOLDEN_RECORDS, best)
     store.publish(replace={NUMBER_CLUSTERS: clusters, GOLDEN_RECORDS: records})

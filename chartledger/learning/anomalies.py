@@ -29,7 +29,7 @@ TRAITS = {
     "rare_phone_format": ("regexp_replace(phone_number, '[0-9]+', '9')", "''"),
     "rare_status_for_age": ("marital_status", "age < 16"),
     "rare_state_for_city": ("state", "city"),
-    "rare_number_for_insurer": ("regexp_extract(insurance_number, '^[A-Za-z]*', 0)", "insurance_provider"),
+    "rare_number_for_insurer": ("split_part(insurance_number, '-', 1)", "insurance_provider"),
 }
 
 # A value is rare if the commonest in its context is at least 2**6 times as frequent.
@@ -59,20 +59,21 @@ def rank_anomalies(raw: DataFrame) -> DataFrame:
 
 def _contradictions(records: DataFrame) -> DataFrame:
     found = F.array(*[F.when(F.expr(test), reason) for reason, test in IMPOSSIBLE.items()])
-    return records.select("id", F.explode(found).alias("reason"), F.lit(IMPOSSIBLE_BITS).alias("bits")).dropna()
+    reasons = records.select("id", F.explode(found).alias("reason")).dropna()
+    return reasons.withColumn("bits", F.lit(IMPOSSIBLE_BITS))
 
 
 def _rarities(records: DataFrame) -> DataFrame:
-    cells = [f"'{reason}', string({context}), string({value})" for reason, (value, context) in TRAITS.items()]
+    cells = [f"'{name}', string({of}), string({value})" for name, (value, of) in TRAITS.items()]
     stack = f"stack({len(cells)}, {', '.join(cells)}) AS (reason, context, value)"
     traits = records.selectExpr("id", stack).dropna()
 
     context, cell = ["reason", "context"], ["reason", "context", "value"]
     counts = materialize(traits.groupBy(*cell).count())
     commonest = counts.groupBy(*context).agg(F.max("count").alias("commonest"))
-    rare = (
+    rare = materialize(
         salted_join(counts, commonest, context, spread_by="value")
         .withColumn("bits", F.log2(F.col("commonest") / F.col("count")))
         .where(F.col("bits") >= RARE_BITS)
     )
-    return salted_join(traits, materialize(rare), cell, spread_by="id").select("id", "reason", "bits")
+    return salted_join(traits, rare, cell, spread_by="id").select("id", "reason", "bits")

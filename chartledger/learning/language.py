@@ -7,6 +7,8 @@ suggestion is real evidence of a doubtful entry.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,44 +29,45 @@ def suggest_languages(raw: DataFrame) -> DataFrame:
     """Per patient the `recorded_language`, a `suggested_language` and the `confidence` in it."""
     recorded = F.col("preferred_language").alias("recorded_language")
     people = materialize(patients(raw).select("insurance_number", recorded, *SMOOTHING))
-    speakers = people.groupBy("recorded_language").count().dropna()
-    totals = dict(speakers.orderBy(F.desc("count"), "recorded_language").take(MAX_LANGUAGES))
-    languages = literal_array(list(totals), "string")
+    counts = people.groupBy("recorded_language").count().dropna()
+    speakers = dict(counts.orderBy(F.desc("count"), "recorded_language").take(MAX_LANGUAGES))
+    languages = literal_array(list(speakers), "string")
 
-    evidence = people
+    evidence, taught = people, people.where(F.array_contains(languages, F.col("recorded_language")))
     for name in SMOOTHING:
-        tallies = _tallies(people, name, languages)
-        evidence = salted_join(evidence, tallies, [name], "left", spread_by="insurance_number", skew_of=people)
+        tallies = _tallies(taught, name)
+        evidence = salted_join(
+            evidence, tallies, [name], "left", spread_by="insurance_number", skew_of=people
+        )
 
-    weights = F.zip_with(languages, literal_array(list(totals.values()), "double"), _weigher(sum(totals.values())))
     best = F.nullif(F.array_max("weights"), F.lit(0.0))
-    return evidence.withColumn("weights", weights).select(
+    choice = F.array_position("weights", best).cast("int") - 1
+    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return evidence.withColumn("weights", _posterior_weights(languages, speakers)).select(
         "insurance_number",
         "recorded_language",
-        F.get(languages, F.array_position("weights", best).cast("int") - 1).alias("suggested_language"),
-        F.try_divide(best, F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight)).alias("confidence"),
+        F.get(languages, choice).alias("suggested_language"),
+        F.try_divide(best, total).alias("confidence"),
     )
 
 
-def _tallies(people: DataFrame, name: str, languages: Column) -> DataFrame:
+def _tallies(people: DataFrame, name: str) -> DataFrame:
     """Per value of a field, a map from language to the number of patients who have both."""
-    known = people.where(F.isnotnull(name) & F.array_contains(languages, F.col("recorded_language")))
+    counts = people.groupBy(name, "recorded_language").count()
     entries = F.collect_list(F.struct("recorded_language", "count"))
-    counts = known.groupBy(name, "recorded_language").count()
     return counts.groupBy(name).agg(F.map_from_entries(entries).alias(f"{name}_tally"))
 
 
-def _weigher(all_speakers: int):
-    """A function that gives a language's posterior weight, up to a factor common to all."""
+def _posterior_weights(languages: Column, speakers: Mapping[str, int]) -> Column:
+    """Each language's probability for a patient, up to a factor common to all languages."""
+    others = sum(speakers.values()) - F.isnotnull("recorded_language").cast("long")
 
-    def weigh(language: Column, speakers: Column) -> Column:
+    def weigh(language: Column, count: Column) -> Column:
         own = language.eqNullSafe(F.col("recorded_language")).cast("int")
-        others = all_speakers - F.isnotnull("recorded_language").cast("long")
-        prior = F.try_divide(speakers - own, others)
-        weight = prior
+        weight = prior = F.try_divide(count - own, others)
         for name, smoothing in SMOOTHING.items():
             alike = F.coalesce(F.try_element_at(f"{name}_tally", language) - own, F.lit(0))
             weight *= 1 + F.try_divide(alike, smoothing * prior)
         return F.coalesce(weight, F.lit(0.0))
 
-    return weigh
+    return F.zip_with(languages, literal_array(list(speakers.values()), "double"), weigh)

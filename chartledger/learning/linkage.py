@@ -13,7 +13,6 @@ than a rare one, and there is no blocking rule that could miss a match.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -55,18 +54,8 @@ def link_visits(raw: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     records = _fingerprints(raw)
     profiles = materialize(records.groupBy("owner", "profile").agg(F.min("id").alias("id")))
-    known, strays = profiles.where("owner IS NOT NULL"), profiles.where("owner IS NULL")
-
-    groups = _by_field_set(known).groupBy("fields", "values").agg(
-        F.count("*").alias("holders"),
-        F.min("id").alias("matched_id"),
-        (F.min("owner") != F.max("owner")).alias("tied"),
-    )
-    hits = materialize(salted_join(_by_field_set(strays), groups, ["fields", "values"], spread_by="id"))
-
-    pairs = dict(hits.groupBy("fields").agg(F.sum(F.col("holders").cast("double"))).collect())
-    pairs[0] = profiles.selectExpr("double(count(owner)) * count_if(owner IS NULL)").first()[0]
-    model = fit_match_model(exact_agreements([pairs.get(fields, 0.0) for fields in range(FIELD_SETS)]))
+    hits = materialize(_hits(profiles.where("owner IS NULL"), profiles.where("owner IS NOT NULL")))
+    model = fit_match_model(exact_agreements(_pairs_agreeing_at_least(profiles, hits)))
 
     scored = hits.withColumns(
         {
@@ -74,10 +63,11 @@ def link_visits(raw: DataFrame, threshold: float = 0.5) -> DataFrame:
             "match_probability": F.get(literal_array(model.probabilities, "double"), "fields"),
         }
     )
+    best = latest_per_key(scored, ["id"], ["match_weight", "fields"]).drop("id")
     numbers = raw.selectExpr("id AS matched_id", "insurance_number AS candidate")
-    best = latest_per_key(scored, ["id"], ["match_weight", "fields"]).drop("id").join(numbers, "matched_id")
     visits = records.where("owner IS NULL").select("id", "profile")
-    return _verdicts(salted_join(visits, best, ["profile"], "left", spread_by="id"), threshold)
+    matches = best.join(numbers, "matched_id")
+    return _verdicts(salted_join(visits, matches, ["profile"], "left", spread_by="id"), threshold)
 
 
 def exact_agreements(at_least: list[float]) -> np.ndarray:
@@ -109,7 +99,7 @@ def fit_match_model(pairs: np.ndarray) -> MatchModel:
 
 
 def _fingerprints(raw: DataFrame) -> DataFrame:
-    """Each record as 64-bit hashes: its `owner`'s number, and a `profile` of the compared fields."""
+    """Each record as 64-bit hashes: its `owner`'s number, and a `profile` of its fields."""
 
     def fingerprint(name: str) -> Column:
         return F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)).alias(name)
@@ -121,26 +111,62 @@ def _fingerprints(raw: DataFrame) -> DataFrame:
     )
 
 
+def _hits(strays: DataFrame, known: DataFrame) -> DataFrame:
+    """Per stray profile and set of `fields`: how many known profiles agree, and one of them."""
+    groups = (
+        _by_field_set(_shared_values_only(known, strays))
+        .groupBy("values", "fields")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("id").alias("matched_id"),
+            (F.min("owner") != F.max("owner")).alias("tied"),
+        )
+    )
+    return salted_join(_by_field_set(strays), groups, ["values", "fields"], spread_by="id")
+
+
+def _shared_values_only(known: DataFrame, strays: DataFrame) -> DataFrame:
+    """Blank the values that no stray has. They cannot agree, and each doubles a profile's sets."""
+    values = F.posexplode(F.array(*[f"profile.{name}" for name in COMPARED])).alias("bit", "value")
+    wanted = strays.select(values).distinct()
+    held = known.select("id", "owner", values)
+    kept = [f"max(if(bit = {bit}, value, NULL)) AS {name}" for bit, name in enumerate(COMPARED)]
+    return (
+        salted_join(held, wanted, ["value", "bit"], "left_semi", spread_by="id")
+        .groupBy("id", "owner")
+        .agg(F.struct(*map(F.expr, kept)).alias("profile"))
+    )
+
+
 def _by_field_set(profiles: DataFrame) -> DataFrame:
     """One row per profile and set of its known `fields`, with their `values` as one hash."""
-    chosen = [F.expr(f"if(getbit(fields, {bit}) = 1, profile.{name}, 0)") for bit, name in enumerate(COMPARED)]
+    chosen = [f"profile.{name}" for name in COMPARED]
+    combined = " ^ ".join(f"if(getbit(fields, {bit}) = 1, {v}, 0)" for bit, v in enumerate(chosen))
     return (
         profiles.withColumn("fields", F.explode(literal_array(range(1, FIELD_SETS), "int")))
-        .withColumn("values", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
+        .withColumn("values", F.expr(combined))
         .where(F.isnotnull("values"))
     )
 
 
+def _pairs_agreeing_at_least(profiles: DataFrame, hits: DataFrame) -> list[float]:
+    """By set of fields. Counts are floats, since all pairs together can exceed 64 bits."""
+    pairs = dict(hits.groupBy("fields").agg(F.sum(F.col("holders").cast("double"))).collect())
+    pairs[0] = profiles.selectExpr("double(count(owner)) * count_if(owner IS NULL)").first()[0]
+    return [pairs.get(fields, 0.0) for fields in range(FIELD_SETS)]
+
+
 def _verdicts(visits: DataFrame, threshold: float) -> DataFrame:
     probability = F.coalesce("match_probability", F.lit(0.0))
     linked = probability >= threshold
-    agreeing = names_where((name, F.getbit("fields", F.lit(bit)) == 1) for bit, name in enumerate(COMPARED))
+    status = F.when(~linked, "unmatched").when(F.col("tied"), "ambiguous").otherwise("linked")
+    agrees = [(name, F.expr(f"getbit(fields, {bit}) = 1")) for bit, name in enumerate(COMPARED)]
     return visits.select(
         "id",
-        F.when(~linked, "unmatched").when(F.col("tied"), "ambiguous").otherwise("linked").alias("status"),
+        status.alias("status"),
         F.when(linked, F.col("candidate")).alias("linked_number"),
         "matched_id",
-        agreeing.alias("agreeing_fields"),
+        names_where(agrees).alias("agreeing_fields"),
         "match_weight",
         probability.alias("match_probability"),
     )

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> Column:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float
+) -> Column:
     """Learn the chance of the boolean `outcome` from numeric `features` that are never null.
 
     Without examples of both outcomes there is nothing to fit, and every row gets the smoothed
@@ -24,5 +26,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str,
         F.col(outcome).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(training)
-    terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True)]
+    weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    terms = [F.col(name) * weight for name, weight in weights.items()]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

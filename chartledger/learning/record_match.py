@@ -28,7 +28,8 @@ def score_reviews(reviews: DataFrame, raw: DataFrame, train_before: date) -> Dat
     probability = fit_probability(compared.where(for_training), features, "same_person", PENALTY)
     return (
         compared.where(~for_training)
-        .select("review_id", "left_id", "right_id", "same_person", probability.alias("match_probability"))
+        .withColumn("match_probability", probability)
+        .select("review_id", "left_id", "right_id", "same_person", "match_probability")
         .withColumn("predicted_same", F.col("match_probability") >= 0.5)
     )
 
@@ -43,8 +44,8 @@ def compare_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
         .agg(F.collect_list("record").alias("sides"))
         .selectExpr(*reviews.columns, "get(sides, 0) AS a", "get(sides, 1) AS b")
     )
-    tests = {f"same_{name}": f"a.{name} = b.{name}" for name in FIELDS} | {
-        f"near_{name}": f"levenshtein(string(a.{name}), string(b.{name}), 2) >= 0" for name in TYPED_BY_HAND
-    }
+    tests = {f"same_{name}": f"a.{name} = b.{name}" for name in FIELDS}
+    for name in TYPED_BY_HAND:
+        tests[f"near_{name}"] = f"levenshtein(string(a.{name}), string(b.{name}), 2) >= 0"
     votes = [f"coalesce(2 * double({test}) - 1, 0) AS {name}" for name, test in tests.items()]
     return pairs.selectExpr(*reviews.columns, *votes)

@@ -12,19 +12,20 @@ from chartledger.learning.logistic import fit_probability
 from chartledger.session import cached
 from chartledger.sources.tables import materialize
 
-# In terms of `ago`, the days from each earlier visit to the day of the prediction.
+# `ago` holds the days from each earlier visit to the day of the prediction, `absence` the least
+# of them and `tenure` the greatest.
 FEATURES = {
     "log_visits": "ln(size(ago))",
-    "log_absence": "ln(30 + array_min(ago))",
-    "log_tenure": "ln(180 + array_max(ago))",
+    "log_absence": "ln(30 + absence)",
+    "log_tenure": "ln(180 + tenure)",
     "log_visits_last_year": "ln(1 + size(filter(ago, days -> days < 365)))",
-    "log_visits_missed": "ln(1 + array_min(ago) * (size(ago) / (180 + array_max(ago) - array_min(ago))))",
+    "log_visits_missed": "ln(1 + size(ago) / (180 + tenure - absence) * absence)",
 }
 PENALTY = 0.001
 
 
 def predict_returns(raw: DataFrame, cut_off: date, horizon_days: int) -> DataFrame:
-    """Per patient seen by `cut_off`: the chance of a visit within the horizon, and whether one came.
+    """Per patient seen by `cut_off`: the chance of a visit within the horizon, and the outcome.
 
     The model is trained on the same question one horizon earlier, whose answer is known by
     `cut_off`. Later visits are used for the `returned` column alone.
@@ -41,17 +42,19 @@ def predict_returns(raw: DataFrame, cut_off: date, horizon_days: int) -> DataFra
     return _as_seen_on(calendars, cut_off, horizon_days).select(
         "insurance_number",
         F.size("ago").cast("long").alias("visit_days"),
-        F.date_sub(F.lit(cut_off), F.array_min("ago")).alias("last_visit"),
+        F.date_sub(F.lit(cut_off), "absence").alias("last_visit"),
         "returned",
         probability.alias("return_probability"),
     )
 
 
 def _as_seen_on(calendars: DataFrame, day: date, horizon_days: int) -> DataFrame:
+    offsets = F.transform("visits", lambda visit: F.date_diff(F.lit(day), visit))
     return (
-        calendars.withColumn("offsets", F.transform("visits", lambda visit: F.date_diff(F.lit(day), visit)))
+        calendars.where(F.array_min("visits") <= day)
+        .withColumn("offsets", offsets)
         .withColumn("ago", F.filter("offsets", lambda days: days >= 0))
         .withColumn("returned", F.exists("offsets", lambda days: days.between(-horizon_days, -1)))
-        .where(F.array_min("visits") <= day)
+        .withColumns({"absence": F.array_min("ago"), "tenure": F.array_max("ago")})
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     )

@@ -49,6 +49,17 @@ FIELDS = (
 )
 DATE_FIELDS = ("birth_date", "last_visit_date")
 
+# The fields whose values come from short lists.
+CODED_FIELDS = (
+    "gender",
+    "state",
+    "blood_type",
+    "insurance_provider",
+    "marital_status",
+    "preferred_language",
+    "nationality",
+)
+
 # Mart columns that follow a patient from visit to visit, and those a merge never changes.
 TRACKED = ("full_name", "address", "telecom", "marital_status", "nationality")
 FIXED = ("birth_date", "gender")
@@ -68,6 +79,11 @@ TRUNCATE_INSERT = "truncate_insert"
 STRATEGIES = (MERGE, TRUNCATE_INSERT)
 
 
+def struct_of(types: Mapping[str, DataType]) -> StructType:
+    """A struct of nullable members."""
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, column types, primary key and named row rules (SQL predicates)."""
@@ -83,20 +99,22 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(name, kind) for name, kind in self.types.items()])
+        return struct_of(self.types)
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in self.types.items())
 
+    def extended(self, name: str, **types: DataType) -> Table:
+        """Another table with the same constraints and some more columns."""
+        return Table(name, {**self.types, **types}, self.key, self.rules)
+
 
 TEXT_FIELDS = dict.fromkeys(FIELDS, TEXT)
 TYPED_FIELDS = TEXT_FIELDS | dict.fromkeys(DATE_FIELDS, DATE)
+FEED_POSITION = {"row_id": LONG, "snapshot_date": DATE}
 
-FEED = Table(
-    "patient_feed",
-    {"row_id": LONG, "snapshot_date": DATE, "received_at": INSTANT, **TEXT_FIELDS},
-)
+FEED = Table("patient_feed", {**FEED_POSITION, "received_at": INSTANT, **TEXT_FIELDS})
 
 FEED_FILES = Table(
     "feed_files",

@@ -18,8 +18,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_violations(rows: DataFrame, key: str, *details: Column) -> DataFrame:
     """Null and repeated primary keys, with `problem`, `row_count` and any further aggregates."""
     problem = F.when(F.isnull(key), "null_key").when(F.count("*") > 1, "repeated_key")
-    keys = rows.groupBy(key).agg(problem.alias("problem"), F.count("*").alias("row_count"), *details)
-    return keys.where("problem IS NOT NULL")
+    findings = [problem.alias("problem"), F.count("*").alias("row_count"), *details]
+    return rows.groupBy(key).agg(*findings).where("problem IS NOT NULL")
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:

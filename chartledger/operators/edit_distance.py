@@ -61,12 +61,13 @@ def _close_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumn("size", F.length("text") - F.col("growth"))
         .withColumn("signature", _signature())
     )
-    shorter = signed.where("shift = 0 AND growth = 0").selectExpr("signature", "block", "text AS other")
+    unedited = signed.where("shift = 0 AND growth = 0")
+    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
     return (
         signed.select("signature", "block", "text")
-        .join(shorter, ["signature", "block"])
+        .join(unedited.selectExpr("signature", "block", "text AS other"), ["signature", "block"])
         .where("length(other) < length(text) OR other < text")
-        .select("block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+        .select("block", "text", "other", distance)
         .where("distance > 0")
         .distinct()
     )

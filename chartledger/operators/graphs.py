@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    lots = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)") for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 

@@ -50,8 +50,10 @@ def join_on_day(
     cells = F.when(last - first <= 1, F.array_distinct(F.array(first, last)))
     filed = versions.withColumn("_cell", F.explode(cells.otherwise(F.array(F.lit(LONG_CELL)))))
     asking = probes.withColumn("_cell", F.explode(F.array(_cell(day), F.lit(LONG_CELL))))
-    on = [key, "_cell"]
-    met = salted_join(asking, filed, on, spread_by=spread_by) if spread_by else asking.join(filed, on)
+    if spread_by:
+        met = salted_join(asking, filed, [key, "_cell"], spread_by=spread_by)
+    else:
+        met = asking.join(filed, [key, "_cell"])
     holds = f"valid_from <= {day} AND (valid_to IS NULL OR {day} <= valid_to)"
     return met.where(holds).drop("_cell")
 
@@ -82,9 +84,10 @@ def prevailing_on_day(
 
 def reclose(versions: DataFrame, key: str, chosen: DataFrame, skew_of: DataFrame) -> DataFrame:
     """For the `chosen` keys, set each `valid_to` to the key's next greater `valid_from`."""
-    starts = versions.select(key, "valid_from").distinct().join(chosen, key, "left_semi")
-    ends = with_valid_to(starts, [key]).select(key, "valid_from", F.struct("valid_to").alias("_new"))
-    joined = salted_join(versions, ends, [key, "valid_from"], "left", spread_by="id", skew_of=skew_of)
+    start = [key, "valid_from"]
+    starts = versions.select(start).distinct().join(chosen, key, "left_semi")
+    ends = with_valid_to(starts, [key]).select(*start, F.struct("valid_to").alias("_new"))
+    joined = salted_join(versions, ends, start, "left", spread_by="id", skew_of=skew_of)
     closed = joined.withColumn("valid_to", F.expr("if(_new IS NULL, valid_to, _new.valid_to)"))
     return closed.select(versions.columns)
 
@@ -158,30 +161,36 @@ def count_at_month_ends(
         F.least(month_number("valid_to") - origin, months).alias("high"),
     ).where(f"{key} IS NOT NULL AND low < high")
 
-    def bit(month: str) -> str:
-        return f"shiftleft(1L, int(least(greatest({month} - base, 0), {MONTHS_PER_MASK})))"
-
-    # One row per range of months, so a key's window below is bounded by the number of ranges.
-    masks = (
-        latest_per_key(spans, [key, "low", "high"], VERSION_ORDER)
-        .withColumn("base", F.expr(f"explode(sequence(low - low % {MONTHS_PER_MASK}, high - 1, {MONTHS_PER_MASK}))"))
-        .withColumn("mask", F.expr(f"{bit('high')} - {bit('low')}"))
-    )
+    # One row per range of months is enough, which bounds a key's window by the number of ranges.
+    masks = _month_masks(latest_per_key(spans, [key, "low", "high"], VERSION_ORDER))
     outranking = (
         Window.partitionBy(key, "base")
         .orderBy(*map(F.desc, VERSION_ORDER))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    month_end = F.last_day(F.add_months(F.lit(first_month), F.expr("base + bit")))
     return (
         masks.withColumn("taken", F.bit_or("mask").over(outranking))
         .groupBy(by, "base", F.expr("mask & ~coalesce(taken, 0L) AS held"))
         .count()
-        .withColumn("month", F.expr(f"explode(sequence(0, {MONTHS_PER_MASK - 1}))"))
-        .where("getbit(held, month) = 1")
-        .groupBy(F.last_day(F.add_months(F.lit(first_month), F.expr("base + month"))).alias("month_end"), by)
+        .withColumn("bit", F.expr(f"explode(sequence(0, {MONTHS_PER_MASK - 1}))"))
+        .where("getbit(held, bit) = 1")
+        .groupBy(month_end.alias("month_end"), by)
         .agg(F.sum("count").alias("count"))
     )
 
 
+def _month_masks(spans: DataFrame) -> DataFrame:
+    """The months from `low` to before `high` as `mask`s, whose first bit is month `base`."""
+    width = MONTHS_PER_MASK
+
+    def bit(month: str) -> str:
+        return f"shiftleft(1L, int(least(greatest({month} - base, 0), {width})))"
+
+    bases = F.expr(f"explode(sequence(low - low % {width}, high - 1, {width}))")
+    mask = F.expr(f"{bit('high')} - {bit('low')}")
+    return spans.withColumn("base", bases).withColumn("mask", mask)
+
+
 def _cell(day: str) -> Column:
     return F.shiftright(F.unix_date(day), CELL_BITS)

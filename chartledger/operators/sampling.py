@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.operators.skew import shuffle_tasks
+from chartledger.sources.tables import materialize
 
-MAX_BUCKETS = 1_000_000
+MAX_BUCKETS = 65_536
 
 
 def stratified_sample(
@@ -23,12 +24,13 @@ def stratified_sample(
     """
     buckets = min(one_in * shuffle_tasks(rows.sparkSession), MAX_BUCKETS)
     lot = F.xxhash64(F.lit(seed), key)
-    placed = rows.withColumns({"_stratum": F.struct(*strata), "_bucket": F.pmod(lot, F.lit(buckets))})
+    bucket = F.pmod(lot, F.lit(buckets))
+    placed = rows.withColumns({"_stratum": F.struct(*strata), "_bucket": bucket})
 
     stratum = Window.partitionBy("_stratum")
     size = F.sum("count").over(stratum)
     before = F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")
-    quotas = (
+    quotas = materialize(
         placed.groupBy("_stratum", "_bucket")
         .count()
         .withColumns({"stratum_rows": size, "_before": before})

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.functions.patients import full_name
+from chartledger.functions.patients import full_name, patient_key, version_key
 from chartledger.functions.text import differing
 from chartledger.model import CURRENT, DECLARED_WIDTHS, HISTORY, TRACKED
-from chartledger.operators.constraints import repeated_keys
+from chartledger.operators.constraints import orphans, repeated_keys
 from chartledger.operators.grouping import union_all
 from chartledger.operators.intervals import VERSION_ORDER
+from chartledger.operators.keyed_loads import absent_from
 from chartledger.operators.ordering import with_next
 from chartledger.operators.skew import salted_join
-from chartledger.plans.marts import USABLE, VERSIONED_FIELDS
+from chartledger.plans.marts import USABLE, VERSIONED_FIELDS, versions
 
 
 def duplicate_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,11 +31,8 @@ def same_day_conflicts(raw: DataFrame) -> DataFrame:
     """Records that lose to a later one of the same number and day, and say something else."""
     visit = ["insurance_number", "last_visit_date"]
     records = raw.where(USABLE[HISTORY])
-    winners = (
-        records.groupBy(*visit)
-        .agg(F.max_by(F.struct("id", *VERSIONED_FIELDS), "id").alias("kept"), F.expr("count(*) AS rivals"))
-        .where("rivals > 1")
-    )
+    kept = F.max_by(F.struct("id", *VERSIONED_FIELDS), "id").alias("kept")
+    winners = records.groupBy(*visit).agg(kept, F.count("*").alias("rivals")).where("rivals > 1")
     return (
         salted_join(records, winners, visit, spread_by="id")
         .select(
@@ -47,13 +45,43 @@ def same_day_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def record_lineage(raw: DataFrame) -> DataFrame:
+    """For every raw row: the mart rows it belongs to, and whether its values are the ones shown.
+
+    `fate` is `version` if the row supplies its day's version, `superseded` if the later row
+    `superseded_by` does, and `keyless` or `undated` if there can be no version.
+    """
+    visit = ["insurance_number", "last_visit_date"]
+    days = raw.where(USABLE[CURRENT]).groupBy(*visit).agg(F.max("id").alias("winner"))
+    # With one row per day left, a number's window is no longer than the calendar.
+    latest = F.max("last_visit_date").over(Window.partitionBy("insurance_number"))
+    winners = days.select(
+        F.struct(*visit).alias("visit"),
+        "winner",
+        F.col("last_visit_date").eqNullSafe(latest).alias("is_latest"),
+    )
+    records = raw.select("id", *visit, F.struct(*visit).alias("visit"))
+    fate = """CASE WHEN insurance_number IS NULL THEN 'keyless'
+                   WHEN last_visit_date IS NULL THEN 'undated'
+                   WHEN id = winner THEN 'version' ELSE 'superseded' END"""
+    return salted_join(records, winners, ["visit"], "left", spread_by="id").select(
+        F.col("id").alias("raw_id"),
+        patient_key("insurance_number").alias("patient_id"),
+        version_key(*map(F.col, visit)).alias("version_id"),
+        F.expr(f"{fate} AS fate"),
+        F.expr("if(id != winner AND last_visit_date IS NOT NULL, winner, NULL) AS superseded_by"),
+        F.expr("id <=> winner AND is_latest AS in_current"),
+    )
+
+
 def identity_conflicts(raw: DataFrame) -> DataFrame:
     """Insurance numbers with more than one birth date, gender or blood type."""
     attributes = ["birth_date", "gender", "blood_type"]
+    one_each = [["insurance_number", name] for name in attributes]
     # Each row of `values` counts one value of one attribute, and has nulls for the other two.
     values = (
         raw.where(USABLE[CURRENT])
-        .groupingSets([["insurance_number", name] for name in attributes], "insurance_number", *attributes)
+        .groupingSets(one_each, "insurance_number", *attributes)
         .agg(F.expr("count(*) AS records"), F.expr("grouping(birth_date) = 0 AS by_birth_date"))
     )
     commonest_first = F.when(F.isnotnull("birth_date"), F.struct(-F.col("records"), "birth_date"))
@@ -88,7 +116,7 @@ def length_overflows(raw: DataFrame) -> DataFrame:
 
 def interval_faults(history: DataFrame) -> DataFrame:
     """Versions whose interval does not end where the patient's next version starts."""
-    keyed = history.where("patient_id IS NOT NULL").select("id", "patient_id", "valid_from", "valid_to")
+    keyed = history.where("patient_id IS NOT NULL").drop(*TRACKED)
     problem = F.expr(
         """CASE WHEN valid_to <= valid_from THEN 'empty_interval'
                 WHEN valid_to IS NULL AND next_valid_from IS NOT NULL THEN 'extra_open'
@@ -122,3 +150,13 @@ def unreconciled_patients(current: DataFrame, history: DataFrame) -> DataFrame:
         .select("id", "versions", "open_versions", problem.alias("problem"), "differing_columns")
         .where("problem IS NOT NULL")
     )
+
+
+def orphaned_versions(current: DataFrame, history: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored versions, and the new ones of `raw`, whose patient is not in `current`."""
+    origins = {"stored": history, "new": absent_from(history, versions(raw), "id")}
+    state = union_all(
+        rows.select("id", "patient_id", "valid_from", F.lit(origin).alias("origin"))
+        for origin, rows in origins.items()
+    )
+    return orphans(state, "patient_id", current, "id")

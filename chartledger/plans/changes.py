@@ -79,14 +79,14 @@ def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per version and attribute that differs from the patient's version before."""
     keyed = history.where("patient_id IS NOT NULL")
     tracked = F.struct(*TRACKED)
-    # Most visits change nothing; dropping those first spares decoding their JSON.
-    changed = with_previous(keyed, "old", tracked, ["patient_id"], VERSION_ORDER).where(F.col("old") != tracked)
+    lined_up = with_previous(keyed, "old", tracked, ["patient_id"], VERSION_ORDER)
     old_values = {name: F.col(f"old.{name}") for name in TRACKED} | telecom_members("old.telecom")
-    decoded = changed.withColumns(
-        telecom_members("telecom") | {f"old_{name}": value for name, value in old_values.items()}
-    )
+    # Most visits change nothing; dropping those first spares decoding their JSON.
     return (
-        decoded.select("patient_id", "id", "valid_from", _value_pairs(LOGGED_ATTRIBUTES, "old_", ""))
+        lined_up.where(F.col("old") != tracked)
+        .withColumns(telecom_members("telecom"))
+        .withColumns({f"old_{name}": value for name, value in old_values.items()})
+        .select("patient_id", "id", "valid_from", _value_pairs(LOGGED_ATTRIBUTES, "old_", ""))
         .toDF("patient_id", "version_id", "changed_on", "attribute_name", "old_value", "new_value")
         .where("old_value IS DISTINCT FROM new_value")
     )
@@ -105,11 +105,12 @@ def departed_patients(current: DataFrame, history: DataFrame, feed: DataFrame) -
         current.join(exports, "id", "left")
         .where(newest.isNotNull() & ~F.col("last_exported").eqNullSafe(newest))
         .join(sizes, "id", "left")
-        .selectExpr("id", "insurance_number", "coalesce(count, 0) AS versions_deleted", "last_exported")
+        .withColumn("versions_deleted", F.expr("coalesce(count, 0)"))
+        .select("id", "insurance_number", "versions_deleted", "last_exported")
     )
 
 
-def _value_pairs(columns: Sequence[str], left_prefix: str, right_prefix: str) -> Column:
-    """A generator of one row per column: its name and its two prefixed variants as text."""
-    cells = [f"'{name}', string({left_prefix}{name}), string({right_prefix}{name})" for name in columns]
+def _value_pairs(columns: Sequence[str], left: str, right: str) -> Column:
+    """A generator of one row per column: its name, and as text its two prefixed variants."""
+    cells = [f"'{name}', string({left}{name}), string({right}{name})" for name in columns]
     return F.expr(f"stack({len(cells)}, {', '.join(cells)})")

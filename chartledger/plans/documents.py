@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chartledger.functions.patients import telecom_members
-from chartledger.model import CURRENT, DATE, TEXT, TRACKED, Table
+from chartledger.model import CURRENT, DATE, TEXT, TRACKED, struct_of
 
-TELECOM = Table("telecom", {"phone": TEXT, "email": TEXT})
+TELECOM = struct_of({"phone": TEXT, "email": TEXT})
 
 # The first two members give the order of a patient's versions.
-VERSION = Table(
-    "version",
+VERSION = struct_of(
     {"valid_from": DATE, "id": TEXT, "valid_to": DATE}
     | dict.fromkeys(TRACKED, TEXT)
-    | {"telecom": TELECOM.schema},
+    | {"telecom": TELECOM}
 )
 
-DOCUMENT = Table(
-    "patient_document",
-    {**CURRENT.types, "telecom": TELECOM.schema, "versions": ArrayType(VERSION.schema)},
-)
+DOCUMENT = struct_of({**CURRENT.types, "telecom": TELECOM, "versions": ArrayType(VERSION)})
 
 
 def patient_documents(current: DataFrame, history: DataFrame) -> DataFrame:
@@ -34,7 +30,7 @@ def patient_documents(current: DataFrame, history: DataFrame) -> DataFrame:
     timelines = (
         _nest_telecom(history.where("patient_id IS NOT NULL"))
         .groupBy(F.col("patient_id").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.struct(*VERSION.columns))).alias("versions"))
+        .agg(F.sort_array(F.collect_list(F.struct(*VERSION.names))).alias("versions"))
     )
     documents = _nest_telecom(current).join(timelines, "id", "left")
     return documents.withColumn("versions", F.coalesce("versions", F.array()))
@@ -55,5 +51,5 @@ def document_index(documents: DataFrame) -> DataFrame:
 
 
 def _nest_telecom(rows: DataFrame) -> DataFrame:
-    decoded = rows.withColumns(telecom_members("telecom"))
-    return decoded.withColumn("telecom", F.when(F.isnotnull("telecom"), F.struct(*TELECOM.columns))).drop(*TELECOM.columns)
+    members = [value.alias(name) for name, value in telecom_members("telecom").items()]
+    return rows.withColumn("telecom", F.when(F.isnotnull("telecom"), F.struct(*members)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartledger.functions.arrays import literal_array
 from chartledger.functions.text import cleaned, differing
 from chartledger.model import FIELDS, HISTORY
 from chartledger.operators.grouping import latest_per_key
@@ -12,6 +15,7 @@ from chartledger.operators.sampling import stratified_sample
 from chartledger.plans.feed import (
     REJECT_REASONS,
     accepted,
+    clean,
     newest_snapshot,
     snapshot_days,
     typed,
@@ -68,13 +72,49 @@ def column_profile(feed: DataFrame) -> DataFrame:
     return profiles.withColumns(top).drop("top")
 
 
+def value_drift(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per snapshot and field, how far the mix of cleaned values has moved from the one before.
+
+    `drift` is the share of rows that would need another value to restore the old mix, from 0 to
+    1. `top_mover` is the value whose share moved most, by `share_change`; null counts as a value.
+    A site that starts to code a field differently shows up here, though every row is accepted.
+    """
+    sizes = sorted(feed.groupBy("snapshot_date").count().collect())
+    days = literal_array([day for day, _ in sizes], "date")
+    totals = literal_array([rows for _, rows in sizes], "double")
+
+    # A snapshot's counts stand as the new side of its own turn, and the old side of the next.
+    counts = (
+        clean(feed)
+        .unpivot("snapshot_date", list(columns), "column_name", "value")
+        .groupBy("snapshot_date", "column_name", "value")
+        .count()
+        .withColumn("own_turn", F.array_position(days, F.col("snapshot_date")).cast("int"))
+        .withColumn("share", F.col("count") / F.element_at(totals, F.col("own_turn")))
+        .withColumn("turn", F.expr("explode(array(own_turn, own_turn + 1))"))
+        .where(F.col("turn").between(2, len(sizes)))
+    )
+    snapshot = F.element_at(days, F.col("turn")).alias("snapshot_date")
+    return (
+        counts.groupBy(snapshot, "column_name", "value")
+        .agg(F.expr("sum(if(turn = own_turn, share, -share)) AS change"))
+        .groupBy("snapshot_date", "column_name")
+        .agg(
+            F.expr("sum(abs(change)) / 2 AS drift"),
+            F.expr("min(struct(-abs(change), value, change)) AS top"),
+        )
+        .withColumns({"top_mover": F.col("top.value"), "share_change": F.col("top.change")})
+        .drop("top")
+    )
+
+
 def snapshot_diff(feed: DataFrame) -> DataFrame:
     """The visits that each snapshot added, removed or changed, against the snapshot before.
 
     Each visit's appearances are lined up in one window, which is as long as the list of
     snapshots at most. So the feed is validated once, and no snapshot is joined to another.
     """
-    days = F.lit(snapshot_days(feed)).cast("array<date>")
+    days = literal_array(snapshot_days(feed), "date")
     compared = [name for name in FIELDS if name not in VISIT]
     usable = accepted(validate(feed)).where(USABLE[HISTORY])
     appearances = latest_per_key(usable, [*VISIT, "snapshot_date"], ["row_id"]).select(

@@ -31,7 +31,7 @@ GOLDEN_FIELDS = (
 
 def near_duplicates(current: DataFrame) -> DataFrame:
     """Pairs of patients with one real birth date and names at most two edits apart."""
-    named = current.where((F.col("full_name") != "") & (F.col("birth_date") != PLACEHOLDER_BIRTH_DATE))
+    named = current.where("full_name != ''").where(F.col("birth_date") != PLACEHOLDER_BIRTH_DATE)
     folded = named.withColumn("full_name", ascii_lower("full_name"))
     pairs = pairs_within_two_edits(folded, "id", "birth_date", "full_name")
     return pairs.toDF("left_id", "right_id", "birth_date", "name_distance")
@@ -65,9 +65,9 @@ def _shared_contact_links(records: DataFrame) -> DataFrame:
     )
     shared_by = ["contact", "birth_date"]
     holdings = materialize(
-        records.select("insurance_number", "birth_date", "email", "phone_number")
+        records.selectExpr("insurance_number AS a", "birth_date", "email", "phone_number")
         .distinct()
-        .select(F.explode(contacts).alias("contact"), "birth_date", F.col("insurance_number").alias("a"))
+        .select(F.explode(contacts).alias("contact"), "birth_date", "a")
         .dropna()
     )
     hubs = (
@@ -80,8 +80,8 @@ def _shared_contact_links(records: DataFrame) -> DataFrame:
 
 def golden_records(raw: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record per cluster, taking each field from the most recent record that has it."""
-    aliases = clusters.where("cluster_size > 1")
-    records = salted_join(raw.where(has_own_number()), aliases, ["insurance_number"], "left", spread_by="id")
+    owned, aliases = raw.where(has_own_number()), clusters.where("cluster_size > 1")
+    records = salted_join(owned, aliases, ["insurance_number"], "left", spread_by="id")
     recency = F.struct("last_visit_date", "id")
     return records.groupBy(F.coalesce("cluster_key", "insurance_number").alias("cluster_key")).agg(
         F.expr("coalesce(max(cluster_size), 1) AS numbers"),
@@ -108,7 +108,8 @@ def emergency_contact_reach(raw: DataFrame, active_since: date) -> DataFrame:
     lost = people.where("NOT active")
     called = lost.select(F.col("contact").alias("phone")).distinct()
     edges = lost.select("phone", "contact").distinct().join(called, "phone")
-    goals = people.where("active").groupBy("phone").agg(F.min("insurance_number")).join(called, "phone")
+    answered = people.where("active").groupBy("phone").agg(F.min("insurance_number"))
+    goals = answered.join(called, "phone")
     routes = nearest_goals(edges.toDF("node", "via"), goals.toDF("node", "goal"))
     by_contact = routes.withColumnRenamed("node", "contact")
     reached = salted_join(lost, by_contact, ["contact"], "left", spread_by="insurance_number")

@@ -60,7 +60,9 @@ def state_of(history: DataFrame, number: str, day: date, today: date) -> DataFra
 def current_records(requests: DataFrame, current: DataFrame) -> DataFrame:
     """The current row for each request that has one."""
     asked = requests.select("request_id", "insurance_number").dropna()
-    answers = salted_join(asked.distinct(), current, ["insurance_number"], spread_by="request_id", skew_of=asked)
+    answers = salted_join(
+        asked.distinct(), current, ["insurance_number"], spread_by="request_id", skew_of=asked
+    )
     return answers.select("request_id", *CURRENT.columns)
 
 

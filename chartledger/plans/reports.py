@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.functions.dates import completed_years
+from chartledger.functions.dates import completed_years, month_number
 from chartledger.functions.patients import has_own_number, telecom_members
 from chartledger.functions.text import ascii_lower, trimmed
 from chartledger.operators.grouping import rollup_with_depth
@@ -33,17 +33,19 @@ def marital_status_transitions(history: DataFrame) -> DataFrame:
     keyed = history.where("patient_id IS NOT NULL")
     before = F.struct("marital_status", "valid_from")
     steps = with_previous(keyed, "before", before, ["patient_id"], VERSION_ORDER)
-    totals = (
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status"))
+    return (
         steps.where("before IS NOT NULL")
-        .groupBy(F.expr("before.marital_status AS from_status"), F.expr("marital_status AS to_status"))
+        .withColumn("from_status", F.col("before.marital_status"))
+        .groupBy("from_status", F.col("marital_status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("patient_id").alias("patients"),
             F.avg(F.date_diff("valid_from", "before.valid_from")).alias("mean_days"),
         )
+        .withColumn("share", share)
+        .select("from_status", "to_status", "transitions", "patients", "share", "mean_days")
     )
-    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status"))
-    return totals.select("from_status", "to_status", "transitions", "patients", share.alias("share"), "mean_days")
 
 
 def cohort_retention(raw: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
     return (
         quarters.withColumn("cohort_quarter", F.array_min("quarters"))
         .withColumn("quarter", F.explode("quarters"))
-        .groupBy("cohort_quarter", F.expr("int(months_between(quarter, cohort_quarter) / 3) AS quarters_since"))
+        .withColumn("months", month_number("quarter") - month_number("cohort_quarter"))
+        .groupBy("cohort_quarter", F.expr("int(months DIV 3) AS quarters_since"))
         .agg(F.count("*").alias("active_patients"))
         .withColumn("cohort_patients", size)
         .withColumn("retention", F.expr("active_patients / cohort_patients"))
@@ -87,7 +90,8 @@ def demographic_rollup(current: DataFrame, day: date) -> DataFrame:
     age = completed_years(F.col("birth_date"), F.lit(day))
     band = F.expr(f"if(age > {OLDEST_AGE_BAND}, {OLDEST_AGE_BAND}, age - age % 10)")
     banded = current.withColumn("age", age).withColumn("age_band", band)
-    return rollup_with_depth(banded, ["nationality", "gender", "age_band"], F.count("*").alias("patients"))
+    levels = ["nationality", "gender", "age_band"]
+    return rollup_with_depth(banded, levels, F.count("*").alias("patients"))
 
 
 def allergy_prevalence(raw: DataFrame) -> DataFrame:

@@ -45,7 +45,15 @@ ID_PATTERN = r"\A[A-Za-z0-9.-]{1,64}\z"
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 MAX_STRING_LENGTH = 2**20
 
-TEXTS = ("insurance_number", "full_name", "address", "phone", "email", "marital_status", "nationality")
+TEXTS = (
+    "insurance_number",
+    "full_name",
+    "address",
+    "phone",
+    "email",
+    "marital_status",
+    "nationality",
+)
 
 
 def patient_resources(current: DataFrame, today: date) -> DataFrame:
@@ -56,6 +64,8 @@ def patient_resources(current: DataFrame, today: date) -> DataFrame:
     values = (
         current.withColumns(telecom_members("telecom"))
         .withColumns({name: cleaned(name) for name in (*TEXTS, "gender")})
+        .withColumn("phone", F.when(comparable_phone("phone").isNotNull(), F.col("phone")))
+        .withColumn("email", F.when(comparable_email("email").isNotNull(), F.col("email")))
         .withColumn("gender_code", _code_for("gender", GENDER_CODES))
         .withColumn("marital_code", _code_for("marital_status", MARITAL_CODES))
         .withColumn("problems", _problems(today))
@@ -79,16 +89,18 @@ def _problems(today: date) -> Column:
 
 
 def _resource() -> Column:
-    member_number = _concept(IDENTIFIER_TYPE_SYSTEM, F.lit(MEMBER_NUMBER_CODE), F.lit("Insurance number"))
-    nationality = _object(url=F.lit("code"), valueCodeableConcept=_object(text=F.col("nationality")))
+    number_type = _concept(IDENTIFIER_TYPE_SYSTEM, F.lit(MEMBER_NUMBER_CODE), F.lit("Insurance"))
+    country = _object(url=F.lit("code"), valueCodeableConcept=_object(text=F.col("nationality")))
+    nationality = {"url": F.lit(NATIONALITY_EXTENSION), "extension": F.array(country)}
+    phone, email = (_list_if(by, system=F.lit(by), value=F.col(by)) for by in ("phone", "email"))
     marital_status = _concept(MARITAL_SYSTEM, F.col("marital_code"), F.col("marital_status"))
     return _object(
         resourceType=F.lit("Patient"),
         id=F.col("id"),
-        extension=_list_if("nationality", url=F.lit(NATIONALITY_EXTENSION), extension=F.array(nationality)),
-        identifier=_list_if("insurance_number", type=member_number, value=F.col("insurance_number")),
+        extension=_list_if("nationality", **nationality),
+        identifier=_list_if("insurance_number", type=number_type, value=F.col("insurance_number")),
         name=_list_if("full_name", text=F.col("full_name")),
-        telecom=_contact_points(),
+        telecom=F.coalesce(F.concat(phone, email), phone, email),
         gender=F.col("gender_code"),
         birthDate=F.nullif("birth_date", F.lit(PLACEHOLDER_BIRTH_DATE)),
         address=_list_if("address", text=F.col("address")),
@@ -96,15 +108,6 @@ def _resource() -> Column:
     )
 
 
-def _contact_points() -> Column:
-    usable = {"phone": comparable_phone("phone"), "email": comparable_email("email")}
-    points = [
-        F.when(form.isNotNull(), _object(system=F.lit(name), value=F.col(name)))
-        for name, form in usable.items()
-    ]
-    return F.when(F.coalesce(*usable.values()).isNotNull(), F.array_compact(F.array(*points)))
-
-
 def _code_for(column: str, codes: Mapping[str, str]) -> Column:
     table = F.create_map(*map(F.lit, chain.from_iterable(codes.items())))
     return F.try_element_at(table, ascii_lower(column))

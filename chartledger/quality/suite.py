@@ -77,14 +77,16 @@ def failing_rows(rules: Sequence[Rule], assets: Assets) -> DataFrame:
     described = _describe(rules, assets, runnable)
     record_id = F.col("id").cast("string").alias("record_id")
 
-    failures = [small_table(described.sparkSession, [], "record_id string, rule_id long, value string")]
+    columns = "record_id string, rule_id long, value string"
+    failures = [small_table(described.sparkSession, [], columns)]
     for rows, row_rules in _row_rules(runnable, assets):
         per_rule = [_tagged(rule, fails=_fails(rule), value=_text(rule)) for rule in row_rules]
         verdicts = rows.select(record_id, F.inline(F.array(*per_rule)))
         failures.append(verdicts.where("fails").drop("fails"))
     if values := _values_to_be_unique(runnable, assets, record_id):
         held, on = union_all(values), ["rule_id", "value"]
-        failures.append(salted_join(held, repeated_keys(held, on), on, "left_semi", spread_by="record_id"))
+        repeats = repeated_keys(held, on)
+        failures.append(salted_join(held, repeats, on, "left_semi", spread_by="record_id"))
 
     listed = union_all(failures).join(F.broadcast(described), "rule_id")
     return listed.selectExpr(*RULE_COLUMNS, "record_id", "value AS failing_value")
@@ -121,7 +123,9 @@ def _row_rules(rules: Sequence[Rule], assets: Assets) -> Iterator[tuple[DataFram
             yield _in_utc(rows), own
 
 
-def _values_to_be_unique(rules: Sequence[Rule], assets: Assets, *carried: Column | str) -> list[DataFrame]:
+def _values_to_be_unique(
+    rules: Sequence[Rule], assets: Assets, *carried: Column | str
+) -> list[DataFrame]:
     return [
         _in_utc(assets[rule.asset])
         .where(F.isnotnull(rule.column_name))

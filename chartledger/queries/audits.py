@@ -19,6 +19,11 @@ def same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.same_day_conflicts(read_table(spark, data_dir, RAW))
 
 
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rebuild makes of each raw row, to trace a mart value back to its record."""
+    return audits.record_lineage(read_table(spark, data_dir, RAW))
+
+
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurance numbers whose birth date, gender or blood type varies."""
     return audits.identity_conflicts(read_table(spark, data_dir, RAW))

@@ -18,6 +18,20 @@ SAME_DAY_CONFLICTS = f"""
     FROM patient_raw r JOIN kept USING (insurance_number, last_visit_date)
     WHERE differing_columns IS NOT NULL"""
 
+RECORD_LINEAGE = """
+    SELECT id AS raw_id, md5(insurance_number) AS patient_id,
+        md5(insurance_number || strftime(last_visit_date, '%Y-%m-%d')) AS version_id,
+        CASE WHEN patient_id IS NULL THEN 'keyless' WHEN version_id IS NULL THEN 'undated'
+            WHEN id = winner THEN 'version' ELSE 'superseded' END AS fate,
+        if(fate = 'superseded', winner, NULL) AS superseded_by,
+        patient_id IS NOT NULL AND recency = 1 AS in_current
+    FROM (
+        SELECT *, max(id) OVER (PARTITION BY insurance_number, last_visit_date) AS winner,
+            row_number() OVER (
+                PARTITION BY insurance_number ORDER BY last_visit_date DESC NULLS LAST, id DESC
+            ) AS recency
+        FROM patient_raw)"""
+
 IDENTITY_CONFLICTS = """
     SELECT insurance_number, count(*) AS row_count, count(DISTINCT birth_date) AS birth_dates,
         count(DISTINCT gender) AS genders, count(DISTINCT blood_type) AS blood_types,

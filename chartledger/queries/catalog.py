@@ -2,33 +2,23 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.queries import (
-    audits,
-    changes,
-    feed,
-    identity,
-    learned,
-    loads,
-    lookups,
-    quality,
-    reports,
-    snapshots,
-    streams,
-)
-
-AREAS = (loads, snapshots, feed, quality, audits, changes, lookups, reports, identity, streams, learned)
+from chartledger import queries
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function that a query module defines."""
+    """Every public function that a query module of this package defines."""
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    areas = [module.name for module in found if not module.name.endswith(("_sql", ".catalog"))]
     return {
         name: function
-        for area in AREAS
-        for name, function in inspect.getmembers(area, inspect.isfunction)
-        if function.__module__ == area.__name__ and not name.startswith("_")
+        for area in areas
+        for name, function in inspect.getmembers(importlib.import_module(area), inspect.isfunction)
+        if function.__module__ == area and not name.startswith("_")
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.model import FEED, FEED_FILES, FIELDS
+from chartledger.model import CODED_FIELDS, FEED, FEED_FILES, FIELDS
 from chartledger.plans import estimates, feed_reports
 from chartledger.plans.feed import FLAGS, validate
 from chartledger.sources import csv
@@ -36,6 +36,11 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.column_profile(read_table(spark, data_dir, FEED))
 
 
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of values in each coded field has moved since the snapshot before."""
+    return feed_reports.value_drift(read_table(spark, data_dir, FEED), CODED_FIELDS)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that each snapshot added, removed or corrected."""
     return feed_reports.snapshot_diff(read_table(spark, data_dir, FEED))

@@ -1,6 +1,6 @@
 """The results of `feed` in DuckDB SQL."""
 
-from chartledger.model import FIELDS
+from chartledger.model import CODED_FIELDS, FIELDS
 from chartledger.queries.terms_sql import (
     ACCEPTED_FEED,
     CSV_HEADERS,
@@ -54,10 +54,28 @@ COLUMN_PROFILE = f"""
         FROM cells GROUP BY 1, 2)
     LEFT JOIN commonest USING (snapshot_date, column_name)"""
 
+_STEPS = f"""(
+    SELECT snapshot_date AS newer, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS older
+    FROM {SNAPSHOTS} QUALIFY older IS NOT NULL)"""
+
+VALUE_DRIFT = f"""
+    WITH shares AS (
+        SELECT snapshot_date, column_name, {cleaned("given")} AS value,
+            count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date, column_name) AS share
+        FROM ({each(_CELL, CODED_FIELDS, " UNION ALL ")}) GROUP BY 1, 2, 3),
+    changes AS (
+        SELECT newer, column_name, value, sum(share) AS change FROM (
+            FROM shares JOIN {_STEPS} ON snapshot_date = newer
+            UNION ALL SELECT * REPLACE (-share AS share)
+            FROM shares JOIN {_STEPS} ON snapshot_date = older)
+        GROUP BY 1, 2, 3)
+    SELECT newer AS snapshot_date, column_name, sum(abs(change)) OVER field / 2 AS drift,
+        value AS top_mover, change AS share_change
+    FROM changes WINDOW field AS (PARTITION BY newer, column_name)
+    QUALIFY 1 = row_number() OVER (field ORDER BY abs(change) DESC, value NULLS FIRST)"""
+
 SNAPSHOT_DIFFERENCES = f"""
-    WITH steps AS (
-        SELECT snapshot_date AS newer, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS older
-        FROM {SNAPSHOTS} QUALIFY older IS NOT NULL),
+    WITH steps AS {_STEPS},
     visits AS MATERIALIZED (
         FROM {ACCEPTED_FEED} WHERE insurance_number IS NOT NULL AND last_visit_date IS NOT NULL
         QUALIFY row_id = max(row_id) OVER (

@@ -7,13 +7,23 @@ from collections.abc import Callable
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.jobs import control, transform
 from chartledger.jobs.ingest import ingest
 from chartledger.jobs.refresh import refresh
-from chartledger.model import CONTROL, CURRENT, FEED_FILES, FIELDS, HISTORY, MARTS, RAW, STRATEGIES, Table
+from chartledger.model import (
+    CONTROL,
+    CURRENT,
+    FEED_FILES,
+    FIELDS,
+    HISTORY,
+    MARTS,
+    RAW,
+    STRATEGIES,
+    Table,
+)
 from chartledger.operators.grouping import union_all
 from chartledger.plans.marts import USABLE
 from chartledger.session import side_by_side
@@ -27,10 +37,7 @@ log = logging.getLogger(__name__)
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both marts after the whole run: set up, ingest the CSV delivery and load by strategy."""
     store = scratch_store(spark, data_dir, *MARTS, CONTROL)
-    try:
-        refresh(store, _delivered_records(spark, data_dir))
-    except control.StrategyError as error:
-        log.error("the marts stay as stored: %s", error)
+    _unless_misconfigured(lambda: refresh(store, _delivered_records(spark, data_dir)))
     current, history = (store.read(mart).withColumn("mart", F.lit(mart.name)) for mart in MARTS)
     both = current.unionByName(history, allowMissingColumns=True)
     return both.select("mart", "id", "patient_id", *CURRENT.columns[1:], "valid_from", "valid_to")
@@ -65,27 +72,19 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's rows before and after loading it from the raw table as the control table says."""
     store = scratch_store(spark, data_dir, RAW, *MARTS, CONTROL)
-    try:
-        reports, loaded = transform.transform(store), True
-    except control.StrategyError as error:
-        log.error("the marts stay as stored: %s", error)
-        entries, counts = control.stored_strategies(store), {mart: store.count(mart) for mart in MARTS}
-        reports = {
-            mart: transform.MartReport(mart.name, entries.get(mart), count, count)
-            for mart, count in counts.items()
-        }
-        loaded = False
+    entries, before = control.stored_strategies(store), {mart: store.count(mart) for mart in MARTS}
+    loaded = _unless_misconfigured(lambda: transform.transform(store))
     return union_all(
         store.read(RAW).agg(
-            F.lit(report.table_name).alias("table_name"),
-            F.lit(report.strategy).cast("string").alias("strategy"),
+            F.lit(mart.name).alias("table_name"),
+            F.lit(entries.get(mart)).cast("string").alias("strategy"),
             F.lit(loaded).alias("loaded"),
-            F.lit(report.rows_before).cast("long").alias("rows_before"),
-            F.lit(report.rows_after).cast("long").alias("rows_after"),
-            F.lit(report.net_change).cast("long").alias("net_change"),
+            _count(before[mart]).alias("rows_before"),
+            _count(store.count(mart)).alias("rows_after"),
+            _count(store.count(mart) - before[mart]).alias("net_change"),
             F.count_if(~F.expr(USABLE[mart])).alias("unusable_rows"),
         )
-        for mart, report in reports.items()
+        for mart in MARTS
     )
 
 
@@ -102,11 +101,11 @@ def switch_strategy_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return store.read(HISTORY).agg(
             F.lit(reports[CURRENT].strategy).alias("current_strategy"),
             F.lit(reports[HISTORY].strategy).alias("history_strategy"),
-            F.lit(reports[CURRENT].rows_after).cast("long").alias("current_rows"),
+            _count(reports[CURRENT].rows_after).alias("current_rows"),
             F.count("*").alias("history_rows"),
             F.count_if(F.isnull("valid_to")).alias("open_versions"),
-            F.lit(reports[CURRENT].net_change).cast("long").alias("current_net_change"),
-            F.lit(reports[HISTORY].net_change).cast("long").alias("history_net_change"),
+            _count(reports[CURRENT].net_change).alias("current_net_change"),
+            _count(reports[HISTORY].net_change).alias("history_net_change"),
         )
 
     trials = [partial(trial, *strategies) for strategies in product(STRATEGIES, repeat=2)]
@@ -165,3 +164,17 @@ def _after(
     store = scratch_store(spark, data_dir, mart)
     load(store, read_table(spark, data_dir, RAW))
     return store.read(mart)
+
+
+def _unless_misconfigured(load: Callable[[], object]) -> bool:
+    """Run a load and say whether it happened. An unusable strategy is logged as an error."""
+    try:
+        load()
+    except control.StrategyError as error:
+        log.error("the marts stay as stored: %s", error)
+        return False
+    return True
+
+
+def _count(rows: int) -> Column:
+    return F.lit(rows).cast("long")

@@ -46,7 +46,9 @@ def state_as_of_lookup(spark: SparkSession, data_dir: str, today: date = TODAY)
     return lookups.states_as_of(requests, read_table(spark, data_dir, HISTORY), today)
 
 
-def population_as_of(spark: SparkSession, data_dir: str, day: date = date(2023, 6, 15)) -> DataFrame:
+def population_as_of(
+    spark: SparkSession, data_dir: str, day: date = date(2023, 6, 15)
+) -> DataFrame:
     """The whole patient table as it stood on a past day."""
     current, history = read_table(spark, data_dir, CURRENT), read_table(spark, data_dir, HISTORY)
     return lookups.population_as_of(current, history, day)

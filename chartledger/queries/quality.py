@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.jobs import quality_runs
-from chartledger.jobs.transform import unseen_versions
-from chartledger.jobs.writes import ConstraintError, enforce, insert_rows
+from chartledger.jobs.transform import append_linked_versions
+from chartledger.jobs.writes import ConstraintError, insert_rows
 from chartledger.model import CONTROL, CURRENT, FEED, FIELDS, HISTORY, MARTS, QUALITY_RULES, RAW
 from chartledger.operators import constraints
 from chartledger.operators.grouping import union_all
+from chartledger.plans.audits import orphaned_versions
 from chartledger.plans.marts import as_open_versions
 from chartledger.quality import suite
 from chartledger.quality.spec import Rule, rules_from_table
 from chartledger.sources.store import scratch_store
-from chartledger.sources.tables import materialize, read_table, read_tables
+from chartledger.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +43,16 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's tests run on each snapshot as delivered, before cleaning hides any fault."""
-    feed = read_table(spark, data_dir, FEED)
-    rules = [rule for rule in _rules(spark, data_dir) if rule.asset == RAW.name and rule.column_name in FIELDS]
+    feed, declared = read_table(spark, data_dir, FEED), _rules(spark, data_dir)
+    rules = [rule for rule in declared if rule.asset == RAW.name and rule.column_name in FIELDS]
     snapshots = feed.select("snapshot_date").distinct()
     return suite.run_rules(rules, {RAW.name: feed}, snapshots).drop("asset")
 
 
 def refresh_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of the tables that each snapshot gives, and their change between loads."""
-    store = scratch_store(spark)
-    quality_runs.track_snapshot_quality(store, read_table(spark, data_dir, FEED), _rules(spark, data_dir))
+    store, feed = scratch_store(spark), read_table(spark, data_dir, FEED)
+    quality_runs.track_snapshot_quality(store, feed, _rules(spark, data_dir))
     return store.read(quality_runs.QUALITY_TREND)
 
 
@@ -67,15 +68,10 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and new versions whose missing patient stops a load of the history alone."""
     store = scratch_store(spark, data_dir, *MARTS)
-    origins = {"stored": store.read(HISTORY), "new": unseen_versions(store, read_table(spark, data_dir, RAW))}
-    state = union_all(
-        rows.select("id", "patient_id", "valid_from", F.lit(origin).alias("origin"))
-        for origin, rows in origins.items()
-    )
-    orphans = materialize(constraints.orphans(state, "patient_id", store.read(CURRENT), "id"))
+    raw = read_table(spark, data_dir, RAW)
+    orphans = orphaned_versions(store.read(CURRENT), store.read(HISTORY), raw)
     with _logging_refusal():
-        enforce(HISTORY, {"parent_link": orphans})
-        insert_rows(store, HISTORY, origins["new"])
+        append_linked_versions(store, raw)
     return orphans
 
 
@@ -89,8 +85,8 @@ def row_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, batch in batches.items():
         with _logging_refusal():
             insert_rows(store, table, batch)
-    counts = union_all(constraints.rule_violations(batch, table.rules) for table, batch in batches.items())
-    return counts.withColumn("write_allowed", F.col("violations") == 0)
+    counts = [constraints.rule_violations(batch, table.rules) for table, batch in batches.items()]
+    return union_all(counts).withColumn("write_allowed", F.col("violations") == 0)
 
 
 def _rules(spark: SparkSession, data_dir: str) -> list[Rule]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.jobs import snapshots
+from chartledger.jobs import catch_up, snapshots
 from chartledger.jobs.control import set_strategies
 from chartledger.jobs.upkeep import purge_departed
 from chartledger.model import CURRENT, FEED, FIELDS, HISTORY, MARTS, MERGE
+from chartledger.plans.feed import rejected, validate
 from chartledger.sources.store import Store, scratch_store
 from chartledger.sources.tables import read_table
 
@@ -20,6 +21,12 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(snapshots.FEED_REJECTS)
 
 
+def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and reasons of each rejected row, for the clinics to correct at the source."""
+    set_aside = rejected(validate(read_table(spark, data_dir, FEED)))
+    return set_aside.select(snapshots.REJECT_REPORT.columns)
+
+
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot put into the raw table when it replaced it, with ids from 1."""
     store = scratch_store(spark)
@@ -30,15 +37,15 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_snapshots_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current mart, caught up by merging the snapshots in date order."""
     store = scratch_store(spark, data_dir, CURRENT)
-    snapshots.replay_current(store, read_table(spark, data_dir, FEED))
-    return store.read(snapshots.REPLAYED_CURRENT)
+    catch_up.replay_current(store, read_table(spark, data_dir, FEED))
+    return store.read(catch_up.REPLAYED_CURRENT)
 
 
 def replay_snapshots_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history, caught up by merging the snapshots in date order."""
     store = scratch_store(spark, data_dir, HISTORY)
-    snapshots.replay_history(store, read_table(spark, data_dir, FEED))
-    return store.read(snapshots.REPLAYED_HISTORY)
+    catch_up.replay_history(store, read_table(spark, data_dir, FEED))
+    return store.read(catch_up.REPLAYED_HISTORY)
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +53,13 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, store = read_table(spark, data_dir, FEED), scratch_store(spark)
     set_strategies(store, dict.fromkeys(MARTS, MERGE))
     (newest,) = feed.select(F.max("snapshot_date")).first()
-    for step in snapshots.refresh_steps(store, feed):
+    for step in catch_up.refresh_steps(store, feed):
         if step == (newest, CURRENT):
             break
 
     reopened = Store(spark, store.root)
-    snapshots.refresh_snapshots(reopened, feed)
-    return reopened.read(snapshots.LOAD_LOG)
+    catch_up.refresh_snapshots(reopened, feed)
+    return reopened.read(catch_up.LOAD_LOG)
 
 
 def purge_departed_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ REJECTED_ROWS = f"""
             CASE WHEN NOT address_present THEN 'missing_address' END) AS reject_reason
     FROM {flagged("patient_feed")} WHERE NOT accepted"""
 
+REJECT_REPORT = f"""
+    SELECT row_id, snapshot_date, first_name, last_name, reject_reason FROM ({REJECTED_ROWS})"""
+
 INGESTED_SNAPSHOTS = f"""
     SELECT snapshot_date, row_number() OVER (PARTITION BY snapshot_date ORDER BY row_id) AS id,
         row_id, {each("#", FIELDS)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.text import null_if_empty
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A record ends at LF or CRLF outside quotes. Quotes count only at the start of a field.
 RECORD_PATTERN = r'(?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|"|\r(?!\n))++'

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chartledger.operators.skew import salted_join
 from chartledger.sources.csv import BYTE_ORDER_MARK, field_positions, header_names, split_records
@@ -34,7 +35,10 @@ def stream_delivery(spark: SparkSession, folder: str, batch_bytes: int = BATCH_B
 
 
 def read_records(
-    spark: SparkSession, folder: str, fields: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The `split_records` of a folder. Larger files are read in blocks, by many tasks."""
     files = _files(spark.read, folder)
@@ -47,7 +51,7 @@ def read_records(
     return records.unionByName(_bind_headers(_join_lines(large), fields))
 
 
-def _files(reader, folder: str) -> DataFrame:
+def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return reader.format("binaryFile").option("pathGlobFilter", FILE_PATTERN).load(folder)
 
 
@@ -107,7 +111,8 @@ def _bind_headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     records = materialize(records)
     header = header_names(F.regexp_replace("record", rf"\A{BYTE_ORDER_MARK}", ""))
     headers = records.where("record_no = 0").select("file_name", header.alias("header"))
-    layouts = headers.select("file_name", field_positions(F.col("header"), fields).alias("positions"))
+    positions = field_positions(F.col("header"), fields)
+    layouts = headers.select("file_name", positions.alias("positions"))
     return (
         salted_join(records, layouts, ["file_name"], spread_by="record_no")
         .where("record_no = 0 OR positions IS NOT NULL")
@@ -115,5 +120,5 @@ def _bind_headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _running(window):
+def _running(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,30 +20,28 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.uri: str = self._location.toString()
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted paths below the folder that match a glob pattern, relative to the folder."""
+    def names(self, pattern: str, descending: bool = False) -> Iterator[str]:
+        """The paths below the folder that match a glob pattern, relative to it and in order."""
         found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().toString()[len(self.uri) + 1 :] for entry in found)
+        for entry in reversed(found) if descending else found:
+            yield entry.getPath().toString().removeprefix(f"{self.uri}/")
 
     def read(self, name: str) -> str:
         """The text of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise `FileExistsError` if it is taken."""
+    def create(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns False if the name is taken."""
         draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.uri}/{name}")
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        self._files.delete(draft, False)
+        if not self._files.exists(target):
+            raise OSError(f"could not create {self.uri}/{name}")
+        return False
 
     def _child(self, name: str):
         return self._path_class(self._location, name)

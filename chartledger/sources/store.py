@@ -9,6 +9,7 @@ leaves the published state as it was. Published files are never changed or remov
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -25,7 +26,7 @@ from chartledger.sources.tables import small_table, table_path, write_counting
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Someone else has published since this store was opened."""
+    """Someone else has published a table that this job wants to change."""
 
 
 class UnknownTableError(LookupError):
@@ -51,10 +52,9 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        manifests = self._folder.names("manifests/*.json")
-        self._state = {"version": 0, "tables": {}, "progress": {}}
-        if manifests:
-            self._state = json.loads(self._folder.read(manifests[-1]))
+        self._publishing = threading.Lock()
+        self._counted: dict[Part, int] = {}
+        self._state = self._newest_state()
 
     @property
     def version(self) -> int:
@@ -94,9 +94,12 @@ class Store:
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def count(self, table: Table) -> int:
-        """A table's published row count, without a scan if it was taken while writing."""
-        counts = [part.rows for part in self.parts(table)]
-        return self.read(table).count() if None in counts else sum(counts)
+        """A table's published row count. Only adopted parts need a scan, and only once."""
+        parts = self.parts(table)
+        for part in parts:
+            if part.rows is None and part not in self._counted:
+                self._counted[part] = self.read_parts(table, part).count()
+        return sum(self._counted.get(part, part.rows) for part in parts)
 
     def stage(self, table: Table, rows: DataFrame) -> Part:
         """Write the table's columns of `rows` to a new, unpublished part."""
@@ -122,35 +125,49 @@ class Store:
         append: Mapping[Table, Part] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace some tables, append to others and note progress, all or nothing."""
-        changed = {table: [part] for table, part in (replace or {}).items()}
-        changed |= {table: [*self.parts(table), part] for table, part in (append or {}).items()}
-        entries = {
-            table.name: {
-                "schema": table.ddl,
-                "parts": [asdict(part) for part in parts if part.rows != 0],
-            }
-            for table, parts in changed.items()
-        }
-        state = {
-            "version": self.version + 1,
-            "tables": self._state["tables"] | entries,
-            "progress": self._state["progress"] | dict(progress or {}),
-        }
-        text = json.dumps(state, indent=1)
-        try:
-            self._folder.create(f"manifests/{state['version']:012d}.json", text)
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.root} has moved on; open it again") from taken
-        self._state = json.loads(text)
+        """Replace some tables, append to others and note progress, all or nothing.
+
+        Raises `ConcurrentWriteError` if someone else has meanwhile changed one of those tables.
+        """
+        with self._publishing:
+            changed = {table: [part] for table, part in (replace or {}).items()}
+            changed |= {table: [*self.parts(table), part] for table, part in (append or {}).items()}
+            entries = {table.name: _entry(table, parts) for table, parts in changed.items()}
+            while not self._add_manifest(entries, progress or {}):
+                newest = self._newest_state()
+                for name in entries:
+                    if newest["tables"].get(name) != self._state["tables"].get(name):
+                        raise ConcurrentWriteError(f"another job has changed {name} in {self.root}")
+                self._state = newest
 
     def unused_folders(self) -> list[str]:
-        """Folders that no published table needs, for a retention policy to remove."""
-        paths = [part["path"] for entry in self._state["tables"].values() for part in entry["parts"]]
-        used = {path.partition("/part=")[0] for path in paths}
+        """Folders that no published table needs, for a retention policy to remove.
+
+        They include what running jobs have staged and what slow readers are still reading.
+        """
+        parts = [part for entry in self._state["tables"].values() for part in entry["parts"]]
+        used = {part["path"].partition("/part=")[0] for part in parts}
         written = self._folder.names("tables/*/*")
         return [f"{self.root}/{path}" for path in written if path not in used]
 
+    def _newest_state(self) -> dict:
+        manifest = next(self._folder.names("manifests/*.json", descending=True), None)
+        if manifest is None:
+            return {"version": 0, "tables": {}, "progress": {}}
+        return json.loads(self._folder.read(manifest))
+
+    def _add_manifest(self, tables: Mapping[str, dict], progress: Mapping[str, Any]) -> bool:
+        """Write the next manifest, unless its number is taken."""
+        state = {
+            "version": self.version + 1,
+            "tables": {**self._state["tables"], **tables},
+            "progress": {**self._state["progress"], **progress},
+        }
+        added = self._folder.create(f"manifests/{state['version']:012d}.json", json.dumps(state))
+        if added:
+            self._state = state
+        return added
+
 
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Store:
     """A new store in scratch space that starts with some tables of a data folder, uncopied."""
@@ -160,6 +177,10 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: Tab
     return store
 
 
+def _entry(table: Table, parts: list[Part]) -> dict:
+    return {"schema": table.ddl, "parts": [asdict(part) for part in parts if part.rows != 0]}
+
+
 def _new_path(table: Table) -> str:
     return f"tables/{table.name}/{uuid.uuid4().hex}"
 

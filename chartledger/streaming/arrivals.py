@@ -1,4 +1,4 @@
-"""Streams of files, records and requests. Nothing is dropped for being late, so none has a watermark."""
+"""Streams of files, records and requests. None has a watermark: nothing is too late to count."""
 
 from __future__ import annotations
 
@@ -65,7 +65,9 @@ def ingest_files(store: Store, delivery: DataFrame, every: str | None = None) ->
     return start_stream(store, "ingest_files", delivery, stage_batch, every)
 
 
-def keep_distinct_records(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_distinct_records(
+    store: Store, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each accepted, typed record to `distinct_records` when it is first seen."""
 
     def stage_batch(records: DataFrame) -> Changes:
@@ -104,4 +106,5 @@ def answer_requests(
         answered = store.stage(LOOKUP_ANSWERS, answers)
         return Changes(append={LOOKUP_REQUESTS: asked, LOOKUP_ANSWERS: answered})
 
-    return start_stream(store, LOOKUP_ANSWERS.name, first_sightings(requests), stage_batch, every, "update")
+    unanswered = first_sightings(requests)
+    return start_stream(store, LOOKUP_ANSWERS.name, unanswered, stage_batch, every, "update")

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chartledger.jobs.snapshots import FEED_POSITION
-from chartledger.model import CURRENT, DATE, HISTORY, Table
+from chartledger.model import CURRENT, DATE, FEED_POSITION, HISTORY, Table
 from chartledger.operators.grouping import latest_per_key
 from chartledger.operators.intervals import with_valid_to
 from chartledger.plans.feed import accepted, validate
@@ -35,7 +34,11 @@ class LiveMart:
     fold: Callable[[DataFrame], DataFrame]
 
     def follow(
-        self, store: Store, feed: DataFrame, every: str | None = None, pending_share: float = PENDING_SHARE
+        self,
+        store: Store,
+        feed: DataFrame,
+        every: str | None = None,
+        pending_share: float = PENDING_SHARE,
     ) -> StreamingQuery:
         """Start maintaining the mart. With a `pending_share` of 0 every batch rewrites it."""
 

@@ -29,7 +29,7 @@ TELECOMS = [
     *('{"Phone":"1"}', '[{"phone":"1"}]', '"1"', "{'phone':'1'}", '{"phone":"1"', "null", ""),
     *('{"phone":"1"} x', '{"phone":"1"}{"phone":"2"}', ' {"phone":"","email":"é"}\n'),
 ]
-SPOILED = ["", " ", "　\t", "2020", "2020-1-5", "2023-02-29", "0000-01-01", "a@b.c", "​"]
+SPOILED = ["", " ", "\u3000\t", "2020", "2020-1-5", "2023-02-29", "0000-01-01", "a@b.c", "\u200b"]
 PADDING = [" ", "\xa0", "\x1f", "\n", "\x85 "]
 
 
@@ -71,7 +71,8 @@ class Dice(random.Random):
 
     def phone(self):
         line = self.randrange(45)
-        return self.maybe([f"+1-{line}", f"1 {line}", f'1{line} \\ "ü"\t', "none", "+999-000-000-0000"])
+        spellings = [f"+1-{line}", f"1 {line}", f'1{line} \\ "ü"\t']
+        return self.maybe([*spellings, "none", "+999-000-000-0000"])
 
     def record(self) -> dict:
         return {name: self.maybe(["x", "x", "x", "007"]) for name in model.FIELDS} | {
@@ -150,13 +151,13 @@ def _files(dice: Dice) -> list[dict]:
     contents = [
         text(count=300),
         text(["ward", *reversed(model.FIELDS), "", 'a "b", c', "ward"]),
-        "﻿" + text(quoting=csv.QUOTE_ALL, lineterminator="\r\n").removesuffix("\r\n"),
+        "\ufeff" + text(quoting=csv.QUOTE_ALL, lineterminator="\r\n").removesuffix("\r\n"),
         "\n\r\n" + text() + '\n,,,\nAna,Vole\n""\n \n' + "x," * 30,
         text(model.FIELDS[1:]),
         text([*model.FIELDS, "email"]),
         text([f" {name}" for name in model.FIELDS]),
         text(count=0),
-        "﻿",
+        "\ufeff",
         "",
     ]
     return [

@@ -3,8 +3,8 @@
 import pytest
 
 from chartledger.cli import main
-from chartledger.model import FEED
-from tests.support import csv_text, feed_rows, record, write_tables
+from chartledger.model import FEED, FIELDS
+from tests.support import csv_text, feed_rows, record, tuples, write_tables
 
 
 @pytest.fixture
@@ -45,6 +45,13 @@ def test_refusals_have_their_own_exit_code(run, store, caplog):
     assert "has no table nothing" in caplog.text
 
 
+def test_headers_can_be_checked_before_a_load(run, inbox):
+    assert run("check-headers", inbox)[0] == 0
+    (inbox / "b.csv").write_text(csv_text([record()], FIELDS[1:]))
+    exit_code, shown = run("check-headers", inbox)
+    assert exit_code == 1 and "b.csv|first_name " in shown
+
+
 def test_landing_files_are_ingested_once(run, store, inbox):
     run("stream-ingest", store.root, inbox)
     (inbox / "b.csv").write_text(csv_text([record("K3")]))
@@ -58,7 +65,7 @@ def test_snapshots_are_loaded_purged_and_exported(spark, run, store, tmp_path):
     run("load-snapshots", store.root, write_tables(tmp_path, {FEED: feed_rows(snapshots)[:2]}))
     run("purge", store.root, write_tables(tmp_path, {FEED: feed_rows(snapshots)}))
     run("export", store.root, tmp_path / "out")
-    assert [row.insurance_number for row in spark.read.json(str(tmp_path / "out")).collect()] == ["K2"]
+    assert tuples(spark.read.json(str(tmp_path / "out")), "insurance_number") == [("K2",)]
 
 
 def test_a_query_is_shown_or_written(spark, run, sample_dir, tmp_path):

@@ -38,7 +38,7 @@ def test_what_a_csv_writer_wrote_comes_back(spark, quoting, line_end):
 @pytest.mark.parametrize(
     ("content", "expected"),
     [
-        ('﻿"a",b,c\r\n\r\n1,"",3', [("1", None, "3")]),
+        ('\ufeff"a",b,c\r\n\r\n1,"",3', [("1", None, "3")]),
         ("a,b,c\n1\n,,\n1,2,3,4\n", [("1", None, None), (None, None, None), ("1", "2", "3")]),
         ("a,b,c\n1\r2,007, NA \n", [("1\r2", "007", " NA ")]),
         ('a,b,c\n5" tall,2,3\n4,5,"6\n', [('5" tall', "2", "3"), ("4", "5", '"6')]),
@@ -60,7 +60,7 @@ def test_a_very_long_field_is_read_whole(spark):
 def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path):
     across_blocks = [{"a": '"\n\n' * 2_000}]
     contents = {
-        "north.csv": "﻿" + csv_text(awkward_records(500) + across_blocks, ("b", "a", "c")),
+        "north.csv": "\ufeff" + csv_text(awkward_records(500) + across_blocks, ("b", "a", "c")),
         "so uth.CSV": "\n" + csv_text(awkward_records(400), COLUMNS, lineterminator="\r\n") + "\n",
         "refused.csv": csv_text(awkward_records(300), ("a", "b")),
         "small.csv": csv_text(awkward_records(2), COLUMNS),

@@ -13,7 +13,8 @@ TODAY = day("2026-07-01")
 
 
 def json_lines(folder) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
+    contents = [file.read_bytes() for file in folder.glob("part-*")]
+    return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
 def has_empty_member(value) -> bool:
@@ -32,10 +33,8 @@ def test_a_document_nests_telecom_and_ordered_versions(spark, store, tmp_path):
     assert list(document) == [*CURRENT.columns, "versions"]
     assert document["address"] == '"Ark"\n𠮷'
     assert document["telecom"] == {"phone": None, "email": "ira@clinic.example"}
-    assert [(version["valid_to"], version["telecom"]["phone"]) for version in document["versions"]] == [
-        ("2024-03-05", "1"),
-        (None, None),
-    ]
+    ends_and_phones = [(v["valid_to"], v["telecom"]["phone"]) for v in document["versions"]]
+    assert ends_and_phones == [("2024-03-05", "1"), (None, None)]
 
 
 def test_resources_are_coded_and_misfits_are_set_aside(spark, store, tmp_path):

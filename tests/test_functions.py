@@ -30,7 +30,7 @@ def test_white_space_is_what_python_strips():
 def test_cleaning_strips_only_outer_white_space(check):
     padded = {f"{space}a{space}b{space}": f"a{space}b" for space in text.WHITE_SPACE}
     one_sided = {f"a{space}": "a" for space in text.WHITE_SPACE}
-    untouched = {value: value for value in ("NA", "007", "x", "​a​", "à", "\x00a")}
+    untouched = {value: value for value in ("NA", "007", "x", "\u200ba\u200b", "à", "\x00a")}
     blank = dict.fromkeys([None, "", text.WHITE_SPACE])
     check(text.cleaned, padded | one_sided | untouched | blank)
     check(text.has_content, dict.fromkeys(untouched, True) | dict.fromkeys(blank, False))
@@ -92,5 +92,7 @@ def test_telecom_escapes_only_what_json_requires(check):
 
 def test_telecom_members_must_be_strings_of_a_whole_object(check):
     held = {'{"phone":"1"}': "1", ' {"a":{}, "phone":"\\u00fc"}\n': "ü", '{"phone":""}': ""}
+    plain = {f'{{"phone":"{phone}","email":null}}': phone for phone in ("1", "null", "", " é ")}
+    held |= plain | {'{"phone":null,"email":"a"}': None}
     others = ['{"phone":1}', '{"phone":["1"]}', '[{"phone":"1"}]', '{"phone":"1"} x', "{", "", None]
     check(lambda given: patients.telecom_members(given)["phone"], held | dict.fromkeys(others))

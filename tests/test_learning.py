@@ -22,7 +22,10 @@ EXPECTED = {
         learned_sql.REVIEWS_TO_SCORE,
         "match_probability BETWEEN 0 AND 1 AND predicted_same = (match_probability >= 0.5)",
     ),
-    learned.learned_return_visit: (learned_sql.RETURN_OUTCOMES, "return_probability BETWEEN 0 AND 1"),
+    learned.learned_return_visit: (
+        learned_sql.RETURN_OUTCOMES,
+        "return_probability BETWEEN 0 AND 1",
+    ),
     learned.learned_language_fill: (
         learned_sql.RECORDED_LANGUAGES,
         "suggested_language IS NOT NULL AND confidence BETWEEN 0 AND 1",
@@ -93,8 +96,8 @@ def test_suggested_languages_mostly_equal_the_recorded_ones(spark, request, tabl
 
 
 def test_a_patients_own_language_does_not_move_the_suggestion(spark):
-    spoken = ["Fen"] * 2 + ["Dale"] * 3
-    others = [record(f"N{n}", nationality="Isle", preferred_language=x) for n, x in enumerate(spoken)]
+    spoken = {"N1": "Fen", "N2": "Fen", "N3": "Dale", "N4": "Dale", "N5": "Dale"}
+    others = [record(key, nationality="Isle", preferred_language=spoken[key]) for key in spoken]
     answers = set()
     for own in ("Fen", "Unheard", None):
         raw = raw_frame(spark, *others, record("K1", nationality="Isle", preferred_language=own))
@@ -116,7 +119,8 @@ def test_segments_are_tight_and_settled(spark, request, tables):
 
 def test_fewer_patients_than_segments(spark):
     raw = raw_frame(spark, record("K1"), record("K2"), record("K3", "2021-01-01"))
-    labels = dict(tuples(segment_patients(raw, day("2025-06-30"), 5), "insurance_number", "segment"))
+    segmented = segment_patients(raw, day("2025-06-30"), 5)
+    labels = dict(tuples(segmented, "insurance_number", "segment"))
     assert labels["K1"] == labels["K2"] != labels["K3"]
 
 

@@ -118,7 +118,8 @@ def edits_between(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, rival in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != rival)))
+            replaced = above[column] + (letter != rival)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, replaced))
     return costs[-1]
 
 

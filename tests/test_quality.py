@@ -2,7 +2,12 @@
 
 import pytest
 
-from chartledger.jobs.quality_runs import QUALITY_RESULTS, QUALITY_TREND, run_gate, track_snapshot_quality
+from chartledger.jobs.quality_runs import (
+    QUALITY_RESULTS,
+    QUALITY_TREND,
+    run_gate,
+    track_snapshot_quality,
+)
 from chartledger.jobs.writes import replace_table
 from chartledger.model import FEED, RAW
 from chartledger.quality.spec import Rule, bundled_rules, rules_from_yaml

@@ -39,6 +39,7 @@ STATEMENTS = {
     loads.merge_delta_history: loads_sql.DELTA_MERGED_HISTORY,
     loads.append_new_versions: loads_sql.APPENDED_HISTORY,
     snapshots.quarantine_rejects: snapshots_sql.REJECTED_ROWS,
+    snapshots.reject_report: snapshots_sql.REJECT_REPORT,
     snapshots.ingest_snapshots: snapshots_sql.INGESTED_SNAPSHOTS,
     snapshots.replay_snapshots_current: snapshots_sql.REPLAYED_CURRENT_MART,
     snapshots.replay_snapshots_history: snapshots_sql.REPLAYED_HISTORY_MART,
@@ -49,6 +50,7 @@ STATEMENTS = {
     feed.clean_feed: feed_sql.CLEANED_FEED,
     feed.ingest_summary: feed_sql.INGEST_SUMMARY,
     feed.feed_column_profile: feed_sql.COLUMN_PROFILE,
+    feed.feed_value_drift: feed_sql.VALUE_DRIFT,
     feed.snapshot_diff: feed_sql.SNAPSHOT_DIFFERENCES,
     feed.reject_rates_by_provider: feed_sql.PROVIDER_REJECT_RATES,
     feed.patients_lost_to_rejects: feed_sql.PATIENTS_LOST,
@@ -63,6 +65,7 @@ STATEMENTS = {
     quality.row_constraint_check: quality_sql.ROW_RULE_VIOLATIONS,
     audits.duplicate_insurance_numbers: audits_sql.DUPLICATE_NUMBERS,
     audits.same_day_conflicts: audits_sql.SAME_DAY_CONFLICTS,
+    audits.record_lineage: audits_sql.RECORD_LINEAGE,
     audits.identity_conflicts: audits_sql.IDENTITY_CONFLICTS,
     audits.length_overflow_audit: audits_sql.LENGTH_OVERFLOWS,
     audits.history_interval_audit: audits_sql.INTERVAL_FAULTS,

@@ -4,7 +4,7 @@ from itertools import islice
 
 import pytest
 
-from chartledger.jobs import snapshots, transform
+from chartledger.jobs import catch_up, snapshots, transform
 from chartledger.jobs.control import set_strategies
 from chartledger.jobs.upkeep import PURGE_LOG, purge_departed
 from chartledger.model import CURRENT, FEED, HISTORY, MARTS, MERGE, RAW, TRUNCATE_INSERT
@@ -19,7 +19,12 @@ SNAPSHOTS = {
         record("K1", "2024-01-05", address="corrected"),
         record("K3", address=None),
     ],
-    SPRING: [record("K1", "2024-01-05"), record("K1", "2024-03-05"), record("K2"), record(email="")],
+    SPRING: [
+        record("K1", "2024-01-05"),
+        record("K1", "2024-03-05"),
+        record("K2"),
+        record(email=""),
+    ],
 }
 
 
@@ -35,8 +40,8 @@ def new_store(spark, folder, strategy) -> Store:
 
 
 def contents(store: Store) -> dict:
-    tables = (RAW, *MARTS, snapshots.RAW_ARCHIVE, snapshots.FEED_REJECTS, snapshots.LOAD_LOG)
-    return {table.name: tuples(store.read(table).drop("created_at", "updated_at")) for table in tables}
+    tables = (RAW, *MARTS, snapshots.RAW_ARCHIVE, snapshots.FEED_REJECTS, catch_up.LOAD_LOG)
+    return {table: tuples(store.read(table).drop("created_at", "updated_at")) for table in tables}
 
 
 def test_quarantine_splits_the_feed_and_reports_who_was_rejected(store, feed):
@@ -61,11 +66,12 @@ def test_the_newest_snapshot_ends_up_as_the_raw_table(spark, store, feed):
 
 @pytest.mark.parametrize(("strategy", "writes"), [(MERGE, 6), (TRUNCATE_INSERT, 4)])
 def test_stopping_after_every_write_ends_like_one_run(spark, tmp_path, feed, strategy, writes):
-    steady, stopped = (new_store(spark, tmp_path / name, strategy) for name in ("steady", "stopped"))
-    snapshots.refresh_snapshots(steady, feed)
+    steady = new_store(spark, tmp_path / "steady", strategy)
+    stopped = new_store(spark, tmp_path / "stopped", strategy)
+    catch_up.refresh_snapshots(steady, feed)
 
     steps = []
-    while step := list(islice(snapshots.refresh_steps(Store(spark, stopped.root), feed), 1)):
+    while step := list(islice(catch_up.refresh_steps(Store(spark, stopped.root), feed), 1)):
         steps += step
         seen = Store(spark, stopped.root)
         parents, linked = tuples(seen.read(CURRENT), "id"), tuples(seen.read(HISTORY), "patient_id")
@@ -78,9 +84,9 @@ def test_stopping_after_every_write_ends_like_one_run(spark, tmp_path, feed, str
 
 def test_a_replay_equals_merging_the_snapshots_one_by_one(spark, tmp_path, feed):
     merged, replayed = (new_store(spark, tmp_path / name, MERGE) for name in ("merged", "replayed"))
-    snapshots.refresh_snapshots(merged, feed)
-    snapshots.replay_current(replayed, feed)
-    snapshots.replay_history(replayed, feed)
+    catch_up.refresh_snapshots(merged, feed)
+    catch_up.replay_current(replayed, feed)
+    catch_up.replay_history(replayed, feed)
     for mart in MARTS:
         assert tuples(replayed.read(mart)) == tuples(merged.read(mart))
 

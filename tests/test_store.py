@@ -85,6 +85,14 @@ def test_the_second_of_two_writers_is_refused(spark, store, wards, published):
     assert published() == [(2, "west")]
 
 
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, store, wards, published):
+    annex, rival = WARDS.extended("annex"), Store(spark, store.root)
+    replace_table(store, WARDS, wards((2, "west")))
+    replace_table(rival, annex, wards((3, "west")))
+    assert published() == [(2, "west")]
+    assert tuples(Store(spark, store.root).read(annex)) == [(3, "west")]
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_parts(store, wards, published):
     insert_rows(store, WARDS, wards((2, "west")))
     old_parts = sorted(f"{store.root}/{part.path}" for part in store.parts(WARDS))
@@ -102,7 +110,7 @@ def test_a_store_can_be_moved(spark, published, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder_and_are_given_back(spark):
     with materialized(spark.range(3)) as rows:
         written = Path(urlparse(rows.inputFiles()[0]).path)
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
         assert written.exists() and written.is_relative_to(urlparse(shared).path)
     assert not written.exists()
 
