@@ -10,18 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.model import DATE, FIELDS, FLAG, LONG, RAW, TEXT, TEXT_FIELDS, Table
-from chartledger.operators.ordering import with_row_number
-from chartledger.plans.feed import accepted, rejected, typed, validate
+from chartledger.operators.ordering import number_slots, with_slots
+from chartledger.plans.feed import accepted, clean, flag, rejected, typed
 from chartledger.session import side_by_side
-from chartledger.sources.csv import bind_fields
+from chartledger.sources.csv import RECORD_ORDER, bind_fields
 from chartledger.sources.csv_folder import read_records
 from chartledger.sources.store import Part, Store
 from chartledger.sources.tables import materialized
 
 log = logging.getLogger(__name__)
 
-DELIVERY_ORDER = ("file_id", "file_name", "record_no")
-
 FILE_REJECTS = Table(
     "file_rejects",
     {"file_id": LONG, "file_name": TEXT, "record_no": LONG, **TEXT_FIELDS, "reject_reason": TEXT},
@@ -72,12 +70,16 @@ def ingest_folder(store: Store, folder: str) -> IngestReport:
 
 
 def stage_delivery(store: Store, records: DataFrame, ids_taken: int = 0) -> dict[Table, Part]:
-    """Stage the three outputs from one parse of the files. Raw ids start after `ids_taken`."""
-    with materialized(validate(bind_fields(records, FIELDS))) as validated:
+    """Stage the three outputs from one parse of the files. Raw ids start after `ids_taken`.
+
+    The only shuffle of the records both spreads large files and lines them up for numbering.
+    """
+    flagged = flag(bind_fields(records.repartitionByRange(*RECORD_ORDER), FIELDS))
+    with materialized(clean(with_slots(flagged, "accepted", RECORD_ORDER))) as validated:
 
         def stage_raw() -> Part:
-            numbered = with_row_number(accepted(validated), "id", DELIVERY_ORDER)
-            return store.stage(RAW, stamped(numbered.withColumn("id", F.col("id") + ids_taken)))
+            numbered = number_slots(accepted(validated), "id", first=ids_taken + 1)
+            return store.stage(RAW, stamped(numbered))
 
         parts = side_by_side(
             store.spark,

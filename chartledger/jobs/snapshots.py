@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartledger.jobs.ingest import stamped
 from chartledger.model import FEED_POSITION, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
 from chartledger.operators.ordering import with_row_number
-from chartledger.plans.feed import accepted, clean, passing, rejected, typed, validate
+from chartledger.plans.feed import accepted, clean, flag, rejected, typed, validate
 from chartledger.session import side_by_side
 from chartledger.sources.store import NO_ROWS, Part, Store
 
@@ -90,5 +90,6 @@ def newer_than(rows: DataFrame, day: date | None) -> DataFrame:
 
 
 def _stage_raw(store: Store, feed: DataFrame) -> dict[date, Part]:
-    numbered = with_row_number(passing(feed), "id", ["row_id"], ["snapshot_date"], skew_of=feed)
+    passing = flag(feed).where("accepted")
+    numbered = with_row_number(passing, "id", ["row_id"], ["snapshot_date"], skew_of=feed)
     return store.stage_by_day(RAW_ARCHIVE, stamped(typed(clean(numbered))), "snapshot_date")

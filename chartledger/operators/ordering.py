@@ -10,8 +10,10 @@ text, whole numbers or dates. The input is read more than once, so write it down
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ SAMPLES_PER_CHUNK = 8
 
 CHUNK = "_chunk"
 
+# `monotonically_increasing_id` counts a partition's rows in this many bits, below its number.
+SLOT_BITS = 33
+
 
 class Chunks:
     """Cuts through the large groups of `rows`.
@@ -76,8 +81,9 @@ class Chunks:
         return F.get(self._cuts, chunk - 1)
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        chunks = min(shuffle_tasks(rows.sparkSession) * CHUNKS_PER_TASK, MAX_CHUNKS)
-        stride = rows.count() // (chunks * SAMPLES_PER_CHUNK) + 1
+        count, tasks = rows.count(), shuffle_tasks(rows.sparkSession)
+        chunks = min(tasks * CHUNKS_PER_TASK, math.isqrt(count) + 1, MAX_CHUNKS)
+        stride = count // (chunks * SAMPLES_PER_CHUNK) + 1
         drawn = rows.where(F.xxhash64(*self._keys, *self._order) % stride == 0)
         sample = drawn.agg(F.sort_array(F.collect_list(self._place)).alias("sample"))
         # Every few samples make a cut, but only within a group that holds all of those samples.
@@ -106,6 +112,28 @@ def with_row_number(
     return chunked.withColumn(name, number).drop(CHUNK)
 
 
+def with_slots(ranges: DataFrame, counted: str, order: Sequence[str]) -> DataFrame:
+    """Prepare rows that are range-partitioned by `order` for `number_slots`.
+
+    Each partition puts the rows whose `counted` column is true first, and notes their places.
+    """
+    in_order = ranges.sortWithinPartitions(F.desc(counted), *order)
+    return in_order.withColumn("_slot", F.monotonically_increasing_id())
+
+
+def number_slots(counted: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number the counted rows of `with_slots` without gaps, and without another shuffle.
+
+    They must have been written down in between, as every run draws its ranges anew.
+    """
+    partition = F.shiftright("_slot", SLOT_BITS).cast("int")
+    sizes = dict(counted.groupBy(partition).count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = literal_array(list(accumulate(in_order, initial=first)), "bigint")
+    number = F.get(starts, partition) + F.col("_slot") % 2**SLOT_BITS
+    return counted.withColumn(name, number).drop("_slot")
+
+
 def with_previous(
     rows: DataFrame, name: str, value: Column | str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -122,7 +150,9 @@ def with_next(
 
 def _rows_before_cuts(chunked: DataFrame, chunks: Chunks) -> list[int]:
     """For each cut, how many rows of its group come before it."""
-    sizes = dict(chunked.groupBy(CHUNK).agg(F.count_if(chunks.group_goes_on())).collect())
+    # Without the alias the column would be named after its expression, cuts and all.
+    leading_to_cut = F.count_if(chunks.group_goes_on()).alias("size")
+    sizes = dict(chunked.groupBy(CHUNK).agg(leading_to_cut).collect())
     passed, offsets = Counter(), []
     for chunk, group in enumerate(chunks.cut_groups):
         passed[group] += sizes.get(chunk, 0)

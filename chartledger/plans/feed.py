@@ -18,7 +18,6 @@ REJECT_REASONS = {
     "missing_address": "address_present",
 }
 FLAGS = ("email_valid", "birth_date_valid", "visit_date_valid", "address_present")
-ALL_RULES_PASS = " AND ".join(REJECT_REASONS.values())
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -26,18 +25,25 @@ def clean(records: DataFrame) -> DataFrame:
     return records.withColumns({name: cleaned(name) for name in FIELDS})
 
 
-def validate(records: DataFrame) -> DataFrame:
-    """Clean the fields and add the `FLAGS` and `accepted`, none of them ever null.
+def flag(records: DataFrame) -> DataFrame:
+    """Add the `FLAGS` and `accepted`, never null, which say how the cleaned fields would fare.
 
     A bad visit date is flagged but does not reject: a patient need not have a visit on record.
     """
-    flagged = records.withColumns(_flags())
-    return clean(flagged).withColumn("accepted", F.expr(ALL_RULES_PASS))
+    flagged = records.withColumns(
+        {
+            "email_valid": is_email(trimmed("email")),
+            "birth_date_valid": parse_date(trimmed("birth_date")).isNotNull(),
+            "visit_date_valid": parse_date(trimmed("last_visit_date")).isNotNull(),
+            "address_present": has_content(F.col("address")),
+        }
+    )
+    return flagged.withColumn("accepted", F.expr(" AND ".join(REJECT_REASONS.values())))
 
 
-def passing(records: DataFrame) -> DataFrame:
-    """The records that `validate` would accept, still as delivered."""
-    return records.withColumns(_flags()).where(ALL_RULES_PASS).drop(*FLAGS)
+def validate(records: DataFrame) -> DataFrame:
+    """The records flagged and cleaned, with none dropped."""
+    return clean(flag(records))
 
 
 def typed(validated: DataFrame) -> DataFrame:
@@ -74,12 +80,3 @@ def snapshot_days(feed: DataFrame) -> list[date]:
 def newest_snapshot(feed: DataFrame) -> Column:
     """The feed's greatest snapshot date, as a scalar subquery."""
     return feed.select(F.max("snapshot_date")).scalar()
-
-
-def _flags() -> dict[str, Column]:
-    return {
-        "email_valid": is_email(trimmed("email")),
-        "birth_date_valid": parse_date(trimmed("birth_date")).isNotNull(),
-        "visit_date_valid": parse_date(trimmed("last_visit_date")).isNotNull(),
-        "address_present": has_content(F.col("address")),
-    }

@@ -18,6 +18,8 @@ from chartledger.functions.text import null_if_empty
 
 BYTE_ORDER_MARK = "\ufeff"
 
+RECORD_ORDER = ("file_id", "file_name", "record_no")
+
 # A record ends at LF or CRLF outside quotes. Quotes count only at the start of a field.
 RECORD_PATTERN = r'(?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|"|\r(?!\n))++'
 
@@ -66,24 +68,25 @@ def split_records(delivery: DataFrame, fields: Sequence[str]) -> DataFrame:
 def bind_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace the text of `split_records` rows by a `readable` flag and the named fields.
 
-    Empty and missing fields are null. Records are spread over the cluster first, so that one
-    very large file does not leave all later work to the task that read it.
+    Empty and missing fields are null.
     """
-    run = F.expr(f"record_no DIV {RECORDS_PER_RUN}")
-    value = """CASE WHEN get(cells, at) != '' THEN replace(get(cells, at), '""', '"') END"""
-    named = [f"get(cells, {index}) AS `{name}`" for index, name in enumerate(fields)]
-    return (
-        records.repartition("file_id", "file_name", run)
-        .withColumns({"cells": _cells(F.col("record")), "readable": F.isnotnull("positions")})
-        .withColumn("cells", F.expr(f"transform(positions, at -> {value})"))
-        .selectExpr("file_id", "file_name", "record_no", "readable", *named)
-    )
+    named = [
+        f"""nullif(replace(get(cells, get(positions, {index})), '""', '"'), '') AS `{name}`"""
+        for index, name in enumerate(fields)
+    ]
+    cut = records.withColumn("cells", _cells(F.col("record")))
+    return cut.selectExpr(*RECORD_ORDER, "positions IS NOT NULL AS readable", *named)
 
 
 def scan(delivery: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The data records of all readable files, numbered from 1 within each file."""
+    """The data records of all readable files, numbered from 1 within each file.
+
+    Records are spread over the cluster before they are cut into fields, so that one very large
+    file does not leave all the work to the task that read it.
+    """
     records = split_records(delivery, fields).where("record_no > 0")
-    return bind_fields(records, fields).drop("readable")
+    spread = records.repartition("file_id", "file_name", F.expr(f"record_no DIV {RECORDS_PER_RUN}"))
+    return bind_fields(spread, fields).drop("readable")
 
 
 def header_names(record: Column) -> Column:
@@ -111,4 +114,5 @@ def _with_header(delivery: DataFrame) -> DataFrame:
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))

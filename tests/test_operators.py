@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from chartledger.operators import edit_distance
 from chartledger.operators.graphs import connected_components, nearest_goals
-from chartledger.operators.ordering import CHUNK, Chunks, with_next, with_previous, with_row_number
+from chartledger.operators.ordering import (
+    CHUNK,
+    Chunks,
+    number_slots,
+    with_next,
+    with_previous,
+    with_row_number,
+    with_slots,
+)
 from chartledger.operators.sketches import frequent_values
 from chartledger.operators.skew import salted_join
 from chartledger.sources.tables import materialize, small_table
@@ -45,6 +53,14 @@ def test_numbering_is_right_however_poor_the_sample(spark):
     assert tuples(numbered) == [(3 * index, index + 1) for index in range(3000)]
 
 
+def test_slots_number_the_counted_rows_across_ranges(spark):
+    rows = spark.range(9000).withColumn("counted", F.expr("id % 3 = 0 AND id DIV 3000 != 1"))
+    slotted = materialize(with_slots(rows.repartitionByRange(9, "id"), "counted", ["id"]))
+    numbered = number_slots(slotted.where("counted"), "number", first=10)
+    counted = [*range(0, 3000, 3), *range(6000, 9000, 3)]
+    assert tuples(numbered, "number", "id") == list(enumerate(counted, start=10))
+
+
 def test_a_hot_group_is_cut_into_small_chunks(spark):
     rows = spark.range(90_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id DIV 4)"))
     chunked = Chunks(rows, ["key"], ["id"]).assign(rows)
