@@ -11,13 +11,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.jobs import catch_up, control, exports, upkeep
+from chartledger.jobs import catch_up, control, exports, transform, upkeep
 from chartledger.jobs.ingest import ingest_folder
 from chartledger.jobs.quality_runs import run_gate
 from chartledger.jobs.refresh import refresh_from_folder
-from chartledger.jobs.transform import transform
-from chartledger.jobs.writes import ConstraintError, compact_table
-from chartledger.model import CURRENT, FEED, FIELDS, HISTORY, MARTS, STRATEGIES
+from chartledger.jobs.writes import ConstraintError, adopt_table, compact_table
+from chartledger.model import (
+    CURRENT,
+    FEED,
+    FIELDS,
+    HISTORY,
+    LOOKUP_REQUESTS,
+    MARTS,
+    RAW,
+    REGISTRY,
+    STRATEGIES,
+)
 from chartledger.plans import lookups
 from chartledger.quality.spec import bundled_rules, rules_from_yaml
 from chartledger.queries.catalog import all_queries
@@ -25,14 +34,41 @@ from chartledger.session import open_session
 from chartledger.sources.csv import audit_headers
 from chartledger.sources.csv_folder import read_delivery, stream_delivery
 from chartledger.sources.store import ConcurrentWriteError, Store, UnknownTableError
-from chartledger.sources.tables import read_table
-from chartledger.streaming.arrivals import ingest_files
+from chartledger.sources.tables import read_table, stream_table
+from chartledger.streaming import arrivals
+from chartledger.streaming.marts import LIVE_CURRENT, LIVE_HISTORY
 
 log = logging.getLogger(__name__)
 
 REFUSALS = (control.StrategyError, ConstraintError, ConcurrentWriteError, UnknownTableError)
 REFUSED = 2
 
+TABLES = {table.name: table for table in REGISTRY}
+
+# Loads of one mart from the raw table that leave the control table aside.
+LOADS = {
+    "rebuild-current": transform.rebuild_current,
+    "merge-current": transform.merge_current,
+    "upsert-current": transform.upsert_current,
+    "rebuild-history": transform.rebuild_history,
+    "merge-history": transform.merge_history,
+    "merge-delta-history": transform.merge_delta_history,
+    "append-versions": transform.append_linked_versions,
+}
+
+UPKEEP = {
+    "compact-history": upkeep.compact_history,
+    "repair-intervals": upkeep.repair_intervals,
+    "golden-records": upkeep.build_golden_records,
+}
+
+FEED_STREAMS = {
+    "current": LIVE_CURRENT.follow,
+    "history": LIVE_HISTORY.follow,
+    "distinct-records": arrivals.keep_distinct_records,
+    "hourly-rejects": arrivals.watch_rejects,
+}
+
 Options = argparse.Namespace
 
 
@@ -56,6 +92,11 @@ def _setup(options: Options) -> None:
     control.set_up(options.store)
 
 
+def _adopt(options: Options) -> None:
+    """Take existing Parquet files over as a table, without copying them."""
+    adopt_table(options.store, TABLES[options.table], options.path)
+
+
 def _check_headers(options: Options) -> int:
     """Show the CSV files of a folder that ingestion would refuse, and why."""
     audit = audit_headers(read_delivery(options.spark, options.folder), FIELDS)
@@ -70,8 +111,8 @@ def _ingest(options: Options) -> None:
 
 
 def _transform(options: Options) -> None:
-    """Load both marts from the raw table."""
-    transform(options.store)
+    """Load both marts from the raw table, as the control table says."""
+    transform.transform(options.store)
 
 
 def _refresh(options: Options) -> None:
@@ -81,16 +122,13 @@ def _refresh(options: Options) -> None:
 
 def _set_strategy(options: Options) -> None:
     """Choose how a mart is loaded from now on."""
-    (mart,) = (mart for mart in MARTS if mart.name == options.mart)
-    control.set_strategies(options.store, {mart: options.strategy})
+    control.set_strategies(options.store, {TABLES[options.mart]: options.strategy})
 
 
-def _test(options: Options) -> int:
-    """Run a quality spec on the raw table and both marts."""
-    rules = rules_from_yaml(options.spec.read_text("utf-8")) if options.spec else bundled_rules()
-    verdict = run_gate(options.store, rules).first()
-    print(f"{verdict.rules_passed} rules passed, {verdict.rules_failed} failed")
-    return verdict.exit_code
+def _load(options: Options) -> None:
+    """Load one mart from the raw table in a given way."""
+    store = options.store
+    LOADS[options.way](store, store.read(store.table(RAW.name)))
 
 
 def _load_snapshots(options: Options) -> None:
@@ -99,10 +137,36 @@ def _load_snapshots(options: Options) -> None:
     catch_up.refresh_snapshots(options.store, read_table(options.spark, options.data_dir, FEED))
 
 
+def _test(options: Options) -> int:
+    """Run a quality spec on the raw table and both marts."""
+    rules = rules_from_yaml(options.spec.read_text("utf-8")) if options.spec else bundled_rules()
+    verdict = run_gate(options.store, rules).first()
+    print(f"{verdict.rules_passed} rules passed, {verdict.rules_failed} failed")
+    return verdict.exit_code
+
+
 def _stream_ingest(options: Options) -> None:
     """Append each CSV file of a folder to the raw table once, as it lands."""
     delivery = stream_delivery(options.spark, options.folder)
-    ingest_files(options.store, delivery, options.every).awaitTermination()
+    arrivals.ingest_files(options.store, delivery, options.every).awaitTermination()
+
+
+def _stream_feed(options: Options) -> None:
+    """Keep a table up to date from the files of a data folder's feed."""
+    feed = stream_table(options.spark, options.data_dir, FEED)
+    FEED_STREAMS[options.target](options.store, feed, options.every).awaitTermination()
+
+
+def _stream_lookups(options: Options) -> None:
+    """Answer a data folder's point-in-time requests from the stored history."""
+    store, requests = options.store, stream_table(options.spark, options.data_dir, LOOKUP_REQUESTS)
+    history = store.read(store.table(HISTORY.name))
+    arrivals.answer_requests(store, requests, history, options.every).awaitTermination()
+
+
+def _upkeep(options: Options) -> None:
+    """Tidy the history, or derive a further table."""
+    UPKEEP[options.job](options.store)
 
 
 def _purge(options: Options) -> None:
@@ -110,6 +174,17 @@ def _purge(options: Options) -> None:
     upkeep.purge_departed(options.store, read_table(options.spark, options.data_dir, FEED))
 
 
+def _compact(options: Options) -> None:
+    """Rewrite a table that has grown by many appends as one part."""
+    compact_table(options.store, options.store.table(options.table))
+
+
+def _unused(options: Options) -> None:
+    """List the folders that no published table needs any more."""
+    for folder in options.store.unused_folders():
+        print(folder)
+
+
 def _export(options: Options) -> None:
     """Export the marts to a new folder."""
     if options.resources:
@@ -138,16 +213,6 @@ def _patient(options: Options) -> None:
         _print(lookups.history_of(history, options.number), options)
 
 
-def _compact(options: Options) -> None:
-    """Rewrite a table that has grown by many appends as one part."""
-    compact_table(options.store, options.store.table(options.table))
-
-
-def _unused(options: Options) -> None:
-    """List the folders that no published table needs any more."""
-    print(*options.store.unused_folders(), sep="\n")
-
-
 def _query(options: Options) -> None:
     """Run a ready-made query on a data folder."""
     result = all_queries()[options.name](options.spark, options.data_dir)
@@ -160,42 +225,54 @@ def _query(options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
+    arguments = {
+        "store": {"help": "the folder of the store"},
+        "folder": {},
+        "path": {"help": "a Parquet file or folder"},
+        "data_dir": {"help": "a folder that holds tables as <name>.parquet"},
+        "number": {"help": "an insurance number, exactly as stored"},
+        "mart": {"choices": [mart.name for mart in MARTS]},
+        "strategy": {"choices": STRATEGIES},
+        "way": {"choices": LOADS},
+        "job": {"choices": UPKEEP},
+        "target": {"choices": FEED_STREAMS},
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "--spec": {"type": Path, "help": "a YAML spec in place of the bundled one"},
+        "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
+        "--resources": {"action": "store_true", "help": "as standard Patient resources"},
+        "--as-of": {"type": date.fromisoformat, "metavar": "DAY"},
+        "--output": {"help": "write the result to this new Parquet folder"},
+        "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    }
+
+    def command(name: str, run: Callable, *taken: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         added.set_defaults(run=run)
-        for positional in positionals:
-            added.add_argument(positional)
+        for argument in taken:
+            added.add_argument(argument, **arguments[argument])
         return added
 
     command("setup", _setup, "store")
-    command("check-headers", _check_headers, "folder").set_defaults(rows=1_000)
+    command("adopt", _adopt, "store", "path").add_argument("table", choices=TABLES)
+    command("check-headers", _check_headers, "folder", "--rows")
     command("ingest", _ingest, "store", "folder")
     command("transform", _transform, "store")
     command("refresh", _refresh, "store", "folder")
-    strategy = command("set-strategy", _set_strategy, "store")
-    strategy.add_argument("mart", choices=[mart.name for mart in MARTS])
-    strategy.add_argument("strategy", choices=STRATEGIES)
-    test = command("test", _test, "store")
-    test.add_argument("--spec", type=Path, help="a YAML spec in place of the bundled one")
+    command("set-strategy", _set_strategy, "store", "mart", "strategy")
+    command("load", _load, "store", "way")
     command("load-snapshots", _load_snapshots, "store", "data_dir")
-    stream = command("stream-ingest", _stream_ingest, "store", "folder")
-    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    command("test", _test, "store", "--spec")
+    command("stream-ingest", _stream_ingest, "store", "folder", "--every")
+    command("stream-feed", _stream_feed, "store", "data_dir", "target", "--every")
+    command("stream-lookups", _stream_lookups, "store", "data_dir", "--every")
+    command("upkeep", _upkeep, "store", "job")
     command("purge", _purge, "store", "data_dir")
-    export = command("export", _export, "store", "folder")
-    export.add_argument("--resources", action="store_true", help="as standard Patient resources")
-    command("compact", _compact, "store", "table")
+    command("compact", _compact, "store").add_argument("table")
     command("unused", _unused, "store")
-    show = command("show", _show, "store")
-    show.add_argument("table", nargs="?")
-    patient = command("patient", _patient, "store", "number")
-    patient.add_argument("--as-of", type=date.fromisoformat, metavar="DAY")
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder")
-    for printing in (show, patient, query):
-        printing.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command("export", _export, "store", "folder", "--resources")
+    command("show", _show, "store", "--rows").add_argument("table", nargs="?")
+    command("patient", _patient, "store", "number", "--as-of", "--rows")
+    command("query", _query, "name", "data_dir", "--output", "--rows")
     return parser
 
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.model import CONTROL, MARTS, RAW, STRATEGIES, TRUNCATE_INSERT, Table
+from chartledger.model import CONTROL, MARTS, REGISTRY, STRATEGIES, TRUNCATE_INSERT, Table
 from chartledger.sources.store import NO_ROWS, Store
 from chartledger.sources.tables import small_table
 
@@ -24,7 +24,7 @@ class StrategyError(ValueError):
 def set_up(store: Store) -> None:
     """Create the tables that are missing and add default strategies. Safe to run again."""
     existing = store.table_names()
-    if missing := [table for table in (RAW, *MARTS, CONTROL) if table.name not in existing]:
+    if missing := [table for table in REGISTRY if table.name not in existing]:
         store.publish(replace=dict.fromkeys(missing, NO_ROWS))
     add_default_strategies(store)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartledger.jobs import snapshots
-from chartledger.model import CURRENT, DATE, FLAG, HISTORY, LONG, MARTS, RAW, TEXT, Table
+from chartledger.model import CURRENT, DATE, FLAG, HISTORY, LONG, RAW, TEXT, Table
 from chartledger.plans.feed import snapshot_days
 from chartledger.plans.marts import current_rows, versions
 from chartledger.quality.spec import Rule
@@ -45,9 +45,14 @@ FAILURE_MESSAGE = "%(asset)s.%(column_name)s fails %(test_name)s: %(violations)d
 
 
 def run_gate(store: Store, rules: Sequence[Rule]) -> DataFrame:
-    """Test the published tables, keep the results, log each failure and return the `verdict`."""
-    assets = {table.name: store.read(table) for table in (RAW, *MARTS)}
-    store.publish(replace={QUALITY_RESULTS: store.stage(QUALITY_RESULTS, run_rules(rules, assets))})
+    """Test the published tables, keep the results, log each failure and return the `verdict`.
+
+    Rules may name any table of the store. Those on a table that it lacks fail.
+    """
+    names = {rule.asset for rule in rules}.intersection(store.table_names())
+    assets = {name: store.read(store.table(name)) for name in names}
+    staged = store.stage(QUALITY_RESULTS, run_rules(store.spark, rules, assets))
+    store.publish(replace={QUALITY_RESULTS: staged})
     results = store.read(QUALITY_RESULTS)
     for failure in sorted(results.where("NOT passed").collect()):
         log.warning(FAILURE_MESSAGE, failure.asDict())
@@ -77,7 +82,8 @@ def track_snapshot_quality(store: Store, feed: DataFrame, rules: Sequence[Rule])
         CURRENT.name: store.read_parts(CURRENT_BY_SNAPSHOT, current),
         HISTORY.name: store.read_parts(HISTORY_BY_SNAPSHOT, history),
     }
-    results = run_rules(rules, assets, small_table(store.spark, zip(days), "snapshot_date date"))
+    each_snapshot = small_table(store.spark, zip(days), "snapshot_date date")
+    results = run_rules(store.spark, rules, assets, each_snapshot)
     trend = snapshots.newer_than(_with_change(results, store.read(QUALITY_TREND)), tested)
     store.publish(
         append={

@@ -9,14 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from chartledger.jobs.control import Strategies, read_strategies
-from chartledger.jobs.writes import (
-    enforce,
-    key_faults,
-    parent_faults,
-    replace_table,
-    rule_faults,
-    stage_checked,
-)
+from chartledger.jobs.writes import enforce, own_faults, parent_faults, replace_table, stage_checked
 from chartledger.model import CURRENT, HISTORY, MARTS, MERGE, RAW, Table
 from chartledger.operators.keyed_loads import absent_from, merge
 from chartledger.plans import marts
@@ -88,8 +81,7 @@ def stage_history(
     kept = store.read(HISTORY) if merging else store.read_parts(HISTORY)
     part = store.stage(HISTORY, _merged(store, HISTORY, source) if merging else source)
     written = store.read_parts(HISTORY, part)
-    own_faults = {**key_faults(HISTORY, written), **rule_faults(HISTORY, written)}
-    enforce(HISTORY, {**own_faults, **parent_faults(kept, written, current)})
+    enforce(HISTORY, {**own_faults(HISTORY, written), **parent_faults(kept, written, current)})
     return part
 
 
@@ -122,7 +114,7 @@ def upsert_current(store: Store, raw: DataFrame) -> None:
 
 def merge_delta_history(store: Store, raw: DataFrame) -> None:
     """Merge an export that may be incomplete, leaving its patients with sound intervals."""
-    replace_table(store, HISTORY, marts.merge_delta(store.read(HISTORY), marts.versions(raw)))
+    replace_table(store, HISTORY, marts.merge_delta(store.read(HISTORY), raw))
 
 
 def append_new_versions(store: Store, raw: DataFrame) -> DataFrame:

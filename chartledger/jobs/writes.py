@@ -43,6 +43,11 @@ def rule_faults(table: Table, rows: DataFrame) -> Faults:
     return {name: rows.where(f"NOT ({predicate})") for name, predicate in table.rules.items()}
 
 
+def own_faults(table: Table, rows: DataFrame) -> Faults:
+    """The faults that show in a table's rows alone."""
+    return {**key_faults(table, rows), **rule_faults(table, rows)}
+
+
 def parent_faults(before: DataFrame, after: DataFrame, current: DataFrame) -> Faults:
     """Patients who gain versions from one state of the history to the next, but have no row."""
     return {"parent_link": added_orphans(before, after, "patient_id", current, "id")}
@@ -51,8 +56,7 @@ def parent_faults(before: DataFrame, after: DataFrame, current: DataFrame) -> Fa
 def stage_checked(store: Store, table: Table, rows: DataFrame) -> Part:
     """Stage a table's next state, and check the written files, which spares computing it twice."""
     part = store.stage(table, rows)
-    written = store.read_parts(table, part)
-    enforce(table, {**key_faults(table, written), **rule_faults(table, written)})
+    enforce(table, own_faults(table, store.read_parts(table, part)))
     return part
 
 
@@ -61,6 +65,13 @@ def replace_table(store: Store, table: Table, rows: DataFrame) -> None:
     store.publish(replace={table: stage_checked(store, table, rows)})
 
 
+def adopt_table(store: Store, table: Table, path: str) -> None:
+    """Make existing Parquet files the whole table, leaving them where they are."""
+    part = store.adopt(path)
+    enforce(table, own_faults(table, store.read_parts(table, part)))
+    store.publish(replace={table: part})
+
+
 def insert_rows(store: Store, table: Table, batch: DataFrame) -> None:
     """Append an untrusted batch. It is checked first, so a refusal costs no write."""
     enforce(table, rule_faults(table, batch))

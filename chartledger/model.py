@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql.types import (
@@ -86,12 +86,16 @@ def struct_of(types: Mapping[str, DataType]) -> StructType:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types, primary key and named row rules (SQL predicates)."""
+    """A table's name, column types, primary key and named row rules (SQL predicates).
+
+    Its files are `sorted_by` some columns so that a lookup by those can skip most of each file.
+    """
 
     name: str
     types: Mapping[str, DataType]
     key: str | None = None
     rules: Mapping[str, str] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -107,7 +111,7 @@ class Table:
 
     def extended(self, name: str, **types: DataType) -> Table:
         """Another table with the same constraints and some more columns."""
-        return Table(name, {**self.types, **types}, self.key, self.rules)
+        return replace(self, name=name, types={**self.types, **types})
 
 
 TEXT_FIELDS = dict.fromkeys(FIELDS, TEXT)
@@ -154,6 +158,7 @@ HISTORY = Table(
     },
     key="id",
     rules={"valid_from_not_null": "valid_from IS NOT NULL"},
+    sorted_by=("patient_id", "valid_from"),
 )
 
 CONTROL = Table(
@@ -187,3 +192,4 @@ MATCH_REVIEWS = Table(
 )
 
 MARTS = (CURRENT, HISTORY)
+REGISTRY = (RAW, *MARTS, CONTROL)

@@ -13,8 +13,10 @@ from chartledger.model import CURRENT, FIXED, HISTORY, TRACKED, Table
 from chartledger.operators.intervals import VERSION_ORDER, contenders, prevailing_on_day
 from chartledger.operators.keyed_loads import absent_from, detect_changes, pair_up
 from chartledger.operators.ordering import with_previous
+from chartledger.operators.skew import salted_join
 from chartledger.plans.feed import newest_snapshot
 from chartledger.plans.marts import MERGED_COLUMNS, current_rows, versions
+from chartledger.sources.tables import materialize
 
 LOGGED_ATTRIBUTES = ("full_name", "address", "phone", "email", "marital_status", "nationality")
 
@@ -40,7 +42,7 @@ def history_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
 def late_visits(history: DataFrame, raw: DataFrame) -> DataFrame:
     """New versions that start before the patient's newest stored one, and the one each splits."""
     newest = history.groupBy("patient_id").agg(F.max("valid_from").alias("newest_stored"))
-    late = (
+    late = materialize(
         absent_from(history, versions(raw), "id")
         .join(newest, "patient_id")
         .where("valid_from < newest_stored")
@@ -51,7 +53,9 @@ def late_visits(history: DataFrame, raw: DataFrame) -> DataFrame:
             "date_diff(newest_stored, valid_from) AS days_behind",
         )
     )
-    stored = contenders(history.select("id", "patient_id", "valid_from", "valid_to"), "patient_id")
+    affected = late.select("patient_id").distinct()
+    spans = salted_join(history.drop(*TRACKED), affected, ["patient_id"], spread_by="id")
+    stored = contenders(spans, "patient_id")
     strictly_inside = F.expr("valid_from < day AND valid_to IS DISTINCT FROM day")
     split = prevailing_on_day(late, stored, "patient_id", "day", strictly_inside)
     return late.join(split.select("late_id", "id"), "late_id", "left").selectExpr(

@@ -84,9 +84,8 @@ def versions(
     Same-day records are reduced first, on a key that includes the day. What remains of a hot
     number for the window that finds `valid_to` is one row per calendar day.
     """
-    visit = ["insurance_number", "last_visit_date", *per]
-    visits = latest_per_key(records.where(USABLE[HISTORY]), visit, later)
-    closed = with_valid_to(as_open_versions(visits, [*per, *keep]), ["patient_id", *per])
+    visits = as_open_versions(_one_per_day(records, later, per), [*per, *keep])
+    closed = with_valid_to(visits, ["patient_id", *per])
     return closed.select(*HISTORY.columns, *per, *keep)
 
 
@@ -107,17 +106,24 @@ def upsert_current(current: DataFrame, source: DataFrame) -> DataFrame:
     return merge(current, source, "id", TRACKED + FIXED)
 
 
-def merge_delta(history: DataFrame, source: DataFrame) -> DataFrame:
+def merge_delta(history: DataFrame, raw: DataFrame) -> DataFrame:
     """Add the versions of an export that may lack older visits, and mend its patients' intervals.
 
     A plain merge takes interval ends from the export alone, and so needs a full snapshot. Here
     they come from the stored and the new versions together.
     """
+    source = as_open_versions(_one_per_day(raw, RAW_ORDER))
     combined = history.unionByName(absent_from(history, source, "id"))
-    touched = source.select("patient_id").distinct()
+    numbers = raw.where(USABLE[HISTORY]).select("insurance_number").distinct()
+    touched = numbers.select(patient_key("insurance_number").alias("patient_id"))
     return reclose(combined, "patient_id", touched, skew_of=history)
 
 
+def _one_per_day(records: DataFrame, later: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    visit = ["insurance_number", "last_visit_date", *per]
+    return latest_per_key(records.where(USABLE[HISTORY]), visit, later)
+
+
 def _tracked_values() -> dict[str, Column]:
     """The tracked columns that are not plain copies of a field."""
     return {

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.functions.arrays import literal_array
@@ -38,14 +38,16 @@ CANNOT_RUN = -1
 RULE_COLUMNS = ("rule_id", "asset", "column_name", "test_name")
 
 
-def run_rules(rules: Sequence[Rule], assets: Assets, groups: DataFrame | None = None) -> DataFrame:
+def run_rules(
+    spark: SparkSession, rules: Sequence[Rule], assets: Assets, groups: DataFrame | None = None
+) -> DataFrame:
     """One row per rule with its `violations` and whether it `passed`.
 
     With `groups`, whose columns every asset must have, each of its rows is tested by itself.
     """
     by = [] if groups is None else groups.columns
     runnable = [rule for rule in rules if _can_run(rule, assets) and rule.column_name not in by]
-    described = _describe(rules, assets, runnable)
+    described = _describe(spark, rules, runnable)
     if groups is None:
         blanks = described.select("rule_id")
     else:
@@ -71,14 +73,14 @@ def run_rules(rules: Sequence[Rule], assets: Assets, groups: DataFrame | None =
     )
 
 
-def failing_rows(rules: Sequence[Rule], assets: Assets) -> DataFrame:
+def failing_rows(spark: SparkSession, rules: Sequence[Rule], assets: Assets) -> DataFrame:
     """One row per rule and record that breaks it, with the record's `id` and value as text."""
     runnable = [rule for rule in rules if _can_run(rule, assets)]
-    described = _describe(rules, assets, runnable)
+    described = _describe(spark, rules, runnable)
     record_id = F.col("id").cast("string").alias("record_id")
 
     columns = "record_id string, rule_id long, value string"
-    failures = [small_table(described.sparkSession, [], columns)]
+    failures = [small_table(spark, [], columns)]
     for rows, row_rules in _row_rules(runnable, assets):
         per_rule = [_tagged(rule, fails=_fails(rule), value=_text(rule)) for rule in row_rules]
         verdicts = rows.select(record_id, F.inline(F.array(*per_rule)))
@@ -108,8 +110,8 @@ def _can_run(rule: Rule, assets: Assets) -> bool:
     return known_test and rule.asset in assets and rule.column_name in assets[rule.asset].columns
 
 
-def _describe(rules: Sequence[Rule], assets: Assets, runnable: Sequence[Rule]) -> DataFrame:
-    spark, can_run = next(iter(assets.values())).sparkSession, set(runnable)
+def _describe(spark: SparkSession, rules: Sequence[Rule], runnable: Sequence[Rule]) -> DataFrame:
+    can_run = set(runnable)
     return small_table(
         spark,
         [(r.rule_id, r.asset, r.column_name, r.test_name, r in can_run) for r in rules],

@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared test on the raw table and both marts."""
-    return suite.run_rules(_rules(spark, data_dir), read_tables(spark, data_dir, RAW, *MARTS))
+    assets = read_tables(spark, data_dir, RAW, *MARTS)
+    return suite.run_rules(spark, _rules(spark, data_dir), assets)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records behind each failed test."""
-    return suite.failing_rows(_rules(spark, data_dir), read_tables(spark, data_dir, RAW, *MARTS))
+    assets = read_tables(spark, data_dir, RAW, *MARTS)
+    return suite.failing_rows(spark, _rules(spark, data_dir), assets)
 
 
 def feed_quality_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def feed_quality_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, declared = read_table(spark, data_dir, FEED), _rules(spark, data_dir)
     rules = [rule for rule in declared if rule.asset == RAW.name and rule.column_name in FIELDS]
     snapshots = feed.select("snapshot_date").distinct()
-    return suite.run_rules(rules, {RAW.name: feed}, snapshots).drop("asset")
+    return suite.run_rules(spark, rules, {RAW.name: feed}, snapshots).drop("asset")
 
 
 def refresh_and_test(spark: SparkSession, data_dir: str) -> DataFrame:

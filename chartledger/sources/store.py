@@ -186,9 +186,9 @@ def _new_path(table: Table) -> str:
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    """Pick the table's columns by name, refusing types that could not be read back."""
+    """The rows as the table stores them. Types that could not be read back are refused."""
     picked = rows.select(table.columns)
     found, declared = picked.schema.simpleString(), table.schema.simpleString()
     if found != declared:
         raise TypeError(f"{table.name} is declared as {declared}, but the rows are {found}")
-    return picked
+    return picked.sortWithinPartitions(*table.sorted_by) if table.sorted_by else picked

@@ -1,9 +1,9 @@
 """Both marts kept up to date from visit records that come in any order.
 
 A mart row carries the position of the record it came from, so folding any rows together picks
-the same winners whatever the batching. A micro-batch appends only its own folded rows, and
-readers fold in what is pending. The table is rewritten once the pending rows reach a share of
-it, so the cost per batch follows the batch and not the mart.
+the same winners whatever the batching. A small micro-batch only appends its own rows to a table
+of pending ones, which `read` folds in. The mart is rewritten once those reach a share of it, so
+the cost per batch follows the batch and not the mart.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from chartledger.operators.grouping import latest_per_key
 from chartledger.operators.intervals import with_valid_to
 from chartledger.plans.feed import accepted, validate
 from chartledger.plans.marts import FEED_ORDER, MART_FIELDS, current_rows, latest_visits, versions
-from chartledger.sources.store import Store
+from chartledger.sources.store import NO_ROWS, Store
 from chartledger.streaming.sink import Changes, start_stream
 
 PENDING_SHARE = 0.25
@@ -33,6 +33,11 @@ class LiveMart:
     derive: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame]
 
+    @property
+    def pending(self) -> Table:
+        """The rows that have come since the mart was last rewritten."""
+        return Table(f"{self.table.name}_pending", self.table.types)
+
     def follow(
         self,
         store: Store,
@@ -43,30 +48,36 @@ class LiveMart:
         """Start maintaining the mart. With a `pending_share` of 0 every batch rewrites it."""
 
         def stage_batch(batch: DataFrame) -> Changes:
-            added = store.stage(self.table, self.derive(batch))
-            base, *pending = [*store.parts(self.table), added]
-            if sum(part.rows for part in pending) <= pending_share * base.rows:
-                return Changes(append={self.table: added})
-            folded = self.fold(store.read_parts(self.table, base, *pending))
-            return Changes(replace={self.table: store.stage(self.table, folded)})
+            if not store.count(self.table):
+                return Changes(replace={self.table: store.stage(self.table, self.derive(batch))})
+            added = store.stage(self.pending, self.derive(batch))
+            if store.count(self.pending) + added.rows <= pending_share * store.count(self.table):
+                return Changes(append={self.pending: added})
+            rivals = self._all_rows(store).union(store.read_parts(self.pending, added))
+            folded = store.stage(self.table, self.fold(rivals))
+            return Changes(replace={self.table: folded, self.pending: NO_ROWS})
 
         records = accepted(validate(feed)).select(*FEED_ORDER, *MART_FIELDS)
         return start_stream(store, self.table.name, records, stage_batch, every)
 
     def read(self, store: Store) -> DataFrame:
         """The mart as of the last published batch."""
-        rows = store.read(self.table)
-        return self.fold(rows) if len(store.parts(self.table)) > 1 else rows
+        if store.count(self.pending):
+            return self.fold(self._all_rows(store))
+        return store.read(self.table)
+
+    def _all_rows(self, store: Store) -> DataFrame:
+        return store.read(self.table).union(store.read(self.pending))
 
 
 LIVE_CURRENT = LiveMart(
-    Table("live_current", {**CURRENT.types, "last_visit_date": DATE, **FEED_POSITION}),
+    CURRENT.extended("live_current", last_visit_date=DATE, **FEED_POSITION),
     derive=lambda records: current_rows(records, FEED_ORDER, keep=["last_visit_date", *FEED_ORDER]),
     fold=lambda rows: latest_visits(rows, FEED_ORDER),
 )
 
 LIVE_HISTORY = LiveMart(
-    Table("live_history", {**HISTORY.types, **FEED_POSITION}),
+    HISTORY.extended("live_history", **FEED_POSITION),
     derive=lambda records: versions(records, FEED_ORDER, keep=FEED_ORDER),
     fold=lambda rows: with_valid_to(latest_per_key(rows, ["id"], FEED_ORDER), ["patient_id"]),
 )

@@ -3,7 +3,8 @@
 import pytest
 
 from chartledger.cli import main
-from chartledger.model import FEED, FIELDS
+from chartledger.model import FEED, FIELDS, HISTORY, RAW
+from chartledger.sources.store import Store
 from tests.support import csv_text, feed_rows, record, tuples, write_tables
 
 
@@ -68,6 +69,28 @@ def test_snapshots_are_loaded_purged_and_exported(spark, run, store, tmp_path):
     assert tuples(spark.read.json(str(tmp_path / "out")), "insurance_number") == [("K2",)]
 
 
+def test_adopted_tables_are_loaded_tidied_and_served(spark, run, store, data_root):
+    tables = data_root / "sf0.001"
+    assert run("load", store.root, "upsert-current")[0] == 2
+    assert run("adopt", store.root, tables / "patient_feed.parquet", "patient_raw")[0] == 2
+    for table in (RAW, HISTORY):
+        assert run("adopt", store.root, tables / f"{table.name}.parquet", table.name)[0] == 0
+
+    assert run("load", store.root, "append-versions")[0] == 2
+    for command in (
+        ("load", "upsert-current"),
+        ("load", "rebuild-history"),
+        ("load", "append-versions"),
+        ("upkeep", "compact-history"),
+        ("stream-feed", tables, "hourly-rejects"),
+        ("stream-lookups", tables),
+    ):
+        assert run(command[0], store.root, *command[1:])[0] == 0
+    after = Store(spark, store.root)
+    for name in ("patient_current", "compact_history", "hourly_rejects", "lookup_answers"):
+        assert after.count(after.table(name)) > 0
+
+
 def test_a_query_is_shown_or_written(spark, run, sample_dir, tmp_path):
     assert "patient_history" in run("query", "table_counts", sample_dir)[1]
     run("query", "table_counts", sample_dir, "--output", tmp_path / "counts")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from chartledger.jobs.control import set_up
 from chartledger.jobs.quality_runs import (
     QUALITY_RESULTS,
     QUALITY_TREND,
@@ -54,8 +55,10 @@ def test_the_gate_reports_every_failure_and_goes_on(spark, store, caplog):
     assert "patient_raw.insurance_number fails not_null: 2 violations" in caplog.text
 
 
-def test_empty_specs_and_empty_tables_pass(store):
+def test_empty_specs_and_empty_tables_pass_but_missing_tables_fail(store):
     assert tuples(run_gate(store, [])) == [(0, 0, None, 0)]
+    assert run_gate(store, bundled_rules()).first().rules_failed == 31
+    set_up(store)
     assert tuples(run_gate(store, bundled_rules())) == [(31, 0, None, 0)]
 
 

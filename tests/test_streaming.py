@@ -103,15 +103,16 @@ def test_shuffled_batches_with_crashes_give_the_same_result(spark, rough_files,
 def test_a_small_batch_is_appended_and_folded_in_by_readers(spark, store, tmp_path):
     def receive(snapshot, records):
         land(tmp_path, FEED, arrow_table(FEED, feed_rows({snapshot: records})))
-        for mart in (LIVE_CURRENT, LIVE_HISTORY):
-            mart.follow(store, stream_table(spark, str(tmp_path), FEED)).awaitTermination()
+        feed = stream_table(spark, str(tmp_path), FEED)
+        for running in [mart.follow(store, feed) for mart in (LIVE_CURRENT, LIVE_HISTORY)]:
+            running.awaitTermination()
 
     others = [record(f"N{number}", address="elsewhere") for number in range(20)]
     receive("2025-03-31", [*others, record(visit="2024-01-05"), record(visit="2024-03-05")])
     late = [record(visit=visit, address="2 Quay") for visit in ("2024-01-05", "2024-02-05")]
     receive("2025-06-30", late)
 
-    assert [part.rows for part in store.parts(LIVE_HISTORY.table)] == [22, 2]
+    assert (store.count(LIVE_HISTORY.table), store.count(LIVE_HISTORY.pending)) == (22, 2)
     current, history = (
         mart.read(store).where("address != 'elsewhere'") for mart in (LIVE_CURRENT, LIVE_HISTORY)
     )
