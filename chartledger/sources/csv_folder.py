@@ -1,20 +1,19 @@
-"""Folders of `*.csv` files in UTF-8, of any size.
+"""Folders of `*.csv` files in UTF-8.
 
 Files in a folder have no `file_id`; their full path is the `file_name` and gives their order.
-Spark's file sources skip files of no bytes, so those do not show up at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chartledger.operators.skew import salted_join
-from chartledger.sources.csv import BYTE_ORDER_MARK, field_positions, header_names, split_records
-from chartledger.sources.tables import BATCH_BYTES, materialize
+from chartledger.sources.csv import split_records
+from chartledger.sources.csv_blocks import records_of_lines
+from chartledger.sources.tables import BATCH_BYTES, small_table
 
 FILE_PATTERN = "*.{csv,CSV}"
 
@@ -23,12 +22,13 @@ WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder as a delivery: one row per file, with its whole `content`."""
-    return _as_delivery(_files(spark.read, folder))
+    """The folder as a delivery: one row per file, with its whole `content`, so under 2 GB."""
+    files = _files(spark.read, folder)
+    return _as_delivery(files).union(_empty_files(files))
 
 
 def stream_delivery(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The files that land in a folder, as a streaming delivery. Each must be under 2 GB."""
+    """The files that land in a folder as a streaming delivery. Files of no bytes do not show."""
     columns = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes)
     return _as_delivery(_files(reader, folder))
@@ -40,15 +40,15 @@ def read_records(
     fields: Sequence[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The `split_records` of a folder. Larger files are read in blocks, by many tasks."""
+    """The `split_records` of a folder. Files may be of any size; large ones go to many tasks."""
     files = _files(spark.read, folder)
     is_small = F.col("length") <= whole_file_bytes
-    records = split_records(_as_delivery(files.where(is_small)), fields)
+    records = split_records(_as_delivery(files.where(is_small)).union(_empty_files(files)), fields)
     if files.where(~is_small).select("length").isEmpty():
         return records
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN)
-    large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records.unionByName(_bind_headers(_join_lines(large), fields))
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN)
+    large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
+    return records.unionByName(records_of_lines(large, fields))
 
 
 def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -61,64 +61,10 @@ def _as_delivery(files: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(text: DataFrame) -> DataFrame:
-    """Put lines together into numbered records, though a block may start inside quotes.
-
-    A line break is inside quotes if an odd number of quotes comes before it in the file, which
-    takes the file to have no stray quotes. Each block counts its quotes, and its records for
-    both cases; a running total over the few rows per block then settles which case holds.
-    """
-    # Written once, because a line's position is only stable within one scan.
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-            r"value NOT IN ('', '\r') AS filled",
-        )
-    )
-    in_block = _running(Window.partitionBy("file_name", "block").orderBy("position"))
-    lines = lines.withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-
-    in_file = _running(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.expr("count_if(filled AND parity = 0) AS even_lines"),
-            F.expr("count_if(filled AND parity = 1) AS odd_lines"),
-        )
-        .withColumn("outside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-        .withColumn("records", F.expr("if(outside = 0, even_lines, odd_lines)"))
-        .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
-        .select("file_name", "block", "outside", "records_before")
-    )
-    started = F.count_if(F.expr("filled AND parity = outside")).over(in_block)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    return (
-        lines.join(blocks, ["file_name", "block"])
-        .where("filled OR parity != outside")
-        .withColumn("record_no", F.col("records_before") + started - 1)
-        .groupBy("file_name", "record_no")
-        .agg(F.regexp_replace(F.array_join(pieces["line"], "\n"), r"\r\z", "").alias("record"))
-    )
-
-
-def _bind_headers(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Give every record its file's `positions`, in the shape of `split_records`."""
-    records = materialize(records)
-    header = header_names(F.regexp_replace("record", rf"\A{BYTE_ORDER_MARK}", ""))
-    headers = records.where("record_no = 0").select("file_name", header.alias("header"))
-    positions = field_positions(F.col("header"), fields)
-    layouts = headers.select("file_name", positions.alias("positions"))
-    return (
-        salted_join(records, layouts, ["file_name"], spread_by="record_no")
-        .where("record_no = 0 OR positions IS NOT NULL")
-        .withColumn("file_id", F.lit(None).cast("long"))
-    )
-
-
-def _running(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives them no row, and a failed upload should be seen."""
+    # The listing spells a path without a host `file:///`, where the rows spell it `file:/`.
+    paths = [(path.replace(":///", ":/", 1),) for path in files.inputFiles()]
+    listed = small_table(files.sparkSession, paths, "file_name string")
+    unread = listed.join(_as_delivery(files), "file_name", "left_anti")
+    return unread.selectExpr("bigint(NULL) AS file_id", "file_name", "'' AS content")

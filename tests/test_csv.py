@@ -64,6 +64,7 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path):
         "so uth.CSV": "\n" + csv_text(awkward_records(400), COLUMNS, lineterminator="\r\n") + "\n",
         "refused.csv": csv_text(awkward_records(300), ("a", "b")),
         "small.csv": csv_text(awkward_records(2), COLUMNS),
+        "empty.csv": "",
         "notes.txt": csv_text(awkward_records(2), COLUMNS),
     }
     for name, content in contents.items():
@@ -75,5 +76,5 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path):
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         in_blocks = read(whole_file_bytes=500)
-    assert len(in_blocks) == 501 + 400 + 2 + 1
+    assert len(in_blocks) == 501 + 400 + 2 + 1 + 1
     assert in_blocks == read(whole_file_bytes=10**6)
