@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartledger.model import Table
+from chartledger.session import defaults
 from chartledger.sources.store import Part, Store
 
+# State that grows with the data does not belong on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -45,10 +55,12 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/{job}")
         .foreachBatch(load)
         .trigger(**trigger)
-        .start()
     )
+    # Only streams in update mode keep large state. They copy the settings as they start.
+    with defaults(stream.sparkSession, STATE_ON_DISK if output_mode == "update" else {}):
+        return writer.start()

@@ -15,6 +15,7 @@ from chartledger.sources.store import Store
 from chartledger.sources.tables import read_table, stream_table
 from chartledger.streaming import arrivals
 from chartledger.streaming.marts import LIVE_CURRENT, LIVE_HISTORY
+from chartledger.streaming.sink import STATE_ON_DISK
 from tests.support import arrow_table, assert_same_rows, feed_rows, record, run_sql, tuples
 
 
@@ -122,3 +123,11 @@ def test_a_small_batch_is_appended_and_folded_in_by_readers(spark, store, tmp_pa
         (2, 3, "2 Quay"),
         (3, None, "1 Quay"),
     ]
+
+
+def test_large_state_goes_to_disk_without_changing_the_session(spark, store, rough_files):
+    running = arrivals.keep_distinct_records(store, stream_table(spark, rough_files, FEED))
+    running.awaitTermination()
+    (operator,) = running.recentProgress[0].stateOperators
+    assert any(name.startswith("rocksdb") for name in operator.customMetrics)
+    assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
