@@ -122,7 +122,9 @@ def _hits(strays: DataFrame, known: DataFrame) -> DataFrame:
             (F.min("owner") != F.max("owner")).alias("tied"),
         )
     )
-    return salted_join(_by_field_set(strays), groups, ["values", "fields"], spread_by="id")
+    # Spark's size estimates ignore the 63 rows per profile, so a broadcast must be ruled out.
+    asking = _by_field_set(strays).hint("merge")
+    return salted_join(asking, groups, ["values", "fields"], spread_by="id")
 
 
 def _shared_values_only(known: DataFrame, strays: DataFrame) -> DataFrame:

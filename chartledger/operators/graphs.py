@@ -8,7 +8,7 @@ splits the edges of a hub over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.sources.tables import materialize, materialize_counting
@@ -22,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the
     neighbour with the least hash, and edges within a group vanish. A constant share of the nodes
     goes in each pass, so even one long chain takes a logarithmic number of ever smaller passes.
+    The first pass goes by the nodes' own order, which settles a star around its least node at once.
     """
     edges, remaining = materialize_counting(edges.where("a != b").select("a", "b"))
     moves = []
@@ -39,8 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)") for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
+    def ranked(end: str) -> Column:
+        lot = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
+
+    offer = F.least(ranked("a"), ranked("b")).alias("offer")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

@@ -11,7 +11,8 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = open_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    """A local session that, like a cluster, gives a failed task a second attempt."""
+    session = open_session({"spark.master": "local[*, 2]", "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

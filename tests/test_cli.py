@@ -1,9 +1,12 @@
 """The command line, from a folder of files to reports and exit codes."""
 
+from pathlib import Path
+
 import pytest
 
 from chartledger.cli import main
 from chartledger.model import FEED, FIELDS, HISTORY, RAW
+from chartledger.queries.catalog import all_queries
 from chartledger.sources.store import Store
 from tests.support import csv_text, feed_rows, record, tuples, write_tables
 
@@ -95,3 +98,8 @@ def test_a_query_is_shown_or_written(spark, run, sample_dir, tmp_path):
     assert "patient_history" in run("query", "table_counts", sample_dir)[1]
     run("query", "table_counts", sample_dir, "--output", tmp_path / "counts")
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 3
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []
