@@ -42,8 +42,8 @@ def as_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def current_of(current: DataFrame, number: str) -> DataFrame:
-    """One patient's current row."""
-    return current.where(F.col("insurance_number") == number)
+    """One patient's current row. It is sought by id, by which loads leave the files sorted."""
+    return current.where(F.col("id") == patient_key(F.lit(number)))
 
 
 def history_of(history: DataFrame, number: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The two marts, derived from typed visit records, and the ways to merge them into stored ones.
 
 `later` names the columns that order the records by arrival. Of records with the same insurance
-number and visit day, the later one wins.
+number and visit day, the later one wins. A separate mart is made `per` group, if given, and the
+source columns in `keep` are carried along.
 """
 
 from __future__ import annotations
@@ -48,17 +49,10 @@ USABLE = {
 MERGED_COLUMNS = {CURRENT: TRACKED, HISTORY: ("valid_to",)}
 
 
-def latest_visits(
-    records: DataFrame, later: Sequence[str] = RAW_ORDER, per: Sequence[str] = ()
-) -> DataFrame:
-    """Each insurance number's most recent record. Undated records lose to dated ones."""
-    keyed = records.where(USABLE[CURRENT])
-    return latest_per_key(keyed, ["insurance_number", *per], ["last_visit_date", *later])
-
-
 def patients(raw: DataFrame) -> DataFrame:
     """The most recent record of every number that stands for one person."""
-    return latest_visits(raw.where(has_own_number()))
+    owned = raw.where(has_own_number())
+    return latest_per_key(owned, ["insurance_number"], ["last_visit_date", *RAW_ORDER])
 
 
 def current_rows(
@@ -67,9 +61,13 @@ def current_rows(
     per: Sequence[str] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The current mart; a separate one `per` group, and with the source columns in `keep`."""
-    derived = {"id": patient_key("insurance_number"), **_tracked_values()}
-    latest = latest_visits(records, later, per)
+    """The current mart: each number's most recent record, undated ones losing to dated ones.
+
+    Records are grouped by the mart's id, so a merge on it needs no second shuffle or sort.
+    """
+    keyed = records.where(USABLE[CURRENT]).withColumn("patient_id", patient_key("insurance_number"))
+    latest = latest_per_key(keyed, ["patient_id", *per], ["last_visit_date", *later])
+    derived = {"id": F.col("patient_id"), **_tracked_values()}
     return latest.withColumns(derived).select(*CURRENT.columns, *per, *keep)
 
 

@@ -18,7 +18,7 @@ from chartledger.model import CURRENT, DATE, FEED_POSITION, HISTORY, Table
 from chartledger.operators.grouping import latest_per_key
 from chartledger.operators.intervals import with_valid_to
 from chartledger.plans.feed import accepted, validate
-from chartledger.plans.marts import FEED_ORDER, MART_FIELDS, current_rows, latest_visits, versions
+from chartledger.plans.marts import FEED_ORDER, MART_FIELDS, current_rows, versions
 from chartledger.sources.store import NO_ROWS, Store
 from chartledger.streaming.sink import Changes, start_stream
 
@@ -73,7 +73,7 @@ class LiveMart:
 LIVE_CURRENT = LiveMart(
     CURRENT.extended("live_current", last_visit_date=DATE, **FEED_POSITION),
     derive=lambda records: current_rows(records, FEED_ORDER, keep=["last_visit_date", *FEED_ORDER]),
-    fold=lambda rows: latest_visits(rows, FEED_ORDER),
+    fold=lambda rows: latest_per_key(rows, ["id"], ["last_visit_date", *FEED_ORDER]),
 )
 
 LIVE_HISTORY = LiveMart(

@@ -56,13 +56,18 @@ def test_marts_reduce_each_key_before_the_first_shuffle(spark, sample_dir, plan_
     assert "allergies" not in plan
 
 
+def test_matching_the_current_mart_shuffles_each_side_once(spark, sample_dir, plan_of):
+    plan = plan_of(changes.detect_current_changes(spark, sample_dir))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
 def test_a_global_numbering_uses_no_single_partition(spark, sample_dir, plan_of):
     assert "SinglePartition" not in plan_of(lookup_queries.open_versions(spark, sample_dir))
 
 
 def test_single_patient_lookups_reach_the_scan(spark, sample_dir, plan_of):
     current, history = (read_table(spark, sample_dir, mart) for mart in (CURRENT, HISTORY))
-    assert "EqualTo(insurance_number,K1)" in plan_of(lookups.current_of(current, "K1"))
+    assert "EqualTo(id,a1bba970" in plan_of(lookups.current_of(current, "K1"))
     assert "EqualTo(patient_id,a1bba970" in plan_of(lookups.history_of(history, "K1"))
 
 
