@@ -50,9 +50,7 @@ def compact_history(store: Store) -> None:
 
 def repair_intervals(store: Store) -> None:
     """End every version where its patient's next one starts, mending what merges left behind."""
-    history = store.read(HISTORY)
-    everyone = history.select("patient_id").distinct()
-    replace_table(store, HISTORY, reclose(history, "patient_id", everyone, skew_of=history))
+    replace_table(store, HISTORY, reclose(store.read(HISTORY), "patient_id"))
 
 
 def purge_departed(store: Store, feed: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Connected components and shortest routes, iterated to the end with no limit on depth.
 
 Every pass is written to shared scratch space, which cuts the lineage and survives lost
-executors. Neighbourhoods are reduced by partial aggregation and never collected. Joins have a
-written table on one side and a fresh shuffle on the other, the shape in which adaptive execution
-splits the edges of a hub over many tasks.
+executors. Neighbourhoods are reduced by partial aggregation and never collected, and joins are
+salted, so a hub with a third of all edges is no harder than any other node.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.operators.skew import salted_join
 from chartledger.sources.tables import materialize, materialize_counting
 
 
@@ -33,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = moves.pop() if moves else edges.selectExpr("a AS node", "b AS component")
     for earlier in reversed(moves):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = earlier.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        moved = salted_join(earlier, later, ["component"], "left", spread_by="node")
+        labels = materialize(moved.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
@@ -50,9 +49,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    half = salted_join(edges, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
     return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
+        salted_join(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a", skew_of=edges)
         .where("leader_a != leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
@@ -89,12 +88,12 @@ def _best_routes(routes: DataFrame) -> DataFrame:
 
 def _extend_routes(routes: DataFrame) -> DataFrame:
     is_open = F.isnotnull("via")
-    ahead = routes.groupBy(F.col("node").alias("stop")).agg(
+    ahead = routes.groupBy(F.col("node").alias("via")).agg(
         F.min(F.when(~is_open, F.struct("hops", "goal"))).alias("best"),
         F.min(F.when(is_open, F.struct("hops", "via"))).alias("way"),
         F.count_if(is_open).alias("ways"),
     )
-    steps = routes.join(materialize(ahead), F.col("via") == F.col("stop"))
+    steps = salted_join(routes.where(is_open), materialize(ahead), ["via"], spread_by="node")
     learned = steps.where("best IS NOT NULL").selectExpr(
         "node", "hops + best.hops AS hops", "best.goal AS goal", "true AS fresh"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chartledger.functions.dates import month_number
 from chartledger.operators.grouping import latest_per_key
 from chartledger.operators.ordering import CHUNK, Chunks
-from chartledger.operators.skew import salted_join
+from chartledger.operators.skew import grid_join, salted_join
 
 VERSION_ORDER = ("valid_from", "id")
 
@@ -51,7 +51,7 @@ def join_on_day(
     filed = versions.withColumn("_cell", F.explode(cells.otherwise(F.array(F.lit(LONG_CELL)))))
     asking = probes.withColumn("_cell", F.explode(F.array(_cell(day), F.lit(LONG_CELL))))
     if spread_by:
-        met = salted_join(asking, filed, [key, "_cell"], spread_by=spread_by)
+        met = grid_join(asking, filed, [key, "_cell"], spread_by=(spread_by, "id"))
     else:
         met = asking.join(filed, [key, "_cell"])
     holds = f"valid_from <= {day} AND (valid_to IS NULL OR {day} <= valid_to)"
@@ -82,10 +82,21 @@ def prevailing_on_day(
     return latest_per_key(holding, probes.columns, VERSION_ORDER)
 
 
-def reclose(versions: DataFrame, key: str, chosen: DataFrame, skew_of: DataFrame) -> DataFrame:
-    """For the `chosen` keys, set each `valid_to` to the key's next greater `valid_from`."""
+def reclose(
+    versions: DataFrame,
+    key: str,
+    chosen: DataFrame | None = None,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """Set each `valid_to` to the key's next greater `valid_from`.
+
+    Rows with a null key stay as they are, and so do all keys but the distinct `chosen`, if given.
+    """
     start = [key, "valid_from"]
-    starts = versions.select(start).distinct().join(chosen, key, "left_semi")
+    starts = versions.select(start).distinct()
+    if chosen is not None:
+        # Not a semi join: Spark would move that below `distinct`, and shuffle a hot key whole.
+        starts = starts.join(chosen, key)
     ends = with_valid_to(starts, [key]).select(*start, F.struct("valid_to").alias("_new"))
     joined = salted_join(versions, ends, start, "left", spread_by="id", skew_of=skew_of)
     closed = joined.withColumn("valid_to", F.expr("if(_new IS NULL, valid_to, _new.valid_to)"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +37,39 @@ def salted_join(
     an aggregate on the join key, which is the usual case here. Hot keys are looked for in
     `skew_of`, a cheaper frame with keys distributed like those of `left`, or else in `left`.
     """
-    hot = {} if _is_small(right) else _divisions(left if skew_of is None else skew_of, on)
-    if not hot:
+    if _is_small(right):
         return left.join(right, list(on), how)
+    hot = _divisions(left if skew_of is None else skew_of, on)
+    left, right, salts = _salted(left, right, on, hot, spread_by)
+    return left.join(right, [*on, *salts], how).drop(*salts)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner equi-join in which either side may have hot keys: `salted_join` both ways."""
+    if _is_small(right):
+        return left.join(right, list(on))
+    hot_left, hot_right = _divisions(left, on), _divisions(right, on)
+    left, right, rows = _salted(left, right, on, hot_left, spread_by[0])
+    right, left, columns = _salted(right, left, on, hot_right, spread_by[1])
+    return left.join(right, [*on, *rows, *columns]).drop(*rows, *columns)
+
+
+def _salted(
+    divided: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, int], spread_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a salt column if any key is hot, and the columns that were added."""
+    if not hot:
+        return divided, copied, []
+    salt = f"_salt_of_{spread_by}"
     place = F.array_position(literal_array(list(hot), "bigint"), F.xxhash64(*on))
     divisions = F.get(literal_array([1, *hot.values()], "int"), place.cast("int"))
-    divided = left.withColumn("_salt", F.pmod(F.hash(spread_by), divisions))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), divisions - 1)))
-    return divided.join(copied, [*on, "_salt"], how).drop("_salt")
+    return (
+        divided.withColumn(salt, F.pmod(F.hash(spread_by), divisions)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), divisions - 1))),
+        [salt],
+    )
 
 
 def _is_small(rows: DataFrame) -> bool:

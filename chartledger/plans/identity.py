@@ -44,7 +44,7 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     directly or through other numbers.
     """
     owned = raw.where(has_own_number())
-    labels = materialize(connected_components(_shared_contact_links(owned)))
+    labels = connected_components(_shared_contact_links(owned))
     clusters = labels.groupBy("component").agg(
         F.min("node").alias("cluster_key"), F.count("*").alias("cluster_size")
     )

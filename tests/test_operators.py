@@ -19,7 +19,7 @@ from chartledger.operators.ordering import (
     with_slots,
 )
 from chartledger.operators.sketches import frequent_values
-from chartledger.operators.skew import salted_join
+from chartledger.operators.skew import grid_join, salted_join
 from chartledger.sources.tables import materialize, small_table
 from tests.support import assert_same_rows, settings, tuples
 
@@ -76,6 +76,14 @@ def test_salted_join_equals_a_plain_one(spark, grouped_rows, how):
     assert_same_rows(joined, left.join(right, "key", how))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_grid_join_equals_a_plain_one(spark):
+    left = spark.range(300).selectExpr("id AS l", "if(id % 3 = 2, id, id % 3) AS key")
+    right = spark.range(300).selectExpr("id AS r", "if(id % 3 = 1, id + 1, id % 3) AS key")
+    joined = grid_join(left, right, ["key"], spread_by=("l", "r"))
+    assert_same_rows(joined, left.join(right, "key"))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     left = spark.range(60_000).withColumn("key", F.expr("if(id % 2 = 0, -1, id)"))
