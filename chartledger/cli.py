@@ -34,13 +34,25 @@ from chartledger.session import open_session
 from chartledger.sources.csv import audit_headers
 from chartledger.sources.csv_folder import read_delivery, stream_delivery
 from chartledger.sources.store import ConcurrentWriteError, Store, UnknownTableError
-from chartledger.sources.tables import read_table, stream_table
+from chartledger.sources.tables import (
+    SchemaError,
+    read_table,
+    require_columns,
+    stream_table,
+    table_path,
+)
 from chartledger.streaming import arrivals
 from chartledger.streaming.marts import LIVE_CURRENT, LIVE_HISTORY
 
 log = logging.getLogger(__name__)
 
-REFUSALS = (control.StrategyError, ConstraintError, ConcurrentWriteError, UnknownTableError)
+REFUSALS = (
+    control.StrategyError,
+    ConstraintError,
+    ConcurrentWriteError,
+    SchemaError,
+    UnknownTableError,
+)
 REFUSED = 2
 
 TABLES = {table.name: table for table in REGISTRY}
@@ -134,7 +146,7 @@ def _load(options: Options) -> None:
 def _load_snapshots(options: Options) -> None:
     """Load the snapshots of a data folder's feed that the store lacks; resumes after a stop."""
     control.set_up(options.store)
-    catch_up.refresh_snapshots(options.store, read_table(options.spark, options.data_dir, FEED))
+    catch_up.refresh_snapshots(options.store, _feed(options))
 
 
 def _test(options: Options) -> int:
@@ -171,7 +183,7 @@ def _upkeep(options: Options) -> None:
 
 def _purge(options: Options) -> None:
     """Delete the patients who are not in the newest snapshot of a data folder's feed."""
-    upkeep.purge_departed(options.store, read_table(options.spark, options.data_dir, FEED))
+    upkeep.purge_departed(options.store, _feed(options))
 
 
 def _compact(options: Options) -> None:
@@ -276,6 +288,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _feed(options: Options) -> DataFrame:
+    require_columns(options.spark, table_path(options.data_dir, FEED), FEED)
+    return read_table(options.spark, options.data_dir, FEED)
+
+
 def _print(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)
 

@@ -15,6 +15,7 @@ from chartledger.operators.keyed_loads import absent_from, merge
 from chartledger.plans import marts
 from chartledger.plans.audits import orphaned_versions
 from chartledger.sources.store import NO_ROWS, Part, Store
+from chartledger.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +129,7 @@ def append_new_versions(store: Store, raw: DataFrame) -> DataFrame:
 def append_linked_versions(store: Store, raw: DataFrame) -> DataFrame:
     """`append_new_versions`, refused unless every version then has its stored patient."""
     orphans = orphaned_versions(store.read(CURRENT), store.read(HISTORY), raw)
-    enforce(HISTORY, {"parent_link": orphans})
+    enforce(HISTORY, {"parent_link": materialize(orphans)})
     return append_new_versions(store, raw)
 
 

@@ -11,18 +11,19 @@ from chartledger.model import Table
 from chartledger.operators.constraints import added_orphans, key_violations
 from chartledger.operators.grouping import union_all
 from chartledger.sources.store import Part, Store
+from chartledger.sources.tables import require_columns
 
 # By constraint name, a frame with one row for each violation.
 Faults = Mapping[str, DataFrame]
 
 
 class ConstraintError(ValueError):
-    """A write was refused; `violations` counts the faults by constraint."""
+    """A refused write. By constraint, `faults` lists what is wrong and `violations` counts it."""
 
-    def __init__(self, table: Table, violations: Mapping[str, int]):
+    def __init__(self, table: Table, faults: Faults, violations: Mapping[str, int]):
         listed = ", ".join(f"{name} ({count})" for name, count in sorted(violations.items()))
         super().__init__(f"write to {table.name} refused: {listed}")
-        self.violations = dict(violations)
+        self.faults, self.violations = faults, violations
 
 
 def enforce(table: Table, faults: Faults) -> None:
@@ -30,7 +31,7 @@ def enforce(table: Table, faults: Faults) -> None:
     if faults:
         named = union_all(rows.select(F.lit(name).alias("name")) for name, rows in faults.items())
         if violations := dict(named.groupBy("name").count().collect()):
-            raise ConstraintError(table, violations)
+            raise ConstraintError(table, faults, violations)
 
 
 def key_faults(table: Table, rows: DataFrame) -> Faults:
@@ -67,6 +68,7 @@ def replace_table(store: Store, table: Table, rows: DataFrame) -> None:
 
 def adopt_table(store: Store, table: Table, path: str) -> None:
     """Make existing Parquet files the whole table, leaving them where they are."""
+    require_columns(store.spark, path, table)
     part = store.adopt(path)
     enforce(table, own_faults(table, store.read_parts(table, part)))
     store.publish(replace={table: part})

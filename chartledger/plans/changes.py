@@ -66,17 +66,16 @@ def late_visits(history: DataFrame, raw: DataFrame) -> DataFrame:
 def ignored_corrections(current: DataFrame, history: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored values that differ from the source in the columns that merges leave alone."""
 
-    def frozen(mart: Table, stored: DataFrame, source: DataFrame, columns: Sequence[str]):
-        differences = _value_pairs(columns, "stored_", "source_")
+    def differences(mart: Table, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         return (
-            pair_up(stored, source, "id", "inner")
-            .select(F.lit(mart.name), "id", differences)
+            pairs.select(F.lit(mart.name), "id", _value_pairs(columns, "stored_", "source_"))
             .toDF("mart", "id", "column_name", "stored_value", "source_value")
             .where("stored_value IS DISTINCT FROM source_value")
         )
 
-    of_current = frozen(CURRENT, current, current_rows(raw), FIXED)
-    return of_current.unionByName(frozen(HISTORY, history, versions(raw), TRACKED))
+    of_current = differences(CURRENT, pair_up(current, current_rows(raw), "id", "inner"), FIXED)
+    of_history = differences(HISTORY, pair_up(history, versions(raw), "id", "inner"), TRACKED)
+    return of_current.unionByName(of_history)
 
 
 def attribute_changes(history: DataFrame) -> DataFrame:

@@ -54,15 +54,7 @@ def run_rules(
         rule_ids = literal_array([rule.rule_id for rule in rules], "bigint")
         blanks = groups.withColumn("rule_id", F.explode(rule_ids))
 
-    counts = [blanks.withColumn("violations", F.lit(0))]
-    for rows, row_rules in _row_rules(runnable, assets):
-        per_rule = [_tagged(rule, violations=F.count_if(_fails(rule))) for rule in row_rules]
-        totals = rows.groupBy(*by).agg(F.array(*per_rule).alias("per_rule"))
-        counts.append(totals.select(*by, F.inline("per_rule")))
-    if values := _values_to_be_unique(runnable, assets, *by):
-        repeats = repeated_keys(union_all(values), [*by, "rule_id", "value"])
-        counts.append(repeats.select(*by, "rule_id", F.lit(1).alias("violations")))
-
+    counts = [blanks.withColumn("violations", F.lit(0)), *_violation_counts(runnable, assets, by)]
     return (
         union_all(counts)
         .groupBy(*by, "rule_id")
@@ -119,6 +111,19 @@ def _describe(spark: SparkSession, rules: Sequence[Rule], runnable: Sequence[Rul
     )
 
 
+def _violation_counts(
+    rules: Sequence[Rule], assets: Assets, by: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Frames of `rule_id` and `violations` that add up to each rule's total within its group."""
+    for rows, row_rules in _row_rules(rules, assets):
+        per_rule = [_tagged(rule, violations=F.count_if(_fails(rule))) for rule in row_rules]
+        totals = rows.groupBy(*by).agg(F.array(*per_rule).alias("per_rule"))
+        yield totals.select(*by, F.inline("per_rule"))
+    if values := _values_to_be_unique(rules, assets, *by):
+        repeats = repeated_keys(union_all(values), [*by, "rule_id", "value"])
+        yield repeats.select(*by, "rule_id", F.lit(1).alias("violations"))
+
+
 def _row_rules(rules: Sequence[Rule], assets: Assets) -> Iterator[tuple[DataFrame, list[Rule]]]:
     for name, rows in assets.items():
         if own := [rule for rule in rules if rule.asset == name and rule.test_name in ROW_TESTS]:

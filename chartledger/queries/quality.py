@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from chartledger.jobs import quality_runs
 from chartledger.jobs.transform import append_linked_versions
-from chartledger.jobs.writes import ConstraintError, insert_rows
+from chartledger.jobs.writes import ConstraintError, enforce, insert_rows
 from chartledger.model import CONTROL, CURRENT, FEED, FIELDS, HISTORY, MARTS, QUALITY_RULES, RAW
 from chartledger.operators import constraints
 from chartledger.operators.grouping import union_all
-from chartledger.plans.audits import orphaned_versions
 from chartledger.plans.marts import as_open_versions
 from chartledger.quality import suite
 from chartledger.quality.spec import Rule, rules_from_table
 from chartledger.sources.store import scratch_store
-from chartledger.sources.tables import read_table, read_tables
+from chartledger.sources.tables import materialize, read_table, read_tables, small_table
 
 log = logging.getLogger(__name__)
 
@@ -62,19 +61,23 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated ids for which a history batch of all raw rows is refused."""
     raw = read_table(spark, data_dir, RAW)
     batch = as_open_versions(raw.withColumn("raw_id", F.col("id")), keep=["raw_id"])
+    first_source = F.min("raw_id").alias("first_raw_id")
+    violations = materialize(constraints.key_violations(batch, HISTORY.key, first_source))
     with _logging_refusal():
+        enforce(HISTORY, {"primary_key": violations})
         insert_rows(scratch_store(spark), HISTORY, batch)
-    return constraints.key_violations(batch, HISTORY.key, F.min("raw_id").alias("first_raw_id"))
+    return violations
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and new versions whose missing patient stops a load of the history alone."""
     store = scratch_store(spark, data_dir, *MARTS)
-    raw = read_table(spark, data_dir, RAW)
-    orphans = orphaned_versions(store.read(CURRENT), store.read(HISTORY), raw)
-    with _logging_refusal():
-        append_linked_versions(store, raw)
-    return orphans
+    try:
+        append_linked_versions(store, read_table(spark, data_dir, RAW))
+    except ConstraintError as refusal:
+        log.warning("%s", refusal)
+        return refusal.faults["parent_link"]
+    return small_table(spark, [], "id string, patient_id string, valid_from date, origin string")
 
 
 def row_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,22 @@ from chartledger.sources.folders import ScratchFolder
 BATCH_BYTES = 256 * 2**30
 
 
+class SchemaError(ValueError):
+    """Files lack some of a table's columns."""
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table: `<name>.parquet`, one file or a folder of files."""
     return f"{data_dir}/{table.name}.parquet"
 
 
+def require_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Raise `SchemaError` for files from elsewhere whose missing columns would read as nulls."""
+    found = spark.read.parquet(path).columns
+    if missing := [name for name in table.columns if name not in found]:
+        raise SchemaError(f"{path} is not a {table.name} table: it lacks {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))

@@ -8,7 +8,7 @@ from chartledger.cli import main
 from chartledger.model import FEED, FIELDS, HISTORY, RAW
 from chartledger.queries.catalog import all_queries
 from chartledger.sources.store import Store
-from tests.support import csv_text, feed_rows, record, tuples, write_tables
+from tests.support import csv_text, feed_rows, frame, record, tuples, write_tables
 
 
 @pytest.fixture
@@ -72,6 +72,13 @@ def test_snapshots_are_loaded_purged_and_exported(spark, run, store, tmp_path):
     assert tuples(spark.read.json(str(tmp_path / "out")), "insurance_number") == [("K2",)]
 
 
+def test_a_feed_without_numbers_purges_nobody(spark, run, store, tmp_path, caplog):
+    feed = frame(spark, FEED, feed_rows({"2025-03-31": [record()]})).drop("insurance_number")
+    feed.write.parquet(str(tmp_path / "patient_feed.parquet"))
+    assert run("purge", store.root, tmp_path)[0] == 2
+    assert "lacks insurance_number" in caplog.text
+
+
 def test_adopted_tables_are_loaded_tidied_and_served(spark, run, store, data_root):
     tables = data_root / "sf0.001"
     assert run("load", store.root, "upsert-current")[0] == 2
