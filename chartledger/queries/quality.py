@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartledger.jobs import quality_runs
 from chartledger.jobs.transform import append_linked_versions
 from chartledger.jobs.writes import ConstraintError, enforce, insert_rows
-from chartledger.model import CONTROL, CURRENT, FEED, FIELDS, HISTORY, MARTS, QUALITY_RULES, RAW
+from chartledger.model import CONTROL, FEED, FIELDS, HISTORY, MARTS, QUALITY_RULES, RAW
 from chartledger.operators import constraints
 from chartledger.operators.grouping import union_all
 from chartledger.plans.marts import as_open_versions

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chartledger.sources.csv import split_records
 from chartledger.sources.csv_blocks import records_of_lines
-from chartledger.sources.tables import BATCH_BYTES, small_table
+from chartledger.sources.tables import BATCH_BYTES, file_stream, small_table
 
 FILE_PATTERN = "*.{csv,CSV}"
 
@@ -30,8 +30,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def stream_delivery(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files that land in a folder as a streaming delivery. Files of no bytes do not show."""
     columns = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes)
-    return _as_delivery(_files(reader, folder))
+    return _as_delivery(_files(file_stream(spark, columns, batch_bytes), folder))
 
 
 def read_records(

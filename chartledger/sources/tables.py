@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chartledger.model import Table
@@ -50,8 +51,13 @@ def stream_table(
     """A table of a data folder as a stream of its present and future files."""
     # A stream takes a plain path for a folder; as a glob, the path may also be a single file.
     pattern = f"{data_dir}/{{{table.name}}}.parquet"
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return file_stream(spark, table.ddl, batch_bytes).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those over a week old."""
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def small_table(

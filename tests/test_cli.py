@@ -1,5 +1,6 @@
 """The command line, from a folder of files to reports and exit codes."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -56,9 +57,10 @@ def test_headers_can_be_checked_before_a_load(run, inbox):
     assert exit_code == 1 and "b.csv|first_name " in shown
 
 
-def test_landing_files_are_ingested_once(run, store, inbox):
+def test_landing_files_are_ingested_once_however_old(run, store, inbox):
     run("stream-ingest", store.root, inbox)
     (inbox / "b.csv").write_text(csv_text([record("K3")]))
+    os.utime(inbox / "b.csv", (0, 0))
     run("stream-ingest", store.root, inbox)
     run("compact", store.root, "patient_raw")
     assert run("show", store.root)[1] == "file_log\t2\nfile_rejects\t1\npatient_raw\t3\n"
