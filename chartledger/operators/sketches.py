@@ -26,9 +26,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         F.count("*").alias("_rows"),
         *[F.expr(f"approx_top_k({name}, {counters}, {counters}) AS {name}") for name in columns],
     )
+    # Rarer entries are within the allowed error, so a group passes on `4 / share` at most.
+    matters = f"entry.item IS NOT NULL AND entry.count >= {share / 4} * _rows"
     # The entry for null is made to count all rows, which spares a second pass for the total.
     total = "array(struct(NULL AS item, _rows AS count))"
-    entries = f"concat(filter(top, entry -> entry.item IS NOT NULL), {total})"
+    entries = f"concat(filter(top, entry -> {matters}), {total})"
     return (
         sketched.unpivot("_rows", list(columns), "column_name", "top")
         .selectExpr("column_name", f"inline({entries}) AS (value, count)")
