@@ -26,12 +26,12 @@ def rollup_with_depth(rows: DataFrame, columns: Sequence[str], *totals: Column)
 
     Unlike a plain rollup, it gives the grand total (depth 0) for an empty input too.
     """
-    prefixes = [list(columns[:depth]) for depth in range(1, len(columns) + 1)]
     depth = (len(columns) - F.bit_count(F.grouping_id())).alias("depth")
-    subtotals = rows.groupingSets(prefixes, *columns).agg(depth, *totals)
-    grand_total = rows.agg(F.lit(0).alias("depth"), *totals)
-    levels = subtotals.unionByName(grand_total, allowMissingColumns=True)
-    return levels.select("depth", *columns, *grand_total.columns[1:])
+    levels = rows.rollup(*columns).agg(depth, *totals).withColumn("_has_rows", F.lit(True))
+    if_empty = rows.limit(0).agg(F.lit(0).alias("depth"), *totals)
+    both = levels.unionByName(if_empty, allowMissingColumns=True)
+    chosen = latest_per_key(both, ["depth", *columns], ["_has_rows"])
+    return chosen.select("depth", *columns, *if_empty.columns[1:])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
