@@ -28,9 +28,15 @@ EMAIL_PATTERN = (
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without outer white space. Trimming by a long list is slow, so look first."""
-    unpadded = F.rlike(text, F.lit(UNPADDED_PATTERN))
-    return F.call_function("if", unpadded, text, F.btrim(text, F.lit(WHITE_SPACE)))
+    """The text without outer white space.
+
+    Trimming by a long list is slow, so a named column, which costs nothing to read twice, is
+    looked at first.
+    """
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(WHITE_SPACE))
+    name = f"`{text}`"
+    return F.expr(f"if({name} RLIKE r'{UNPADDED_PATTERN}', {name}, btrim({name}, '{WHITE_SPACE}'))")
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -45,14 +45,14 @@ def run_rules(
 
     With `groups`, whose columns every asset must have, each of its rows is tested by itself.
     """
+    assets = {name: _in_utc(rows) for name, rows in assets.items()}
     by = [] if groups is None else groups.columns
     runnable = [rule for rule in rules if _can_run(rule, assets) and rule.column_name not in by]
     described = _describe(spark, rules, runnable)
     if groups is None:
         blanks = described.select("rule_id")
     else:
-        rule_ids = literal_array([rule.rule_id for rule in rules], "bigint")
-        blanks = groups.withColumn("rule_id", F.explode(rule_ids))
+        blanks = groups.withColumn("rule_id", F.explode(_ids(rules)))
 
     counts = [blanks.withColumn("violations", F.lit(0)), *_violation_counts(runnable, assets, by)]
     return (
@@ -67,6 +67,7 @@ def run_rules(
 
 def failing_rows(spark: SparkSession, rules: Sequence[Rule], assets: Assets) -> DataFrame:
     """One row per rule and record that breaks it, with the record's `id` and value as text."""
+    assets = {name: _in_utc(rows) for name, rows in assets.items()}
     runnable = [rule for rule in rules if _can_run(rule, assets)]
     described = _describe(spark, rules, runnable)
     record_id = F.col("id").cast("string").alias("record_id")
@@ -74,8 +75,9 @@ def failing_rows(spark: SparkSession, rules: Sequence[Rule], assets: Assets) ->
     columns = "record_id string, rule_id long, value string"
     failures = [small_table(spark, [], columns)]
     for rows, row_rules in _row_rules(runnable, assets):
-        per_rule = [_tagged(rule, fails=_fails(rule), value=_text(rule)) for rule in row_rules]
-        verdicts = rows.select(record_id, F.inline(F.array(*per_rule)))
+        fails, texts = F.array(*map(_fails, row_rules)), F.array(*map(_text, row_rules))
+        per_rule = F.inline(F.arrays_zip(_ids(row_rules), fails, texts))
+        verdicts = rows.select(record_id, per_rule.alias("rule_id", "fails", "value"))
         failures.append(verdicts.where("fails").drop("fails"))
     if values := _values_to_be_unique(runnable, assets, record_id):
         held, on = union_all(values), ["rule_id", "value"]
@@ -116,9 +118,9 @@ def _violation_counts(
 ) -> Iterator[DataFrame]:
     """Frames of `rule_id` and `violations` that add up to each rule's total within its group."""
     for rows, row_rules in _row_rules(rules, assets):
-        per_rule = [_tagged(rule, violations=F.count_if(_fails(rule))) for rule in row_rules]
-        totals = rows.groupBy(*by).agg(F.array(*per_rule).alias("per_rule"))
-        yield totals.select(*by, F.inline("per_rule"))
+        counts = F.array(*[F.count_if(_fails(rule)) for rule in row_rules])
+        totals = rows.groupBy(*by).agg(F.arrays_zip(_ids(row_rules), counts).alias("per_rule"))
+        yield totals.select(*by, F.inline("per_rule").alias("rule_id", "violations"))
     if values := _values_to_be_unique(rules, assets, *by):
         repeats = repeated_keys(union_all(values), [*by, "rule_id", "value"])
         yield repeats.select(*by, "rule_id", F.lit(1).alias("violations"))
@@ -127,16 +129,16 @@ def _violation_counts(
 def _row_rules(rules: Sequence[Rule], assets: Assets) -> Iterator[tuple[DataFrame, list[Rule]]]:
     for name, rows in assets.items():
         if own := [rule for rule in rules if rule.asset == name and rule.test_name in ROW_TESTS]:
-            yield _in_utc(rows), own
+            yield rows, own
 
 
 def _values_to_be_unique(
     rules: Sequence[Rule], assets: Assets, *carried: Column | str
 ) -> list[DataFrame]:
     return [
-        _in_utc(assets[rule.asset])
-        .where(F.isnotnull(rule.column_name))
-        .select(*carried, _rule_id(rule), _text(rule).alias("value"))
+        assets[rule.asset]
+        .select(*carried, F.expr(f"{rule.rule_id:d}L AS rule_id"), _text(rule).alias("value"))
+        .where("value IS NOT NULL")
         for rule in rules
         if rule.test_name == UNIQUE
     ]
@@ -153,12 +155,8 @@ def _fails(rule: Rule) -> Column:
 
 
 def _text(rule: Rule) -> Column:
-    return F.col(rule.column_name).cast("string")
+    return F.expr(f"string(`{rule.column_name}`)")
 
 
-def _rule_id(rule: Rule) -> Column:
-    return F.expr(f"{rule.rule_id:d}L AS rule_id")
-
-
-def _tagged(rule: Rule, **members: Column) -> Column:
-    return F.struct(_rule_id(rule), *[value.alias(name) for name, value in members.items()])
+def _ids(rules: Sequence[Rule]) -> Column:
+    return literal_array([rule.rule_id for rule in rules], "bigint")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.arrays import literal_array
 from chartledger.functions.text import null_if_empty
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -32,7 +33,7 @@ RECORDS_PER_RUN = 256
 
 def audit_headers(delivery: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each file's header against the expected `fields`: what is missing, extra or out of order."""
-    expected, header = F.lit(list(fields)), F.col("header")
+    expected, header = literal_array(fields, "string"), F.col("header")
     known = F.filter(header, lambda name: F.array_contains(expected, name))
     extra = F.filter(header, lambda name: (name != "") & ~F.array_contains(expected, name))
     readable = field_positions(header, fields).isNotNull()
@@ -97,7 +98,7 @@ def header_names(record: Column) -> Column:
 
 def field_positions(header: Column, fields: Sequence[str]) -> Column:
     """Where each of `fields` stands in a header, or null unless each occurs exactly once."""
-    expected = F.lit(list(fields))
+    expected = literal_array(fields, "string")
     known = F.filter(header, lambda name: F.array_contains(expected, name))
     positions = F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int"))
     return F.when(F.sort_array(known) == F.sort_array(expected), positions)

@@ -33,6 +33,7 @@ def test_cleaning_strips_only_outer_white_space(check):
     untouched = {value: value for value in ("NA", "007", "x", "\u200ba\u200b", "à", "\x00a")}
     blank = dict.fromkeys([None, "", text.WHITE_SPACE])
     check(text.cleaned, padded | one_sided | untouched | blank)
+    check(lambda _: text.cleaned("given"), padded | one_sided | untouched | blank)
     check(text.has_content, dict.fromkeys(untouched, True) | dict.fromkeys(blank, False))
 
 
