@@ -30,7 +30,9 @@ def suggest_languages(raw: DataFrame) -> DataFrame:
     recorded = F.col("preferred_language").alias("recorded_language")
     people = materialize(patients(raw).select("insurance_number", recorded, *SMOOTHING))
     counts = people.groupBy("recorded_language").count().dropna()
-    speakers = dict(counts.orderBy(F.desc("count"), "recorded_language").take(MAX_LANGUAGES))
+    commonest = counts.orderBy(F.desc("count"), "recorded_language").take(MAX_LANGUAGES)
+    # In order of name, since an order by count would let a patient's own entry break a tie.
+    speakers = dict(sorted(commonest))
     languages = literal_array(list(speakers), "string")
 
     evidence, taught = people, people.where(F.array_contains(languages, F.col("recorded_language")))

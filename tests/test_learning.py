@@ -95,8 +95,9 @@ def test_suggested_languages_mostly_equal_the_recorded_ones(spark, request, tabl
     assert result.selectExpr("avg(int(suggested_language = recorded_language))").first()[0] >= least
 
 
-def test_a_patients_own_language_does_not_move_the_suggestion(spark):
-    spoken = {"N1": "Fen", "N2": "Fen", "N3": "Dale", "N4": "Dale", "N5": "Dale"}
+@pytest.mark.parametrize("dale_speakers", [2, 3], ids=["tie", "majority"])
+def test_a_patients_own_language_does_not_move_the_suggestion(spark, dale_speakers):
+    spoken = {"F1": "Fen", "F2": "Fen"} | {f"D{serial}": "Dale" for serial in range(dale_speakers)}
     others = [record(key, nationality="Isle", preferred_language=spoken[key]) for key in spoken]
     answers = set()
     for own in ("Fen", "Unheard", None):
