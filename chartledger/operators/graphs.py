@@ -1,8 +1,9 @@
 """Connected components and shortest routes, iterated to the end with no limit on depth.
 
 Every pass is written to shared scratch space, which cuts the lineage and survives lost
-executors. Neighbourhoods are reduced by partial aggregation and never collected, and joins are
-salted, so a hub with a third of all edges is no harder than any other node.
+executors, and is removed once its last reader is done. Neighbourhoods are reduced by partial
+aggregation and never collected, and joins are salted, so a hub with a third of all edges is no
+harder than any other node.
 """
 
 from __future__ import annotations
@@ -10,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.operators.skew import salted_join
-from chartledger.sources.tables import materialize, materialize_counting
+from chartledger.operators.grouping import union_all
+from chartledger.operators.skew import HotKeys, hot_keys, keep_with_hot_keys, salted_join
+from chartledger.sources.tables import Steps, materialize, scratch_steps
+
+# The route search rewrites its edges without those of settled nodes after this many passes.
+PASSES_PER_PRUNING = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,19 +28,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash, and edges within a group vanish. A constant share of the nodes
     goes in each pass, so even one long chain takes a logarithmic number of ever smaller passes.
     The first pass goes by the nodes' own order, which settles a star around its least node at once.
+    Choosing leaders also counts degrees, so all joins of a pass know its hubs without a sketch.
     """
-    edges, remaining = materialize_counting(edges.where("a != b").select("a", "b"))
-    moves = []
-    while remaining:
-        moves.append(materialize(_choose_leaders(edges, seed=len(moves))))
-        edges, remaining = materialize_counting(_contract(edges, moves[-1]))
-
-    labels = moves.pop() if moves else edges.selectExpr("a AS node", "b AS component")
-    for earlier in reversed(moves):
-        later = labels.selectExpr("node AS component", "component AS final")
-        moved = salted_join(earlier, later, ["component"], "left", spread_by="node")
-        labels = materialize(moved.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
+    with scratch_steps(edges.sparkSession) as steps:
+        rest, remaining = steps.keep_counting(edges.where("a != b").select("a", "b"))
+        passes = []
+        while remaining:
+            chosen = _choose_leaders(rest, seed=len(passes))
+            leaders, hubs = keep_with_hot_keys(steps, chosen, ["node"], 2 * remaining)
+            passes.append((leaders.drop("count"), hubs))
+            contracted, remaining = steps.keep_counting(_contract(rest, *passes[-1]))
+            steps.drop(rest)
+            rest = contracted
+
+        labels = passes.pop()[0] if passes else rest.toDF("node", "component")
+        for earlier, hubs in reversed(passes):
+            later = labels.toDF("component", "final")
+            moved = salted_join(earlier, later, ["component"], "left", spread_by="node", hot=hubs)
+            labels = moved.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,13 +56,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     offer = F.least(ranked("a"), ranked("b")).alias("offer")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    leader = F.min("offer")["node"].alias("component")
+    return offers.groupBy("node").agg(leader, F.count("*").alias("count"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = salted_join(edges, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    half = salted_join(edges, leaders.toDF("a", "leader_a"), ["a"], spread_by="b", hot=hubs)
     return (
-        salted_join(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a", skew_of=edges)
+        salted_join(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a", hot=hubs)
         .where("leader_a != leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
@@ -63,49 +75,81 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     `edges` lead from `node` to `via`; `goals` place a `goal` at a `node`.
 
-    The state is a table of routes, finished (`via` is null) or still open. In each pass an open
-    route learns the best finished route of its `via`, and jumps over that node if only one way
-    leads on from it. Unbranched chains thus double in length per pass, and the table never holds
-    more than one row per edge and one per node.
+    Nodes with only one way on form chains, which are crossed by pointer doubling. The search
+    proper thus runs over forks alone and takes one pass per fork on a route. In the end every
+    node of a chain inherits the route of the chain's end.
     """
-    finished = goals.selectExpr("node", "0L AS hops", "goal", "true AS fresh")
-    opened = edges.where("node != via").selectExpr("node", "via", "1L AS hops", "false AS fresh")
-    start = opened.unionByName(finished, allowMissingColumns=True)
-    routes, longest = materialize_counting(_best_routes(start))
-    improved = longest
-    while improved:
-        # Jumps around a cycle would grow for ever; no shortest route is longer than the table.
-        extended = _extend_routes(routes).where(f"hops <= {longest}")
-        routes, improved = materialize_counting(_best_routes(extended), F.col("fresh"))
-    return routes.where("via IS NULL").select("node", "hops", "goal")
-
-
-def _best_routes(routes: DataFrame) -> DataFrame:
-    """The shortest of equal-ended routes. On a tie the old one wins, so it is not `fresh`."""
-    best = F.min(F.struct("hops", "goal", "fresh")).alias("best")
-    return routes.groupBy("node", "via").agg(best).select("node", "via", "best.*")
-
-
-def _extend_routes(routes: DataFrame) -> DataFrame:
-    is_open = F.isnotnull("via")
-    ahead = routes.groupBy(F.col("node").alias("via")).agg(
-        F.min(F.when(~is_open, F.struct("hops", "goal"))).alias("best"),
-        F.min(F.when(is_open, F.struct("hops", "via"))).alias("way"),
-        F.count_if(is_open).alias("ways"),
-    )
-    steps = salted_join(routes.where(is_open), materialize(ahead), ["via"], spread_by="node")
-    learned = steps.where("best IS NOT NULL").selectExpr(
-        "node", "hops + best.hops AS hops", "best.goal AS goal", "true AS fresh"
-    )
-    still_open = steps.where("ways > 0").selectExpr(
-        "node",
-        "if(ways = 1, way.via, via) AS via",
-        "if(ways = 1, hops + way.hops, hops) AS hops",
-        "false AS fresh",
-    )
-    return (
-        routes.where(~is_open)
-        .withColumn("fresh", F.lit(False))
-        .unionByName(learned, allowMissingColumns=True)
-        .unionByName(still_open.where("node != via"), allowMissingColumns=True)
-    )
+    nearest = [F.lit(0).cast("long").alias("hops"), F.min("goal").alias("goal")]
+    arrived = materialize(goals.groupBy("node").agg(*nearest))
+    with scratch_steps(edges.sparkSession) as steps:
+        ways, total = steps.keep_counting(edges.where("node != via").distinct())
+        counted = ways.groupBy("node").agg(F.count("*").alias("count"), F.min("via").alias("via"))
+        away = counted.join(arrived, "node", "left_anti")
+        exits, hubs = keep_with_hot_keys(steps, away, ["node"], total)
+        chains = _chain_ends(steps, exits.where("count = 1").drop("count"))
+
+        forks = exits.where("count > 1")
+        branches = salted_join(ways, forks, ["node"], "left_semi", spread_by="via", hot=hubs)
+        ends = chains.toDF("via", "far", "further")
+        leaps = salted_join(branches, ends, ["via"], "left", spread_by="node", skew_of=ways)
+        leap = ["node", "coalesce(far, via) AS via", "1 + coalesce(further, 0) AS hops"]
+        routes = _search(steps, steps.keep(leaps.selectExpr(*leap)), arrived)
+        return routes.unionByName(materialize(_extend(chains, routes)))
+
+
+def _chain_ends(steps: Steps, links: DataFrame) -> DataFrame:
+    """Follow single links to their end: `node`, that end as `via`, and `hops`. Cycles have none."""
+    jumping, ended = links.selectExpr("node", "via", "1L AS hops", "false AS ended"), []
+    while True:
+        ahead = union_all([jumping, *ended]).toDF("via", "far", "further", "ends")
+        jumped = salted_join(jumping, ahead, ["via"], "left", spread_by="node").selectExpr(
+            "node",
+            "coalesce(far, via) AS via",
+            "hops + coalesce(further, 0) AS hops",
+            "coalesce(ends, true) AS ended",
+        )
+        jumped, seen = steps.keep_observing(jumped, go_on=F.expr("any(ended) AND any(NOT ended)"))
+        ended.append(jumped.where("ended"))
+        jumping = jumped.where("NOT ended")
+        if not seen["go_on"]:
+            return union_all(ended).drop("ended")
+
+
+def _search(steps: Steps, leaps: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Spread routes backwards from the goals over `leaps`, joining only the routes that changed.
+
+    Every later offer is longer than the least that this pass can make, so a route no longer than
+    that is settled: it is never written again, and its node's leaps are dropped.
+    """
+    hubs = hot_keys(leaps, ["via"])
+    result, settled, unpruned = Steps(), [arrived], []
+    changed, waiting, least_changed = arrived, arrived.limit(0), 0
+    while least_changed is not None:
+        if len(unpruned) == PASSES_PER_PRUNING:
+            live = salted_join(leaps, union_all(unpruned), ["node"], "left_anti", spread_by="via")
+            stale, leaps, unpruned = leaps, steps.keep(live), []
+            steps.drop(stale)
+        best = _best_routes(waiting, offers=_extend(leaps, changed, hubs))
+        if unpruned:
+            best = best.join(union_all(unpruned), "node", "left_anti")
+        best, seen = result.keep_observing(best, least=F.expr("min(if(changed, hops, NULL))"))
+        is_final = F.col("hops") <= least_changed + 1
+        settled.append(best.where(is_final).drop("changed"))
+        unpruned.append(settled[-1])
+        waiting = best.where(~is_final).drop("changed")
+        changed, least_changed = best.where("changed").drop("changed"), seen["least"]
+    return union_all([*settled, waiting])
+
+
+def _extend(leaps: DataFrame, routes: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    """The routes that begin with a leap and go on by the route of its `via`."""
+    onward = routes.toDF("via", "further", "goal")
+    joined = salted_join(leaps, onward, ["via"], spread_by="node", hot=hubs)
+    return joined.selectExpr("node", "hops + further AS hops", "goal")
+
+
+def _best_routes(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's shortest route, `changed` if an offer beats what was known."""
+    both = known.withColumn("changed", F.lit(False)).union(offers.select("*", F.lit(True)))
+    best = F.min(F.struct("hops", "goal", "changed")).alias("best")
+    return both.groupBy("node").agg(best).select("node", "best.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.arrays import literal_array
 from chartledger.operators.sketches import frequent_values
+from chartledger.sources.tables import Steps
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys.
 MIN_HOT_SHARE = 0.0005
 
+# Into how many pieces to divide each hot key, by the hash of the key.
+HotKeys = Mapping[int, int]
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -29,17 +34,20 @@ def salted_join(
     *,
     spread_by: str,
     skew_of: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti equi-join in which `left` may have hot keys.
 
     Rows of a hot key are divided by a hash of their `spread_by` column, and only that key's
     `right` rows are copied to each division. Adaptive execution cannot do this when `right` is
-    an aggregate on the join key, which is the usual case here. Hot keys are looked for in
-    `skew_of`, a cheaper frame with keys distributed like those of `left`, or else in `left`.
+    an aggregate on the join key, which is the usual case here. Unless the `hot` keys are known,
+    they are looked for in `skew_of`, a cheaper frame with keys distributed like those of `left`,
+    or else in `left`.
     """
     if _is_small(right):
         return left.join(right, list(on), how)
-    hot = _divisions(left if skew_of is None else skew_of, on)
+    if hot is None:
+        hot = hot_keys(left if skew_of is None else skew_of, on)
     left, right, salts = _salted(left, right, on, hot, spread_by)
     return left.join(right, [*on, *salts], how).drop(*salts)
 
@@ -50,14 +58,43 @@ def grid_join(
     """An inner equi-join in which either side may have hot keys: `salted_join` both ways."""
     if _is_small(right):
         return left.join(right, list(on))
-    hot_left, hot_right = _divisions(left, on), _divisions(right, on)
+    hot_left, hot_right = hot_keys(left, on), hot_keys(right, on)
     left, right, rows = _salted(left, right, on, hot_left, spread_by[0])
     right, left, columns = _salted(right, left, on, hot_right, spread_by[1])
     return left.join(right, [*on, *rows, *columns]).drop(*rows, *columns)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would fill half a task, found by a sketch in one pass over `rows`."""
+    spark = rows.sparkSession
+    hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    hot = frequent_values(hashed, ["key_hash"], _hot_share(spark)).collect()
+    return _divisions(spark, {key.value: key.approx_rows / key.total_rows for key in hot})
+
+
+def keep_with_hot_keys(
+    steps: Steps, counts: DataFrame, keys: Sequence[str], total: int
+) -> tuple[DataFrame, HotKeys]:
+    """Keep a table that has each key's `count` among `total` rows, and note the hot keys too."""
+    spark = counts.sparkSession
+    is_hot = F.col("count") > max(total * _hot_share(spark), 1)
+    hot = F.collect_list(F.when(is_hot, F.array(F.xxhash64(*keys), "count")))
+    kept, seen = steps.keep_observing(counts, hot=F.to_json(hot))
+    return kept, _divisions(spark, {key: count / total for key, count in json.loads(seen["hot"])})
+
+
+def _hot_share(spark: SparkSession) -> float:
+    return max(0.5 / shuffle_tasks(spark), MIN_HOT_SHARE)
+
+
+def _divisions(spark: SparkSession, shares: Mapping[int, float]) -> HotKeys:
+    """Pieces of a quarter of a task each, for keys with the given shares of the rows."""
+    pieces = 4 * shuffle_tasks(spark)
+    return {key: math.ceil(pieces * share) for key, share in shares.items()}
+
+
 def _salted(
-    divided: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, int], spread_by: str
+    divided: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with a salt column if any key is hot, and the columns that were added."""
     if not hot:
@@ -76,11 +113,3 @@ def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast `rows`, so that no key is shuffled."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _divisions(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By key hash, into how many pieces to divide each key that would fill half a task."""
-    pieces = 2 * shuffle_tasks(rows.sparkSession)
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    hot = frequent_values(hashed, ["key_hash"], max(1 / pieces, MIN_HOT_SHARE)).collect()
-    return {key.value: math.ceil(2 * pieces * key.approx_rows / key.total_rows) for key in hot}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,11 +14,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chartledger.model import Table
+from chartledger.session import defaults
 from chartledger.sources.folders import ScratchFolder
 
 # A stream that starts on a large backlog works through it in batches of about this size.
 BATCH_BYTES = 256 * 2**30
 
+# Otherwise shuffle files stay until the JVM happens to collect their plan as garbage.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class SchemaError(ValueError):
     """Files lack some of a table's columns."""
@@ -70,40 +75,75 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_counting(rows: DataFrame, path: str, counted: Column | None = None) -> int:
-    """Write a new Parquet folder, and count on the way all rows or those where `counted` holds."""
+def write_observing(rows: DataFrame, path: str, **aggregates: Column) -> dict[str, Any]:
+    """Write a new Parquet folder, and compute some aggregates of its rows on the way."""
     seen = Observation()
-    count = F.count("*") if counted is None else F.count_if(counted)
-    rows.observe(seen, count.alias("count")).write.parquet(path)
-    return seen.get["count"]
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    (rows.observe(seen, *named) if named else rows).write.parquet(path)
+    return seen.get if named else {}
+
 
+def write_counting(rows: DataFrame, path: str) -> int:
+    """Write a new Parquet folder, and count its rows on the way."""
+    return write_observing(rows, path, count=F.count("*"))["count"]
 
-def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
-    """Compute `rows` once into shared scratch space, where they outlive any executor.
 
-    This cuts the lineage, and later joins are planned on the table's true size.
+class Steps:
+    """Intermediate results as tables in shared scratch space, where they outlive any executor.
+
+    Keeping a frame cuts its lineage, and later joins are planned on the table's true size.
     """
-    path = _step_path(rows, folder)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and return the written table."""
+        return self.keep_observing(rows)[0]
+
+    def keep_counting(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`keep`, together with the number of rows."""
+        kept, seen = self.keep_observing(rows, count=F.count("*"))
+        return kept, seen["count"]
+
+    def keep_observing(
+        self, rows: DataFrame, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """`keep`, together with some aggregates of the rows."""
+        folder = ScratchFolder(rows.sparkSession, "step")
+        seen = write_observing(rows, f"{folder.uri}/rows", **aggregates)
+        kept = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+        self._folders[kept] = folder
+        return kept, seen
+
+    def drop(self, *kept: DataFrame) -> None:
+        """Remove kept tables that nothing will read again."""
+        for table in kept:
+            self._folders.pop(table).remove()
 
-def materialize_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, together with the count of `write_counting`."""
-    path = _step_path(rows)
-    count = write_counting(rows, path, counted)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    def drop_all(self) -> None:
+        """Remove every kept table."""
+        self.drop(*self._folders)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for one block, giving the space back afterwards."""
-    folder = ScratchFolder(rows.sparkSession, "step")
+def scratch_steps(spark: SparkSession) -> Iterator[Steps]:
+    """`Steps` that are removed when the block ends. Shuffle files go after every single step."""
+    steps = Steps()
     try:
-        yield materialize(rows, folder)
+        with defaults(spark, PROMPT_SHUFFLE_CLEANUP):
+            yield steps
     finally:
-        folder.remove()
+        steps.drop_all()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`Steps.keep` for a table that a lazy result reads: it stays until the application ends."""
+    return Steps().keep(rows)
 
 
-def _step_path(rows: DataFrame, folder: ScratchFolder | None = None) -> str:
-    return f"{(folder or ScratchFolder(rows.sparkSession, 'step')).uri}/rows"
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one block, giving the space back afterwards."""
+    with scratch_steps(rows.sparkSession) as steps:
+        yield steps.keep(rows)
