@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but U+0009 to U+000D and U+0020, which is all that Java calls space.
+WORD_PATTERN = r"\S+"
 
 # The host of a URL: what follows the scheme and any user, up to a port, path, query or fragment.
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"

@@ -156,7 +156,9 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweigh the sources at an unchanged total, and say how many words each document gives."""
-    planned = plan_mix(read_table(spark, data_dir, DOCUMENTS), cycling_weights(SOURCE_WEIGHTS))
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mix(sizes, cycling_weights(SOURCE_WEIGHTS), size=F.col("size"))
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
