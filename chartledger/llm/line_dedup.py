@@ -3,7 +3,8 @@
 Menus and footers recur on many pages of one host, however rare they are in the corpus. A line is
 boilerplate on a host if the pages that hold it, divided by all pages of the host, exceed a ratio.
 Only Spark's own functions are used. Lines are counted as 64-bit hashes with partial aggregation,
-and joins on a host or a line are salted, so neither a large host nor a common line is a problem.
+and joins on a host are salted, so neither a large host nor a common line is a problem. Pages are
+shuffled only if the lists of all hosts are too large to be broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartledger.llm.columns import boxed, unboxed
 from chartledger.operators.skew import HotKeys, keep_with_hot_keys, salted_join
-from chartledger.sources.tables import Steps, materialize, scratch_steps
+from chartledger.sources.tables import Steps, scratch_steps
 
 # Lines are compared without these characters at their ends.
 PADDING = " \t\r"
@@ -41,40 +42,41 @@ def drop_boilerplate_lines(
     `key` only spreads the work, and may be null.
     """
     host = F.col(host) if isinstance(host, str) else host
-    site = F.xxhash64(host.isNull(), host)
-    page = F.struct(F.xxhash64(key, site).alias("place"), F.xxhash64(text).alias("content"))
-    keyed = boxed(pages, site=site, page=page)
-    lines = F.split(F.col("row")[text], "\n")
-
-    with scratch_steps(pages.sparkSession) as steps:
-        split = keyed.select("site", "page", F.transform(lines, _line_hash).alias("lines"))
-        boilerplate, hot = _keep_boilerplate(steps, split, ratio, least_pages)
-        placed = split.select("site", "page", F.posexplode_outer("lines").alias("place", "line"))
-        found = salted_join(
-            placed.dropna(), boilerplate, ["site", "line"], "left_semi", spread_by="page", hot=hot
-        )
-        cuts = materialize(found.groupBy("page").agg(F.collect_set("place").alias("cut")))
-
-    # The lines are bound to a variable, or the text would be split again for every one that stays.
-    rest = F.when(F.isnotnull("cut"), F.transform(F.array(lines), _without_cut_lines)[0])
-    results = {text: F.coalesce(rest, F.col("row")[text])}
-    dropped = F.coalesce(F.array_size("cut"), F.lit(0))
-    return unboxed(keyed.join(cuts, "page", "left"), **results, lines_dropped=dropped)
-
-
-def _keep_boilerplate(
-    steps: Steps, split: DataFrame, ratio: float, least_pages: int
+    site, lines = F.xxhash64(host.isNull(), host), F.split(text, "\n")
+    hashed = pages.select(site.alias("site"), F.transform(lines, _line_hash).alias("lines"))
+    lists, hot = _boilerplate_by_site(hashed, ratio, least_pages)
+
+    keyed = boxed(pages, site=site, spread=F.xxhash64(key))
+    listed = salted_join(keyed, lists, ["site"], "left", spread_by="spread", hot=hot)
+    split = listed.withColumn("lines", F.split(F.col("row")[text], "\n"))
+    is_cut = F.transform(F.transform("lines", _line_hash), _is_boilerplate)
+    kept = F.array_compact(F.zip_with("lines", is_cut, lambda line, cut: F.when(~cut, line)))
+    dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
+    results = {text: F.array_join("kept", "\n"), "lines_dropped": dropped}
+    return unboxed(split.withColumn("kept", kept), **results)
+
+
+def _boilerplate_by_site(
+    hashed: DataFrame, ratio: float, least_pages: int
 ) -> tuple[DataFrame, HotKeys]:
-    """The `site` and `line` of all boilerplate, and which of them are hot keys."""
-    held = split.select("site", F.explode_outer(F.array_distinct("lines")).alias("line")).dropna()
-    recurring, seen = steps.keep_observing(
-        held.groupBy("site", "line").count().where(F.col("count") >= least_pages),
-        total=F.sum("count"),
-    )
-    sites = steps.keep(split.groupBy("site").agg(F.count("*").alias("pages")))
-    shares = salted_join(recurring, sites, ["site"], spread_by="line")
-    frequent = shares.where(F.col("count") / F.col("pages") > ratio).drop("pages")
-    return keep_with_hot_keys(steps, frequent, ["site", "line"], seen["total"] or 0)
+    """Each `site` that has any with its sorted `boilerplate`, and which sites are hot keys.
+
+    However many pages a site has, its list is shorter than its mean page's lines over `ratio`.
+    """
+    with scratch_steps(hashed.sparkSession) as steps:
+        held = hashed.select("site", F.explode_outer(F.array_distinct("lines")).alias("line"))
+        counted = held.dropna().groupBy("site", "line").agg(F.count("*").alias("holders"))
+        recurring = steps.keep(counted.where(F.col("holders") >= least_pages))
+        sites, seen = steps.keep_observing(hashed.groupBy("site").count(), pages=F.sum("count"))
+        powers = "sequence(int(log2(size(boilerplate))), 0)"
+        lists = (
+            salted_join(recurring, sites, ["site"], spread_by="line")
+            .where(F.col("holders") / F.col("count") > ratio)
+            .groupBy("site", "count")
+            .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+            .withColumn("strides", F.expr(f"transform({powers}, power -> shiftleft(1, power))"))
+        )
+        return keep_with_hot_keys(Steps(), lists, ["site"], seen["pages"] or 0)
 
 
 def _line_hash(line: Column) -> Column:
@@ -82,6 +84,11 @@ def _line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def _without_cut_lines(lines: Column) -> Column:
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
-    return F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
+def _is_boilerplate(line: Column) -> Column:
+    """Look a hash up by bisection, where `array_contains` would read the site's whole list."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get("boilerplate", place + stride) <= line, place + stride).otherwise(place)
+
+    found = F.get("boilerplate", F.aggregate("strides", F.lit(0), advance))
+    return F.coalesce(found == line, F.lit(False))
