@@ -32,6 +32,7 @@ from chartledger.llm.batches import (
     text_slices,
     to_lists,
 )
+from chartledger.llm.columns import boxed, unboxed
 from chartledger.llm.merge_replay import Vocabulary, encode_words
 
 # The GPT-2 pattern that divides a text into the words that are encoded separately.
@@ -41,7 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 # The text whose words are pooled for one replay.
-SHARD_BYTES = 12 * 2**20
+SHARD_BYTES = 6 * 2**20
 
 # Packed ids are little-endian unsigned 32-bit integers, as training loaders map them.
 PACKED_ID = np.dtype("<u4")
@@ -120,11 +121,10 @@ def encode_texts(
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for shard in text_slices(batches, SHARD_BYTES):
-            yield from map(_pack, tokenizer.encode(shard)) if packed else tokenizer.encode(shard)
+        return _encoded(batches, tokenizer, packed)
 
     # Unless told otherwise, Spark may run the function again for each use of its result.
-    encoder = F.arrow_udf(encode, "binary" if packed else "array<int>").asNondeterministic()
+    encoder = F.arrow_udf(encode, _id_type(packed)).asNondeterministic()
     return documents.withColumn(output, encoder(text))
 
 
@@ -149,6 +149,31 @@ def decode_ids(
     return rows.withColumn(output, F.arrow_udf(decode, "binary").asNondeterministic()(ids))
 
 
+def round_trip(
+    documents: DataFrame, tokenizer: Tokenizer, *, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """The `token_ids` of `encode_texts` and the `decoded` of `decode_ids`, from one worker."""
+    decoder = tokenizer.decoder()
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, tokenizer, packed):
+            decoded = decoder(_unpack(ids) if packed else ids)
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both = F.arrow_udf(there_and_back, f"token_ids {_id_type(packed)}, decoded binary")
+    coded = boxed(documents, coded=both.asNondeterministic()(text))
+    return unboxed(coded, token_ids=F.col("coded.token_ids"), decoded=F.col("coded.decoded"))
+
+
+def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer, packed: bool) -> Iterator[pa.Array]:
+    for shard in text_slices(batches, SHARD_BYTES):
+        yield from map(_pack, tokenizer.encode(shard)) if packed else tokenizer.encode(shard)
+
+
+def _id_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
 def _phrases(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces that split into words by themselves, and the `offsets` of the texts.
 

@@ -20,6 +20,9 @@ from chartledger.llm.batches import offsets
 
 NONE = -1
 
+# The first index is built from this many positions at a time, which bounds its working arrays.
+INDEXED_AT_ONCE = 2**17
+
 
 class Vocabulary:
     """Tokens by rank, which is also their id, and the pairs of tokens that merge into another."""
@@ -82,7 +85,8 @@ class _Replay:
         self._pair_ranks = np.full(self._end + 1, NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._note_pairs(np.arange(self._end, dtype=np.int32))
+        for first in range(0, self._end, INDEXED_AT_ONCE):
+            self._note_pairs(np.arange(first, min(first + INDEXED_AT_ONCE, self._end)))
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         while self._due:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartledger.functions.text import ascii_lower
 from chartledger.llm import warc
 from chartledger.llm.batches import to_batches
-from chartledger.llm.bpe import PACKED_ID, Tokenizer, decode_ids, encode_texts
+from chartledger.llm.bpe import PACKED_ID, Tokenizer, round_trip
 from chartledger.llm.chat import format_conversations, read_back
 from chartledger.llm.columns import word_count
 from chartledger.llm.exact_dedup import duplicate_groups
@@ -122,9 +122,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the result."""
-    tokenizer = multilingual_tokenizer()
-    encoded = encode_texts(read_table(spark, data_dir, DOCUMENTS), tokenizer, packed=True)
-    return decode_ids(encoded.select("doc_id", "token_ids"), tokenizer).selectExpr(
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    return round_trip(documents, multilingual_tokenizer(), packed=True).selectExpr(
         "doc_id",
         f"length(token_ids) DIV {PACKED_ID.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

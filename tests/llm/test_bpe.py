@@ -9,7 +9,7 @@ import tiktoken
 
 from chartledger.functions.text import WHITE_SPACE
 from chartledger.llm import queries
-from chartledger.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
+from chartledger.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts, round_trip
 from chartledger.llm.merge_replay import Vocabulary
 from chartledger.sources.tables import small_table
 from tests.llm.corpus import cluttered, documents, prose, sample_rows
@@ -54,9 +54,14 @@ def test_random_characters_are_encoded_as_by_tiktoken(tokenizer, pattern):
     assert encode(tokenizer, texts) == list(map(library_encoder(tokenizer), texts))
 
 
-def test_odd_rows_are_encoded_and_decoded_exactly(spark, tokenizer):
+def in_two_steps(rows, tokenizer):
+    return decode_ids(encode_texts(rows, tokenizer), tokenizer)
+
+
+@pytest.mark.parametrize("there_and_back", [in_two_steps, round_trip])
+def test_odd_rows_are_encoded_and_decoded_exactly(spark, tokenizer, there_and_back):
     rows = [(None, "twice")] * 2 + list(enumerate([None, *ODD_TEXTS, prose("long", 300_000)]))
-    decoded = decode_ids(encode_texts(cluttered(documents(spark, rows)), tokenizer), tokenizer)
+    decoded = there_and_back(cluttered(documents(spark, rows)), tokenizer)
     expected = library_encoder(tokenizer)
     assert tuples(decoded, "doc_id", "token_ids", "decoded") == [
         (number, expected(text or ""), (text or "").encode()) for number, text in rows
