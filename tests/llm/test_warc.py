@@ -32,7 +32,8 @@ def captures_in(spark, folder):
 def round_trip(spark, folder, *pages, **options):
     archive(spark, folder, *pages, **options)
     page_id, original = (warc.metadata_field(name, "Page-Id") for name in ("metadata", "original"))
-    return captures_in(spark, folder).select(page_id.alias("id"), original.alias("of"), "response.*")
+    captures = captures_in(spark, folder)
+    return captures.select(page_id.alias("id"), original.alias("of"), "response.*")
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
