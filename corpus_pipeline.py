@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.llm.bpe import decode_ids, encode_texts
+from chartledger.llm.bpe import round_trip
 from chartledger.llm.columns import WORD_PATTERN, or_empty
 from chartledger.llm.jaccard_join import drop_near_duplicates
 from chartledger.llm.line_dedup import drop_boilerplate_lines
@@ -51,8 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for null text, and whether they decode to its text again."""
-    tokenizer = multilingual_tokenizer()
-    return decode_ids(encode_texts(docs.select(DOCUMENTS.columns), tokenizer), tokenizer).select(
+    return round_trip(docs.select(DOCUMENTS.columns), multilingual_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
