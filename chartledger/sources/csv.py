@@ -21,8 +21,11 @@ BYTE_ORDER_MARK = "\ufeff"
 
 RECORD_ORDER = ("file_id", "file_name", "record_no")
 
+# What stands between the enclosing quotes of a field.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
 # A record ends at LF or CRLF outside quotes. Quotes count only at the start of a field.
-RECORD_PATTERN = r'(?:[^"\r\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|"|\r(?!\n))++'
+RECORD_PATTERN = rf'(?:[^"\r\n]++|(?<![^,\n])"{QUOTED_TEXT}"|"|\r(?!\n))++'
 
 # One field and its closing comma; the group leaves out the enclosing quotes.
 FIELD_PATTERN = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'

@@ -1,8 +1,8 @@
-"""CSV files too large for one task, read in blocks although records may span lines.
+"""CSV files too large for one task, read in blocks by the grammar of `csv.RECORD_PATTERN`.
 
-A line break is inside quotes if an odd number of quotes comes before it in the file, which takes
-the file to have no stray quotes. A block cannot know that number. So each block counts its quotes,
-and its records for both cases, and a running total over one row per block settles which holds.
+A line starts either inside a quoted field or outside, and a block cannot know which holds for its
+first line. So each line notes how it would end in both cases, each block composes those, and a
+pass over one row per block settles the truth. A quote that nothing later closes is ordinary text.
 """
 
 from __future__ import annotations
@@ -13,30 +13,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartledger.operators.skew import salted_join
-from chartledger.sources.csv import BYTE_ORDER_MARK, field_positions, header_names
+from chartledger.sources.csv import QUOTED_TEXT, field_positions, header_names
 from chartledger.sources.tables import materialize
 
+# A line that, read from outside, opens a quoted field and does not close it.
+LEAVES_OPEN_PATTERN = rf'\A(?:[^"]++|(?<![^,])"{QUOTED_TEXT}"|(?<=[^,])")*+"'
+
+# A line that would close a field that is open at its start.
+CLOSES_PATTERN = rf'\A{QUOTED_TEXT}"'
+
 
 def records_of_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The `split_records` of files that Spark's text source has cut at every LF."""
-    # Written once, because a line's position is only stable within one scan.
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-            r"value NOT IN ('', '\r') AS filled",
-        )
-    )
-    headers = _join_lines(_number_lines(lines.where("block = 0")).where("record_no = 0"))
-    layouts = materialize(
-        headers.withColumn("header", F.regexp_replace("record", rf"\A{BYTE_ORDER_MARK}", ""))
-        .withColumn("header", header_names(F.col("header")))
-        .select("file_name", field_positions(F.col("header"), fields).alias("positions"))
-    )
-    records = _join_lines(_number_lines(lines))
+    lines, blocks = _lines_and_blocks(text)
+    positions = field_positions(F.col("header"), fields).alias("positions")
+    headers = _headers(lines, blocks).withColumn("header", header_names(F.col("record")))
+    layouts = materialize(headers.select("file_name", positions))
+    records = _join_lines(_number_lines(lines, blocks))
     return (
         salted_join(records, layouts, ["file_name"], spread_by="record_no", skew_of=lines)
         .where("record_no = 0 OR positions IS NOT NULL")
@@ -44,31 +37,118 @@ def records_of_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its `record_no`, and say whether it `is_whole`. Empty lines are dropped."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("position")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    lines = lines.withColumn("parity", _sum_before("quotes", in_block) % 2)
-    blocks = (
-        lines.groupBy("file_name", "block")
+def headers_of_lines(text: DataFrame) -> DataFrame:
+    """The same files as a delivery whose `content` is only the header record."""
+    headers = _headers(*_lines_and_blocks(text))
+    return headers.selectExpr("bigint(NULL) AS file_id", "file_name", "record AS content")
+
+
+def _lines_and_blocks(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lines, and for each block what its lines need to know of the rest of their file."""
+    line, has_quote = F.col("value"), F.col("value").contains('"')
+    # Written once, because a line's position is only stable within one scan.
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_size"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            line.alias("line"),
+            (has_quote & line.rlike(CLOSES_PATTERN)).alias("closes"),
+            (has_quote & line.rlike(LEAVES_OPEN_PATTERN)).alias("opens"),
+            (~has_quote | F.concat(F.lit('"'), line).rlike(LEAVES_OPEN_PATTERN)).alias("stays"),
+        )
+    )
+    return lines, materialize(_settle_blocks(_summarize_blocks(lines)))
+
+
+def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each step starts inside a field, `if_outside` or `if_inside` the first does.
+
+    A step ends inside if it `opens` from outside or `stays` from inside. It thus keeps the state,
+    flips it, or sets it whatever it was, and only the flips since the last setting count.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = steps.withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(earlier))
+    setting = F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), True).over(earlier)
+    states = {
+        name: (F.coalesce(setting, F.lit(first)) + F.col("flips")) % 2 == 1
+        for first, name in enumerate(["if_outside", "if_inside"])
+    }
+    return counted.withColumns(states)
+
+
+def _summarize_blocks(lines: DataFrame) -> DataFrame:
+    """Each block as one step, with the records that start in it in either case.
+
+    Lines after its last closing one are its `tail`: they go on a field only if a later block
+    closes that.
+    """
+    whole_block = Window.partitionBy("file_name", "block")
+    last_closing = F.max(F.when(F.col("closes"), F.col("position"))).over(whole_block)
+    return (
+        _with_states(lines, whole_block.orderBy("position"))
+        .withColumn("last_closing", F.coalesce(last_closing, F.lit(-1)))
+        .selectExpr("*", r"line NOT IN ('', '\r') AS filled", "position > last_closing AS in_tail")
+        .groupBy("file_name", "block", "file_size", "last_closing")
         .agg(
-            F.sum("quotes").alias("quotes"),
-            F.expr("count_if(filled AND parity = 0) AS even_lines"),
-            F.expr("count_if(filled AND parity = 1) AS odd_lines"),
+            F.expr("max_by(if(if_outside, stays, opens), position) AS opens"),
+            F.expr("max_by(if(if_inside, stays, opens), position) AS stays"),
+            F.expr("count_if(filled AND NOT in_tail AND NOT if_outside) AS records_if_outside"),
+            F.expr("count_if(filled AND NOT in_tail AND NOT if_inside) AS records_if_inside"),
+            F.expr("count_if(filled AND in_tail) AS tail"),
+            F.expr("sum(octet_length(line) + 1) AS bytes"),
+            F.expr("max(position) AS last_position"),
+        )
+    )
+
+
+def _settle_blocks(blocks: DataFrame) -> DataFrame:
+    """Whether each block starts `inside`, and how many records start `earlier` in its file."""
+    whole_file = Window.partitionBy("file_name")
+    last_closer = F.max(F.expr("if(last_closing >= 0, block, -1)")).over(whole_file)
+    tail_inside = F.expr("if(inside, stays, opens)") & (F.col("block") < last_closer)
+    records = "if(inside, records_if_inside, records_if_outside) + if(tail_inside, 0, tail)"
+    # The text source drops a byte order mark of three bytes, and does not tell of a missing LF.
+    lacks_final_lf = (F.col("file_size") - F.sum("bytes").over(whole_file)).isin(-1, 2)
+    is_last = F.col("block") == F.max("block").over(whole_file)
+    return (
+        _with_states(blocks, whole_file.orderBy("block"))
+        .withColumnRenamed("if_outside", "inside")
+        .withColumn("tail_inside", tail_inside)
+        .withColumn("records", F.expr(records))
+        .select(
+            *("file_name", "block", "inside", "tail_inside", "last_closing"),
+            _sum_before("records", whole_file.orderBy("block")).alias("earlier"),
+            F.when(is_last & lacks_final_lf, F.col("last_position")).alias("unended"),
+            (is_last & (F.sum("records").over(whole_file) == 0)).alias("ends_blank_file"),
+            "last_position",
         )
-        .withColumn("outside", _sum_before("quotes", in_file) % 2)
-        .withColumn("records", F.expr("if(outside = 0, even_lines, odd_lines)"))
-        .select("file_name", "block", "outside", _sum_before("records", in_file).alias("earlier"))
     )
-    started = F.count_if(F.expr("parity = outside")).over(in_block)
+
+
+def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each line its `record_no`, and say whether it `is_whole`.
+
+    Empty lines are dropped, but for one that stands for the header of a file with nothing else.
+    """
+    in_block = Window.partitionBy("file_name", "block").orderBy("position")
+    goes_on = "if(position > last_closing, tail_inside, if(inside, if_inside, if_outside))"
     return (
-        lines.join(blocks, ["file_name", "block"])
-        .where("filled OR parity != outside")
-        .withColumn("record_no", F.col("earlier") + started - 1)
-        .withColumn("is_whole", F.expr("parity = outside AND quotes % 2 = 0"))
+        _with_states(lines.join(blocks, ["file_name", "block"]), in_block)
+        .withColumn("goes_on", F.expr(goes_on))
+        .withColumn("line", F.expr(r"if(position <=> unended, line || '\r', line)"))
+        .where(r"goes_on OR line NOT IN ('', '\r') OR ends_blank_file AND position = last_position")
+        .withColumn("started", F.count_if(~F.col("goes_on")).over(in_block))
+        .withColumn("record_no", F.expr("earlier + started - 1"))
+        .withColumn("is_whole", F.expr("NOT goes_on AND NOT opens"))
     )
 
 
+def _headers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    return _join_lines(_number_lines(lines, blocks.where("earlier <= 1")).where("record_no = 0"))
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the lines of records that span several are shuffled."""
     whole = lines.where("is_whole").select("file_name", "record_no", F.col("line").alias("record"))

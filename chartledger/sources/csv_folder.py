@@ -5,6 +5,7 @@ Files in a folder have no `file_id`; their full path is the `file_name` and give
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chartledger.sources.csv import split_records
-from chartledger.sources.csv_blocks import records_of_lines
-from chartledger.sources.tables import BATCH_BYTES, file_stream, small_table
+from chartledger.sources.csv_blocks import headers_of_lines, records_of_lines
+from chartledger.sources.tables import BATCH_BYTES, file_stream
 
 FILE_PATTERN = "*.{csv,CSV}"
 
@@ -21,16 +22,12 @@ FILE_PATTERN = "*.{csv,CSV}"
 WHOLE_FILE_BYTES = 64 * 2**20
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder as a delivery: one row per file, with its whole `content`, so under 2 GB."""
-    files = _files(spark.read, folder)
-    return _as_delivery(files).union(_empty_files(files))
-
-
-def stream_delivery(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The files that land in a folder as a streaming delivery. Files of no bytes do not show."""
-    columns = "path string, modificationTime timestamp, length long, content binary"
-    return _as_delivery(_files(file_stream(spark, columns, batch_bytes), folder))
+def read_headers(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The folder as a delivery for `audit_headers`: of a large file, only the header is there."""
+    small, large = _small_and_large(spark, folder, whole_file_bytes)
+    return small if large is None else small.unionByName(headers_of_lines(large))
 
 
 def read_records(
@@ -40,14 +37,53 @@ def read_records(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The `split_records` of a folder. Files may be of any size; large ones go to many tasks."""
+    return _records(*_small_and_large(spark, folder, whole_file_bytes), fields)
+
+
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int = BATCH_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The files that land in a folder, for `records_of_files`. Files of no bytes do not show.
+
+    A small file comes with its `content`, a large one only with its `path`.
+    """
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    files = _files(file_stream(spark, columns, batch_bytes), folder)
+    is_small = F.col("length") <= whole_file_bytes
+    large = files.where(~is_small).select("path")
+    return _as_delivery(files.where(is_small)).unionByName(large, allowMissingColumns=True)
+
+
+def records_of_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The `split_records` of a batch of `stream_files`, whose size bounds its large files."""
+    # If one file's name holds a glob character, Spark lists the others of its batch twice.
+    any_twice = F.count("file_name") > F.count_distinct("file_name")
+    paths, doubled = files.agg(F.collect_set("path"), any_twice).first()
+    small = files.where("path IS NULL")
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    large = files.sparkSession.read.text(literal, lineSep="\n") if paths else None
+    return _records(small.dropDuplicates(["file_name"]) if doubled else small, large, fields)
+
+
+def _records(small: DataFrame, large: DataFrame | None, fields: Sequence[str]) -> DataFrame:
+    records = split_records(small, fields)
+    return records if large is None else records.unionByName(records_of_lines(large, fields))
+
+
+def _small_and_large(
+    spark: SparkSession, folder: str, whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The small files as a delivery, and the lines of the large ones if there are any."""
     files = _files(spark.read, folder)
     is_small = F.col("length") <= whole_file_bytes
-    records = split_records(_as_delivery(files.where(is_small)).union(_empty_files(files)), fields)
+    small = _as_delivery(files.where(is_small)).union(_empty_files(files))
     if files.where(~is_small).select("length").isEmpty():
-        return records
+        return small, None
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN)
-    large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records.unionByName(records_of_lines(large, fields))
+    return small, text.where(F.col("_metadata.file_size") > whole_file_bytes)
 
 
 def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -62,8 +98,11 @@ def _as_delivery(files: DataFrame) -> DataFrame:
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of no bytes but gives them no row, and a failed upload should be seen."""
-    # The listing spells a path without a host `file:///`, where the rows spell it `file:/`.
-    paths = [(path.replace(":///", ":/", 1),) for path in files.inputFiles()]
-    listed = small_table(files.sparkSession, paths, "file_name string")
+    # The listing becomes a table within the JVM, which holds it anyway.
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    # It spells a path without a host `file:///`, where the rows spell it `file:/`.
+    listed = DataFrame(table.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS file_name")
     unread = listed.join(_as_delivery(files), "file_name", "left_anti")
     return unread.selectExpr("bigint(NULL) AS file_id", "file_name", "'' AS content")

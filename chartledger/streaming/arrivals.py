@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,11 +58,16 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def ingest_files(store: Store, delivery: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    store: Store,
+    delivery: DataFrame,
+    every: str | None = None,
+    split: Callable[[DataFrame, Sequence[str]], DataFrame] = split_records,
+) -> StreamingQuery:
     """Append each arriving file to the raw table, the quarantine and the file log in one step."""
 
     def stage_batch(files: DataFrame) -> Changes:
-        return Changes(append=stage_delivery(store, split_records(files, FIELDS), store.count(RAW)))
+        return Changes(append=stage_delivery(store, split(files, FIELDS), store.count(RAW)))
 
     return start_stream(store, "ingest_files", delivery, stage_batch, every)
 

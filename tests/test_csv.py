@@ -6,8 +6,9 @@ import random
 import pytest
 
 from chartledger.model import FEED_FILES
-from chartledger.sources.csv import bind_fields, scan
-from chartledger.sources.csv_folder import read_records
+from chartledger.session import defaults
+from chartledger.sources.csv import audit_headers, bind_fields, scan
+from chartledger.sources.csv_folder import read_headers, read_records
 from tests.support import csv_text, frame, settings, tuples
 
 COLUMNS = ("a", "b", "c")
@@ -35,18 +36,18 @@ def test_what_a_csv_writer_wrote_comes_back(spark, quoting, line_end):
     assert scanned(spark, content) == [tuple(fields.values()) for fields in records]
 
 
-@pytest.mark.parametrize(
-    ("content", "expected"),
-    [
-        ('\ufeff"a",b,c\r\n\r\n1,"",3', [("1", None, "3")]),
-        ("a,b,c\n1\n,,\n1,2,3,4\n", [("1", None, None), (None, None, None), ("1", "2", "3")]),
-        ("a,b,c\n1\r2,007, NA \n", [("1\r2", "007", " NA ")]),
-        ('a,b,c\n5" tall,2,3\n4,5,"6\n', [('5" tall', "2", "3"), ("4", "5", '"6')]),
-        ("a,b\n1,2\n", []),
-        ("a,b,c,a\n1,2,3,4\n", []),
-        ("", []),
-    ],
-)
+IRREGULAR_FILES = [
+    ('\ufeff"a",b,c\r\n\r\n1,"",3', [("1", None, "3")]),
+    ("a,b,c\n1\n,,\n1,2,3,4\n", [("1", None, None), (None, None, None), ("1", "2", "3")]),
+    ("a,b,c\n1\r2,007, NA \n", [("1\r2", "007", " NA ")]),
+    ('a,b,c\n5" tall,2,3\n4,5,"6\n', [('5" tall', "2", "3"), ("4", "5", '"6')]),
+    ("a,b\n1,2\n", []),
+    ("a,b,c,a\n1,2,3,4\n", []),
+    ("", []),
+]
+
+
+@pytest.mark.parametrize(("content", "expected"), IRREGULAR_FILES)
 def test_irregular_files(spark, content, expected):
     assert scanned(spark, content) == expected
 
@@ -78,3 +79,24 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path):
         in_blocks = read(whole_file_bytes=500)
     assert len(in_blocks) == 501 + 400 + 2 + 1 + 1
     assert in_blocks == read(whole_file_bytes=10**6)
+
+
+def test_stray_and_unclosed_quotes_mean_the_same_at_every_file_size(spark, tmp_path):
+    dice, pieces = random.Random(5), ['"', '"', '""', ",", "\n", "\n", "\r", "\r\n", "x" * 9]
+    inch_mark = "".join(f'{n},5{'"' * (n == 10)} Quay\n' for n in range(1, 1001))
+    contents = [f"a,b,c\n{inch_mark}", 'a,b,c\n"open\n' + '1,"",3\n' * 99, "\n\r\n", "a,b,c\n1\r"]
+    contents += [content for content, _ in IRREGULAR_FILES] + ['a,b,c,"' + "x\n" * 99 + '"\n1']
+    contents += ["a,b,c\n" + "".join(dice.choices(pieces, k=90)) for _ in range(40)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:02d}.csv").write_bytes(content.encode())
+
+    def read(whole_file_bytes):
+        records = read_records(spark, str(tmp_path), COLUMNS, whole_file_bytes)
+        audit = audit_headers(read_headers(spark, str(tmp_path), whole_file_bytes), COLUMNS)
+        return tuples(bind_fields(records, COLUMNS)), tuples(audit)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
+        with defaults(spark, {"spark.sql.files.maxPartitionNum": "8"}):
+            records, audit = read(whole_file_bytes=0)
+    assert sum(name.endswith("00.csv") for _, name, *_ in records) == 1 + 1000
+    assert (records, audit) == read(whole_file_bytes=10**6)
