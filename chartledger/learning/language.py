@@ -3,73 +3,82 @@
 The model is naive Bayes, which consists of counts only. Taking a patient's own entry out of the
 counts gives exactly the model that never saw it, so a recorded language that disagrees with the
 suggestion is real evidence of a doubtful entry.
+
+The counts stay tables, so there may be any number of languages. Each of a patient's traits
+nominates the languages that are commonest among the others who share it, and those are scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartledger.functions.arrays import literal_array
 from chartledger.operators.skew import salted_join
 from chartledger.plans.marts import patients
-from chartledger.sources.tables import materialize
+from chartledger.sources.tables import materialize, scratch_steps
 
 # The predicting fields. Each value's counts are blended with this many average patients, so
 # that fields with many rare values need more evidence to have a say.
 SMOOTHING = {"nationality": 1.0, "city": 100.0, "address": 10.0}
 
-# The commonest languages are the model's classes; rarer ones are too rare to be the best guess.
-MAX_LANGUAGES = 200
+NOMINEES_PER_TRAIT = 3
 
 
 def suggest_languages(raw: DataFrame) -> DataFrame:
     """Per patient the `recorded_language`, a `suggested_language` and the `confidence` in it."""
-    recorded = F.col("preferred_language").alias("recorded_language")
-    people = materialize(patients(raw).select("insurance_number", recorded, *SMOOTHING))
-    counts = people.groupBy("recorded_language").count().dropna()
-    commonest = counts.orderBy(F.desc("count"), "recorded_language").take(MAX_LANGUAGES)
-    # In order of name, since an order by count would let a patient's own entry break a tie.
-    speakers = dict(sorted(commonest))
-    languages = literal_array(list(speakers), "string")
-
-    evidence, taught = people, people.where(F.array_contains(languages, F.col("recorded_language")))
-    for name in SMOOTHING:
-        tallies = _tallies(taught, name)
-        evidence = salted_join(
-            evidence, tallies, [name], "left", spread_by="insurance_number", skew_of=people
+    # Everybody has the first trait, so its counts are the prior.
+    traits = F.array(F.lit(""), *[F.concat(F.lit(f"{name}:"), name) for name in SMOOTHING])
+    described = patients(raw).select("insurance_number", "preferred_language", traits)
+    with scratch_steps(raw.sparkSession) as steps:
+        people, seen = steps.keep_observing(
+            described.toDF("insurance_number", "own", "traits"), taught=F.count("own")
         )
-
-    best = F.nullif(F.array_max("weights"), F.lit(0.0))
-    choice = F.array_position("weights", best).cast("int") - 1
-    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return evidence.withColumn("weights", _posterior_weights(languages, speakers)).select(
-        "insurance_number",
-        "recorded_language",
-        F.get(languages, choice).alias("suggested_language"),
-        F.try_divide(best, total).alias("confidence"),
+        spoken = people.selectExpr("explode(traits) AS trait", "own AS language").dropna()
+        counts = steps.keep(spoken.groupBy("trait", "language").count())
+        weights = _weights(steps.keep(_nominees(people, counts)), counts, seen["taught"])
+        best = weights.groupBy("insurance_number").agg(
+            F.expr("min_by(language, struct(-weight, language)) AS suggested_language"),
+            F.expr("max(weight) / sum(weight) AS confidence"),
+        )
+        recorded = people.selectExpr("insurance_number", "own AS recorded_language")
+        return materialize(recorded.join(best, "insurance_number", "left"))
+
+
+def _nominees(people: DataFrame, counts: DataFrame) -> DataFrame:
+    """A patient's row for each `language` nominated, as if their own had never been counted."""
+    commonest_first = Window.partitionBy("trait").orderBy(F.desc("count"), "language")
+    # One more is kept, which moves up if the patient's own language drops out.
+    leading = (
+        counts.withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= NOMINEES_PER_TRAIT + 1)
+        .groupBy("trait")
+        .agg(F.collect_list(F.struct("count", "language")).alias("leaders"))
+    )
+    others = "struct(int(entry.language <=> own) - entry.count AS negated, entry.language AS name)"
+    ranked = f"sort_array(filter(transform(leaders, entry -> {others}), it -> it.negated < 0))"
+    by_trait = people.withColumn("trait", F.explode("traits")).dropna(subset="trait")
+    return (
+        salted_join(by_trait, leading, ["trait"], spread_by="insurance_number")
+        .withColumn("language", F.expr(f"explode(slice({ranked}, 1, {NOMINEES_PER_TRAIT}).name)"))
+        .select(*people.columns, "language")
+        .distinct()
     )
 
 
-def _tallies(people: DataFrame, name: str) -> DataFrame:
-    """Per value of a field, a map from language to the number of patients who have both."""
-    counts = people.groupBy(name, "recorded_language").count()
-    entries = F.collect_list(F.struct("recorded_language", "count"))
-    return counts.groupBy(name).agg(F.map_from_entries(entries).alias(f"{name}_tally"))
-
-
-def _posterior_weights(languages: Column, speakers: Mapping[str, int]) -> Column:
-    """Each language's probability for a patient, up to a factor common to all languages."""
-    others = sum(speakers.values()) - F.isnotnull("recorded_language").cast("long")
+def _weights(nominees: DataFrame, counts: DataFrame, taught: int) -> DataFrame:
+    """Each nominee's probability for its patient, up to a factor common to the patient's all."""
 
-    def weigh(language: Column, count: Column) -> Column:
-        own = language.eqNullSafe(F.col("recorded_language")).cast("int")
-        weight = prior = F.try_divide(count - own, others)
-        for name, smoothing in SMOOTHING.items():
-            alike = F.coalesce(F.try_element_at(f"{name}_tally", language) - own, F.lit(0))
-            weight *= 1 + F.try_divide(alike, smoothing * prior)
-        return F.coalesce(weight, F.lit(0.0))
+    def alike(place: int) -> Column:
+        return F.expr(f"max(if(place = {place}, coalesce(count - int(language <=> own), 0), 0))")
 
-    return F.zip_with(languages, literal_array(list(speakers.values()), "double"), weigh)
+    weight = prior = alike(0) / (taught - F.isnotnull("own").cast("long"))
+    for place, smoothing in enumerate(SMOOTHING.values(), start=1):
+        weight *= 1 + alike(place) / (smoothing * prior)
+    evidence = nominees.select(
+        "insurance_number", "own", "language", F.posexplode("traits").alias("place", "trait")
+    )
+    return (
+        salted_join(evidence, counts, ["trait", "language"], spread_by="insurance_number")
+        .groupBy("insurance_number", "own", "language")
+        .agg(weight.alias("weight"))
+    )

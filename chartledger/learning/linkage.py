@@ -66,7 +66,7 @@ def link_visits(raw: DataFrame, threshold: float = 0.5) -> DataFrame:
     best = latest_per_key(scored, ["id"], ["match_weight", "fields"]).drop("id")
     numbers = raw.selectExpr("id AS matched_id", "insurance_number AS candidate")
     visits = records.where("owner IS NULL").select("id", "profile")
-    matches = best.join(numbers, "matched_id")
+    matches = salted_join(best, numbers, ["matched_id"], spread_by="profile", skew_of=hits)
     return _verdicts(salted_join(visits, matches, ["profile"], "left", spread_by="id"), threshold)
 
 

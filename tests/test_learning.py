@@ -187,3 +187,18 @@ def test_anomaly_ranks_follow_the_scores(spark, request, tables):
     ranked = sorted(learned.record_anomaly_scores(spark, request.getfixturevalue(tables)).collect())
     assert [row.review_rank for row in ranked] == list(range(1, len(ranked) + 1))
     assert ranked == sorted(ranked, key=lambda row: (-row.anomaly_score, row.id))
+
+
+def test_hundreds_of_languages_are_all_learned_and_never_from_the_patient(spark):
+    others = [
+        record(f"P{n}", nationality=f"Isle {n % 300}", preferred_language=f"Tongue {n % 300}")
+        for n in range(6000)
+    ]
+    answers = set()
+    for own in ("Tongue 0", "Tongue 299", None):
+        mine = record("K1", nationality="Isle 299", preferred_language=own)
+        result = suggest_languages(raw_frame(spark, *others, mine))
+        assert result.where("suggested_language = recorded_language").count() >= 6000
+        answer = result.where("insurance_number = 'K1'").first()
+        answers.add((answer.suggested_language, round(answer.confidence, 9)))
+    assert [language for language, _ in answers] == ["Tongue 299"]
