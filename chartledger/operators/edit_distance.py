@@ -4,24 +4,32 @@ Cut a text into segments: two edits spoil at most two of them, so all the others
 partner, shifted by the edits before them. Texts are joined on those surviving segments and only
 the matches are measured. This extends the partition filter of Li, Deng, Wang and Feng (2011) to
 any number of segments. More segments cost more signatures but leave fewer false candidates.
+
+Texts with a long common part, such as a surname, crowd under one signature. Any edits between
+them lie in the two segments that it leaves out, so those alone are cut and signed again, until
+no bucket is crowded. The candidates thus grow with the texts, and not with their square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.operators.skew import salted_join
-from chartledger.sources.tables import small_table
+from chartledger.operators.grouping import union_all
+from chartledger.operators.skew import grid_join, salted_join, shuffle_tasks
+from chartledger.sources.tables import Steps, materialize, scratch_steps, small_table
 
 MAX_EDITS = 2
 
 # Segments per text, by the least number of rows in its block.
 SEGMENTS_BY_BLOCK_SIZE = {2: 3, 1_000: 5, 100_000: 8}
 
+# A signature that more texts have is crowded.
+CROWD = 16
+
 PATTERN_COLUMNS = "segments int, first int, second int, shift int, growth int"
 
 
@@ -34,7 +42,10 @@ def pairs_within_two_edits(rows: DataFrame, key: str, block: str, text: str) ->
     members = rows.select(key, block, text).toDF("key", "block", "text").dropna()
     copies = members.groupBy("block", "text").count()
     equal = copies.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
-    close = _close_texts(members, copies.drop("count")).unionByName(equal)
+    with scratch_steps(rows.sparkSession) as steps:
+        candidates = _candidates(steps, members, copies.drop("count"))
+        measured = candidates.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+        close = materialize(measured.where("distance > 0").distinct().unionByName(equal))
 
     half = salted_join(members, close, ["block", "text"], spread_by="key")
     partners = members.toDF("other_key", "block", "other")
@@ -50,27 +61,49 @@ def pairs_within_two_edits(rows: DataFrame, key: str, block: str, text: str) ->
     )
 
 
-def _close_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of different texts within reach: `block`, `text`, `other` and `distance`."""
+def _candidates(steps: Steps, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of different texts that may be within reach: `block`, `text` and `other`.
+
+    A text seeks partners that are `growth` shorter, by its `rest`: the part not matched so far.
+    It is `unedited` where it stands for itself, to be found by others.
+    """
     tiers = [F.when(F.count("*") >= size, count) for size, count in SEGMENTS_BY_BLOCK_SIZE.items()]
-    blocks = members.groupBy("block").agg(F.coalesce(*reversed(tiers)).alias("segments")).dropna()
-    patterns = small_table(texts.sparkSession, _patterns(), PATTERN_COLUMNS)
-    signed = (
+    segments = F.coalesce(*reversed(tiers)).alias("segments")
+    blocks = members.groupBy("block").agg(segments).dropna()
+    patterns = F.broadcast(small_table(texts.sparkSession, _patterns(), PATTERN_COLUMNS))
+    seeking = (
         salted_join(texts, blocks, ["block"], spread_by="text", skew_of=members)
-        .join(F.broadcast(patterns), "segments")
-        .withColumn("size", F.length("text") - F.col("growth"))
-        .withColumn("signature", _signature())
-    )
-    unedited = signed.where("shift = 0 AND growth = 0")
-    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-    return (
-        signed.select("signature", "block", "text")
-        .join(unedited.selectExpr("signature", "block", "text AS other"), ["signature", "block"])
-        .where("length(other) < length(text) OR other < text")
-        .select("block", "text", "other", distance)
-        .where("distance > 0")
-        .distinct()
+        .selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, length(text)))) AS growth")
+        .selectExpr("*", "text AS rest", "growth = 0 AS unedited", "xxhash64(block) AS signature")
     )
+    found = []
+    while True:
+        signed = (
+            seeking.repartition(shuffle_tasks(texts.sparkSession), "block", "text")
+            .join(patterns, ["segments", "growth"])
+            .withColumn("size", F.length("rest") - F.col("growth"))
+            .withColumns({**_signature_and_rest(), "unedited": F.expr("unedited AND shift = 0")})
+            .select("block", "text", "growth", "size", "rest", "unedited", "signature")
+        )
+        buckets = signed.where("unedited").groupBy("signature", "size")
+        crowded, seen = steps.keep_observing(
+            buckets.agg(segments, F.count("*").alias("texts")).where(F.col("texts") > CROWD),
+            divisible=F.count_if(F.col("size") > MAX_EDITS),
+            exhausted=F.count_if(F.col("size") <= MAX_EDITS),
+        )
+        divisible = crowded.where(F.col("size") > MAX_EDITS).select("signature", "segments")
+        sought = signed.where("unedited").selectExpr("signature", "block", "text AS other")
+        if seen["divisible"]:
+            sought = salted_join(sought, divisible, ["signature"], "left_anti", spread_by="other")
+        seekers, on = signed.select("signature", "block", "text"), ["signature", "block"]
+        if any(seen.values()):
+            met = grid_join(seekers, sought, on, spread_by=("text", "other"))
+        else:
+            met = seekers.join(sought, on)
+        found.append(met.where("length(other) < length(text) OR other < text").drop("signature"))
+        if not seen["divisible"]:
+            return union_all(found)
+        seeking = steps.keep(salted_join(signed, divisible, ["signature"], spread_by="text"))
 
 
 def _patterns() -> Iterator[tuple[int, int, int, int, int]]:
@@ -86,18 +119,14 @@ def _patterns() -> Iterator[tuple[int, int, int, int, int]]:
                 yield from ((segments, first, second, shift, growth) for shift in shifts)
 
 
-def _signature() -> Column:
-    """A hash of the text before, between and after the two segments of a pattern."""
+def _signature_and_rest() -> dict[str, Column]:
+    """A hash of what stands before, between and after a pattern's two segments, and those two."""
 
-    def kept(start: str, end: str, moved: str) -> Column:
-        begin, finish = (f"int(size * ({edge}) DIV segments)" for edge in (start, end))
-        return F.expr(f"substring(text, {begin} + {moved} + 1, {finish} - {begin})")
+    def edge(segment: str, moved: str) -> str:
+        return f"(int(size * ({segment}) DIV segments) + {moved})"
 
-    return F.xxhash64(
-        "size",
-        "first",
-        "second",
-        kept("0", "first", "0"),
-        kept("first + 1", "second", "shift"),
-        kept("second + 1", "segments", "growth"),
-    )
+    edges = ["0", edge("first", "0"), edge("first + 1", "shift")]
+    edges += [edge("second", "shift"), edge("second + 1", "growth"), "length(rest)"]
+    pieces = [F.expr(f"substring(rest, {a} + 1, {b} - {a})") for a, b in pairwise(edges)]
+    signature = F.xxhash64("signature", "size", "first", "second", *pieces[::2])
+    return {"signature": signature, "rest": F.concat(*pieces[1::2])}

@@ -1,13 +1,14 @@
 """The generic operators against brute force, on inputs with hot keys and nulls."""
 
 import random
+import string
 from collections import Counter
 from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartledger.operators import edit_distance
+from chartledger.operators import edit_distance, skew
 from chartledger.operators.graphs import connected_components, nearest_goals
 from chartledger.operators.ordering import (
     CHUNK,
@@ -20,7 +21,8 @@ from chartledger.operators.ordering import (
 )
 from chartledger.operators.sketches import frequent_values
 from chartledger.operators.skew import grid_join, salted_join
-from chartledger.sources.tables import materialize, small_table
+from chartledger.sources.folders import ScratchFolder
+from chartledger.sources.tables import Steps, materialize, scratch_steps, small_table
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -169,3 +171,45 @@ def test_edit_distance_join_misses_no_pair(spark, monkeypatch, segments):
     given = small_table(spark, [*rows, (-1, 0, None), (-2, None, "ab")], "k int, b int, t string")
     assert Counter(distance for *_, distance in expected).keys() == {0, 1, 2}
     assert tuples(edit_distance.pairs_within_two_edits(given, "k", "b", "t")) == expected
+
+
+def test_names_with_one_surname_and_birth_date_give_few_candidates(spark):
+    dice = random.Random(6)
+    names = {"".join(dice.choices(string.ascii_lowercase, k=7)) for _ in range(8000)}
+    rows = [(1, f"{name} van der quist") for name in sorted(names)]
+    given = materialize(small_table(spark, rows, "block int, text string"))
+    with scratch_steps(spark) as steps:
+        assert edit_distance._candidates(steps, given, given).count() < 5 * len(names)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The scratch tables that are written during a test."""
+    tables, keep = [], Steps.keep_observing
+
+    def noting(steps, rows, **aggregates):
+        kept, seen = keep(steps, rows, **aggregates)
+        tables.append(kept)
+        return kept, seen
+
+    monkeypatch.setattr(Steps, "keep_observing", noting)
+    return tables
+
+
+def test_each_node_of_a_branching_chain_is_written_once(spark, written):
+    ladder = [(node, node // 2 * 2 - step) for node in range(2, 82) for step in (1, 2)]
+    goals = small_table(spark, [(0, "b"), (1, "a")], "node int, goal string")
+    routes = nearest_goals(small_table(spark, ladder, "node int, via int"), goals)
+    assert tuples(routes) == [(0, 0, "b"), *((node, node // 2, "a") for node in range(1, 82))]
+    files = [file for table in written if "goal" in table.columns for file in table.inputFiles()]
+    assert spark.read.parquet(*files).count() == 82
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_components_need_no_sketch_and_leave_only_their_result(spark, monkeypatch, written):
+    removed = []
+    monkeypatch.delattr(skew, "frequent_values")
+    monkeypatch.setattr(ScratchFolder, "remove", lambda folder: removed.append(folder))
+    labels = connected_components(small_table(spark, [(1, 2), (2, 3), (3, 4)], "a int, b int"))
+    assert len(set(tuples(labels, "component"))) == 1
+    assert len(removed) == len(written) - 1
