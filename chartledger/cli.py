@@ -1,4 +1,4 @@
-"""The command line. Exit codes: 0 for success, 1 if a check fails, 2 if a job refuses."""
+"""The command line. Exit codes: 0 for success, 1 if a check or file fails, 2 if a job refuses."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartledger.jobs import catch_up, control, exports, transform, upkeep
+from chartledger.jobs import catch_up, control, exports, questions, schedule, transform, upkeep
 from chartledger.jobs.ingest import ingest_folder
 from chartledger.jobs.quality_runs import run_gate
 from chartledger.jobs.refresh import refresh_from_folder
@@ -28,11 +28,11 @@ from chartledger.model import (
     STRATEGIES,
 )
 from chartledger.plans import lookups
-from chartledger.quality.spec import bundled_rules, rules_from_yaml
+from chartledger.quality.spec import Rule, bundled_rules, rules_from_yaml
 from chartledger.queries.catalog import all_queries
 from chartledger.session import open_session
 from chartledger.sources.csv import audit_headers
-from chartledger.sources.csv_folder import read_delivery, stream_delivery
+from chartledger.sources.csv_folder import read_headers, records_of_files, stream_files
 from chartledger.sources.store import ConcurrentWriteError, Store, UnknownTableError
 from chartledger.sources.tables import (
     SchemaError,
@@ -48,6 +48,7 @@ log = logging.getLogger(__name__)
 
 REFUSALS = (
     control.StrategyError,
+    questions.NoRequestsError,
     ConstraintError,
     ConcurrentWriteError,
     SchemaError,
@@ -62,10 +63,14 @@ LOADS = {
     "rebuild-current": transform.rebuild_current,
     "merge-current": transform.merge_current,
     "upsert-current": transform.upsert_current,
+    "append-versions": transform.append_linked_versions,
+}
+
+# Those that are also given the current mart, and refuse new versions without a patient there.
+LINKED_LOADS = {
     "rebuild-history": transform.rebuild_history,
     "merge-history": transform.merge_history,
     "merge-delta-history": transform.merge_delta_history,
-    "append-versions": transform.append_linked_versions,
 }
 
 UPKEEP = {
@@ -111,15 +116,15 @@ def _adopt(options: Options) -> None:
 
 def _check_headers(options: Options) -> int:
     """Show the CSV files of a folder that ingestion would refuse, and why."""
-    audit = audit_headers(read_delivery(options.spark, options.folder), FIELDS)
+    audit = audit_headers(read_headers(options.spark, options.folder), FIELDS)
     refused = audit.where("NOT readable").select("file_name", "missing_columns", "extra_columns")
     _print(refused, options)
     return 0 if refused.isEmpty() else 1
 
 
-def _ingest(options: Options) -> None:
+def _ingest(options: Options) -> int:
     """Replace the raw table by the accepted records of a folder of CSV files."""
-    ingest_folder(options.store, options.folder)
+    return ingest_folder(options.store, options.folder).exit_code
 
 
 def _transform(options: Options) -> None:
@@ -127,9 +132,9 @@ def _transform(options: Options) -> None:
     transform.transform(options.store)
 
 
-def _refresh(options: Options) -> None:
+def _refresh(options: Options) -> int:
     """Set up, ingest and transform in one run."""
-    refresh_from_folder(options.store, options.folder)
+    return refresh_from_folder(options.store, options.folder).ingestion.exit_code
 
 
 def _set_strategy(options: Options) -> None:
@@ -140,7 +145,11 @@ def _set_strategy(options: Options) -> None:
 def _load(options: Options) -> None:
     """Load one mart from the raw table in a given way."""
     store = options.store
-    LOADS[options.way](store, store.read(store.table(RAW.name)))
+    raw = store.read(store.table(RAW.name))
+    if options.way in LINKED_LOADS:
+        LINKED_LOADS[options.way](store, raw, parents=store.read(CURRENT))
+    else:
+        LOADS[options.way](store, raw)
 
 
 def _load_snapshots(options: Options) -> None:
@@ -149,18 +158,34 @@ def _load_snapshots(options: Options) -> None:
     catch_up.refresh_snapshots(options.store, _feed(options))
 
 
+def _refresh_weekly(options: Options) -> None:
+    """Refresh from a data folder's feed once for each full week since the last run."""
+    schedule.refresh_weekly(options.store, _feed(options), _today())
+
+
+def _ask(options: Options) -> None:
+    """Put a read-only question to a store."""
+    requests = None
+    if options.requests:
+        require_columns(options.spark, options.requests, LOOKUP_REQUESTS)
+        requests = options.spark.read.parquet(options.requests)
+    desk = questions.Desk(options.store, _rules(options), _today(), requests)
+    _deliver(desk.ask(options.question), options)
+
+
 def _test(options: Options) -> int:
     """Run a quality spec on the raw table and both marts."""
-    rules = rules_from_yaml(options.spec.read_text("utf-8")) if options.spec else bundled_rules()
-    verdict = run_gate(options.store, rules).first()
+    verdict = run_gate(options.store, _rules(options)).first()
+    if verdict.rules_failed:
+        log.info("for the records, run: chartledger ask %s failed_test", options.store.root)
     print(f"{verdict.rules_passed} rules passed, {verdict.rules_failed} failed")
     return verdict.exit_code
 
 
 def _stream_ingest(options: Options) -> None:
     """Append each CSV file of a folder to the raw table once, as it lands."""
-    delivery = stream_delivery(options.spark, options.folder)
-    arrivals.ingest_files(options.store, delivery, options.every).awaitTermination()
+    files = stream_files(options.spark, options.folder)
+    arrivals.ingest_files(options.store, files, options.every, records_of_files).awaitTermination()
 
 
 def _stream_feed(options: Options) -> None:
@@ -227,11 +252,7 @@ def _patient(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[options.name](options.spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _print(result, options)
+    _deliver(all_queries()[options.name](options.spark, options.data_dir), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -245,10 +266,12 @@ def _parser() -> argparse.ArgumentParser:
         "number": {"help": "an insurance number, exactly as stored"},
         "mart": {"choices": [mart.name for mart in MARTS]},
         "strategy": {"choices": STRATEGIES},
-        "way": {"choices": LOADS},
+        "way": {"choices": [*LOADS, *LINKED_LOADS]},
         "job": {"choices": UPKEEP},
         "target": {"choices": FEED_STREAMS},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "question": {"choices": questions.QUESTIONS},
+        "--requests": {"help": "a Parquet table of lookup requests, for the questions on patients"},
         "--spec": {"type": Path, "help": "a YAML spec in place of the bundled one"},
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
         "--resources": {"action": "store_true", "help": "as standard Patient resources"},
@@ -273,6 +296,8 @@ def _parser() -> argparse.ArgumentParser:
     command("set-strategy", _set_strategy, "store", "mart", "strategy")
     command("load", _load, "store", "way")
     command("load-snapshots", _load_snapshots, "store", "data_dir")
+    command("refresh-weekly", _refresh_weekly, "store", "data_dir")
+    command("ask", _ask, "store", "question", "--requests", "--spec", "--output", "--rows")
     command("test", _test, "store", "--spec")
     command("stream-ingest", _stream_ingest, "store", "folder", "--every")
     command("stream-feed", _stream_feed, "store", "data_dir", "target", "--every")
@@ -293,6 +318,17 @@ def _feed(options: Options) -> DataFrame:
     return read_table(options.spark, options.data_dir, FEED)
 
 
+def _rules(options: Options) -> list[Rule]:
+    return rules_from_yaml(options.spec.read_text("utf-8")) if options.spec else bundled_rules()
+
+
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _print(rows, options)
+
+
 def _print(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)
 

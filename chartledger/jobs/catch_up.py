@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.jobs.control import read_strategies
-from chartledger.jobs.snapshots import FEED_REJECTS, ingest_steps, loaded_through, reaching
-from chartledger.jobs.transform import stage_current, stage_history
+from chartledger.jobs.snapshots import FEED_REJECTS, extended, ingest_steps, loaded, reaching
+from chartledger.jobs.transform import CHANGES, merged_marts, stage_mart
 from chartledger.jobs.writes import stage_checked
-from chartledger.model import CURRENT, DATE, HISTORY, LONG, MERGE, RAW, Table
+from chartledger.model import CURRENT, DATE, HISTORY, LONG, RAW, Table
 from chartledger.operators.keyed_loads import fold_batches, merge
 from chartledger.plans.feed import accepted, validate
 from chartledger.plans.marts import MERGED_COLUMNS, current_rows, versions
-from chartledger.sources.store import Store
+from chartledger.sources.store import Contents, Store
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +41,24 @@ REPLAYED_HISTORY = HISTORY.extended("replayed_history", inserted_by=DATE)
 Step = tuple[date, Table]
 
 
-def refresh_snapshots(store: Store, feed: DataFrame) -> None:
+def refresh_snapshots(store: Store, feed: DataFrame, newest_only: bool = False) -> None:
     """Run every outstanding step of `refresh_steps`."""
-    for day, table in refresh_steps(store, feed):
+    for day, table in refresh_steps(store, feed, newest_only):
         log.info("snapshot %s: %s written", day, table.name)
 
 
-def refresh_steps(store: Store, feed: DataFrame) -> Iterator[Step]:
+def refresh_steps(store: Store, feed: DataFrame, newest_only: bool = False) -> Iterator[Step]:
     """Load new snapshots into the raw table and both marts, yielding after each publication.
 
     Each write is published together with the snapshot it came from. So the job can be stopped
     or lost at any point, and a new one picks up from the store alone, repeating no write.
+    What each merge changes is added to the mart's table of `CHANGES`.
     """
-    ingested = loaded_through(store, RAW)
-    if ingested != loaded_through(store, HISTORY):
-        yield from _mart_steps(store, ingested)
-    for day in ingest_steps(store, feed):
+    if loaded(store, RAW) != loaded(store, HISTORY):
+        yield from _mart_steps(store)
+    for day in ingest_steps(store, feed, newest_only):
         yield day, RAW
-        yield from _mart_steps(store, day)
+        yield from _mart_steps(store)
 
 
 def replay_current(store: Store, feed: DataFrame) -> None:
@@ -73,31 +73,44 @@ def replay_history(store: Store, feed: DataFrame) -> None:
     _replay(store, HISTORY, snapshots, REPLAYED_HISTORY)
 
 
-def _mart_steps(store: Store, day: date) -> Iterator[Step]:
-    """Load the marts from the raw table, which holds the snapshot of `day`.
+def _mart_steps(store: Store) -> Iterator[Step]:
+    """Load the marts from the snapshot that the raw table holds.
 
     A merged current mart only gains patients, so it is published at once. A rebuilt one may
     lack parents of the stored history, so it is held back until the new history is ready.
     """
-    strategies, raw = read_strategies(store), store.read(RAW)
-    if strategies[CURRENT] == MERGE:
-        if loaded_through(store, CURRENT) != day:
-            merged = stage_current(store, current_rows(raw), strategies)
-            store.publish(replace={CURRENT: merged}, progress=reaching(day, CURRENT))
-            yield day, CURRENT
-        held_back, current = {}, store.read(CURRENT)
-    else:
-        rebuilt = stage_current(store, current_rows(raw), strategies)
-        held_back, current = {CURRENT: rebuilt}, store.read_parts(CURRENT, rebuilt)
-
-    history = stage_history(store, versions(raw), strategies, current)
-    entry = _log_entry(store, day, current, store.read_parts(HISTORY, history))
-    store.publish(
-        replace={**held_back, HISTORY: history},
-        append={LOAD_LOG: store.stage(LOAD_LOG, entry)},
-        progress=reaching(day, CURRENT, HISTORY),
-    )
-    yield day, HISTORY
+    snapshot, raw = loaded(store, RAW), store.read(RAW)
+    merged = merged_marts(read_strategies(store))
+
+    def redone(mart: Table) -> date | None:
+        return snapshot.day if loaded(store, mart).day == snapshot.day else None
+
+    def stage(mart: Table, source: DataFrame, parents: DataFrame | None) -> dict[Table, Contents]:
+        if mart not in merged:
+            return {mart: Contents(stage_mart(store, mart, source, None, parents).parts)}
+        # A merge freezes values, so a grown snapshot starts from where its first load did,
+        # unless another job has changed the mart since.
+        start = store.parts_before(mart) if redone(mart) else None
+        onto, undone = (store.settled_parts(mart), None) if start is None else (start, snapshot.day)
+        staged = stage_mart(store, mart, source, onto, parents, day=snapshot.day)
+        changes = extended(store, CHANGES[mart], staged.changes, undone)
+        return {mart: Contents(staged.parts, before=onto), CHANGES[mart]: changes}
+
+    held_back, current = {}, store.read(CURRENT)
+    if loaded(store, CURRENT) != snapshot or CURRENT not in merged:
+        held_back = stage(CURRENT, current_rows(raw), None)
+        current = store.read_parts(CURRENT, *held_back[CURRENT].parts)
+        if CURRENT in merged:
+            store.publish(replace=held_back, progress=reaching(snapshot, CURRENT))
+            held_back = {}
+            yield snapshot.day, CURRENT
+
+    staged = stage(HISTORY, versions(raw), current)
+    history = store.read_parts(HISTORY, *staged[HISTORY].parts)
+    entry = store.stage(LOAD_LOG, _log_entry(store, snapshot.day, current, history))
+    staged[LOAD_LOG] = extended(store, LOAD_LOG, entry, redone(HISTORY))
+    store.publish(replace=held_back | staged, progress=reaching(snapshot, CURRENT, HISTORY))
+    yield snapshot.day, HISTORY
 
 
 def _log_entry(store: Store, day: date, current: DataFrame, history: DataFrame) -> DataFrame:

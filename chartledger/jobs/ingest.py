@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartledger.model import DATE, FIELDS, FLAG, LONG, RAW, TEXT, TEXT_FIELDS, Table
 from chartledger.operators.ordering import number_slots, with_slots
 from chartledger.plans.feed import accepted, clean, flag, rejected, typed
-from chartledger.session import side_by_side
+from chartledger.session import cached, side_by_side
 from chartledger.sources.csv import RECORD_ORDER, bind_fields
 from chartledger.sources.csv_folder import read_records
 from chartledger.sources.store import Part, Store
@@ -47,6 +47,11 @@ class IngestReport:
     rows_rejected: int
     files_refused: int
 
+    @property
+    def exit_code(self) -> int:
+        """1 if any file was refused, although the others are loaded; else 0."""
+        return int(self.files_refused > 0)
+
 
 def ingest(store: Store, records: DataFrame) -> IngestReport:
     """Replace the raw table, quarantine and file log by a delivery's `split_records`.
@@ -73,9 +78,11 @@ def stage_delivery(store: Store, records: DataFrame, ids_taken: int = 0) -> dict
     """Stage the three outputs from one parse of the files. Raw ids start after `ids_taken`.
 
     The only shuffle of the records both spreads large files and lines them up for numbering.
+    It samples its ranges first, so the records are cached, or every file would be split twice.
     """
     flagged = flag(bind_fields(records.repartitionByRange(*RECORD_ORDER), FIELDS))
-    with materialized(clean(with_slots(flagged, "accepted", RECORD_ORDER))) as validated:
+    slotted = clean(with_slots(flagged, "accepted", RECORD_ORDER))
+    with cached(records), materialized(slotted) as validated:
 
         def stage_raw() -> Part:
             numbered = number_slots(accepted(validated), "id", first=ids_taken + 1)

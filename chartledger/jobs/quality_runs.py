@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from chartledger.jobs import snapshots
 from chartledger.model import CURRENT, DATE, FLAG, HISTORY, LONG, RAW, TEXT, Table
-from chartledger.plans.feed import snapshot_days
 from chartledger.plans.marts import current_rows, versions
 from chartledger.quality.spec import Rule
 from chartledger.quality.suite import run_rules, verdict
 from chartledger.session import side_by_side
-from chartledger.sources.store import Store
+from chartledger.sources.store import Contents, Store
 from chartledger.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -44,14 +43,18 @@ QUALITY_TREND = Table(
 FAILURE_MESSAGE = "%(asset)s.%(column_name)s fails %(test_name)s: %(violations)d violations"
 
 
+def assets_of(store: Store, rules: Sequence[Rule]) -> dict[str, DataFrame]:
+    """The published tables that some rules name."""
+    names = {rule.asset for rule in rules}.intersection(store.table_names())
+    return {name: store.read(store.table(name)) for name in names}
+
+
 def run_gate(store: Store, rules: Sequence[Rule]) -> DataFrame:
     """Test the published tables, keep the results, log each failure and return the `verdict`.
 
     Rules may name any table of the store. Those on a table that it lacks fail.
     """
-    names = {rule.asset for rule in rules}.intersection(store.table_names())
-    assets = {name: store.read(store.table(name)) for name in names}
-    staged = store.stage(QUALITY_RESULTS, run_rules(store.spark, rules, assets))
+    staged = store.stage(QUALITY_RESULTS, run_rules(store.spark, rules, assets_of(store, rules)))
     store.publish(replace={QUALITY_RESULTS: staged})
     results = store.read(QUALITY_RESULTS)
     for failure in sorted(results.where("NOT passed").collect()):
@@ -60,18 +63,20 @@ def run_gate(store: Store, rules: Sequence[Rule]) -> DataFrame:
 
 
 def track_snapshot_quality(store: Store, feed: DataFrame, rules: Sequence[Rule]) -> None:
-    """Rebuild the raw table and both marts from each new snapshot, and test them.
+    """Rebuild the raw table and both marts from each new or grown snapshot, and test them.
 
     All new snapshots go through the same few passes. Their results are added to `quality_trend`.
     """
     snapshots.ingest_snapshots(store, feed)
-    tested = snapshots.loaded_through(store, QUALITY_TREND)
-    raw = snapshots.newer_than(store.read(snapshots.RAW_ARCHIVE), tested).drop("row_id")
-    rejects = snapshots.newer_than(store.read(snapshots.FEED_REJECTS), tested)
-    days = snapshot_days(raw.select("snapshot_date").union(rejects.select("snapshot_date")))
+    tested, archive = snapshots.loaded(store, QUALITY_TREND), store.read(snapshots.RAW_ARCHIVE)
+    rejects = store.read(snapshots.FEED_REJECTS).select("snapshot_date")
+    ingested = snapshots.snapshots_in(archive.select("snapshot_date").union(rejects))
+    days = [snapshot.day for snapshot in ingested if snapshot > tested]
     if not days:
         return
 
+    is_due = F.col("snapshot_date") >= days[0]
+    raw = archive.where(is_due).drop("row_id")
     current, history = side_by_side(
         store.spark,
         lambda: store.stage(CURRENT_BY_SNAPSHOT, current_rows(raw, per=["snapshot_date"])),
@@ -84,15 +89,18 @@ def track_snapshot_quality(store: Store, feed: DataFrame, rules: Sequence[Rule])
     }
     each_snapshot = small_table(store.spark, zip(days), "snapshot_date date")
     results = run_rules(store.spark, rules, assets, each_snapshot)
-    trend = snapshots.newer_than(_with_change(results, store.read(QUALITY_TREND)), tested)
-    store.publish(
-        append={
-            CURRENT_BY_SNAPSHOT: current,
-            HISTORY_BY_SNAPSHOT: history,
-            QUALITY_TREND: store.stage(QUALITY_TREND, trend),
-        },
-        progress=snapshots.reaching(days[-1], QUALITY_TREND),
-    )
+    trend = _with_change(results, store.read(QUALITY_TREND).where(~is_due)).where(is_due)
+    added = {
+        CURRENT_BY_SNAPSHOT: current,
+        HISTORY_BY_SNAPSHOT: history,
+        QUALITY_TREND: store.stage(QUALITY_TREND, trend),
+    }
+    redone = tested.day if tested.day == days[0] else None
+    contents = {
+        table: Contents([*snapshots.without_day(store, table, redone), part])
+        for table, part in added.items()
+    }
+    store.publish(replace=contents, progress=snapshots.reaching(ingested[-1], QUALITY_TREND))
 
 
 def _with_change(results: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.jobs.ingest import stamped
-from chartledger.model import FEED_POSITION, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
+from chartledger.model import DATE, FEED_POSITION, LONG, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
 from chartledger.operators.ordering import with_row_number
-from chartledger.plans.feed import accepted, clean, flag, rejected, typed, validate
-from chartledger.session import side_by_side
-from chartledger.sources.store import NO_ROWS, Part, Store
+from chartledger.plans.feed import accepted, rejected, validate
+from chartledger.session import cached
+from chartledger.sources.store import NO_ROWS, Contents, Part, Store
+from chartledger.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +32,25 @@ REJECT_REPORT = Table(
 # Every load's raw rows. The raw table is the newest of these parts, not a second copy.
 RAW_ARCHIVE = Table("raw_archive", {**FEED_POSITION, **RAW.types})
 
+# Rows that were not loaded because a newer snapshot had replaced theirs.
+SUPERSEDED = Table("superseded_rows", {"snapshot_date": DATE, "rows_superseded": LONG})
+
+
+class Snapshot(NamedTuple):
+    """A snapshot as far as it has arrived. It is greater than another if it is newer or fuller."""
+
+    day: date
+    rows: int
+
+
+NO_SNAPSHOT = Snapshot(date.min, 0)
+
 
 def quarantine(store: Store, feed: DataFrame) -> None:
     """Split a feed into `feed_accepted` and `feed_rejects`, replacing both."""
-    validated = validate(feed)
-    kept, set_aside = side_by_side(
-        store.spark,
-        lambda: store.stage(FEED_ACCEPTED, accepted(validated)),
-        lambda: store.stage(FEED_REJECTS, rejected(validated)),
-    )
+    with cached(validate(feed)) as validated:
+        kept = store.stage(FEED_ACCEPTED, accepted(validated))
+        set_aside = store.stage(FEED_REJECTS, rejected(validated))
     store.publish(replace={FEED_ACCEPTED: kept, FEED_REJECTS: set_aside, REJECT_REPORT: set_aside})
     log.info("%d rows accepted, %d rejected; see %s", kept.rows, set_aside.rows, REJECT_REPORT.name)
 
@@ -49,47 +61,74 @@ def ingest_snapshots(store: Store, feed: DataFrame) -> None:
         log.info("snapshot %s: %d rows inserted", day, store.count(RAW))
 
 
-def ingest_steps(store: Store, feed: DataFrame) -> Iterator[date]:
+def ingest_steps(store: Store, feed: DataFrame, newest_only: bool = False) -> Iterator[date]:
     """Let each snapshot replace the raw table, oldest first, yielding its date once it has.
 
-    Snapshots that are not newer than the store's are superseded, and skipped. The others are
-    validated and numbered together, so a long backlog takes no more passes than a short one.
+    The store's own snapshot is loaded over again if late rows have made it grow. Older ones are
+    superseded, as are all but the last with `newest_only`; their unloaded rows are counted in
+    `superseded_rows`. The snapshots due are validated once and numbered together, so a long
+    backlog takes no more passes than a short one.
     """
-    outstanding = newer_than(feed, loaded_through(store, RAW))
-    if outstanding.isEmpty():
+    arrived, stored = snapshots_in(feed), loaded(store, RAW)
+    due = [snapshot for snapshot in arrived[-1 if newest_only else 0 :] if snapshot > stored]
+    _report_superseded(store, [snapshot for snapshot in arrived if snapshot not in due])
+    if not due:
         return
-    raw, rejects = side_by_side(
-        store.spark,
-        lambda: _stage_raw(store, outstanding),
-        lambda: store.stage_by_day(FEED_REJECTS, rejected(validate(outstanding)), "snapshot_date"),
-    )
-    for day in sorted({*raw, *rejects}):
-        inserted = raw.get(day, NO_ROWS)
+    with cached(validate(feed.where(F.col("snapshot_date") >= due[0].day))) as validated:
+        rejects = store.stage_by_day(FEED_REJECTS, rejected(validated), "snapshot_date")
+        numbered = with_row_number(accepted(validated), "id", ["row_id"], ["snapshot_date"])
+        raw = store.stage_by_day(RAW_ARCHIVE, stamped(numbered), "snapshot_date")
+    for snapshot in due:
+        inserted, set_aside = (parts.get(snapshot.day, NO_ROWS) for parts in (raw, rejects))
+        redone = snapshot.day if snapshot.day == stored.day else None
+        sizes = store.progress("snapshots/sizes", {}) | {str(snapshot.day): snapshot.rows}
         store.publish(
-            replace={RAW: inserted},
-            append={RAW_ARCHIVE: inserted, FEED_REJECTS: rejects.get(day, NO_ROWS)},
-            progress=reaching(day, RAW),
+            replace={
+                RAW: inserted,
+                RAW_ARCHIVE: extended(store, RAW_ARCHIVE, inserted, redone),
+                FEED_REJECTS: extended(store, FEED_REJECTS, set_aside, redone),
+            },
+            progress={**reaching(snapshot, RAW), "snapshots/sizes": sizes},
         )
-        yield day
+        yield snapshot.day
+
+
+def snapshots_in(rows: DataFrame) -> list[Snapshot]:
+    """The snapshots that some rows belong to, oldest first; at most one per calendar day."""
+    return sorted(Snapshot(*row) for row in rows.groupBy("snapshot_date").count().collect())
+
+
+def reaching(snapshot: Snapshot, *tables: Table) -> dict[str, str]:
+    """The progress to publish with tables that now reflect a snapshot."""
+    return {f"snapshots/{table.name}": f"{snapshot.day} {snapshot.rows}" for table in tables}
 
 
-def reaching(day: date, *tables: Table) -> dict[str, str]:
-    """The progress to publish with tables that now reflect the snapshot of `day`."""
-    return {f"snapshots/{table.name}": day.isoformat() for table in tables}
+def loaded(store: Store, table: Table) -> Snapshot:
+    """The newest snapshot that a table reflects, or `NO_SNAPSHOT`."""
+    day, _, rows = store.progress(f"snapshots/{table.name}", "").partition(" ")
+    return Snapshot(date.fromisoformat(day), int(rows or 0)) if day else NO_SNAPSHOT
 
 
-def loaded_through(store: Store, table: Table) -> date | None:
-    """The newest snapshot that a table reflects, if any."""
-    day = store.progress(f"snapshots/{table.name}")
-    return date.fromisoformat(day) if day else None
+def extended(store: Store, table: Table, part: Part, redone: date | None) -> Contents:
+    """A table of rows by snapshot with one more load, in place of that of a `redone` day."""
+    earlier = store.parts_before(table) if redone else store.parts(table)
+    if earlier is None:
+        earlier = without_day(store, table, redone)
+    return Contents([*earlier, part], before=earlier)
 
 
-def newer_than(rows: DataFrame, day: date | None) -> DataFrame:
-    """The rows of the snapshots after `day`; all rows if it is None."""
-    return rows.where(F.col("snapshot_date") > day) if day else rows
+def without_day(store: Store, table: Table, day: date | None) -> list[Part]:
+    """Parts with a table's rows, but for those of the snapshot of `day`."""
+    if day is None:
+        return store.parts(table)
+    return [store.stage(table, store.read(table).where(F.col("snapshot_date") != day))]
 
 
-def _stage_raw(store: Store, feed: DataFrame) -> dict[date, Part]:
-    passing = flag(feed).where("accepted")
-    numbered = with_row_number(passing, "id", ["row_id"], ["snapshot_date"], skew_of=feed)
-    return store.stage_by_day(RAW_ARCHIVE, stamped(typed(clean(numbered))), "snapshot_date")
+def _report_superseded(store: Store, passed_over: Sequence[Snapshot]) -> None:
+    sizes, known = store.progress("snapshots/sizes", {}), store.progress("snapshots/superseded", {})
+    unloaded = {str(day): rows - sizes.get(str(day), 0) for day, rows in passed_over}
+    if grown := {day: rows for day, rows in unloaded.items() if rows > known.get(day, 0)}:
+        log.warning("rows of superseded snapshots were not loaded: %s", grown)
+        entries = [(date.fromisoformat(day), rows) for day, rows in (known | grown).items()]
+        report = store.stage(SUPERSEDED, small_table(store.spark, entries, SUPERSEDED.schema))
+        store.publish({SUPERSEDED: report}, progress={"snapshots/superseded": known | grown})

@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from chartledger.jobs.control import Strategies, read_strategies
-from chartledger.jobs.writes import enforce, own_faults, parent_faults, replace_table, stage_checked
-from chartledger.model import CURRENT, HISTORY, MARTS, MERGE, RAW, Table
-from chartledger.operators.keyed_loads import absent_from, merge
+from chartledger.jobs.writes import enforce, own_faults, parent_faults, stage_checked
+from chartledger.model import CURRENT, DATE, FIXED, HISTORY, MARTS, MERGE, RAW, TEXT, TRACKED, Table
+from chartledger.operators.keyed_loads import absent_from, merge_changes
 from chartledger.plans import marts
 from chartledger.plans.audits import orphaned_versions
-from chartledger.sources.store import NO_ROWS, Part, Store
+from chartledger.sources.store import NO_ROWS, Contents, Part, Store
 from chartledger.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
+# The rows that merges inserted or updated, as stored afterwards. A mart shares their files.
+CHANGES = {
+    mart: mart.extended(f"{mart.name}_changes", change_type=TEXT, snapshot_date=DATE)
+    for mart in MARTS
+}
+
+
+@dataclass(frozen=True)
+class Staged:
+    """The `parts` of a mart's next state, and for a merge the part with its `changes`."""
+
+    parts: Sequence[Part]
+    changes: Part | None = None
+
 
 @dataclass(frozen=True)
 class MartReport:
@@ -51,9 +67,11 @@ def load_marts(store: Store, sources: Mapping[Table, DataFrame]) -> dict[Table,
     """
     strategies = read_strategies(store)
     before = {mart: store.count(mart) for mart in MARTS}
-    current = stage_current(store, sources[CURRENT], strategies)
-    history = stage_history(store, sources[HISTORY], strategies, store.read_parts(CURRENT, current))
-    store.publish(replace={CURRENT: current, HISTORY: history})
+    onto = {mart: store.settled_parts(mart) for mart in merged_marts(strategies)}
+    current = stage_mart(store, CURRENT, sources[CURRENT], onto.get(CURRENT))
+    parents = store.read_parts(CURRENT, *current.parts)
+    history = stage_mart(store, HISTORY, sources[HISTORY], onto.get(HISTORY), parents)
+    store.publish(replace={CURRENT: Contents(current.parts), HISTORY: Contents(history.parts)})
 
     reports = {
         mart: MartReport(mart.name, strategies[mart], before[mart], store.count(mart))
@@ -64,26 +82,50 @@ def load_marts(store: Store, sources: Mapping[Table, DataFrame]) -> dict[Table,
     return reports
 
 
-def stage_current(store: Store, source: DataFrame, strategies: Strategies) -> Part:
-    """Stage and check the current mart's next state."""
-    merging = strategies[CURRENT] == MERGE
-    return stage_checked(store, CURRENT, _merged(store, CURRENT, source) if merging else source)
-
-
-def stage_history(
-    store: Store, source: DataFrame, strategies: Strategies, current: DataFrame
-) -> Part:
-    """Stage and check the history's next state, whose new versions need a parent in `current`.
+def merged_marts(strategies: Strategies) -> list[Table]:
+    """The marts that a load merges into; it replaces the others.
 
     Rebuilding the current mart can drop patients, so it discards the stored history whatever
     the history's own strategy is.
     """
-    merging = strategies[CURRENT] == strategies[HISTORY] == MERGE
-    kept = store.read(HISTORY) if merging else store.read_parts(HISTORY)
-    part = store.stage(HISTORY, _merged(store, HISTORY, source) if merging else source)
-    written = store.read_parts(HISTORY, part)
-    enforce(HISTORY, {**own_faults(HISTORY, written), **parent_faults(kept, written, current)})
-    return part
+    return [mart for mart in MARTS if strategies[CURRENT] == strategies[mart] == MERGE]
+
+
+def stage_mart(
+    store: Store,
+    mart: Table,
+    source: DataFrame,
+    onto: Sequence[Part] | None,
+    parents: DataFrame | None = None,
+    *,
+    update: Sequence[str] | None = None,
+    day: date | None = None,
+) -> Staged:
+    """Stage and check a mart's next state: `source` merged `onto` some parts, or else by itself.
+
+    A merge writes the rows that it changes, marked with the `day` of their snapshot. It rewrites
+    the others only if some row is updated, so inserts alone are an append, and with no change the
+    mart keeps its files. If `parents` are given, each new version needs its patient among them.
+    """
+    stored = store.read_parts(mart, *(onto or []))
+    if onto is None:
+        staged = Staged([store.stage(mart, source)])
+    else:
+        seen, updates = Observation(), F.expr("count_if(change_type = 'update') AS updates")
+        changed = merge_changes(stored, source, mart.key, update or marts.MERGED_COLUMNS[mart])
+        dated = changed.withColumn("snapshot_date", F.lit(day).cast("date"))
+        changes = store.stage(CHANGES[mart], dated.observe(seen, updates))
+        if not changes.rows:
+            return Staged(onto, changes)
+        if seen.get["updates"]:
+            updated = store.read_parts(CHANGES[mart], changes).where("change_type = 'update'")
+            onto = [store.stage(mart, absent_from(updated, stored, mart.key))]
+        staged = Staged([*onto, changes], changes)
+
+    written = store.read_parts(mart, *staged.parts)
+    links = {} if parents is None else parent_faults(stored, written, parents)
+    enforce(mart, {**own_faults(mart, written), **links})
+    return staged
 
 
 def rebuild_current(store: Store, raw: DataFrame) -> None:
@@ -92,30 +134,35 @@ def rebuild_current(store: Store, raw: DataFrame) -> None:
     store.publish(replace={CURRENT: current, HISTORY: NO_ROWS})
 
 
-def rebuild_history(store: Store, raw: DataFrame) -> None:
-    """Replace the history."""
-    replace_table(store, HISTORY, marts.versions(raw))
+def rebuild_history(store: Store, raw: DataFrame, parents: DataFrame | None = None) -> None:
+    """Replace the history. If `parents` are given, every version needs its patient among them."""
+    _publish(store, HISTORY, stage_mart(store, HISTORY, marts.versions(raw), None, parents))
 
 
-def merge_current(store: Store, raw: DataFrame) -> None:
+def merge_current(store: Store, raw: DataFrame, update: Sequence[str] = TRACKED) -> None:
     """Add new patients and bring the tracked columns of the others up to date."""
-    replace_table(store, CURRENT, _merged(store, CURRENT, marts.current_rows(raw)))
+    source, stored = marts.current_rows(raw), store.settled_parts(CURRENT)
+    _publish(store, CURRENT, stage_mart(store, CURRENT, source, stored, update=update))
 
 
-def merge_history(store: Store, raw: DataFrame) -> None:
+def merge_history(store: Store, raw: DataFrame, parents: DataFrame | None = None) -> None:
     """Add new versions and move the ends of stored ones. `raw` should be a full snapshot."""
-    replace_table(store, HISTORY, _merged(store, HISTORY, marts.versions(raw)))
+    source, stored = marts.versions(raw), store.settled_parts(HISTORY)
+    _publish(store, HISTORY, stage_mart(store, HISTORY, source, stored, parents))
 
 
 def upsert_current(store: Store, raw: DataFrame) -> None:
     """Merge into the current mart, overwriting birth date and gender too."""
-    upserted = marts.upsert_current(store.read(CURRENT), marts.current_rows(raw))
-    replace_table(store, CURRENT, upserted)
+    merge_current(store, raw, TRACKED + FIXED)
 
 
-def merge_delta_history(store: Store, raw: DataFrame) -> None:
+def merge_delta_history(store: Store, raw: DataFrame, parents: DataFrame | None = None) -> None:
     """Merge an export that may be incomplete, leaving its patients with sound intervals."""
-    replace_table(store, HISTORY, marts.merge_delta(store.read(HISTORY), raw))
+    stored = store.read(HISTORY)
+    part = stage_checked(store, HISTORY, marts.merge_delta(stored, raw))
+    if parents is not None:
+        enforce(HISTORY, parent_faults(stored, store.read_parts(HISTORY, part), parents))
+    store.publish(replace={HISTORY: part})
 
 
 def append_new_versions(store: Store, raw: DataFrame) -> DataFrame:
@@ -133,7 +180,5 @@ def append_linked_versions(store: Store, raw: DataFrame) -> DataFrame:
     return append_new_versions(store, raw)
 
 
-def _merged(store: Store, mart: Table, source: DataFrame) -> DataFrame:
-    if not store.parts(mart):
-        return source
-    return merge(store.read(mart), source, mart.key, marts.MERGED_COLUMNS[mart])
+def _publish(store: Store, mart: Table, staged: Staged) -> None:
+    store.publish(replace={mart: Contents(staged.parts)})

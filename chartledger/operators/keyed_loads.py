@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from chartledger.functions.text import differing
 
+IS_CHANGE = "change_type IN ('insert', 'update')"
+
 
 def pair_up(target: DataFrame, source: DataFrame, key: str, how: str = "full") -> DataFrame:
     """Both sides of each key in one row: `key`, `stored_<column>` and `source_<column>`."""
@@ -27,12 +29,15 @@ def merge(target: DataFrame, source: DataFrame, key: str, update: Sequence[str])
 
     A null in the source overwrites like any other value.
     """
+    return pair_up(target, source, key).selectExpr(*_merged(target.columns, key, update))
 
-    def merged(name: str) -> str:
-        from_source = f"source_{key} IS NOT NULL" if name in update else f"stored_{key} IS NULL"
-        return f"if({from_source}, source_{name}, stored_{name}) AS {name}"
 
-    return pair_up(target, source, key).selectExpr(*map(merged, target.columns))
+def merge_changes(
+    target: DataFrame, source: DataFrame, key: str, update: Sequence[str]
+) -> DataFrame:
+    """Those rows of `merge` that are new or differ, with a `change_type` of insert or update."""
+    changed = detect_changes(target, source, key, update).where(IS_CHANGE)
+    return changed.selectExpr(*_merged(target.columns, key, update), "change_type")
 
 
 def detect_changes(
@@ -71,3 +76,11 @@ def fold_batches(batches: DataFrame, key: str, batch: str, update: Sequence[str]
         )
         .select(key, "first.*", "last.*")
     )
+
+
+def _merged(columns: Sequence[str], key: str, update: Sequence[str]) -> list[str]:
+    def merged(name: str) -> str:
+        from_source = f"source_{key} IS NOT NULL" if name in update else f"stored_{key} IS NULL"
+        return f"if({from_source}, source_{name}, stored_{name}) AS {name}"
+
+    return [merged(name) for name in columns]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartledger.jobs import control, transform
 from chartledger.jobs.ingest import ingest
+from chartledger.jobs.questions import Desk
 from chartledger.jobs.refresh import refresh
 from chartledger.model import (
     CONTROL,
@@ -19,13 +20,17 @@ from chartledger.model import (
     FEED_FILES,
     FIELDS,
     HISTORY,
+    LOOKUP_REQUESTS,
     MARTS,
+    QUALITY_RULES,
     RAW,
     STRATEGIES,
     Table,
 )
 from chartledger.operators.grouping import union_all
 from chartledger.plans.marts import USABLE
+from chartledger.quality.spec import rules_from_table
+from chartledger.queries.lookups import TODAY
 from chartledger.session import side_by_side
 from chartledger.sources.csv import split_records
 from chartledger.sources.store import Store, scratch_store
@@ -33,6 +38,18 @@ from chartledger.sources.tables import materialize, read_table
 
 log = logging.getLogger(__name__)
 
+# The columns of each question's answer that give its subject, record id and row count.
+ANSWER_COLUMNS = {
+    "refused_file": ("file_id", "NULL", "NULL"),
+    "table_rows": ("table_name", "NULL", "row_count"),
+    "repeated_number": ("insurance_number", "NULL", "row_count"),
+    "open_version": ("patient_id", "id", "NULL"),
+    "failed_test": ("rule_id", "record_id", "NULL"),
+    "current": ("request_id", "id", "NULL"),
+    "history": ("insurance_number", "id", "NULL"),
+    "as_of": ("request_id", "id", "NULL"),
+}
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both marts after the whole run: set up, ingest the CSV delivery and load by strategy."""
@@ -62,6 +79,25 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_loaded_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV delivery, open the store anew, and list its answers to every read question."""
+    loaded = scratch_store(spark)
+    if refresh(loaded, _delivered_records(spark, data_dir)).ingestion.exit_code:
+        log.warning("the load is incomplete; only the readable files can be asked about")
+    rules = rules_from_table(read_table(spark, data_dir, QUALITY_RULES))
+    requests = read_table(spark, data_dir, LOOKUP_REQUESTS)
+    desk = Desk(Store(spark, loaded.root), rules, TODAY, requests)
+    return union_all(
+        desk.ask(question).selectExpr(
+            f"'{question}' AS question",
+            f"string({subject}) AS subject",
+            f"string({record_id}) AS record_id",
+            f"bigint({row_count}) AS row_count",
+        )
+        for question, (subject, record_id, row_count) in ANSWER_COLUMNS.items()
+    )
+
+
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed and numbered raw table that the CSV delivery gives."""
     store = scratch_store(spark)

@@ -1,8 +1,10 @@
 """The results of `loads` in DuckDB SQL."""
 
 from chartledger.model import FIELDS, FIXED, TRACKED
+from chartledger.queries.quality_sql import FAILING_ROWS
 from chartledger.queries.terms_sql import (
     ACCEPTED_RECORDS,
+    CSV_HEADERS,
     MERGED_CURRENT,
     MERGED_HISTORY,
     RAW_CURRENT,
@@ -113,3 +115,23 @@ DELTA_MERGED_HISTORY = f"""
               WHERE later.patient_id = v.patient_id AND later.valid_from > v.valid_from)
         ELSE valid_to END AS valid_to)
     FROM combined v"""
+
+STORE_ANSWERS = f"""
+    WITH patient_raw AS MATERIALIZED (
+        SELECT *, now() AS created_at, now() AS updated_at FROM ({INGESTED_RECORDS})),
+    patient_current AS MATERIALIZED {RAW_CURRENT}, patient_history AS MATERIALIZED {RAW_VERSIONS},
+    asked AS (FROM lookup_requests JOIN patient_history ON patient_id = md5(insurance_number))
+    SELECT 'refused_file' AS question, file_id::VARCHAR AS subject, NULL::VARCHAR AS record_id,
+        NULL::BIGINT AS row_count FROM {CSV_HEADERS} WHERE NOT readable
+    UNION SELECT 'table_rows', 'patient_raw', NULL, count(*) FROM patient_raw
+    UNION SELECT 'table_rows', 'patient_current', NULL, count(*) FROM patient_current
+    UNION SELECT 'table_rows', 'patient_history', NULL, count(*) FROM patient_history
+    UNION SELECT 'repeated_number', insurance_number, NULL, count(*) FROM patient_raw
+        GROUP BY insurance_number HAVING count(*) > 1
+    UNION SELECT 'open_version', patient_id, id, NULL FROM patient_history WHERE valid_to IS NULL
+    UNION SELECT 'failed_test', rule_id::VARCHAR, record_id, NULL FROM ({FAILING_ROWS})
+    UNION SELECT 'current', request_id::VARCHAR, id, NULL
+        FROM lookup_requests JOIN patient_current USING (insurance_number)
+    UNION SELECT 'history', insurance_number, id, NULL FROM asked
+    UNION SELECT 'as_of', request_id::VARCHAR, id, NULL FROM asked
+        WHERE as_of_date BETWEEN valid_from AND coalesce(valid_to, DATE '2026-07-01')"""

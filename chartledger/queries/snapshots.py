@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartledger.jobs import catch_up, snapshots
+from chartledger.jobs import catch_up, schedule, snapshots
 from chartledger.jobs.control import set_strategies
+from chartledger.jobs.transform import CHANGES
 from chartledger.jobs.upkeep import purge_departed
 from chartledger.model import CURRENT, FEED, FIELDS, HISTORY, MARTS, MERGE
 from chartledger.plans.feed import rejected, validate
@@ -62,6 +63,24 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.read(catch_up.LOAD_LOG)
 
 
+def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging each snapshot inserts into the stored marts or updates there."""
+    store = scratch_store(spark, data_dir, *MARTS)
+    set_strategies(store, dict.fromkeys(MARTS, MERGE))
+    catch_up.refresh_snapshots(store, read_table(spark, data_dir, FEED))
+    current, history = (store.read(CHANGES[m]).withColumn("mart", F.lit(m.name)) for m in MARTS)
+    keys = ["snapshot_date", "mart", "id", "change_type", "patient_id"]
+    both = current.unionByName(history, allowMissingColumns=True)
+    return both.select(*keys, *CURRENT.columns[1:], "valid_from", "valid_to")
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of refreshing an empty store after every week in which feed rows arrived."""
+    store = scratch_store(spark)
+    schedule.refresh_weekly(store, read_table(spark, data_dir, FEED))
+    return store.read(schedule.WEEKLY_RUNS)
+
+
 def purge_departed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients deleted from both marts because the newest snapshot no longer has them."""
     store = scratch_store(spark, data_dir, *MARTS)

@@ -1,13 +1,15 @@
 """The results of `snapshots` in DuckDB SQL."""
 
-from chartledger.model import FIELDS, TRACKED
+from chartledger.model import CURRENT, FIELDS, FIXED, TRACKED
 from chartledger.queries.terms_sql import (
     SNAPSHOT_CURRENT,
     SNAPSHOT_VERSIONS,
     TYPED_FEED,
     cleaned,
+    current_rows,
     each,
     flagged,
+    versions,
 )
 
 REJECTED_ROWS = f"""
@@ -73,3 +75,57 @@ DEPARTED_PATIENTS = f"""
             (SELECT max(snapshot_date) FROM exported e WHERE e.id = c.id) AS last_exported
         FROM patient_current c)
     WHERE last_exported IS DISTINCT FROM (SELECT max(snapshot_date) FROM patient_feed)"""
+
+
+def _changes(mart: str, loads: str, updated: tuple[str, ...], frozen: tuple[str, ...]) -> str:
+    """Each state of a row against the one before; the stored row comes first."""
+    return f"""
+        SELECT '{mart}' AS mart, * REPLACE ({each("first_value(#) OVER states AS #", frozen)}),
+            if(row_number() OVER states = 1, 'insert', 'update') AS change_type
+        FROM (FROM {mart} UNION ALL BY NAME FROM {loads}) state
+        WINDOW states AS (PARTITION BY id ORDER BY snapshot_date NULLS FIRST)
+        QUALIFY snapshot_date IS NOT NULL AND (change_type = 'insert'
+            OR {each("state.# IS DISTINCT FROM lag(state.#) OVER states", updated, " OR ")})"""
+
+
+_KEPT_BY_VERSIONS = ("patient_id", *TRACKED, "valid_from")
+
+MART_CHANGES = f"""
+    SELECT snapshot_date, mart, id, change_type, patient_id, {each("#", CURRENT.columns[1:])},
+        valid_from, valid_to
+    FROM ({_changes("patient_current", SNAPSHOT_CURRENT, TRACKED, (*FIXED, "insurance_number"))}
+        UNION ALL BY NAME
+        {_changes("patient_history", SNAPSHOT_VERSIONS, ("valid_to",), _KEPT_BY_VERSIONS)})"""
+
+
+def _weekly_changes(mart: str) -> str:
+    """How many ids have a row in only one of a run's mart and that of the run before."""
+    return f"""(
+        SELECT count(DISTINCT id) FROM (
+            SELECT * EXCLUDE (run), count(*) AS times FROM {mart} m
+            WHERE m.run IN (r.run, r.run - 1) GROUP BY ALL) WHERE times = 1)"""
+
+
+WEEKLY_RUNS = f"""
+    WITH arrivals AS MATERIALIZED (
+        SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS week_start
+        FROM {TYPED_FEED}),
+    runs AS MATERIALIZED (
+        SELECT week_start, max(max(snapshot_date)) OVER so_far AS snapshot_date,
+            count(*) AS rows_arrived, row_number() OVER so_far AS run
+        FROM arrivals GROUP BY 1 WINDOW so_far AS (ORDER BY week_start)),
+    seen AS MATERIALIZED (
+        SELECT a.*, run FROM runs r JOIN arrivals a
+        ON a.snapshot_date = r.snapshot_date AND a.week_start <= r.week_start),
+    currents AS MATERIALIZED {current_rows("(FROM seen WHERE accepted)", "row_id DESC", ", run")},
+    histories AS MATERIALIZED {versions("(FROM seen WHERE accepted)", "row_id DESC", ", run")}
+    SELECT week_start, snapshot_date, rows_arrived,
+        (SELECT count(*) FROM arrivals a WHERE a.week_start = r.week_start
+            AND a.snapshot_date < r.snapshot_date) AS rows_superseded,
+        (SELECT count(*) FROM seen s WHERE s.run = r.run AND accepted) AS raw_rows,
+        (SELECT count(*) FROM seen s WHERE s.run = r.run AND NOT accepted) AS rejected_rows,
+        (SELECT count(*) FROM currents c WHERE c.run = r.run) AS current_rows,
+        (SELECT count(*) FROM histories h WHERE h.run = r.run) AS history_rows,
+        {_weekly_changes("currents")} AS current_changed,
+        {_weekly_changes("histories")} AS history_changed
+    FROM runs r"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartledger.model import Table
+from chartledger.operators.grouping import latest_per_key
+from chartledger.operators.intervals import with_valid_to
 from chartledger.sources.folders import Folder, ScratchFolder
 from chartledger.sources.tables import small_table, table_path, write_counting
 
@@ -45,6 +47,32 @@ class Part:
 NO_ROWS = Part("", 0)
 
 
+@dataclass(frozen=True)
+class Fold:
+    """Of rows with one `key` the last by `order` wins. Intervals are then closed per `timeline`."""
+
+    key: str
+    order: Sequence[str]
+    timeline: str | None = None
+
+    def __call__(self, rivals: DataFrame) -> DataFrame:
+        winners = latest_per_key(rivals, [self.key], self.order)
+        return with_valid_to(winners, [self.timeline]) if self.timeline else winners
+
+
+@dataclass(frozen=True)
+class Contents:
+    """All parts of a table, with two notes that last until the table is next published.
+
+    With a `fold`, the parts may hold rival rows, which every reader resolves. `before` are the
+    parts that a load started from, kept so that it can be done over.
+    """
+
+    parts: Sequence[Part]
+    fold: Fold | None = None
+    before: Sequence[Part] | None = None
+
+
 class Store:
     """The tables under `root`, as last published when it was opened or through this object."""
 
@@ -74,8 +102,16 @@ class Store:
 
     def parts(self, table: Table) -> list[Part]:
         """The published parts of a table, oldest first."""
-        entry = self._state["tables"].get(table.name, {"parts": []})
-        return [Part(**part) for part in entry["parts"]]
+        return [Part(**part) for part in self._noted(table, "parts") or []]
+
+    def settled_parts(self, table: Table) -> list[Part]:
+        """Parts that hold just the table's rows. One is staged if there are rivals to resolve."""
+        return [self.stage(table, self.read(table))] if self._fold(table) else self.parts(table)
+
+    def parts_before(self, table: Table) -> list[Part] | None:
+        """What the table's last load started from, if it was noted."""
+        before = self._noted(table, "before")
+        return None if before is None else [Part(**part) for part in before]
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What a job noted with its last publication."""
@@ -83,6 +119,9 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """A table's published rows; none if it does not exist yet."""
+        if fold := self._fold(table):
+            rivals = self.read_parts(self.table(table.name), *self.parts(table))
+            return fold(rivals).select(table.columns)
         return self.read_parts(table, *self.parts(table))
 
     def read_parts(self, table: Table, *parts: Part) -> DataFrame:
@@ -94,7 +133,9 @@ class Store:
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def count(self, table: Table) -> int:
-        """A table's published row count. Only adopted parts need a scan, and only once."""
+        """A table's published row count. Only adopted parts and rival rows need a scan."""
+        if self._fold(table):
+            return self.read(table).count()
         parts = self.parts(table)
         for part in parts:
             if part.rows is None and part not in self._counted:
@@ -121,7 +162,7 @@ class Store:
 
     def publish(
         self,
-        replace: Mapping[Table, Part] | None = None,
+        replace: Mapping[Table, Part | Contents] | None = None,
         append: Mapping[Table, Part] | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> None:
@@ -130,9 +171,10 @@ class Store:
         Raises `ConcurrentWriteError` if someone else has meanwhile changed one of those tables.
         """
         with self._publishing:
-            changed = {table: [part] for table, part in (replace or {}).items()}
-            changed |= {table: [*self.parts(table), part] for table, part in (append or {}).items()}
-            entries = {table.name: _entry(table, parts) for table, parts in changed.items()}
+            changed = dict(replace or {})
+            for table, part in (append or {}).items():
+                changed[table] = Contents([*self.settled_parts(table), part])
+            entries = {table.name: _entry(table, new) for table, new in changed.items()}
             while not self._add_manifest(entries, progress or {}):
                 newest = self._newest_state()
                 for name in entries:
@@ -145,11 +187,19 @@ class Store:
 
         They include what running jobs have staged and what slow readers are still reading.
         """
-        parts = [part for entry in self._state["tables"].values() for part in entry["parts"]]
+        entries = self._state["tables"].values()
+        parts = [part for entry in entries for part in entry["parts"] + (entry.get("before") or [])]
         used = {part["path"].partition("/part=")[0] for part in parts}
         written = self._folder.names("tables/*/*")
         return [f"{self.root}/{path}" for path in written if path not in used]
 
+    def _noted(self, table: Table, note: str) -> Any:
+        return self._state["tables"].get(table.name, {}).get(note)
+
+    def _fold(self, table: Table) -> Fold | None:
+        fold = self._noted(table, "fold")
+        return Fold(**fold) if fold and len(self.parts(table)) > 1 else None
+
     def _newest_state(self) -> dict:
         manifest = next(self._folder.names("manifests/*.json", descending=True), None)
         if manifest is None:
@@ -177,8 +227,11 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: Tab
     return store
 
 
-def _entry(table: Table, parts: list[Part]) -> dict:
-    return {"schema": table.ddl, "parts": [asdict(part) for part in parts if part.rows != 0]}
+def _entry(table: Table, new: Part | Contents) -> dict:
+    """A table's entry in a manifest, just as it will be read back."""
+    entry = asdict(Contents([new]) if isinstance(new, Part) else new)
+    filled = [part for part in entry["parts"] if part["rows"] != 0]
+    return json.loads(json.dumps({**entry, "schema": table.ddl, "parts": filled}))
 
 
 def _new_path(table: Table) -> str:

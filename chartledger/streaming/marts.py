@@ -1,9 +1,11 @@
 """Both marts kept up to date from visit records that come in any order.
 
 A mart row carries the position of the record it came from, so folding any rows together picks
-the same winners whatever the batching. A small micro-batch only appends its own rows to a table
-of pending ones, which `read` folds in. The mart is rewritten once those reach a share of it, so
-the cost per batch follows the batch and not the mart.
+the same winners whatever the batching. A small micro-batch only appends its own rows, which the
+store folds in for every reader. The mart is rewritten once those reach a share of it, so the cost
+per batch follows the batch and not the mart. That share never changes what a reader sees.
+
+Rows that a batch load left in a mart carry no position, and give way to any streamed row.
 """
 
 from __future__ import annotations
@@ -15,11 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartledger.model import CURRENT, DATE, FEED_POSITION, HISTORY, Table
-from chartledger.operators.grouping import latest_per_key
-from chartledger.operators.intervals import with_valid_to
 from chartledger.plans.feed import accepted, validate
 from chartledger.plans.marts import FEED_ORDER, MART_FIELDS, current_rows, versions
-from chartledger.sources.store import NO_ROWS, Store
+from chartledger.sources.store import Contents, Fold, Store
 from chartledger.streaming.sink import Changes, start_stream
 
 PENDING_SHARE = 0.25
@@ -31,12 +31,7 @@ class LiveMart:
 
     table: Table
     derive: Callable[[DataFrame], DataFrame]
-    fold: Callable[[DataFrame], DataFrame]
-
-    @property
-    def pending(self) -> Table:
-        """The rows that have come since the mart was last rewritten."""
-        return Table(f"{self.table.name}_pending", self.table.types)
+    fold: Fold
 
     def follow(
         self,
@@ -48,36 +43,28 @@ class LiveMart:
         """Start maintaining the mart. With a `pending_share` of 0 every batch rewrites it."""
 
         def stage_batch(batch: DataFrame) -> Changes:
-            if not store.count(self.table):
-                return Changes(replace={self.table: store.stage(self.table, self.derive(batch))})
-            added = store.stage(self.pending, self.derive(batch))
-            if store.count(self.pending) + added.rows <= pending_share * store.count(self.table):
-                return Changes(append={self.pending: added})
-            rivals = self._all_rows(store).union(store.read_parts(self.pending, added))
-            folded = store.stage(self.table, self.fold(rivals))
-            return Changes(replace={self.table: folded, self.pending: NO_ROWS})
+            parts = [*store.parts(self.table), store.stage(self.table, self.derive(batch))]
+            written, *pending = (part.rows or 0 for part in parts)
+            if sum(pending) > pending_share * written:
+                parts = [store.stage(self.table, self.fold(store.read_parts(self.table, *parts)))]
+            return Changes(replace={self.table: Contents(parts, self.fold)})
 
         records = accepted(validate(feed)).select(*FEED_ORDER, *MART_FIELDS)
         return start_stream(store, self.table.name, records, stage_batch, every)
 
     def read(self, store: Store) -> DataFrame:
-        """The mart as of the last published batch."""
-        if store.count(self.pending):
-            return self.fold(self._all_rows(store))
+        """The mart as of the last published batch, with the positions of its records."""
         return store.read(self.table)
 
-    def _all_rows(self, store: Store) -> DataFrame:
-        return store.read(self.table).union(store.read(self.pending))
-
 
 LIVE_CURRENT = LiveMart(
-    CURRENT.extended("live_current", last_visit_date=DATE, **FEED_POSITION),
+    CURRENT.extended(CURRENT.name, last_visit_date=DATE, **FEED_POSITION),
     derive=lambda records: current_rows(records, FEED_ORDER, keep=["last_visit_date", *FEED_ORDER]),
-    fold=lambda rows: latest_per_key(rows, ["id"], ["last_visit_date", *FEED_ORDER]),
+    fold=Fold("id", ["last_visit_date", *FEED_ORDER]),
 )
 
 LIVE_HISTORY = LiveMart(
-    HISTORY.extended("live_history", **FEED_POSITION),
+    HISTORY.extended(HISTORY.name, **FEED_POSITION),
     derive=lambda records: versions(records, FEED_ORDER, keep=FEED_ORDER),
-    fold=lambda rows: with_valid_to(latest_per_key(rows, ["id"], FEED_ORDER), ["patient_id"]),
+    fold=Fold("id", FEED_ORDER, timeline="patient_id"),
 )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartledger.model import Table
 from chartledger.session import defaults
-from chartledger.sources.store import Part, Store
+from chartledger.sources.store import Contents, Part, Store
 
 # State that grows with the data does not belong on the executors' heaps.
 STATE_ON_DISK = {
@@ -26,7 +26,7 @@ STATE_ON_DISK = {
 class Changes:
     """The staged outputs of one micro-batch."""
 
-    replace: Mapping[Table, Part] = field(default_factory=dict)
+    replace: Mapping[Table, Part | Contents] = field(default_factory=dict)
     append: Mapping[Table, Part] = field(default_factory=dict)
 
 

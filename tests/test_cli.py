@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from chartledger.cli import main
-from chartledger.model import FEED, FIELDS, HISTORY, RAW
+from chartledger.model import CURRENT, FEED, FIELDS, HISTORY, RAW
 from chartledger.queries.catalog import all_queries
 from chartledger.sources.store import Store
 from tests.support import csv_text, feed_rows, frame, record, tuples, write_tables
@@ -112,3 +112,41 @@ def test_a_query_is_shown_or_written(spark, run, sample_dir, tmp_path):
 def test_every_query_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
     assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []
+
+
+def test_a_refused_file_fails_the_run_but_the_rest_can_be_asked_about(spark, run, store, inbox):
+    (inbox / "b.csv").write_text(csv_text([record("K3")], FIELDS[1:]))
+    (inbox / "c.csv").write_text(csv_text([record("K1", "2024-03-05")]))
+    assert [run(command, store.root, inbox)[0] for command in ("ingest", "refresh")] == [1, 1]
+
+    version = Store(spark, store.root).version
+    assert "b.csv" in run("ask", store.root, "refused_file")[1]
+    assert run("ask", store.root, "open_version")[1].count("Quay") == 2
+    assert run("ask", store.root, "failed_test")[1].count("K1") == 2
+    assert run("ask", store.root, "as_of")[0] == 2
+    assert Store(spark, store.root).version == version
+
+
+def test_history_loads_refuse_versions_without_a_patient(spark, run, store, inbox):
+    run("ingest", store.root, inbox)
+    for way in ("rebuild-history", "merge-history", "merge-delta-history"):
+        assert run("load", store.root, way)[0] == 2
+    assert Store(spark, store.root).version == 1
+
+
+def test_every_command_sees_the_last_small_batch_of_a_stream(spark, run, store, tmp_path):
+    late = [record("K0", "2024-02-05"), *(record(f"K{n}") for n in range(100, 120))]
+    for snapshot in ({"2025-03-31": [record(f"K{n}") for n in range(100)]}, {"2025-06-30": late}):
+        batch = frame(spark, FEED, feed_rows(snapshot))
+        batch.write.parquet(str(tmp_path / "patient_feed.parquet"), mode="append")
+        for mart in ("current", "history"):
+            run("stream-feed", store.root, tmp_path, mart)
+
+    assert run("show", store.root)[1] == "patient_current\t120\npatient_history\t121\n"
+    assert "2024-01-05|2024-02-05" in run("patient", store.root, "K0")[1]
+    run("setup", store.root)
+    assert run("test", store.root) == (0, "31 rules passed, 0 failed\n")
+    run("export", store.root, tmp_path / "out")
+    assert spark.read.json(str(tmp_path / "out")).count() == 120
+    run("compact", store.root, "patient_current")
+    assert [part.rows for part in Store(spark, store.root).parts(CURRENT)] == [120]

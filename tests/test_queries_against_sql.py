@@ -29,6 +29,7 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     loads.full_refresh: loads_sql.REFRESHED_MARTS,
     loads.initial_load: loads_sql.FIRST_CURRENT_MART,
+    loads.query_loaded_store: loads_sql.STORE_ANSWERS,
     loads.transform_marts: loads_sql.TRANSFORM_REPORT,
     loads.switch_strategy_load: loads_sql.STRATEGY_OUTCOMES,
     loads.rebuild_current_mart: loads_sql.REBUILT_CURRENT_MART,
@@ -44,6 +45,8 @@ STATEMENTS = {
     snapshots.replay_snapshots_current: snapshots_sql.REPLAYED_CURRENT_MART,
     snapshots.replay_snapshots_history: snapshots_sql.REPLAYED_HISTORY_MART,
     snapshots.refresh_after_stop: snapshots_sql.LOAD_LOG,
+    snapshots.mart_change_feed: snapshots_sql.MART_CHANGES,
+    snapshots.scheduled_refresh: snapshots_sql.WEEKLY_RUNS,
     snapshots.purge_departed_patients: snapshots_sql.DEPARTED_PATIENTS,
     feed.csv_scan: feed_sql.SCANNED_RECORDS,
     feed.csv_header_audit: feed_sql.HEADER_AUDIT,

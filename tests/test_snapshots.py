@@ -4,10 +4,11 @@ from itertools import islice
 
 import pytest
 
-from chartledger.jobs import catch_up, snapshots, transform
+from chartledger.jobs import catch_up, quality_runs, schedule, snapshots, transform
 from chartledger.jobs.control import set_strategies
 from chartledger.jobs.upkeep import PURGE_LOG, purge_departed
 from chartledger.model import CURRENT, FEED, HISTORY, MARTS, MERGE, RAW, TRUNCATE_INSERT
+from chartledger.quality.spec import bundled_rules
 from chartledger.sources.store import Store
 from tests.support import day, feed_rows, frame, raw_frame, record, tuples
 
@@ -41,6 +42,7 @@ def new_store(spark, folder, strategy) -> Store:
 
 def contents(store: Store) -> dict:
     tables = (RAW, *MARTS, snapshots.RAW_ARCHIVE, snapshots.FEED_REJECTS, catch_up.LOAD_LOG)
+    tables += tuple(transform.CHANGES.values())
     return {table: tuples(store.read(table).drop("created_at", "updated_at")) for table in tables}
 
 
@@ -103,3 +105,57 @@ def test_a_purge_spares_rejected_patients_and_deletes_only_once(spark, store, fe
 
     assert purge_departed(store, feed).isEmpty()
     assert store.count(PURGE_LOG) == 1
+
+
+@pytest.fixture
+def growing_feed(spark):
+    """Its last three rows come late: a reject, a new patient, and a same-day correction."""
+    late = [record(email=None), record("K4"), record("K1", "2024-02-05", address="3 Quay")]
+    return frame(spark, FEED, feed_rows({SPRING: [record("K2")], SUMMER: SNAPSHOTS[SUMMER] + late}))
+
+
+@pytest.mark.parametrize("strategy", [MERGE, TRUNCATE_INSERT])
+def test_late_rows_end_like_one_load(spark, tmp_path, growing_feed, strategy):
+    once, piecemeal = (new_store(spark, tmp_path / name, strategy) for name in ("once", "twice"))
+    catch_up.refresh_snapshots(once, growing_feed)
+    for feed in (growing_feed.where("row_id <= 4"), growing_feed):
+        catch_up.refresh_snapshots(piecemeal, feed)
+    assert contents(piecemeal) == contents(once)
+
+    version = piecemeal.version
+    catch_up.refresh_snapshots(piecemeal, growing_feed)
+    assert piecemeal.version == version
+
+
+def test_a_grown_snapshot_is_tested_again(store, growing_feed):
+    rules = [rule for rule in bundled_rules() if rule.test_name == "unique"]
+    for feed in (growing_feed.where("row_id <= 2"), growing_feed):
+        quality_runs.track_snapshot_quality(store, feed, rules)
+    trend = store.read(quality_runs.QUALITY_TREND)
+    assert trend.count() == 2 * len(rules)
+    failed = trend.where("NOT passed")
+    assert tuples(failed, "snapshot_date", "violations_change") == [(day(SUMMER), 1)]
+
+
+def test_late_rows_of_a_superseded_snapshot_are_reported(store, feed):
+    for arrived in (feed.where("row_id < 6"), feed):
+        snapshots.ingest_snapshots(store, arrived)
+    assert tuples(store.read(snapshots.SUPERSEDED)) == [(day(SPRING), 2)]
+
+
+def test_a_week_is_run_once_and_only_when_it_is_over(store, feed):
+    schedule.refresh_weekly(store, feed, today=day("2025-07-06"))
+    assert store.count(schedule.WEEKLY_RUNS) == 0
+    for _ in range(2):
+        schedule.refresh_weekly(store, feed, today=day("2025-07-07"))
+    expected = (day("2025-06-30"), day(SUMMER), 7, 4, 2, 1, 1, 2, 1, 2)
+    assert tuples(store.read(schedule.WEEKLY_RUNS)) == [expected]
+
+
+def test_a_merge_writes_nothing_without_changes_and_appends_inserts(spark, store):
+    transform.merge_current(store, raw_frame(spark, record("K1")))
+    (first,) = store.parts(CURRENT)
+    transform.merge_current(store, raw_frame(spark, record("K1", gender="male")))
+    assert store.parts(CURRENT) == [first]
+    transform.merge_current(store, raw_frame(spark, record("K1"), record("K2")))
+    assert store.parts(CURRENT)[0] == first and store.count(CURRENT) == 2

@@ -11,12 +11,21 @@ from pyspark.errors import StreamingQueryException
 from chartledger.jobs.ingest import FILE_LOG, FILE_REJECTS
 from chartledger.model import FEED, FEED_FILES, HISTORY, LOOKUP_REQUESTS, RAW, Table
 from chartledger.queries import streams_sql
+from chartledger.sources.csv_folder import records_of_files, stream_files
 from chartledger.sources.store import Store
 from chartledger.sources.tables import read_table, stream_table
 from chartledger.streaming import arrivals
 from chartledger.streaming.marts import LIVE_CURRENT, LIVE_HISTORY
 from chartledger.streaming.sink import STATE_ON_DISK
-from tests.support import arrow_table, assert_same_rows, feed_rows, record, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    csv_text,
+    feed_rows,
+    record,
+    run_sql,
+    tuples,
+)
 
 
 @dataclass
@@ -113,7 +122,8 @@ def test_a_small_batch_is_appended_and_folded_in_by_readers(spark, store, tmp_pa
     late = [record(visit=visit, address="2 Quay") for visit in ("2024-01-05", "2024-02-05")]
     receive("2025-06-30", late)
 
-    assert (store.count(LIVE_HISTORY.table), store.count(LIVE_HISTORY.pending)) == (22, 2)
+    assert [part.rows for part in store.parts(HISTORY)] == [22, 2]
+    assert store.count(HISTORY) == 23
     current, history = (
         mart.read(store).where("address != 'elsewhere'") for mart in (LIVE_CURRENT, LIVE_HISTORY)
     )
@@ -131,3 +141,14 @@ def test_large_state_goes_to_disk_without_changing_the_session(spark, store, rou
     (operator,) = running.recentProgress[0].stateOperators
     assert any(name.startswith("rocksdb") for name in operator.customMetrics)
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
+
+
+def test_large_files_are_streamed_in_blocks(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(csv_text([record("K0")]))
+    (inbox / "b [large].csv").write_text(csv_text(record(f"K{n}") for n in range(1, 50)))
+    files = stream_files(spark, str(inbox), whole_file_bytes=1000)
+    arrivals.ingest_files(store, files, split=records_of_files).awaitTermination()
+    expected = [(number + 1, f"K{number}") for number in range(50)]
+    assert tuples(store.read(RAW), "id", "insurance_number") == expected
