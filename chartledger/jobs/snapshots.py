@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.jobs.ingest import stamped
-from chartledger.model import DATE, FEED_POSITION, LONG, RAW, TEXT, TEXT_FIELDS, TYPED_FIELDS, Table
+from chartledger.model import (
+    DATE,
+    DATE_FIELDS,
+    FEED_POSITION,
+    FLAG,
+    LONG,
+    RAW,
+    TEXT,
+    TEXT_FIELDS,
+    TYPED_FIELDS,
+    Table,
+)
 from chartledger.operators.ordering import with_row_number
-from chartledger.plans.feed import accepted, rejected, validate
+from chartledger.plans.feed import FLAGS, accepted, rejected, typed, validate
 from chartledger.session import cached
 from chartledger.sources.store import NO_ROWS, Contents, Part, Store
 from chartledger.sources.tables import small_table
@@ -23,6 +34,14 @@ log = logging.getLogger(__name__)
 FEED_ACCEPTED = Table("feed_accepted", FEED_POSITION | TYPED_FIELDS)
 FEED_REJECTS = Table("feed_rejects", FEED_POSITION | TEXT_FIELDS | {"reject_reason": TEXT})
 
+# Both outcomes as first written. The files of the accepted rows become `feed_accepted`.
+DATES_AS_TEXT = {name: f"{name}_text" for name in DATE_FIELDS}
+FEED_VALIDATED = FEED_ACCEPTED.extended(
+    "feed_validated",
+    **dict.fromkeys((*DATES_AS_TEXT.values(), "outcome"), TEXT),
+    **dict.fromkeys((*FLAGS, "accepted"), FLAG),
+)
+
 # Who was rejected and why: a few columns of the quarantine's files, for the clinics to see.
 REJECT_REPORT = Table(
     "reject_report",
@@ -47,10 +66,17 @@ NO_SNAPSHOT = Snapshot(date.min, 0)
 
 
 def quarantine(store: Store, feed: DataFrame) -> None:
-    """Split a feed into `feed_accepted` and `feed_rejects`, replacing both."""
-    with cached(validate(feed)) as validated:
-        kept = store.stage(FEED_ACCEPTED, accepted(validated))
-        set_aside = store.stage(FEED_REJECTS, rejected(validated))
+    """Split a feed into `feed_accepted` and `feed_rejects`, replacing both.
+
+    One pass validates and writes all rows. Only the rejects are read again, to get back their text.
+    """
+    texts = {text: F.when(~F.col("accepted"), F.col(name)) for name, text in DATES_AS_TEXT.items()}
+    outcome = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+    validated = typed(validate(feed).withColumns({**texts, "outcome": outcome}))
+    parts = store.stage_split(FEED_VALIDATED, validated, "outcome")
+    failed = store.read_parts(FEED_VALIDATED, parts.get("rejected", NO_ROWS))
+    untyped = failed.withColumns({name: F.col(text) for name, text in DATES_AS_TEXT.items()})
+    kept, set_aside = parts.get("accepted", NO_ROWS), store.stage(FEED_REJECTS, rejected(untyped))
     store.publish(replace={FEED_ACCEPTED: kept, FEED_REJECTS: set_aside, REJECT_REPORT: set_aside})
     log.info("%d rows accepted, %d rejected; see %s", kept.rows, set_aside.rows, REJECT_REPORT.name)
 
@@ -75,9 +101,9 @@ def ingest_steps(store: Store, feed: DataFrame, newest_only: bool = False) -> It
     if not due:
         return
     with cached(validate(feed.where(F.col("snapshot_date") >= due[0].day))) as validated:
-        rejects = store.stage_by_day(FEED_REJECTS, rejected(validated), "snapshot_date")
+        rejects = store.stage_split(FEED_REJECTS, rejected(validated), "snapshot_date")
         numbered = with_row_number(accepted(validated), "id", ["row_id"], ["snapshot_date"])
-        raw = store.stage_by_day(RAW_ARCHIVE, stamped(numbered), "snapshot_date")
+        raw = store.stage_split(RAW_ARCHIVE, stamped(numbered), "snapshot_date")
     for snapshot in due:
         inserted, set_aside = (parts.get(snapshot.day, NO_ROWS) for parts in (raw, rejects))
         redone = snapshot.day if snapshot.day == stored.day else None

@@ -16,6 +16,7 @@ from chartledger.model import CURRENT, DATE, FIXED, HISTORY, MARTS, MERGE, RAW,
 from chartledger.operators.keyed_loads import absent_from, merge_changes
 from chartledger.plans import marts
 from chartledger.plans.audits import orphaned_versions
+from chartledger.session import side_by_side
 from chartledger.sources.store import NO_ROWS, Contents, Part, Store
 from chartledger.sources.tables import materialize
 
@@ -108,24 +109,35 @@ def stage_mart(
     mart keeps its files. If `parents` are given, each new version needs its patient among them.
     """
     stored = store.read_parts(mart, *(onto or []))
+
+    def check(rows: DataFrame) -> None:
+        links = {} if parents is None else parent_faults(stored, rows, parents)
+        enforce(mart, {**own_faults(mart, rows), **links})
+
     if onto is None:
-        staged = Staged([store.stage(mart, source)])
-    else:
-        seen, updates = Observation(), F.expr("count_if(change_type = 'update') AS updates")
-        changed = merge_changes(stored, source, mart.key, update or marts.MERGED_COLUMNS[mart])
-        dated = changed.withColumn("snapshot_date", F.lit(day).cast("date"))
-        changes = store.stage(CHANGES[mart], dated.observe(seen, updates))
-        if not changes.rows:
-            return Staged(onto, changes)
-        if seen.get["updates"]:
-            updated = store.read_parts(CHANGES[mart], changes).where("change_type = 'update'")
-            onto = [store.stage(mart, absent_from(updated, stored, mart.key))]
-        staged = Staged([*onto, changes], changes)
-
-    written = store.read_parts(mart, *staged.parts)
-    links = {} if parents is None else parent_faults(stored, written, parents)
-    enforce(mart, {**own_faults(mart, written), **links})
-    return staged
+        part = store.stage(mart, source)
+        check(store.read_parts(mart, part))
+        return Staged([part])
+
+    seen, updates = Observation(), F.expr("count_if(change_type = 'update') AS updates")
+    changed = merge_changes(stored, source, mart.key, update or marts.MERGED_COLUMNS[mart])
+    dated = changed.withColumn("snapshot_date", F.lit(day).cast("date"))
+    changes = store.stage(CHANGES[mart], dated.observe(seen, updates))
+    if not changes.rows:
+        return Staged(onto, changes)
+
+    def written(change_type: str) -> DataFrame:
+        rows = store.read_parts(CHANGES[mart], changes)
+        return rows.where(F.col("change_type") == change_type).select(mart.columns)
+
+    def untouched() -> Sequence[Part]:
+        if not seen.get["updates"]:
+            return onto
+        return [store.stage(mart, absent_from(written("update"), stored, mart.key))]
+
+    # Updates leave keys, links and start dates alone, so the checks need not wait for the rewrite.
+    kept, _ = side_by_side(store.spark, untouched, lambda: check(stored.union(written("insert"))))
+    return Staged([*kept, changes], changes)
 
 
 def rebuild_current(store: Store, raw: DataFrame) -> None:

@@ -147,14 +147,14 @@ class Store:
         path = _new_path(table)
         return Part(path, write_counting(_conform(table, rows), f"{self.root}/{path}"))
 
-    def stage_by_day(self, table: Table, rows: DataFrame, column: str) -> dict[date, Part]:
-        """Stage one part for each day in a date column, in a single pass over `rows`."""
+    def stage_split(self, table: Table, rows: DataFrame, column: str) -> dict[date | str, Part]:
+        """Stage one part for each of a column's few days or plain words, in a single pass."""
         path = _new_path(table)
-        by_day = _conform(table, rows).withColumn("part", F.col(column))
-        by_day.write.partitionBy("part").parquet(f"{self.root}/{path}")
-        written = self.spark.read.schema(by_day.schema).parquet(f"{self.root}/{path}")
+        divided = _conform(table, rows).withColumn("part", F.col(column))
+        divided.write.partitionBy("part").parquet(f"{self.root}/{path}")
+        written = self.spark.read.schema(divided.schema).parquet(f"{self.root}/{path}")
         counts = written.groupBy("part").count().collect()
-        return {day: Part(f"{path}/part={day}", count) for day, count in counts}
+        return {value: Part(f"{path}/part={value}", count) for value, count in counts}
 
     def adopt(self, path: str) -> Part:
         """Existing Parquet files as a part. They are read in place and never written to."""
