@@ -243,7 +243,8 @@ def _keep_profiles(steps: Steps, texts: DataFrame, words: int, threshold: Thresh
             yield pa.record_batch(columns, names=["id", "size", "digest", "shingles"])
 
     own = steps.keep(_own_shingles(texts, words, threshold))
-    counted = texts.join(own, "id", "left").fillna({"own": 0})
+    # One row per document is never fit to broadcast, and hashing it spares sorting the texts.
+    counted = texts.join(own.hint("shuffle_hash"), "id", "left").fillna({"own": 0})
     schema = "id long, size long, digest binary, shingles array<long>"
     return steps.keep(counted.mapInArrow(profile, schema))
 
