@@ -91,17 +91,18 @@ def fit_quality_model(
         .select("id", "label", F.arrow_udf(_describe, "array<float>")("text").alias("terms"))
         .groupBy("id", "label")
         .agg(F.max("terms").alias("terms"))
+        .orderBy("id")
         .toArrow()
-        .sort_by("id")
     )
     frequencies = from_lists(examples["terms"])[0].reshape(-1, TERMS)
+    blocks = np.array_split(frequencies, len(frequencies) // BLOCK_ROWS + 1)
     weights = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    weighted = _unit_rows(frequencies * weights)
+    weighted = (_unit_rows(block * weights) for block in blocks)
     # The right singular vectors of a matrix are the eigenvectors of its small Gram matrix.
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
     basis = np.ascontiguousarray(directions[:, strengths > TIE][:, -dimensions:])
     model = QualityModel(weights, basis, np.empty(0), examples["label"].to_numpy(), neighbours)
-    return replace(model, vectors=model.embed(frequencies))
+    return replace(model, vectors=np.vstack([model.embed(block) for block in blocks]))
 
 
 def score_quality(
