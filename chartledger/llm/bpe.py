@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -84,9 +84,10 @@ class Tokenizer:
 
     def _encode_pool(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all phrases and their `offsets`, by one replay on their distinct words."""
-        find_words, pool = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        phrases = byte_strings(phrases)
+        find_words, pool = _word_finder(self.pattern, phrases), defaultdict(count().__next__)
         codes, bounds = array("i"), array("i", [0])
-        for phrase in byte_strings(phrases):
+        for phrase in phrases:
             codes.extend(map(pool.__getitem__, find_words(phrase.decode(errors="surrogateescape"))))
             bounds.append(len(codes))
         pool = [word.encode(errors="surrogateescape") for word in pool]
@@ -192,6 +193,22 @@ def _phrases(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     return phrases, np.searchsorted(starts, bounds)
 
 
+def _word_finder(pattern: str, phrases: Sequence[bytes]) -> Callable[[str], list[str]]:
+    """A function that gives the matches of `pattern` in any one of the `phrases`.
+
+    The regex package follows new Unicode versions sooner than tiktoken and Arrow do. Letters and
+    digits that Arrow does not know yet are therefore split as the symbols they are to tiktoken.
+    """
+    words = regex.compile(pattern)
+    characters = "".join(set(b" ".join(phrases).decode(errors="ignore")))
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", characters), pa.string())
+    too_new = letters.filter(pc.invert(pc.utf8_is_printable(letters))).to_pylist()
+    if not too_new:
+        return words.findall
+    symbols = dict.fromkeys(map(ord, too_new), "\N{REPLACEMENT CHARACTER}")
+    return lambda text: [text[slice(*at.span())] for at in words.finditer(text.translate(symbols))]
+
+
 def _spell(
     ids: np.ndarray, id_bounds: np.ndarray, codes: np.ndarray, code_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

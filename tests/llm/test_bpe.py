@@ -1,10 +1,12 @@
 import hashlib
 import random
 import struct
+import sys
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from chartledger.functions.text import WHITE_SPACE
@@ -54,6 +56,12 @@ def test_random_characters_are_encoded_as_by_tiktoken(tokenizer, pattern):
     assert encode(tokenizer, texts) == list(map(library_encoder(tokenizer), texts))
 
 
+def test_letters_of_the_newest_unicode_versions_are_split_as_by_tiktoken(tokenizer):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{letter}'s a{letter}1" for letter in letters if not letter.isprintable()]
+    assert encode(tokenizer, ["", *texts]) == [[], *map(library_encoder(tokenizer), texts)]
+
+
 def in_two_steps(rows, tokenizer):
     return decode_ids(encode_texts(rows, tokenizer), tokenizer)
 
