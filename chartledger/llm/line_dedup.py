@@ -28,6 +28,7 @@ def drop_boilerplate_lines(
     *,
     key: str = "doc_id",
     text: str = "text",
+    copies_once: bool = False,
 ) -> DataFrame:
     """Every page, without the lines that stand on more than `ratio` of its host's pages.
 
@@ -37,6 +38,9 @@ def drop_boilerplate_lines(
     counts once per page and is removed wherever it stands. Blank lines always stay, and lines
     that stay keep their order and bytes. A page of nothing but boilerplate becomes empty.
 
+    So does every copy of a text that fills more than `ratio` of its host. For a corpus that is
+    yet to be deduplicated, `copies_once` counts a host's pages with the same lines as one page.
+
     All columns are returned, and `lines_dropped`, which replaces a column of that name. Null text
     stays null. Pages with a null host form one site. Empty pages and repeated rows count as pages;
     `key` only spreads the work, and may be null.
@@ -44,7 +48,7 @@ def drop_boilerplate_lines(
     host = F.col(host) if isinstance(host, str) else host
     site, lines = F.xxhash64(host.isNull(), host), F.split(text, "\n")
     hashed = pages.select(site.alias("site"), F.transform(lines, _line_hash).alias("lines"))
-    lists, hot = _boilerplate_by_site(hashed, ratio, least_pages)
+    lists, hot = _boilerplate_by_site(hashed, ratio, least_pages, copies_once)
 
     keyed = boxed(pages, site=site, spread=F.xxhash64(key))
     listed = salted_join(keyed, lists, ["site"], "left", spread_by="spread", hot=hot)
@@ -57,13 +61,15 @@ def drop_boilerplate_lines(
 
 
 def _boilerplate_by_site(
-    hashed: DataFrame, ratio: float, least_pages: int
+    hashed: DataFrame, ratio: float, least_pages: int, copies_once: bool
 ) -> tuple[DataFrame, HotKeys]:
     """Each `site` that has any with its sorted `boilerplate`, and which sites are hot keys.
 
     However many pages a site has, its list is shorter than its mean page's lines over `ratio`.
     """
     with scratch_steps(hashed.sparkSession) as steps:
+        if copies_once:
+            hashed = steps.keep(hashed.distinct())
         held = hashed.select("site", F.explode_outer(F.array_distinct("lines")).alias("line"))
         counted = held.dropna().groupBy("site", "line").agg(F.count("*").alias("holders"))
         recurring = steps.keep(counted.where(F.col("holders") >= least_pages))

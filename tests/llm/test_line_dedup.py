@@ -37,6 +37,16 @@ def test_odd_pages_keep_everything_but_their_boilerplate(spark):
     ]
 
 
+@pytest.mark.parametrize(("copies_once", "left"), [(False, ""), (True, "much copied")])
+def test_a_much_copied_text_survives_if_its_copies_count_once(spark, copies_once, left):
+    copies = [(n, "site", "menu\nmuch copied") for n in range(30)]
+    others = [(n, "site", f"menu\nown {n}") for n in range(30, 33)] + [(33, "site", None)]
+    given = cluttered(sourced(spark, copies + others))
+    cleaned = drop_boilerplate_lines(given, "source", 0.5, 3, copies_once=copies_once)
+    texts = [text for _, text in tuples(cleaned, "doc_id", "text")]
+    assert texts == [left] * 30 + ["own 30", "own 31", "own 32", None]
+
+
 def test_hosts_are_taken_from_urls(spark):
     hosts = {
         "https://User:pw@News.Example.org:8080/a?b=//c": "news.example.org",
