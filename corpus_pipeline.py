@@ -27,9 +27,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had nothing else."""
+    """Remove each source's boilerplate lines, and the documents that had nothing else.
+
+    Copies of a text count as one page, so that the next stage still finds one to keep. Null and
+    empty texts stay, and rows with a null source form one source.
+    """
     return (
-        drop_boilerplate_lines(docs.select(DOCUMENTS.columns), host="source")
+        drop_boilerplate_lines(docs.select(DOCUMENTS.columns), host="source", copies_once=True)
         .where((F.col("lines_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(DOCUMENTS.columns)
