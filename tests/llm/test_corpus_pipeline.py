@@ -36,6 +36,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert_same_rows(encoded.select("doc_id", "source"), docs.select("doc_id", "source"))
 
 
+def test_one_whole_copy_stays_of_a_text_that_fills_a_third_of_its_source(spark, tmp_path):
+    bodies = [prose("copied", 80)] * 10 + [prose(seed, 80) for seed in range(20)]
+    rows = [(n, f"menu\n{body}", None, "site", None) for n, body in enumerate(bodies)]
+    docs = small_table(spark, rows, DOCUMENTS.schema)
+    for name in ("line_dedup", "jaccard_join"):
+        docs = materialize(STAGES[name](spark, docs, str(tmp_path)))
+    assert tuples(docs, "doc_id", "text") == [(n, bodies[n]) for n in (0, *range(10, 30))]
+
+
 @pytest.mark.parametrize(
     ("name", "survivors"),
     [
