@@ -8,6 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# What Spark sends to a task at once. Both sides hold a batch several times, outside the heap.
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Text handled at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 2**20
@@ -16,6 +21,21 @@ SLICE_BYTES = 2**20
 ROW_BYTES = 256
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of `BATCH_BYTES`, unless the session has chosen a size itself.
+
+    The setting stays, because Spark reads it only when a lazy result is at last computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, or an idle process would go on holding its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into runs whose sizes, without that of the last row, sum to less than `limit`."""
     slots = offsets(sizes)[:-1] // limit

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from chartledger.llm.batches import (
     SLICE_BYTES,
+    bound_batches,
     byte_strings,
     from_lists,
     offsets,
     ranges,
+    release_memory,
     runs,
     text_runs,
     text_slices,
@@ -41,7 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that a white space character can start with in UTF-8.
 WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-# The text whose words are pooled for one replay.
+# The most text whose words are pooled for one replay. A shard also ends with its batch.
 SHARD_BYTES = 6 * 2**20
 
 # Packed ids are little-endian unsigned 32-bit integers, as training loaders map them.
@@ -84,10 +86,9 @@ class Tokenizer:
 
     def _encode_pool(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all phrases and their `offsets`, by one replay on their distinct words."""
-        phrases = byte_strings(phrases)
         find_words, pool = _word_finder(self.pattern, phrases), defaultdict(count().__next__)
         codes, bounds = array("i"), array("i", [0])
-        for phrase in phrases:
+        for phrase in byte_strings(phrases):
             codes.extend(map(pool.__getitem__, find_words(phrase.decode(errors="surrogateescape"))))
             bounds.append(len(codes))
         pool = [word.encode(errors="surrogateescape") for word in pool]
@@ -124,6 +125,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _encoded(batches, tokenizer, packed)
 
+    bound_batches(documents.sparkSession)
     # Unless told otherwise, Spark may run the function again for each use of its result.
     encoder = F.arrow_udf(encode, _id_type(packed)).asNondeterministic()
     return documents.withColumn(output, encoder(text))
@@ -147,6 +149,7 @@ def decode_ids(
             else:
                 yield from (decoder(_unpack(packed)) for packed in text_slices([batch]))
 
+    bound_batches(rows.sparkSession)
     return rows.withColumn(output, F.arrow_udf(decode, "binary").asNondeterministic()(ids))
 
 
@@ -161,6 +164,7 @@ def round_trip(
             decoded = decoder(_unpack(ids) if packed else ids)
             yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
+    bound_batches(documents.sparkSession)
     both = F.arrow_udf(there_and_back, f"token_ids {_id_type(packed)}, decoded binary")
     coded = boxed(documents, coded=both.asNondeterministic()(text))
     return unboxed(coded, token_ids=F.col("coded.token_ids"), decoded=F.col("coded.decoded"))
@@ -169,6 +173,7 @@ def round_trip(
 def _encoded(batches: Iterator[pa.Array], tokenizer: Tokenizer, packed: bool) -> Iterator[pa.Array]:
     for shard in text_slices(batches, SHARD_BYTES):
         yield from map(_pack, tokenizer.encode(shard)) if packed else tokenizer.encode(shard)
+    release_memory()
 
 
 def _id_type(packed: bool) -> str:
@@ -193,14 +198,14 @@ def _phrases(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     return phrases, np.searchsorted(starts, bounds)
 
 
-def _word_finder(pattern: str, phrases: Sequence[bytes]) -> Callable[[str], list[str]]:
+def _word_finder(pattern: str, phrases: pa.Array) -> Callable[[str], list[str]]:
     """A function that gives the matches of `pattern` in any one of the `phrases`.
 
     The regex package follows new Unicode versions sooner than tiktoken and Arrow do. Letters and
     digits that Arrow does not know yet are therefore split as the symbols they are to tiktoken.
     """
     words = regex.compile(pattern)
-    characters = "".join(set(b" ".join(phrases).decode(errors="ignore")))
+    characters = "".join(set(str(phrases.buffers()[-1] or b"", errors="ignore")))
     letters = pa.array(regex.findall(r"[\p{L}\p{N}]", characters), pa.string())
     too_new = letters.filter(pc.invert(pc.utf8_is_printable(letters))).to_pylist()
     if not too_new:

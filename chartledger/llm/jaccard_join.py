@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.llm.batches import offsets, text_runs, to_lists
+from chartledger.llm.batches import bound_batches, offsets, text_runs, to_lists
 from chartledger.llm.columns import with_ids
 from chartledger.llm.jaccard_tiles import LINK_COLUMNS, Threshold, Tile
 from chartledger.llm.shingles import shingle_sets
@@ -242,6 +242,7 @@ def _keep_profiles(steps: Steps, texts: DataFrame, words: int, threshold: Thresh
             columns = [rows["id"], pa.array(sizes), pa.array(digests, pa.binary()), _column(sets)]
             yield pa.record_batch(columns, names=["id", "size", "digest", "shingles"])
 
+    bound_batches(texts.sparkSession)
     own = steps.keep(_own_shingles(texts, words, threshold))
     # One row per document is never fit to broadcast, and hashing it spares sorting the texts.
     counted = texts.join(own.hint("shuffle_hash"), "id", "left").fillna({"own": 0})

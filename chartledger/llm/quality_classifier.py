@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartledger.llm.batches import from_lists, text_slices, to_lists
+from chartledger.llm.batches import bound_batches, from_lists, release_memory, text_slices, to_lists
 from chartledger.llm.columns import WORD_PATTERN, boxed, unboxed
 from chartledger.llm.quality_terms import TERMS, term_frequencies
 
@@ -76,6 +76,7 @@ def fit_quality_model(
     are 1 for good and 0 for bad; several for one id count as their mean. Null ids, null labels
     and texts without words give no example, and a repeated document gives one.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(key, text).toDF("id", "text")
     marks = labels.select(key, F.col(label).cast("double")).toDF("id", "label").dropna()
     drawn = (
@@ -92,17 +93,10 @@ def fit_quality_model(
         .groupBy("id", "label")
         .agg(F.max("terms").alias("terms"))
         .orderBy("id")
-        .toArrow()
     )
-    frequencies = from_lists(examples["terms"])[0].reshape(-1, TERMS)
-    blocks = np.array_split(frequencies, len(frequencies) // BLOCK_ROWS + 1)
-    weights = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    weighted = (_unit_rows(block * weights) for block in blocks)
-    # The right singular vectors of a matrix are the eigenvectors of its small Gram matrix.
-    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
-    basis = np.ascontiguousarray(directions[:, strengths > TIE][:, -dimensions:])
-    model = QualityModel(weights, basis, np.empty(0), examples["label"].to_numpy(), neighbours)
-    return replace(model, vectors=np.vstack([model.embed(block) for block in blocks]))
+    model = _fit(examples.toArrow(), dimensions, neighbours)
+    release_memory()
+    return model
 
 
 def score_quality(
@@ -114,6 +108,7 @@ def score_quality(
     neighbour vote too. A text that is null or has no words scores 0. One that resembles no
     example, as all do if there are none, gets the benefit of the doubt: `GOOD_SCORE`.
     """
+    bound_batches(documents.sparkSession)
     fields = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -132,6 +127,19 @@ def keep_good_documents(
     return unboxed(scored.where(F.col("score") >= least))
 
 
+def _fit(examples: pa.Table, dimensions: int, neighbours: int) -> QualityModel:
+    frequencies = from_lists(examples["terms"])[0].reshape(-1, TERMS)
+    blocks = np.array_split(frequencies, len(frequencies) // BLOCK_ROWS + 1)
+    weights = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)))
+    weighted = (_unit_rows(block * weights) for block in blocks)
+    # The right singular vectors of a matrix are the eigenvectors of its small Gram matrix.
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
+    basis = np.ascontiguousarray(directions[:, strengths > TIE][:, -dimensions:])
+    labels = examples["label"].to_numpy().copy()
+    model = QualityModel(weights, basis, np.empty(0), labels, neighbours)
+    return replace(model, vectors=np.vstack([model.embed(block) for block in blocks]))
+
+
 def _frequency_blocks(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
     for texts in text_slices(batches):
         for start in range(0, len(texts), BLOCK_ROWS):
