@@ -13,7 +13,7 @@ from chartledger.jobs.control import set_up
 from chartledger.jobs.snapshots import loaded
 from chartledger.model import CURRENT, DATE, HISTORY, LONG, MARTS, RAW, Table
 from chartledger.operators.keyed_loads import detect_changes
-from chartledger.sources.store import Store
+from chartledger.sources.store import NO_ROWS, Contents, Store
 
 WEEK = timedelta(days=7)
 
@@ -27,13 +27,18 @@ WEEKLY_RUNS = Table(
     },
 )
 
+# The marts as a run found them, until it is logged. They share the marts' files.
+BEFORE_RUN = {mart: mart.extended(f"{mart.name}_before_run") for mart in MARTS}
+STARTED = f"{WEEKLY_RUNS.name}/started"
+
 
 def refresh_weekly(store: Store, feed: DataFrame, today: date = date.max) -> None:
     """Run once for each UTC week with arrivals that is over by `today` and has had no run.
 
     A run sees the rows received up to its Sunday and loads the newest snapshot among them, over
     again if it has grown. It adds a row to `weekly_runs`, which also counts the rows that came
-    for older snapshots. If no week is due, a store that is set up stays as it is.
+    for older snapshots. If no week is due, a store that is set up stays as it is. A run that is
+    stopped and started again logs what it would have logged in one go.
     """
     set_up(store)
     done = date.fromisoformat(store.progress(WEEKLY_RUNS.name, date.min.isoformat()))
@@ -44,7 +49,10 @@ def refresh_weekly(store: Store, feed: DataFrame, today: date = date.max) -> Non
 
 
 def _run(store: Store, seen: DataFrame, week: date) -> None:
-    before = {mart: store.read(mart) for mart in MARTS}
+    if store.progress(STARTED) != week.isoformat():
+        found = {BEFORE_RUN[mart]: Contents(store.settled_parts(mart)) for mart in MARTS}
+        store.publish(replace=found, progress={STARTED: week.isoformat()})
+    before = {mart: store.read(BEFORE_RUN[mart]) for mart in MARTS}
     refresh_snapshots(store, seen, newest_only=True)
     snapshot = loaded(store, RAW)
 
@@ -67,5 +75,8 @@ def _run(store: Store, seen: DataFrame, week: date) -> None:
         .agg(*[F.lit(count).cast("long").alias(name) for name, count in counts.items()])
         .withColumns({"week_start": F.lit(week), "snapshot_date": F.lit(snapshot.day)})
     )
-    logged = {WEEKLY_RUNS: store.stage(WEEKLY_RUNS, entry)}
-    store.publish(append=logged, progress={WEEKLY_RUNS.name: week.isoformat()})
+    store.publish(
+        replace=dict.fromkeys(BEFORE_RUN.values(), NO_ROWS),
+        append={WEEKLY_RUNS: store.stage(WEEKLY_RUNS, entry)},
+        progress={WEEKLY_RUNS.name: week.isoformat()},
+    )
