@@ -43,6 +43,12 @@ class Folder:
             raise OSError(f"could not create {self.uri}/{name}")
         return False
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"could not rename {self.uri}/{name} to {new_name}")
+
     def _child(self, name: str):
         return self._path_class(self._location, name)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartledger.jobs.writes import ConstraintError, compact_table, insert_rows, replace_table
 from chartledger.model import LONG, TEXT, Table
-from chartledger.sources.folders import ScratchFolder
+from chartledger.sources.folders import Folder, ScratchFolder
 from chartledger.sources.store import ConcurrentWriteError, Store
 from chartledger.sources.tables import materialized, small_table
 from tests.support import tuples
@@ -121,3 +121,12 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ScratchFolder(cluster, "step")
+
+
+def test_a_rename_never_overwrites(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.create("a", "first") and folder.create("b", "second")
+    folder.rename("a", "c")
+    with pytest.raises(OSError):
+        folder.rename("b", "c")
+    assert {name: folder.read(name) for name in folder.names("*")} == {"b": "second", "c": "first"}
