@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartledger.llm import warc_format
-from chartledger.llm.batches import byte_strings, to_batches
+from chartledger.llm.batches import bound_batches, byte_strings, to_batches
 from chartledger.llm.columns import host_of, or_empty
 from chartledger.llm.warc_format import GAP, LINE_END, RECORDS, base32, named_fields, record
 from chartledger.operators.grouping import latest_per_key
 from chartledger.operators.skew import keep_with_hot_keys, salted_join
+from chartledger.sources.folders import Folder
 from chartledger.sources.tables import materialize, scratch_steps
 
 # The types of record that a capture is built around.
@@ -43,7 +44,10 @@ def write_archives(
     revisit_from_bytes: int = 0,
     pages_per_file: int = 50_000,
 ) -> None:
-    """Write a request, a response and a metadata record per page into a new folder, gzipped.
+    """Write a request, a response and a metadata record per page into a new folder.
+
+    The files are named `*.warc.gz` and gzipped record by record, as indexers and replay tools
+    require. They are ready for readers when the call returns.
 
     Of pages with one payload of `revisit_from_bytes` or more, that with the smallest id holds it,
     and the others get a revisit record that refers to it. The metadata has the id as `page-id`.
@@ -64,13 +68,7 @@ def write_archives(
         )
         shared, hot = keep_with_hot_keys(steps, shared, ["sha1", "size"], pages.count())
         captures = salted_join(fetched, shared, ["sha1", "size"], "left", spread_by="id", hot=hot)
-        # The text writer passes a string's bytes on as they are, valid UTF-8 or not.
-        (
-            captures.select(_capture_records(captured_at).cast("string"))
-            .write.options(lineSep=GAP.decode(), maxRecordsPerFile=pages_per_file)
-            .option("zlib.compress.level", "BEST_SPEED")
-            .text(folder, compression="gzip")
-        )
+        _write_gzipped(captures, _capture_records(captured_at), folder, pages_per_file)
 
 
 def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
@@ -173,6 +171,24 @@ def _capture_ids(records: DataFrame, placed: DataFrame, claimed: DataFrame) -> D
     return either_way.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
 
 
+def _write_gzipped(rows: DataFrame, records: list[Column], folder: str, rows_per_file: int) -> None:
+    """The text writer passes any bytes on, and its line separator is each row's last byte."""
+
+    def pack(*columns: pa.Array) -> pa.Array:
+        packed = map(warc_format.gzip_members, zip(*map(byte_strings, columns)))
+        return pa.array([members[:-1] for members in packed], pa.binary())
+
+    bound_batches(rows.sparkSession)
+    (
+        rows.select(F.arrow_udf(pack, "binary")(*records).cast("string"))
+        .write.option("maxRecordsPerFile", rows_per_file)
+        .text(folder, compression="none", lineSep=warc_format.MEMBER_END.decode())
+    )
+    written = Folder(rows.sparkSession, folder)
+    for name in written.names("part-*.txt"):
+        written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+
+
 def _target_uri(url: str) -> Column:
     uri = or_empty(url)
     for blank in " \t\r\n":
@@ -180,7 +196,7 @@ def _target_uri(url: str) -> Column:
     return F.coalesce(F.nullif(uri, F.lit("")), F.lit("about:blank"))
 
 
-def _capture_records(captured_at: datetime) -> Column:
+def _capture_records(captured_at: datetime) -> list[Column]:
     """The three records of a row with `id`, `uri`, `payload`, `sha1`, `size` and `original`."""
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     is_revisit = F.coalesce(F.col("id") != F.col("original.id"), F.lit(False))
@@ -227,4 +243,4 @@ def _capture_records(captured_at: datetime) -> Column:
         header("metadata", "application/warc-fields") | concurrent,
         named_fields({"page-id": F.col("id")}),
     )
-    return F.concat(request, F.lit(GAP), response, F.lit(GAP), metadata)
+    return [request, response, metadata]

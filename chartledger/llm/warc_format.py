@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ LINE_END = "\r\n"
 # An empty line ends the header of a record or an HTTP message, and two line ends follow a block.
 GAP = b"\r\n\r\n"
 
+# A gzip member closes with its size, lowest byte first, so one below 16 MiB ends in this.
+MEMBER_END = b"\0"
+
 VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 STATUS_LINE = re.compile(rb"HTTP/\S+ (\d{3})\b")
 
@@ -69,12 +73,18 @@ def named_fields(fields: Mapping[str, Column | str]) -> Column:
 
 
 def record(fields: Mapping[str, Column | str], *block: Column) -> Column:
-    """A record of the given header fields and pieces of block, without its closing `GAP`."""
+    """A record of the given header fields and pieces of block."""
     pieces = [piece.cast("binary") for piece in block]
     length = sum(F.length(piece).cast("long") for piece in pieces)
     header = named_fields({**fields, "Content-Length": length})
     opening = F.concat(F.lit(f"WARC/1.1{LINE_END}"), header, F.lit(LINE_END))
-    return F.concat(opening.cast("binary"), *pieces)
+    return F.concat(opening.cast("binary"), *pieces, F.lit(GAP))
+
+
+def gzip_members(records: Iterable[bytes]) -> bytes:
+    """Each record gzipped by itself, so that a reader can start at any. Ends in `MEMBER_END`."""
+    members = b"".join(map(_gzipped, records))
+    return members if members.endswith(MEMBER_END) else members + _gzipped(b"")
 
 
 def split_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, list[str]], bytes, bool]]:
@@ -132,6 +142,10 @@ def record_row(file: str, fields: dict[str, list[str]], block: bytes, whole: boo
     )
 
 
+def _gzipped(content: bytes) -> bytes:
+    return zlib.compress(content, zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
+
+
 def _parse_fields(header: bytes) -> dict[str, list[str]]:
     """All values by lower-case field name. A line that starts with a blank continues the last."""
     fields = {}

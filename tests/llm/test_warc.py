@@ -1,12 +1,14 @@
 import base64
 import gzip
 import hashlib
+import zlib
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 
 from chartledger.llm import queries, warc
-from chartledger.llm.warc_format import split_records
+from chartledger.llm.warc_format import MEMBER_END, gzip_members, split_records
 from chartledger.sources.tables import small_table
 from tests.llm.corpus import cluttered, prose, sample_rows
 from tests.support import settings, tuples
@@ -67,6 +69,27 @@ def test_binary_payloads_survive_and_small_copies_stay_responses(spark, tmp_path
     assert written.count(bytes(range(256)) + b"\r\n\r\nWARC/1.1") == 1
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    archive(spark, tmp_path / "out", [(n, "u", prose(n % 7, 50)) for n in range(40)])
+    kinds = []
+    for file in tmp_path.glob("out/part-*"):
+        assert file.name.endswith(".warc.gz")
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            [(fields, _, whole)] = split_records([member.decompress(rest)])
+            assert whole and member.eof
+            kinds += fields["warc-type"]
+            rest = member.unused_data
+    assert Counter(kinds) == {"request": 40, "response": 7, "revisit": 33, "metadata": 40}
+
+
+@pytest.mark.parametrize("size", [0, 2**24 - 1, 2**24])
+def test_gzipped_records_of_any_size_end_alike(size):
+    members = gzip_members([b"first", b"x" * size])
+    assert members.endswith(MEMBER_END) and gzip.decompress(members) == b"first" + b"x" * size
+
+
 def test_records_of_several_files_are_joined_by_their_identifiers(spark, tmp_path):
     members = [
         made_up_record("warcinfo", "info"),
