@@ -24,6 +24,7 @@ from chartledger.model import (
     Table,
 )
 from chartledger.operators.ordering import with_row_number
+from chartledger.operators.skew import spread
 from chartledger.plans.feed import FLAGS, accepted, rejected, typed, validate
 from chartledger.session import cached
 from chartledger.sources.store import NO_ROWS, Contents, Part, Store
@@ -72,7 +73,7 @@ def quarantine(store: Store, feed: DataFrame) -> None:
     """
     texts = {text: F.when(~F.col("accepted"), F.col(name)) for name, text in DATES_AS_TEXT.items()}
     outcome = F.when(F.col("accepted"), "accepted").otherwise("rejected")
-    validated = typed(validate(feed).withColumns({**texts, "outcome": outcome}))
+    validated = typed(validate(spread(feed)).withColumns({**texts, "outcome": outcome}))
     parts = store.stage_split(FEED_VALIDATED, validated, "outcome")
     failed = store.read_parts(FEED_VALIDATED, parts.get("rejected", NO_ROWS))
     untyped = failed.withColumns({name: F.col(text) for name, text in DATES_AS_TEXT.items()})

@@ -1,4 +1,4 @@
-"""Joins that spread the rows of hot keys over many tasks."""
+"""Spreading over many tasks what would fill one: hot keys of joins, and small tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ from chartledger.sources.tables import Steps
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys.
 MIN_HOT_SHARE = 0.0005
 
+# So much Parquet holds some ten thousand rows, which is worth a task of its own.
+PIECE_BYTES = 2**19
+
 # Into how many pieces to divide each hot key, by the hash of the key.
 HotKeys = Mapping[int, int]
 
@@ -26,6 +29,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows, dealt out ahead of costly work if Spark would read them in a task or two.
+
+    A large table comes in many splits anyway, and is not shuffled.
+    """
+    pieces = min(shuffle_tasks(rows.sparkSession), _estimated_bytes(rows) // PIECE_BYTES)
+    return rows.repartition(pieces) if pieces > 1 and _is_small(rows) else rows
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -112,4 +124,8 @@ def _salted(
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast `rows`, so that no key is shuffled."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
