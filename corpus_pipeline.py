@@ -6,6 +6,9 @@ All but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from chartledger.llm.mixing import cycling_weights, mix_sources
 from chartledger.llm.quality_classifier import fit_quality_model, keep_good_documents
 from chartledger.llm.queries import SOURCE_WEIGHTS, multilingual_tokenizer, training_labels
 from chartledger.llm.tables import DOCUMENTS
+from chartledger.model import Table
+from chartledger.session import open_session
+from chartledger.sources.folders import Folder
+from chartledger.sources.store import Store
 from chartledger.sources.tables import materialize, read_table, scratch_steps
 
 
@@ -83,3 +90,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent, docs = docs, steps.keep(stage(spark, docs, sf_dir))
             steps.drop(spent)
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_into(store: Store, sf_dir: str) -> DataFrame:
+    """`run`, publishing each stage's result as a table of `store` under the stage's name.
+
+    A run that was stopped goes on after its last published stage, so the corpus must not change
+    in between. A store that was begun on another folder is refused with a `ValueError`.
+    """
+    corpus = Folder(store.spark, sf_dir).uri
+    if (begun_on := store.progress("corpus", corpus)) != corpus:
+        raise ValueError(f"{store.root} holds a run over {begun_on}, not {corpus}")
+    docs = read_table(store.spark, sf_dir, DOCUMENTS)
+    for name, stage in STAGES:
+        if name not in store.table_names():
+            rows = stage(store.spark, docs, sf_dir)
+            table = Table(name, {field.name: field.dataType for field in rows.schema})
+            store.publish({table: store.stage(table, rows)}, progress={"corpus": corpus})
+        docs = store.read(store.table(name))
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """`run_into` from the command line. Prints how many rows each stage has passed on."""
+    parser = argparse.ArgumentParser(description="Take raw documents to token ids.")
+    parser.add_argument("store", help="the folder that gets each stage's result")
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    given = parser.parse_args(arguments)
+    store = Store(open_session(), given.store)
+    run_into(store, given.corpus)
+    for name, _ in STAGES:
+        print(f"{name}: {store.count(store.table(name))} rows")
+
+
+if __name__ == "__main__":
+    main()
