@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from chartledger.llm.tables import DOCUMENTS
+from chartledger.sources.store import Store
 from chartledger.sources.tables import materialize, read_table, small_table
 from tests.llm.corpus import cluttered, prose, sample_rows
 from tests.llm.test_bpe import library_encoder
@@ -45,6 +46,28 @@ def test_one_whole_copy_stays_of_a_text_that_fills_a_third_of_its_source(spark,
     assert tuples(docs, "doc_id", "text") == [(n, bodies[n]) for n in (0, *range(10, 30))]
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, store, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    def use(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "last"], stages)))
+
+    rows = [(n, text, None, None, None) for n, text in enumerate(["kept", None])]
+    small_table(spark, rows, DOCUMENTS.schema).write.parquet(str(tmp_path / "documents.parquet"))
+    use(lambda _, docs, __: docs.dropna(subset="text"), stop)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(store, str(tmp_path))
+
+    use(stop, STAGES["byte_level_bpe"])
+    corpus_pipeline.main([store.root, f"{tmp_path}/"])
+    assert capsys.readouterr().out == "first: 1 rows\nlast: 1 rows\n"
+    encoded = corpus_pipeline.run_into(Store(spark, store.root), str(tmp_path))
+    assert tuples(encoded, "doc_id", "round_trips") == [(0, True)]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run_into(store, str(tmp_path / "another"))
+
+
 @pytest.mark.parametrize(
     ("name", "survivors"),
     [
