@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.jobs.control import read_strategies
-from chartledger.jobs.snapshots import FEED_REJECTS, extended, ingest_steps, loaded, reaching
-from chartledger.jobs.transform import CHANGES, merged_marts, stage_mart
+from chartledger.jobs.snapshots import (
+    FEED_REJECTS,
+    LATE_PATIENTS,
+    extended,
+    ingest_steps,
+    loaded,
+    reaching,
+)
+from chartledger.jobs.transform import (
+    CHANGES,
+    merged_marts,
+    patched_sources,
+    shared_sources,
+    stage_mart,
+)
 from chartledger.jobs.writes import stage_checked
-from chartledger.model import CURRENT, DATE, HISTORY, LONG, RAW, Table
+from chartledger.model import CURRENT, DATE, HISTORY, LONG, MARTS, RAW, Table
 from chartledger.operators.keyed_loads import fold_batches, merge
 from chartledger.plans.feed import accepted, validate
 from chartledger.plans.marts import MERGED_COLUMNS, current_rows, versions
-from chartledger.sources.store import Contents, Store
+from chartledger.sources.store import Contents, Part, Store
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +51,9 @@ LOAD_LOG = Table(
 REPLAYED_CURRENT = CURRENT.extended("replayed_current", last_snapshot=DATE)
 REPLAYED_HISTORY = HISTORY.extended("replayed_history", inserted_by=DATE)
 
+# The files of the raw table and of both marts, when those were last rebuilt from it.
+REBUILT = "snapshots/rebuilt"
+
 Step = tuple[date, Table]
 
 
@@ -76,11 +92,29 @@ def replay_history(store: Store, feed: DataFrame) -> None:
 def _mart_steps(store: Store) -> Iterator[Step]:
     """Load the marts from the snapshot that the raw table holds.
 
+    If they are just what the raw table gave before its late rows, only the patients of those rows
+    are derived again.
+    """
+    merged = merged_marts(read_strategies(store))
+    raw, start = store.read(RAW), store.parts_before(RAW)
+    if start is not None and store.progress(REBUILT) == _paths(start, *map(store.parts, MARTS)):
+        earlier = {mart: store.read(mart) for mart in MARTS}
+        sources = patched_sources(earlier, raw, store.read(LATE_PATIENTS))
+        yield from _write_marts(store, sources, merged)
+    else:
+        with shared_sources(raw) as sources:
+            yield from _write_marts(store, sources, merged)
+
+
+def _write_marts(
+    store: Store, sources: Mapping[Table, DataFrame], merged: Sequence[Table]
+) -> Iterator[Step]:
+    """Check and publish both marts, with an entry in the load log.
+
     A merged current mart only gains patients, so it is published at once. A rebuilt one may
     lack parents of the stored history, so it is held back until the new history is ready.
     """
-    snapshot, raw = loaded(store, RAW), store.read(RAW)
-    merged = merged_marts(read_strategies(store))
+    snapshot = loaded(store, RAW)
 
     def redone(mart: Table) -> date | None:
         return snapshot.day if loaded(store, mart).day == snapshot.day else None
@@ -98,21 +132,29 @@ def _mart_steps(store: Store) -> Iterator[Step]:
 
     held_back, current = {}, store.read(CURRENT)
     if loaded(store, CURRENT) != snapshot or CURRENT not in merged:
-        held_back = stage(CURRENT, current_rows(raw), None)
+        held_back = stage(CURRENT, sources[CURRENT], None)
         current = store.read_parts(CURRENT, *held_back[CURRENT].parts)
         if CURRENT in merged:
             store.publish(replace=held_back, progress=reaching(snapshot, CURRENT))
             held_back = {}
             yield snapshot.day, CURRENT
 
-    staged = stage(HISTORY, versions(raw), current)
+    staged = stage(HISTORY, sources[HISTORY], current)
     history = store.read_parts(HISTORY, *staged[HISTORY].parts)
     entry = store.stage(LOAD_LOG, _log_entry(store, snapshot.day, current, history))
     staged[LOAD_LOG] = extended(store, LOAD_LOG, entry, redone(HISTORY))
-    store.publish(replace=held_back | staged, progress=reaching(snapshot, CURRENT, HISTORY))
+    progress = reaching(snapshot, CURRENT, HISTORY)
+    if not merged:
+        files = _paths(store.parts(RAW), held_back[CURRENT].parts, staged[HISTORY].parts)
+        progress = {**progress, REBUILT: files}
+    store.publish(replace=held_back | staged, progress=progress)
     yield snapshot.day, HISTORY
 
 
+def _paths(*tables: Sequence[Part]) -> list[list[str]]:
+    return [[part.path for part in parts if part.rows != 0] for parts in tables]
+
+
 def _log_entry(store: Store, day: date, current: DataFrame, history: DataFrame) -> DataFrame:
     rejects = store.read(FEED_REJECTS).where(F.col("snapshot_date") == day)
     return history.agg(

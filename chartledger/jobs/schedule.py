@@ -12,7 +12,7 @@ from chartledger.jobs.catch_up import refresh_snapshots
 from chartledger.jobs.control import set_up
 from chartledger.jobs.snapshots import loaded
 from chartledger.model import CURRENT, DATE, HISTORY, LONG, MARTS, RAW, Table
-from chartledger.operators.keyed_loads import detect_changes
+from chartledger.operators.keyed_loads import count_changed
 from chartledger.sources.store import NO_ROWS, Contents, Store
 
 WEEK = timedelta(days=7)
@@ -35,8 +35,8 @@ STARTED = f"{WEEKLY_RUNS.name}/started"
 def refresh_weekly(store: Store, feed: DataFrame, today: date = date.max) -> None:
     """Run once for each UTC week with arrivals that is over by `today` and has had no run.
 
-    A run sees the rows received up to its Sunday and loads the newest snapshot among them, over
-    again if it has grown. It adds a row to `weekly_runs`, which also counts the rows that came
+    A run sees the rows received up to its Sunday and loads the newest snapshot among them, or
+    takes in its late rows. It adds a row to `weekly_runs`, which also counts the rows that came
     for older snapshots. If no week is due, a store that is set up stays as it is. A run that is
     stopped and started again logs what it would have logged in one go.
     """
@@ -57,8 +57,7 @@ def _run(store: Store, seen: DataFrame, week: date) -> None:
     snapshot = loaded(store, RAW)
 
     def changed(mart: Table) -> Column:
-        pairs = detect_changes(before[mart], store.read(mart), mart.key, mart.columns)
-        return pairs.select(F.count_if(F.col("change_type") != "unchanged")).scalar()
+        return count_changed(before[mart], store.read(mart), mart.key).scalar()
 
     counts = {
         "rows_arrived": F.count("*"),

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartledger.functions.patients import patient_key
 from chartledger.jobs.ingest import stamped
 from chartledger.model import (
     DATE,
@@ -23,12 +24,13 @@ from chartledger.model import (
     TYPED_FIELDS,
     Table,
 )
-from chartledger.operators.ordering import with_row_number
+from chartledger.operators.keyed_loads import absent_from
+from chartledger.operators.ordering import insert_numbered, with_row_number
 from chartledger.operators.skew import spread
 from chartledger.plans.feed import FLAGS, accepted, rejected, typed, validate
 from chartledger.session import cached
 from chartledger.sources.store import NO_ROWS, Contents, Part, Store
-from chartledger.sources.tables import small_table
+from chartledger.sources.tables import scratch_steps, small_table
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,15 @@ RAW_ARCHIVE = Table("raw_archive", {**FEED_POSITION, **RAW.types})
 # Rows that were not loaded because a newer snapshot had replaced theirs.
 SUPERSEDED = Table("superseded_rows", {"snapshot_date": DATE, "rows_superseded": LONG})
 
+# The patients who gained records when late rows were last added to the raw table.
+LATE_PATIENTS = Table("late_patients", {"patient_id": TEXT})
+
+# The keys of late rows are broadcast. With more late rows, their snapshot is loaded over again.
+MAX_LATE_ROWS = 500_000
+
+# The sum of the hashes of the feed rows behind the raw table, accepted or not.
+CHECKSUM = "snapshots/checksum"
+
 
 class Snapshot(NamedTuple):
     """A snapshot as far as it has arrived. It is greater than another if it is newer or fuller."""
@@ -91,7 +102,7 @@ def ingest_snapshots(store: Store, feed: DataFrame) -> None:
 def ingest_steps(store: Store, feed: DataFrame, newest_only: bool = False) -> Iterator[date]:
     """Let each snapshot replace the raw table, oldest first, yielding its date once it has.
 
-    The store's own snapshot is loaded over again if late rows have made it grow. Older ones are
+    If late rows have made the store's own snapshot grow, it ends as if loaded once. Older ones are
     superseded, as are all but the last with `newest_only`; their unloaded rows are counted in
     `superseded_rows`. The snapshots due are validated once and numbered together, so a long
     backlog takes no more passes than a short one.
@@ -101,22 +112,17 @@ def ingest_steps(store: Store, feed: DataFrame, newest_only: bool = False) -> It
     _report_superseded(store, [snapshot for snapshot in arrived if snapshot not in due])
     if not due:
         return
-    with cached(validate(feed.where(F.col("snapshot_date") >= due[0].day))) as validated:
+    if due[-1].day == stored.day and _add_late_rows(store, feed, due[-1]):
+        yield stored.day
+        return
+    with cached(validate(_hashed(feed.where(F.col("snapshot_date") >= due[0].day)))) as validated:
         rejects = store.stage_split(FEED_REJECTS, rejected(validated), "snapshot_date")
         numbered = with_row_number(accepted(validated), "id", ["row_id"], ["snapshot_date"])
         raw = store.stage_split(RAW_ARCHIVE, stamped(numbered), "snapshot_date")
+        checksums = _checksums(validated)
     for snapshot in due:
         inserted, set_aside = (parts.get(snapshot.day, NO_ROWS) for parts in (raw, rejects))
-        redone = snapshot.day if snapshot.day == stored.day else None
-        sizes = store.progress("snapshots/sizes", {}) | {str(snapshot.day): snapshot.rows}
-        store.publish(
-            replace={
-                RAW: inserted,
-                RAW_ARCHIVE: extended(store, RAW_ARCHIVE, inserted, redone),
-                FEED_REJECTS: extended(store, FEED_REJECTS, set_aside, redone),
-            },
-            progress={**reaching(snapshot, RAW), "snapshots/sizes": sizes},
-        )
+        _publish_load(store, snapshot, checksums[snapshot.day], inserted, set_aside)
         yield snapshot.day
 
 
@@ -151,6 +157,72 @@ def without_day(store: Store, table: Table, day: date | None) -> list[Part]:
     return [store.stage(table, store.read(table).where(F.col("snapshot_date") != day))]
 
 
+def _add_late_rows(store: Store, feed: DataFrame, grown: Snapshot) -> bool:
+    """Validate only the rows that the stored snapshot lacks, and fit them in among the others.
+
+    Returns False, having changed nothing, if the snapshot has to be loaded over again: there are
+    too many late rows, `row_id` does not tell them apart, the feed's other rows are no longer
+    those that were loaded, or another job has replaced the raw table.
+    """
+    missing, parts = grown.rows - loaded(store, RAW).rows, store.parts(RAW)
+    if missing > MAX_LATE_ROWS or not set(parts) <= set(store.parts(RAW_ARCHIVE)):
+        return False
+    of_day = F.col("snapshot_date") == grown.day
+    arrived, rejects = _hashed(feed.where(of_day)), store.read(FEED_REJECTS).where(of_day)
+    raw = store.read_parts(RAW_ARCHIVE, *parts).select("id", *FEED_ACCEPTED.columns)
+    known = raw.select("row_id").union(rejects.select("row_id"))
+    unseen = absent_from(known, arrived.select("row_id").dropna(), "row_id").distinct()
+    with scratch_steps(store.spark) as steps:
+        late_ids, found = steps.keep_counting(unseen)
+        if found != missing:
+            return False
+        late = steps.keep(validate(arrived.join(F.broadcast(late_ids), "row_id", "left_semi")))
+        checksum = _checksums(arrived)[grown.day]
+        if checksum - _checksums(late)[grown.day] != store.progress(CHECKSUM):
+            return False
+        added = accepted(late)
+        inserted = store.stage(RAW_ARCHIVE, stamped(insert_numbered(raw, added, "id", "row_id")))
+        refused = rejected(late).select(FEED_REJECTS.columns)
+        set_aside = store.stage(FEED_REJECTS, rejects.union(refused))
+        owners = added.select(patient_key("insurance_number").alias("patient_id"))
+        patients = store.stage(LATE_PATIENTS, owners.dropna().distinct())
+    _publish_load(store, grown, checksum, inserted, set_aside, patients)
+    return True
+
+
+def _hashed(feed: DataFrame) -> DataFrame:
+    # The hash passes over nulls, so it has to be told where they are.
+    columns = FEED_ACCEPTED.columns
+    return feed.withColumn("_hash", F.xxhash64(*columns, *map(F.isnull, columns)))
+
+
+def _checksums(hashed: DataFrame) -> dict[date, int]:
+    sums = hashed.groupBy("snapshot_date").agg(F.sum(F.col("_hash").cast("decimal(38, 0)")))
+    return {day: int(total) for day, total in sums.collect()}
+
+
+def _publish_load(
+    store: Store,
+    snapshot: Snapshot,
+    checksum: int,
+    inserted: Part,
+    set_aside: Part,
+    late: Part | None = None,
+) -> None:
+    """Publish a snapshot's rows. With `late` patients, the raw table notes what it grew from."""
+    redone = snapshot.day if snapshot.day == loaded(store, RAW).day else None
+    sizes = store.progress("snapshots/sizes", {}) | {str(snapshot.day): snapshot.rows}
+    tables = {
+        RAW: inserted,
+        RAW_ARCHIVE: extended(store, RAW_ARCHIVE, inserted, redone),
+        FEED_REJECTS: extended(store, FEED_REJECTS, set_aside, redone),
+    }
+    if late is not None:
+        tables |= {RAW: Contents([inserted], before=store.parts(RAW)), LATE_PATIENTS: late}
+    progress = {**reaching(snapshot, RAW), "snapshots/sizes": sizes, CHECKSUM: checksum}
+    store.publish(replace=tables, progress=progress)
+
+
 def _report_superseded(store: Store, passed_over: Sequence[Snapshot]) -> None:
     sizes, known = store.progress("snapshots/sizes", {}), store.progress("snapshots/superseded", {})
     unloaded = {str(day): rows - sizes.get(str(day), 0) for day, rows in passed_over}

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chartledger.functions.patients import patient_key
 from chartledger.jobs.control import Strategies, read_strategies
 from chartledger.jobs.writes import enforce, own_faults, parent_faults, stage_checked
 from chartledger.model import CURRENT, DATE, FIXED, HISTORY, MARTS, MERGE, RAW, TEXT, TRACKED, Table
 from chartledger.operators.keyed_loads import absent_from, merge_changes
+from chartledger.operators.skew import gathered
 from chartledger.plans import marts
 from chartledger.plans.audits import orphaned_versions
 from chartledger.session import side_by_side
@@ -56,9 +59,38 @@ def transform(store: Store) -> dict[Table, MartReport]:
     return load_marts(store, mart_sources(store.read(RAW)))
 
 
-def mart_sources(raw: DataFrame) -> dict[Table, DataFrame]:
-    """The rows that a raw table yields for each mart."""
-    return {CURRENT: marts.current_rows(raw), HISTORY: marts.versions(raw)}
+def mart_sources(raw: DataFrame, per: Sequence[str] = ()) -> dict[Table, DataFrame]:
+    """The rows that a raw table yields for each mart, `per` group if given."""
+    return {CURRENT: marts.current_rows(raw, per=per), HISTORY: marts.versions(raw, per=per)}
+
+
+@contextmanager
+def shared_sources(raw: DataFrame) -> Iterator[dict[Table, DataFrame]]:
+    """`mart_sources` for one block, from a single shuffle of all records but a hot number's."""
+    records = raw.where(marts.USABLE[CURRENT]).select(*marts.RAW_ORDER, *marts.MART_FIELDS)
+    with gathered(records, "insurance_number") as (together, rest):
+        # With the number among its keys, every window can run where the records already are.
+        grouped = together.withColumn("_number", F.col("insurance_number"))
+        in_place, others = mart_sources(grouped, per=["_number"]), mart_sources(rest)
+        yield {mart: in_place[mart].drop("_number").unionByName(others[mart]) for mart in MARTS}
+
+
+def patched_sources(
+    earlier: Mapping[Table, DataFrame], raw: DataFrame, patients: DataFrame
+) -> dict[Table, DataFrame]:
+    """`mart_sources`, given the `earlier` ones of a raw table that differed only in `patients`.
+
+    The other patients' rows are carried over without a shuffle. The column `patient_id` of
+    `patients` is broadcast, so the caller must bound their number.
+    """
+    touched = F.broadcast(patients.select(F.col("patient_id").alias("_touched")))
+    records = raw.join(touched, patient_key("insurance_number") == F.col("_touched"), "left_semi")
+    derived, links = mart_sources(records), {CURRENT: "id", HISTORY: "patient_id"}
+
+    def carried(mart: Table) -> DataFrame:
+        return earlier[mart].join(touched, F.col(links[mart]) == F.col("_touched"), "left_anti")
+
+    return {mart: carried(mart).unionByName(derived[mart]) for mart in MARTS}
 
 
 def load_marts(store: Store, sources: Mapping[Table, DataFrame]) -> dict[Table, MartReport]:

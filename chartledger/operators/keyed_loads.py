@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartledger.functions.text import differing
 
 IS_CHANGE = "change_type IN ('insert', 'update')"
 
+DIGEST_BYTES = 16
+
 
 def pair_up(target: DataFrame, source: DataFrame, key: str, how: str = "full") -> DataFrame:
     """Both sides of each key in one row: `key`, `stored_<column>` and `source_<column>`."""
@@ -56,6 +58,16 @@ def detect_changes(
     return pairs.withColumn("change_type", change_type)
 
 
+def count_changed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """In one row, how many keys were added, removed or made to differ in any column.
+
+    Keys and rows are shuffled as 128 bits of their SHA-256, however wide they are.
+    """
+    digests = _digest([key]).alias(key), _digest(before.columns).alias("_row")
+    pairs = detect_changes(before.select(*digests), after.select(*digests), key, ["_row"])
+    return pairs.select(F.count_if(F.col("change_type") != "unchanged").alias("changed"))
+
+
 def absent_from(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The source rows whose key the target does not hold."""
     return source.join(target.select(key), key, "left_anti")
@@ -78,6 +90,11 @@ def fold_batches(batches: DataFrame, key: str, batch: str, update: Sequence[str]
     )
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    # JSON tells null from empty, and keeps text from running over into the next column.
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), 1, DIGEST_BYTES)
+
+
 def _merged(columns: Sequence[str], key: str, update: Sequence[str]) -> list[str]:
     def merged(name: str) -> str:
         from_source = f"source_{key} IS NOT NULL" if name in update else f"stored_{key} IS NULL"

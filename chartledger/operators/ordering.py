@@ -30,6 +30,9 @@ CHUNK = "_chunk"
 # `monotonically_increasing_id` counts a partition's rows in this many bits, below its number.
 SLOT_BITS = 33
 
+# Among about how many runs a row looks for its own, when it makes room for inserted rows.
+RUNS_PER_BLOCK = 8
+
 
 class Chunks:
     """Cuts through the large groups of `rows`.
@@ -112,6 +115,28 @@ def with_row_number(
     return chunked.withColumn(name, number).drop(CHUNK)
 
 
+def insert_numbered(numbered: DataFrame, added: DataFrame, name: str, order: str) -> DataFrame:
+    """`with_row_number` of both frames together, where the first has its numbers already.
+
+    Only `order` and the numbers are shuffled. The rows between two added ones are a run that moves
+    up by the same amount. Those runs are broadcast, so the caller must bound the `added` rows.
+    Their `order` values must be new, distinct and not null.
+    """
+    old = numbered.select(order, F.col(name).alias("_old"))
+    both = old.unionByName(added.select(order), allowMissingColumns=True)
+    places = with_row_number(both, name, [order, "_old"])
+    width = RUNS_PER_BLOCK * (numbered.count() // (added.count() + 1) + 1)
+    runs = (
+        places.where("_old IS NOT NULL")
+        .groupBy(F.expr(f"{name} - _old AS _shift"), F.expr(f"_old div {width} AS _block"))
+        .agg(F.min("_old").alias("_first"), F.max("_old").alias("_last"))
+    )
+    within = F.expr(f"{name} div {width} = _block AND {name} >= _first AND {name} <= _last")
+    moved = numbered.join(F.broadcast(runs), within).withColumn(name, F.expr(f"{name} + _shift"))
+    placed = added.join(F.broadcast(places.where("_old IS NULL")), order)
+    return moved.select(numbered.columns).union(placed.select(numbered.columns))
+
+
 def with_slots(ranges: DataFrame, counted: str, order: Sequence[str]) -> DataFrame:
     """Prepare rows that are range-partitioned by `order` for `number_slots`.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartledger.functions.arrays import literal_array
 from chartledger.operators.sketches import frequent_values
+from chartledger.session import cached
 from chartledger.sources.tables import Steps
 
 # Keys with a smaller share of the rows are left to adaptive execution. This bounds the hot keys.
@@ -38,6 +40,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if pieces > 1 and _is_small(rows) else rows
 
 
+@contextmanager
+def gathered(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the block, rows cached in partitions by `key`, and the rest. No key is in both.
+
+    Any number of windows by that key then share one shuffle. The rest is left where it is: the
+    rows of hot keys, which would fill a task, or all rows of a small table.
+    """
+    if _is_small(rows):
+        yield rows.limit(0), rows
+        return
+    is_hot = F.array_contains(literal_array(list(hot_keys(rows, [key])), "bigint"), F.xxhash64(key))
+    with cached(rows.where(~is_hot).repartition(key)) as together:
+        # Spark knows how a cache is partitioned only once it is filled.
+        together.count()
+        yield together, rows.where(is_hot)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
